@@ -19,6 +19,11 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [column(value).alias(name) for name, value in columns.items()]
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this reaches the scan and keeps NaN."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for null, NaN and the infinities."""
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))

@@ -51,11 +51,13 @@ def _centers_of_squares(points: DataFrame, k: int, side: float, seed: int) -> li
     squares = materialize(
         points.groupBy(F.floor(F.col("x") / side), F.floor(F.col("y") / side))
         .agg(F.array(F.avg("x"), F.avg("y")).alias("mean"), F.count("*").alias("weight"))
-        .select(array_to_vector("mean").alias("features"), "weight")
+        .select("mean", "weight")
     )
-    if k == 1 or squares.isEmpty():
-        return [(0.0, 0.0)]
-    model = KMeans(k=k, weightCol="weight", tol=side / 4, maxIter=MAX_REFINEMENTS, seed=seed).fit(squares)
+    first_squares = squares.take(k + 1)
+    if k == 1 or len(first_squares) <= k:
+        return [tuple(square.mean) for square in first_squares[:k]] or [(0.0, 0.0)]
+    search = KMeans(k=k, weightCol="weight", tol=side / 2, maxIter=MAX_REFINEMENTS, seed=seed)
+    model = search.fit(squares.withColumn("features", array_to_vector("mean")))
     return [tuple(center.tolist()) for center in model.clusterCenters()]
 
 

@@ -10,6 +10,7 @@ is streamed through a single task, so the result is exact in every case.
 """
 
 import pickle
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
-from milepost.functions.columns import join_on_keys, union_all
+from milepost.functions.columns import filled, join_on_keys, union_all
 from milepost.operators.slices import SLICE, plan_slices
 from milepost.storage import materialize
 
@@ -32,11 +33,15 @@ Row = dict[str, Any]
 State = dict[str, Any]
 
 STATE = "_state"
+_START = "_start"
 _OUTPUT = "_output"
 
 # How many rows a fold is given to forget the state from which a slice started.
 WARM_UP_ROWS = 2000
 
+# The summaries of all slices stay within this size. One that exceeds its share counts as telling nothing.
+MAX_SUMMARY_BYTES = 2**30
+
 
 class Fold(ABC):
     """A deterministic recurrence over the rows of one key.
@@ -63,7 +68,7 @@ class Fold(ABC):
         `state` is None before a key's first row, and must not be modified.
         """
 
-    def stored(self, state: State) -> State:
+    def stored(self, state: State) -> State | None:
         """The state as it is written after a key's last row."""
         return state
 
@@ -138,11 +143,11 @@ class Folded:
 
     def emitted(self) -> DataFrame:
         """The rows that the fold emitted, with its output columns added."""
-        return self.rows.where(F.isnotnull(_OUTPUT)).select("*", f"{_OUTPUT}.*").drop(_OUTPUT, STATE, SLICE)
+        return self.rows.where(filled(_OUTPUT)).select("*", f"{_OUTPUT}.*").drop(_OUTPUT, STATE, SLICE)
 
     def states(self) -> DataFrame:
         """The keys, and in the struct `STATE` what each had reached after its last row."""
-        closing = self.rows.where(F.isnotnull(STATE))
+        closing = self.rows.where(filled(STATE))
         if SLICE in closing.columns:
             return closing.groupBy(*self.keys).agg(F.max_by(STATE, SLICE).alias(STATE))
         return closing.select(*self.keys, STATE)
@@ -152,44 +157,45 @@ def fold_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold, states: DataFrame | None = None
 ) -> Folded:
     """Run `fold` over each key's rows in `order`, continuing from the `states` of an earlier run if given."""
+    if states is None:
+        state_type = fold.state_type(_row_type(rows, fold))
+        states = rows.select(*keys, F.lit(None).cast(state_type).alias(STATE)).limit(0)
+    # A start travels in a column of the rows. As bytes, it costs the rows that have none next to nothing.
+    starts = states.select(*keys, F.arrow_udf(_pickle_each, BinaryType())(STATE).alias(_START))
     slices = plan_slices(rows, keys, order)
     if not slices:
-        return _fold_groups(rows, keys, order, fold, states)
+        return Folded(_fold_groups(rows, keys, order, fold, starts), keys)
 
-    state_type = fold.state_type(_row_type(rows, fold))
-    if states is None:
-        states = rows.select(*keys, F.lit(None).cast(state_type).alias(STATE)).limit(0)
-    hot_states = states.where(slices.is_hot)
     groups = [*keys, SLICE]
-
     hot_rows, reads = slices.hot_rows(rows), list(fold.reads)
-    context = fold.slice_context(hot_rows, hot_states, keys)
+    context = fold.slice_context(hot_rows, states.where(slices.is_hot), keys)
     if context is not None:
         hot_rows = join_on_keys(hot_rows, F.broadcast(context), groups)
         reads += [name for name in context.columns if name not in groups]
-    summarized = _fold_groups(hot_rows, groups, order, _Summarize(fold, reads), None).rows
-    summaries = summarized.select(*groups, f"{STATE}._summary")
-    stitched = _fold_groups(summaries, keys, [SLICE], _Stitch(fold, state_type), hot_states).rows
-    starts = materialize(stitched.where(F.isnotnull(_OUTPUT)).select(*groups, f"{_OUTPUT}.*"))
+    summarize = _Summarize(fold, reads, MAX_SUMMARY_BYTES // slices.at_most)
+    summaries = _fold_groups(hot_rows, groups, order, summarize).select(*groups, f"{STATE}._summary")
+    stitched = _fold_groups(summaries, keys, [SLICE], _Stitch(fold), starts.where(slices.is_hot))
+    slice_starts = materialize(stitched.where(filled(_OUTPUT)).select(*groups, f"{_OUTPUT}.*"))
 
     regrouped = (
-        join_on_keys(slices.label(rows), F.broadcast(starts.drop(STATE)), groups, "left")
+        join_on_keys(slices.label(rows), F.broadcast(slice_starts.drop(_START)), groups, "left")
         .withColumn(SLICE, F.coalesce("_folded_with", SLICE))
         .drop("_folded_with")
     )
-    start_states = union_all(
-        states.where(~slices.is_hot).withColumn(SLICE, F.lit(0)),
-        starts.where(F.isnotnull(STATE)).drop("_folded_with"),
+    all_starts = union_all(
+        starts.where(~slices.is_hot).withColumn(SLICE, F.lit(0)),
+        slice_starts.where(filled(_START)).drop("_folded_with"),
     )
-    return Folded(_fold_groups(regrouped, groups, order, fold, start_states).rows, keys)
+    return Folded(_fold_groups(regrouped, groups, order, fold, all_starts), keys)
 
 
 class _Summarize(Fold):
     """Ends each slice with another fold's summary of it."""
 
-    def __init__(self, fold: Fold, reads: Sequence[str]):
+    def __init__(self, fold: Fold, reads: Sequence[str], max_bytes: int):
         self.fold = fold
         self.reads = reads
+        self.max_bytes = max_bytes
 
     def state_type(self, row_type: StructType) -> StructType:
         return StructType().add("_summary", BinaryType())
@@ -199,8 +205,9 @@ class _Summarize(Fold):
     def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
         return {"_summary": self.fold.summarize(state and state["_summary"], rows)}, {}
 
-    def stored(self, state: State) -> State:
-        return {"_summary": pickle.dumps(state["_summary"])}
+    def stored(self, state: State) -> State | None:
+        packed = zlib.compress(pickle.dumps(state["_summary"]))
+        return {"_summary": packed if len(packed) <= self.max_bytes else None}
 
 
 class _Stitch(Fold):
@@ -208,35 +215,41 @@ class _Stitch(Fold):
 
     reads = (SLICE, "_summary")
 
-    def __init__(self, fold: Fold, state_type: StructType):
+    def __init__(self, fold: Fold):
         self.fold = fold
-        self._state_type = state_type
-
-    def state_type(self, row_type: StructType) -> StructType:
-        return self._state_type
 
     def output_type(self, row_type: StructType) -> StructType:
-        return StructType().add("_folded_with", IntegerType()).add(STATE, self._state_type)
+        return StructType().add("_folded_with", IntegerType()).add(_START, BinaryType())
+
+    state_type = output_type
 
     def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
         starts = {}
         for index, row in enumerate(rows):
             if state and "_lost_in" in state:
                 starts[index] = {"_folded_with": state["_lost_in"]}
-            else:
-                starts[index] = {"_folded_with": row[SLICE], STATE: state}
-                state = self.fold.skip(state, pickle.loads(row["_summary"])) or {"_lost_in": row[SLICE]}
+                continue
+            starts[index] = {"_folded_with": row[SLICE], _START: state and pickle.dumps(state)}
+            summary = row["_summary"] and pickle.loads(zlib.decompress(row["_summary"]))
+            state = (summary and self.fold.skip(state, summary)) or {"_lost_in": row[SLICE]}
         return state, starts
 
+    def stored(self, state: State) -> State | None:
+        return None
+
 
 def _row_type(rows: DataFrame, fold: Fold) -> StructType:
     return StructType([rows.schema[name] for name in fold.reads]).toNullable()
 
 
+def _pickle_each(states: pa.Array) -> pa.Array:
+    return pa.array(map(pickle.dumps, states.to_pylist()), pa.binary())
+
+
 def _fold_groups(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], fold: Fold, states: DataFrame | None
-) -> Folded:
-    """Fold each group in one task. A group's starting state is sorted in as its first row."""
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], fold: Fold, starts: DataFrame | None = None
+) -> DataFrame:
+    """Fold each group in one task. A group's start, a pickled state, is sorted in as its first row."""
     row_type = _row_type(rows, fold)
     state_type, output_type = fold.state_type(row_type), fold.output_type(row_type)
     arrow_state, arrow_output = to_arrow_type(state_type), to_arrow_type(output_type)
@@ -244,30 +257,28 @@ def _fold_groups(
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch, runs in _group_runs(batches, groups):
-            values = zip(*(_python_values(batch[name]) for name in fold.reads))
-            batch_rows = [dict(zip(fold.reads, row)) for row in values]
-            start_states = _python_values(batch[STATE])
+            batch_rows, batch_starts = _python_rows(batch, fold.reads), _python_values(batch[_START])
             results = []
-            for start, stop, ends_group in runs:
-                if start_states[start] is not None:
-                    state, start = start_states[start], start + 1
-                state, outputs = fold.advance(state, batch_rows[start:stop])
-                results.extend((start + index, output, None) for index, output in outputs.items())
+            for first, stop, ends_group in runs:
+                if batch_starts[first] is not None:
+                    state, first = pickle.loads(batch_starts[first]), first + 1
+                state, outputs = fold.advance(state, batch_rows[first:stop])
+                results.extend((first + index, output, None) for index, output in outputs.items())
                 if ends_group:
                     results.append((stop - 1, None, fold.stored(state)))
                     state = None
             if results:
                 indexes, outputs, end_states = zip(*results)
-                taken = batch.drop_columns([STATE]).take(pa.array(indexes))
+                taken = batch.drop_columns([_START]).take(pa.array(indexes))
                 taken = taken.append_column(_OUTPUT, pa.array(outputs, arrow_output))
                 yield taken.append_column(STATE, pa.array(end_states, arrow_state))
 
-    sequence = rows.withColumn(STATE, F.lit(None).cast(state_type))
-    if states is not None:
-        sequence = union_all(sequence, states)
-    ordered = sequence.repartition(*groups).sortWithinPartitions(*groups, F.isnull(STATE), *order)
+    sequence = rows.withColumn(_START, F.lit(None).cast("binary"))
+    if starts is not None:
+        sequence = union_all(sequence, starts)
+    ordered = sequence.repartition(*groups).sortWithinPartitions(*groups, F.isnull(_START), *order)
     result_type = rows.schema.toNullable().add(_OUTPUT, output_type).add(STATE, state_type)
-    return Folded(ordered.mapInArrow(fold_partition, result_type), groups)
+    return ordered.mapInArrow(fold_partition, result_type)
 
 
 def _group_runs(
@@ -285,6 +296,14 @@ def _group_runs(
         yield batch, [(start, stop, ends_group[stop - 1]) for start, stop in pairwise(bounds)]
 
 
+def _python_rows(batch: pa.RecordBatch, columns: Sequence[str]) -> list[Row]:
+    rows: list[Row] = [{} for _ in range(len(batch))]
+    for name in columns:
+        for row, value in zip(rows, _python_values(batch[name])):
+            row[name] = value
+    return rows
+
+
 def _python_values(values: pa.Array) -> list:
     """Like `to_pylist`, but many times faster for numbers and for columns that are mostly null."""
     present = values.drop_null()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.columns import ColumnOrName, column, floor_div, union_all
 from milepost.functions.measures import Measure, Measures
 from milepost.operators.running import running
-from milepost.operators.slices import SLICE, Slices, plan_slices
+from milepost.operators.slices import SLICE, TIE_BREAKER, Slices, plan_slices, tie_breaker
 
 LookBack = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -71,7 +71,7 @@ def trailing_time(
     # Each row plays three parts. The one that collects the result sorts after its peers' other two.
     in_own_block, in_next_block, collects = 0, 1, 2
     parts = (
-        rows.select("*", column(time).alias("_time"), F.xxhash64(*rows.columns).alias("_spread"))
+        rows.select("*", column(time).alias("_time"), tie_breaker(rows))
         .withColumn("_part", F.explode(F.lit([in_own_block, in_next_block, collects])))
         .withColumns(
             {
@@ -90,7 +90,7 @@ def trailing_time(
     halves = running(
         parts,
         [*keys, "_block"],
-        ["_offset", "_part", "_spread"],
+        ["_offset", "_part", TIE_BREAKER],
         through=played_by(in_own_block, "_newer_"),
         after=played_by(in_next_block, "_older_"),
     )

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnOrName, column, floor_div, union_all
+from milepost.functions.columns import ColumnOrName, column, filled, floor_div, union_all
 from milepost.functions.measures import Measures, contributions, count, highest, partial, summarize
 from milepost.operators.running import running
+from milepost.operators.slices import TIE_BREAKER, tie_breaker
 from milepost.storage import materialize
 
 # At one position, intervals open before the points and close after them, so both ends are included.
@@ -67,20 +68,20 @@ def aggregate_intervals(
     )
     line = union_all(
         intervals.where(column(start) <= column(end)).select(
-            *keys, interval_id, F.inline(ends), F.xxhash64(interval_id).alias("_spread")
+            *keys, interval_id, F.inline(ends), tie_breaker(intervals)
         ),
         points.select(
             *keys,
             column(position).alias("_position"),
             F.lit(_POINT).alias("_turn"),
-            F.xxhash64(*points.columns).alias("_spread"),
+            tie_breaker(points),
             *contributions(measures),
         ),
-    ).dropna(subset=[*keys, "_position"])
+    ).where(filled(*keys, "_position"))
 
     is_point = F.col("_turn") == _POINT
     merged = partial(measures)
-    numbered = running(line, keys, ["_position", "_turn", "_spread"], through={"_segment": count(~is_point)})
+    numbered = running(line, keys, ["_position", "_turn", TIE_BREAKER], through={"_segment": count(~is_point)})
     segments = materialize(
         summarize(
             numbered.where(F.col("_segment") > 0),
@@ -114,7 +115,7 @@ def _tile_with_runs(extents: DataFrame) -> DataFrame:
         extents.withColumn("_level", _levels_up_to(F.col("_until") - F.col("_from")))
         .where(first <= last)
         .withColumn("_index", F.explode(without_sibling))
-        .where(F.isnotnull("_index"))
+        .where(filled("_index"))
     )
 
 

@@ -9,10 +9,10 @@ first later mark that reaches its time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import union_all
+from milepost.functions.columns import filled, named, union_all
 from milepost.functions.measures import Measures, count, highest, lowest, partial, summarize
 from milepost.operators.running import aggregate_as_of, running
 from milepost.storage import materialize
@@ -23,8 +23,7 @@ class Flushes:
     """`flushed` has a row per mark that flushed any record, and `pending` the records that no mark reached.
 
     Both have the keys, the greatest `position` and `time` of their records, and the measures. `flushed`
-    also has `mark`, a struct of the mark's own `position`, `mark_id` and `time`. `last_position` is the
-    greatest position of any record.
+    also has `mark_id` and `mark_position`. `last_position` is the greatest position of any record.
     """
 
     flushed: DataFrame
@@ -32,55 +31,64 @@ class Flushes:
     last_position: int | None
 
 
-def flush_by_marks(records: DataFrame, marks: DataFrame, keys: Sequence[str], measures: Measures) -> Flushes:
+def flush_by_marks(rows: DataFrame, keys: Sequence[str], measures: Measures) -> Flushes:
     """Summarize the records that each mark flushes.
 
-    `records` has the keys, `position`, `time` and, under each measure's name, what the record adds to it.
-    `marks` has the keys, `position`, `time` and a unique `mark_id`. Keys, positions and times aren't null.
+    All `rows` have the keys, `position` and `time`, none of them null. Marks have a unique `mark_id`.
+    Records have none, and instead hold under each measure's name what they add to it.
     """
-    is_mark = F.isnotnull("mark_id")
+    merged = {"position": highest("position"), "time": highest("time"), **partial(measures)}
+    sorted_out = materialize(_merge_into_next_marks(rows, keys, measures))
+    is_mark = filled("mark_id")
+    taken_later = ~is_mark & F.coalesce(F.col("_reach") >= F.col("time"), F.lit(False))
+    most_marks_ahead, last_position = sorted_out.agg(
+        F.max(F.when(taken_later, F.col("_marks_ahead"))), F.max("position")
+    ).first()
+
+    per_mark = [*keys, "mark_id", "mark_position"]
+    flushed = sorted_out.where(is_mark & filled("position")).select(*per_mark, *merged)
+    if most_marks_ahead:
+        seeking = sorted_out.where(taken_later).select(*keys, "_marks_ahead", *merged)
+        sought = sorted_out.where(is_mark).select(*per_mark, "mark_time", "_marks_ahead")
+        found = _find_marks(seeking, sought, keys, most_marks_ahead.bit_length())
+        flushed = summarize(union_all(flushed, found), per_mark, merged)
+    return Flushes(flushed, sorted_out.where(~is_mark & ~taken_later).select(*keys, *merged), last_position)
+
+
+def _merge_into_next_marks(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Merge each record into the very next mark if that reaches its time, as it nearly always does.
+
+    Other records stay rows of their own. All rows get the number of `_marks_ahead` of them, and as
+    `_reach` the greatest time among those.
+    """
+    is_mark, position, time = filled("mark_id"), F.col("position"), F.col("time")
     ahead = running(
-        union_all(records, marks),
+        rows,
         keys,
         ["position", "mark_id"],
         after={
             "_marks_ahead": count(is_mark),
-            "_next_mark": lowest(F.when(is_mark, _mark())),
-            "_reach": highest(F.when(is_mark, F.col("time"))),
+            "_next_mark": lowest(F.when(is_mark, F.struct(position, "mark_id", time))),
+            "_reach": highest(F.when(is_mark, time)),
         },
-    )
-    # Nearly all records belong to the very next mark, and are merged at once. Other rows stay as they are.
-    taken_by_next = ~is_mark & (F.col("_next_mark.time") >= F.col("time"))
-    merged = {"position": highest("position"), "time": highest("time"), **partial(measures)}
-    sorted_out = materialize(
-        summarize(
-            ahead,
-            [
-                *keys,
-                "mark_id",
-                F.when(taken_by_next, F.col("_next_mark")).alias("mark"),
-                F.when(taken_by_next, None).otherwise(F.struct("position", "time")).alias("_single"),
-            ],
-            {"_marks_ahead": highest(F.zeroifnull("_marks_ahead")), "_reach": highest("_reach"), **merged},
-        )
-    )
-
-    passed_over = ~is_mark & F.isnull("mark")
-    taken_later = F.coalesce(F.col("_reach") >= F.col("time"), F.lit(False))
-    most_marks_ahead, last_position = sorted_out.agg(
-        F.max(F.when(passed_over & taken_later, F.col("_marks_ahead"))),
-        F.max(F.when(~is_mark, F.col("position"))),
-    ).first()
-    assigned = sorted_out.where(F.isnotnull("mark"))
-    if most_marks_ahead:
-        seeking = sorted_out.where(passed_over & taken_later).select(*keys, "_marks_ahead", *merged)
-        found = _find_marks(seeking, sorted_out.where(is_mark), keys, most_marks_ahead.bit_length())
-        assigned = union_all(assigned, found)
-    return Flushes(
-        flushed=summarize(assigned, [*keys, "mark"], merged),
-        pending=sorted_out.where(passed_over & ~taken_later).select(*keys, *merged),
-        last_position=last_position,
-    )
+    ).fillna({"_marks_ahead": 0})
+    passed_over = ~is_mark & F.coalesce(F.col("_next_mark.time") < time, F.lit(True))
+    group = {
+        "_marks_left": F.col("_marks_ahead") + is_mark.cast("int"),
+        "_own_position": F.when(passed_over, position),
+        "_own_time": F.when(passed_over, time),
+    }
+    merged = {
+        "_marks_ahead": lowest("_marks_ahead"),
+        "_reach": highest("_reach"),
+        "mark_id": highest("mark_id"),
+        "mark_position": highest(F.when(is_mark, position)),
+        "mark_time": highest(F.when(is_mark, time)),
+        "position": highest(F.when(~is_mark, position)),
+        "time": highest(F.when(~is_mark, time)),
+        **partial(measures),
+    }
+    return summarize(ahead, [*keys, *named(group)], merged).drop(*group)
 
 
 def _find_marks(records: DataFrame, marks: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
@@ -88,7 +96,7 @@ def _find_marks(records: DataFrame, marks: DataFrame, keys: Sequence[str], bits:
 
     A mark is later than a record if it has fewer marks ahead of it: at the highest bit in which the two
     counts differ, the record has a 1 and the mark a 0. Grouping by that bit and those above it leaves a
-    condition on time alone, which an as-of aggregate answers.
+    condition on time alone, which an as-of aggregate along falling time answers.
     """
 
     def at_bits(rows: DataFrame, value: int) -> DataFrame:
@@ -98,18 +106,13 @@ def _find_marks(records: DataFrame, marks: DataFrame, keys: Sequence[str], bits:
             .withColumn("_higher_bits", F.expr("_marks_ahead >> (_bit + 1)"))
         )
 
-    falling_time = F.bitwise_not("time")
     candidates = aggregate_as_of(
         at_bits(records, 1),
         at_bits(marks, 0),
         [*keys, "_bit", "_higher_bits"],
-        row_position=falling_time,
-        event_position=falling_time,
-        measures={"mark": lowest(_mark())},
+        row_position=F.bitwise_not("time"),
+        event_position=F.bitwise_not("mark_time"),
+        measures={"_mark": lowest(F.struct("mark_position", "mark_id"))},
     )
-    return candidates.groupBy(*records.columns).agg(F.min("mark").alias("mark"))
-
-
-def _mark() -> Column:
-    """A mark as a struct that sorts in the order of arrival."""
-    return F.struct("position", "mark_id", "time")
+    first_marks = candidates.groupBy(*records.columns).agg(F.min("_mark").alias("_mark"))
+    return first_marks.select(*records.columns, "_mark.*")

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnOrName, column, join_on_keys, named, union_all
+from milepost.functions.columns import ColumnOrName, column, filled, join_on_keys, named, union_all
 from milepost.functions.measures import Measures, contributions, count, partial, summarize
-from milepost.operators.slices import SLICE, Slices, plan_slices
+from milepost.operators.slices import SLICE, TIE_BREAKER, Slices, plan_slices, tie_breaker
 
 
 @dataclass(frozen=True)
@@ -92,23 +92,23 @@ def aggregate_as_of(
     the position, this is an as-of join. Both sides are sorted into one sequence, so no pairs are formed.
     A null key or position matches nothing.
     """
-    known_events = events.withColumn("_position", column(event_position)).dropna(subset=[*keys, "_position"])
+    known_events = events.withColumn("_position", column(event_position)).where(filled(*keys, "_position"))
     sequence = union_all(
         rows.select(
             "*",
             column(row_position).alias("_position"),
             F.lit(0).alias("_turn"),
-            F.xxhash64(*rows.columns).alias("_spread"),
+            tie_breaker(rows),
         ),
         known_events.select(
             *keys,
             "_position",
             F.lit(-1 if inclusive else 1).alias("_turn"),
-            F.xxhash64(*events.columns).alias("_spread"),
+            tie_breaker(events),
             *contributions(measures),
         ),
     )
-    measured = running(sequence, keys, ["_position", "_turn", "_spread"], through=partial(measures))
+    measured = running(sequence, keys, ["_position", "_turn", TIE_BREAKER], through=partial(measures))
     return measured.where(F.col("_turn") == 0).select(*rows.columns, *measures)
 
 

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SLICE = "_slice"
+TIE_BREAKER = "_tie_breaker"
 
 # A key with fewer rows than this setting is never cut.
 MIN_HOT_ROWS_SETTING = "spark.milepost.minHotKeyRows"
@@ -38,33 +40,34 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the hot keys of a table are cut. False if there are none."""
+    """Where the hot keys of a table are cut. False if there are none.
+
+    `is_hot` tells whether a row's key is cut. `search_tree` holds the sorted cuts as the levels of a binary
+    tree, each a constant array.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    hot_hashes: Sequence[int] = ()
-    cuts: Column | None = None
-    cut_count: int = 0
+    is_hot: Column | None = None
+    search_tree: Sequence[Column] = ()
 
     def __bool__(self) -> bool:
-        return self.cut_count > 0
+        return len(self.search_tree) > 0
 
     @property
-    def is_hot(self) -> Column:
-        """Whether a row's key is one of those that are cut."""
-        return _key_hash(self.keys).isin(list(self.hot_hashes))
+    def at_most(self) -> int:
+        """A bound on the number of slices of any one key."""
+        return 2 ** len(self.search_tree)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises from 1 or more along the order of a hot key and is 0 for other keys."""
-        position = _position(self.keys, self.order)
-
-        def try_stride(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(self.cuts, further) <= position, further).otherwise(passed)
-
-        strides = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        cuts_passed = F.aggregate(F.lit(strides), F.lit(0), try_stride)
-        return rows.withColumn(SLICE, F.when(self.is_hot, cuts_passed + 1).otherwise(0))
+        position = F.when(self.is_hot, _position(self.keys, self.order))
+        searching = rows.withColumns({"_sought": position, SLICE: F.lit(0)})
+        node, sought = F.col(SLICE), F.col("_sought")
+        # One projection per level, as a loop over an array would fall out of Spark's generated code.
+        for level in self.search_tree:
+            searching = searching.withColumn(SLICE, node * 2 + F.when(F.get(level, node) <= sought, 1).otherwise(0))
+        return searching.withColumn(SLICE, F.when(sought.isNull(), 0).otherwise(node + 1)).drop("_sought")
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The labelled rows of the hot keys."""
@@ -93,18 +96,22 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     is_cut = (F.count("*").over(same_key) > hot_samples) & (
         place % max(1, int(hot_samples / SLICES_PER_TASK)) == 0
     )
-    hot_hashes, cuts_json, cut_count = (
-        sample.withColumn("is_cut", is_cut)
-        .where("is_cut")
-        .agg(
-            F.collect_set("cut._key_hash"),
-            F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES),
-            F.count("*"),
-        )
-        .first()
-    )
-    cuts_type = f"array<{sample.schema['cut'].dataType.simpleString()}>"
-    return Slices(keys, order, hot_hashes, F.from_json(F.lit(cuts_json), cuts_type, _EXACT_TIMES), cut_count)
+    as_text = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut, _EXACT_TIMES))
+    chosen = sample.withColumn("is_cut", is_cut).where("is_cut")
+    hot_hashes, cuts = chosen.agg(F.collect_set("cut._key_hash"), as_text).first()
+    if not cuts:
+        return Slices(keys, order)
+
+    level_type = ArrayType(sample.schema["cut"].dataType)
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    levels = (f"[{','.join(cuts[stride - 1 :: 2 * stride])}]" for stride in strides)
+    search_tree = [F.from_json(F.lit(level), level_type, _EXACT_TIMES) for level in levels]
+    return Slices(keys, order, _key_hash(keys).isin(hot_hashes), search_tree)
+
+
+def tie_breaker(rows: DataFrame) -> Column:
+    """A last sort key for rows whose order among ties doesn't matter, so that very many ties can be cut too."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_TASKS * SLICES_PER_TASK)).alias(TIE_BREAKER)
 
 
 def _estimate_sizes(rows: DataFrame, keys: Sequence[str], fraction: float) -> tuple[float, float]:

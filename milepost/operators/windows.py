@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from milepost.functions.clock import from_instant, interval_text, millis, to_instant
-from milepost.functions.columns import floor_div, floor_to, named
+from milepost.functions.columns import filled, floor_div, floor_to, named
 from milepost.functions.measures import Measures, highest, lowest, partial, summarize
 from milepost.operators.running import running
 from milepost.operators.slices import plan_slices
@@ -38,7 +38,7 @@ def group_by_window(
     """
     slide = slide or size
     in_millis = isinstance(rows.schema[time].dataType, IntegralType)
-    rows = rows.dropna(subset=[time])
+    rows = rows.where(filled(time))
     if lateness is not None:
         instant = F.timestamp_millis(time) if in_millis else to_instant(time)
         rows = rows.withColumn("_instant", instant).withWatermark("_instant", interval_text(lateness))
@@ -64,7 +64,7 @@ def session_pieces(rows: DataFrame, keys: Sequence[str], time: str, gap: int, me
     """
     piece = floor_div(time, gap).alias(SESSION_PIECE)
     bounds = {"first_time": lowest(time), "last_time": highest(time)}
-    return summarize(rows.dropna(subset=[time]), [*keys, piece], {**bounds, **measures})
+    return summarize(rows.where(filled(time)), [*keys, piece], {**bounds, **measures})
 
 
 def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap: int, measures: Measures) -> DataFrame:

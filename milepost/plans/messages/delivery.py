@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
+from milepost.functions.columns import filled
 from milepost.sinks.concurrent import ConcurrentSink, OpenProcessor, Processor
 from milepost.sinks.receivers import Journal
 from milepost.sources.feeds import OUTBOX
@@ -25,7 +26,7 @@ _OUTAGE = "the receiver is down for a recovery drill"
 
 def start_delivery(job: StreamJob, messages: DataFrame, sink: ConcurrentSink) -> StreamingQuery:
     """Hand every message that has a payload to the sink. A batch is committed once all of it is delivered."""
-    deliverable = messages.dropna(subset=["payload"]).select(*MESSAGE.names)
+    deliverable = messages.where(filled("payload")).select(*MESSAGE.names)
     return job.each_batch(deliverable, lambda batch: sink.write(batch.rows))
 
 

@@ -14,6 +14,7 @@ from milepost.functions.clock import (
     micros,
     to_instant,
 )
+from milepost.functions.columns import filled
 from milepost.functions.measures import count, highest, total
 from milepost.operators.frames import trailing_time
 from milepost.operators.windows import group_by_window
@@ -21,7 +22,7 @@ from milepost.plans.orders.discounts import BOTH_FEEDS, is_vip, merge_feeds, pai
 from milepost.sources.catalog import temporary_tables
 from milepost.sources.feeds import DELIVERY, REGULAR_ORDERS, VIP_ORDERS
 from milepost.streaming.job import MicroBatch, StreamJob
-from milepost.streaming.replay import EACH_DELIVERY, replay
+from milepost.streaming.replay import EACH_DELIVERY, replay, replay_deliveries
 from milepost.streaming.watermarks import advance_watermark, close_windows
 
 HOUR = timedelta(hours=1)
@@ -35,7 +36,7 @@ _SKETCH_BITS = 14
 
 def over_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular order with the count, total and top price of its product's orders in the hour up to it."""
-    orders = REGULAR_ORDERS.read(spark, data_dir).dropna(subset=["product_name", "ts"])
+    orders = REGULAR_ORDERS.read(spark, data_dir).where(filled("product_name", "ts"))
     return trailing_time(
         orders.select("seq", "product_name", "ts", "price"),
         ["product_name"],
@@ -56,7 +57,7 @@ def start_hourly_revenue(
         "paid_cents": F.sum(paid_cents()),
         "discount_cents": F.sum(saved_cents()),
     }
-    orders = merge_feeds(regular, vip).dropna(subset=["product_name", "price"])
+    orders = merge_feeds(regular, vip).where(filled("product_name", "price"))
     revenue = group_by_window(orders, ["product_name"], "ts", aggregates, size=HOUR, lateness=lateness)
     return job.upsert(revenue, ["window_start", "product_name"])
 
@@ -72,7 +73,7 @@ def start_hourly_customers(
     """Keep a table of how many different customers ordered per hour, with one small sketch as its state."""
     # The sketch would skip the empty name, but not its hash.
     customers = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("customer_name"), _SKETCH_BITS))
-    orders = merge_feeds(regular, vip).dropna(subset=["customer_name"])
+    orders = merge_feeds(regular, vip).where(filled("customer_name"))
     aggregates = {"orders": F.count("*"), "approx_customers": customers}
     return job.upsert(group_by_window(orders, [], "ts", aggregates, size=HOUR, lateness=lateness), ["window_start"])
 
@@ -107,7 +108,9 @@ def stream_as_table(spark: SparkSession, data_dir: str, batches: int = 1) -> Dat
     return replay(spark, data_dir, [VIP_ORDERS], start_hourly_mean_prices, batches).result()
 
 
-def start_closed_product_hours(job: StreamJob, orders: DataFrame, *, delay: timedelta = DEFAULT_DELAY) -> StreamingQuery:
+def start_closed_product_hours(
+    job: StreamJob, orders: DataFrame, *, delay: timedelta = DEFAULT_DELAY
+) -> StreamingQuery:
     """Write each product's totals for an hour once, when the watermark closes it. Later orders are dropped."""
 
     def close_batch(batch: MicroBatch) -> None:
@@ -116,13 +119,13 @@ def start_closed_product_hours(job: StreamJob, orders: DataFrame, *, delay: time
         closed = close_windows(batch, batch.rows, watermarks, ["product_name"], "time", micros(HOUR), measures)
         batch.append(closed.withColumn("window_start", from_epoch_micros("window_start")).drop("closed_by"))
 
-    timed = orders.dropna(subset=["ts", "product_name"]).withColumn("time", epoch_micros("ts"))
+    timed = orders.where(filled("ts", "product_name")).withColumn("time", epoch_micros("ts"))
     return job.each_batch(timed.select(DELIVERY, "time", "product_name", "price"), close_batch)
 
 
 def closed_windows_drop_late(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
     """Final hourly totals per product of the regular feed, for readers that can't take corrections."""
-    return replay(spark, data_dir, [REGULAR_ORDERS], start_closed_product_hours, batches).result()
+    return replay_deliveries(spark, data_dir, [REGULAR_ORDERS], start_closed_product_hours, batches).result()
 
 
 def start_closed_hours(
@@ -140,10 +143,10 @@ def start_closed_hours(
         closed = close_windows(batch, batch.rows, watermarks, [], "time", micros(HOUR), measures)
         batch.append(closed.select(from_epoch_micros("window_start").alias("window_start"), "closed_by", *measures))
 
-    timed = merge_feeds(regular, vip).dropna(subset=["ts"]).withColumn("time", epoch_micros("ts"))
+    timed = merge_feeds(regular, vip).where(filled("ts")).withColumn("time", epoch_micros("ts"))
     return job.each_batch(timed.select(DELIVERY, "time", "source", "price"), close_batch)
 
 
 def multi_input_window(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
     """Final hourly totals over both feeds, with the delivery that closed each hour."""
-    return replay(spark, data_dir, BOTH_FEEDS, start_closed_hours, batches).result()
+    return replay_deliveries(spark, data_dir, BOTH_FEEDS, start_closed_hours, batches).result()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import union_all
+from milepost.functions.columns import filled, union_all
 from milepost.plans.orders.discounts import BOTH_FEEDS, merge_feeds, paid_cents
 from milepost.sources.catalog import InsertSet, create_table, scratch_database, temporary_tables
 from milepost.sources.csv import create_csv_table
@@ -43,7 +43,7 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     def summary(phase: str) -> DataFrame:
         return (
             spark.table("published_orders")
-            .dropna(subset=["product_name"])
+            .where(filled("product_name"))
             .groupBy(F.lit(phase).alias("phase"), "product_name")
             .agg(F.count("*").alias("orders"), F.count("price").alias("priced"))
         )
@@ -59,7 +59,7 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def virtual_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer has paid and saved, from a view that keeps the discount rules out of the query."""
-    discounted = _read_both_feeds(spark, data_dir).dropna(subset=["price"]).withColumn("paid_cents", paid_cents())
+    discounted = _read_both_feeds(spark, data_dir).where(filled("price")).withColumn("paid_cents", paid_cents())
     with temporary_tables(discounted_orders=discounted):
         return spark.sql(
             """

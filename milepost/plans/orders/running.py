@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.functions.columns import filled
 from milepost.functions.measures import top_row, total
 from milepost.functions.text import text_line
 from milepost.plans.orders.discounts import BOTH_FEEDS, merge_feeds, paid_cents
@@ -26,7 +27,7 @@ def start_running_spend(job: StreamJob, orders: DataFrame) -> StreamingQuery:
     def add_batch(batch: MicroBatch) -> None:
         batch.append(continue_running(batch, batch.rows, ["customer_name"], ["seq"], {"total": total("price")}))
 
-    named_orders = orders.dropna(subset=["customer_name"]).select("seq", "customer_name", "price")
+    named_orders = orders.where(filled("customer_name")).select("seq", "customer_name", "price")
     return job.each_batch(named_orders, add_batch)
 
 
@@ -50,7 +51,7 @@ def start_top_prices(job: StreamJob, orders: DataFrame) -> StreamingQuery:
         )
         batch.append_with_lines(leaders, "text_line")
 
-    priced = orders.dropna(subset=["product_name", "price"])
+    priced = orders.where(filled("product_name", "price"))
     return job.each_batch(priced.select("seq", "product_name", "price", "customer_name"), lead_batch)
 
 
@@ -61,7 +62,7 @@ def top_price_job(spark: SparkSession, data_dir: str, batches: int = 1) -> DataF
 
 def start_top_price_table(job: StreamJob, regular: DataFrame, vip: DataFrame) -> StreamingQuery:
     """Keep a table of the order that paid most for each product. Ties go to regular, then earlier, orders."""
-    orders = merge_feeds(regular, vip).dropna(subset=["product_name", "price"])
+    orders = merge_feeds(regular, vip).where(filled("product_name", "price"))
     ranked = F.struct(
         (-paid_cents()).alias("rank"), "source", "seq", "price", paid_cents().alias("paid_cents"), "customer_name"
     )
@@ -87,7 +88,7 @@ def start_product_store(job: StreamJob, orders: DataFrame, sink: ConcurrentSink
     """
     sink = sink or ConcurrentSink(product_store(job).open)
     totals = (
-        orders.dropna(subset=["product_name"])
+        orders.where(filled("product_name"))
         .groupBy("product_name")
         .agg(
             F.count("*").alias("orders"),

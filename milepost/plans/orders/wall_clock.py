@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import utc_now
+from milepost.functions.columns import filled
 from milepost.sources.feeds import VIP_ORDERS
 from milepost.streaming.job import StreamJob
 from milepost.streaming.replay import replay
@@ -28,7 +29,7 @@ def start_delayed_totals(
 ) -> StreamingQuery:
     """Gather each product's orders for `delay` and write them as one row, which evens out bursts."""
     sums = {"orders": F.lit(1), "total_price": F.col("price")}
-    return job.append(flush_after(orders.dropna(subset=["product_name"]), ["product_name"], sums, delay))
+    return job.append(flush_after(orders.where(filled("product_name")), ["product_name"], sums, delay))
 
 
 def processing_time_timers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import ceil_millis, floor_millis, millis, to_instant
+from milepost.functions.columns import filled, floor_div
 from milepost.functions.measures import highest
 from milepost.operators.intervals import join_within
 from milepost.operators.running import aggregate_as_of
@@ -24,15 +25,20 @@ _PAIR_COLUMNS = ("fix_seq", "reading_seq", "car_id", "ts", "lon", "lat", "speed"
 
 
 def start_speed_join(
-    job: StreamJob, fixes: DataFrame, readings: DataFrame, *, reach: timedelta = REACH, lateness: timedelta | None = None
+    job: StreamJob,
+    fixes: DataFrame,
+    readings: DataFrame,
+    *,
+    reach: timedelta = REACH,
+    lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Write every pair of a fix and a reading of its car from the `reach` before it, once.
 
     By default rows wait for their partners for ever. With `lateness`, they are forgotten when both streams
     are that far past them, which bounds the state.
     """
-    fixes = fixes.dropna(subset=["car_id", "ts"]).selectExpr("seq AS fix_seq", "car_id", "ts", "lon", "lat")
-    readings = readings.dropna(subset=["car_id", "ts_ms"]).selectExpr("seq AS reading_seq", "car_id", "ts_ms", "speed")
+    fixes = fixes.where(filled("car_id", "ts")).selectExpr("seq AS fix_seq", "car_id", "ts", "lon", "lat")
+    readings = readings.where(filled("car_id", "ts_ms")).selectExpr("seq AS reading_seq", "car_id", "ts_ms", "speed")
     if lateness is not None:
         pairs = join_recent(
             fixes.withColumn("fix_time", to_instant("ts")),
@@ -56,7 +62,11 @@ def start_speed_join(
             usual_length=millis(reach),
         ).select(*_PAIR_COLUMNS)
 
-    return job.each_batch(connect(fixes, readings), lambda batch: batch.append(continue_join(batch, join)))
+    period = millis(max(reach, timedelta(days=1)))
+    both = connect(
+        fixes, readings, left_period=floor_div(floor_millis("ts"), period), right_period=floor_div("ts_ms", period)
+    )
+    return job.each_batch(both, lambda batch: batch.append(continue_join(batch, join)))
 
 
 def stream_join(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -66,10 +76,10 @@ def stream_join(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFra
 
 def cell_speed_map(spark: SparkSession, data_dir: str, reach: timedelta = REACH) -> DataFrame:
     """A congestion map: per cell, the mean and top speed at its fixes, each from its car's latest reading."""
-    fixes = fixes_on_grid(CAR_POSITIONS.read(spark, data_dir)).select("seq", "car_id", "ts", "cell_id").dropna()
+    fixes = fixes_on_grid(CAR_POSITIONS.read(spark, data_dir).where(filled("car_id", "ts")))
     readings = CAR_READINGS.read(spark, data_dir).where(has_possible_speed())
     matched = aggregate_as_of(
-        fixes,
+        fixes.select("seq", "car_id", "ts", "cell_id"),
         readings.select("seq", "car_id", "ts_ms", "speed"),
         ["car_id"],
         row_position=floor_millis("ts"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import epoch_micros, from_epoch_micros, micros
-from milepost.functions.columns import floor_div, is_finite, union_all
+from milepost.functions.columns import filled, floor_div, is_finite, union_all
 from milepost.functions.geo import CITY, KM_PER_DEGREE, Box
 from milepost.functions.measures import count
 from milepost.operators.folds import Row
@@ -18,7 +18,7 @@ from milepost.plans.positions.density import FIX
 from milepost.sources.feeds import CAR_POSITIONS, DELIVERY, TRIPS
 from milepost.streaming.job import ROWS, MicroBatch, StreamJob
 from milepost.streaming.keyed import continue_fold, continue_running, revise_trailing_rows
-from milepost.streaming.replay import EACH_DELIVERY, replay
+from milepost.streaming.replay import EACH_DELIVERY, replay, replay_deliveries
 from milepost.streaming.watermarks import advance_watermark, release_in_order
 
 SIDE_OUTPUT = "side"
@@ -29,7 +29,7 @@ def start_archive(job: StreamJob, fixes: DataFrame) -> StreamingQuery:
 
     def archive_batch(batch: MicroBatch) -> None:
         numbered = continue_running(batch, batch.rows, ["car_id"], ["seq"], {"fix_no": count()})
-        batch.append(numbered.withColumn("fix_no", F.when(F.isnotnull("car_id"), F.col("fix_no"))))
+        batch.append(numbered.withColumn("fix_no", F.when(filled("car_id"), F.col("fix_no"))))
 
     return job.each_batch(fixes.select("seq", "car_id", "ts"), archive_batch)
 
@@ -55,7 +55,7 @@ def start_late_routing(job: StreamJob, fixes: DataFrame, *, delay: timedelta = t
 
 def late_records(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
     """Every fix with the watermark it met on arrival and its `status`: `on_time`, `late` or `untimed`."""
-    job = replay(spark, data_dir, [CAR_POSITIONS], start_late_routing, batches)
+    job = replay_deliveries(spark, data_dir, [CAR_POSITIONS], start_late_routing, batches)
     return union_all(job.result(), job.result(SIDE_OUTPUT)).select("seq", DELIVERY, "ts", "watermark", "status")
 
 
@@ -68,12 +68,12 @@ def start_reordering(job: StreamJob, fixes: DataFrame, *, delay: timedelta = tim
         released = release_in_order(batch, batch.rows, watermarks, ["car_id"], time, ["ts", "seq"])
         batch.append(released.select("seq", "car_id", "ts", "place", "released_by"))
 
-    return job.each_batch(fixes.select(DELIVERY, "seq", "car_id", "ts").dropna(), release_batch)
+    return job.each_batch(fixes.where(filled("car_id", "ts")).select(DELIVERY, "seq", "car_id", "ts"), release_batch)
 
 
 def stream_reorder(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
     """The released fixes, with their `place` among their car's and the delivery that released them."""
-    return replay(spark, data_dir, [CAR_POSITIONS], start_reordering, batches).result()
+    return replay_deliveries(spark, data_dir, [CAR_POSITIONS], start_reordering, batches).result()
 
 
 def start_fence_watch(job: StreamJob, fixes: DataFrame, fence: Box = CITY) -> StreamingQuery:
@@ -87,11 +87,13 @@ def start_fence_watch(job: StreamJob, fixes: DataFrame, fence: Box = CITY) -> St
 
     def revise_batch(batch: MicroBatch) -> None:
         minute = floor_div(epoch_micros("ts"), micros(timedelta(minutes=1)))
-        revise_trailing_rows(batch, batch.rows, ["car_id"], ["ts", "seq"], period=minute, reach=1, look_back=previous_fix)
+        revise_trailing_rows(
+            batch, batch.rows, ["car_id"], ["ts", "seq"], period=minute, reach=1, look_back=previous_fix
+        )
 
     # A unit that has no fix reports (0, 0).
     is_located = is_finite("lon") & is_finite("lat") & ((F.col("lon") != 0) | (F.col("lat") != 0))
-    located = fixes.dropna(subset=["car_id", "ts"]).where(is_located)
+    located = fixes.where(filled("car_id", "ts")).where(is_located)
     return job.each_batch(located.select("seq", "car_id", "ts", fence.contains(FIX).alias("is_inside")), revise_batch)
 
 
@@ -123,7 +125,7 @@ def start_thinning(
         fired = continue_fold(batch, batch.rows, ["car_id"], ["seq"], trigger).emitted()
         batch.append(fired.selectExpr(*batch.rows.columns, "anchor.seq AS anchor_seq", "delta AS km"))
 
-    in_city = fixes.where(F.isnotnull("car_id") & CITY.contains(FIX))
+    in_city = fixes.where(filled("car_id") & CITY.contains(FIX))
     return job.each_batch(in_city.select("seq", "car_id", "ts", "lon", "lat"), thin_batch)
 
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import filled
 from milepost.operators.windows import group_by_window
 from milepost.plans.telemetry.ingest import has_possible_speed
 from milepost.sources.feeds import CAR_READINGS
@@ -23,7 +24,7 @@ MIN_DEVIATION = 1.0
 def stretches(readings: DataFrame) -> DataFrame:
     """Per car and `STRETCH` of event time: the mean and the standard deviation of its possible speeds."""
     aggregates = {"readings": F.count("*"), "mean_speed": F.avg("speed"), "speed_spread": F.stddev_pop("speed")}
-    usable = readings.where(F.isnotnull("car_id") & has_possible_speed())
+    usable = readings.where(filled("car_id") & has_possible_speed())
     windows = group_by_window(usable, ["car_id"], "ts_ms", aggregates, size=STRETCH)
     return windows.select("car_id", F.col("window_start").alias("stretch_start_ms"), *aggregates)
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import millis
+from milepost.functions.columns import filled, union_all
 from milepost.functions.measures import contributions, count, highest, lowest
 from milepost.operators.running import aggregate_as_of
 from milepost.sources.feeds import CAR_MARKS, CAR_READINGS, DELIVERY
 from milepost.streaming.job import MicroBatch, StreamJob
-from milepost.streaming.joins import connect, continue_flush, sides
-from milepost.streaming.replay import EACH_DELIVERY, replay
+from milepost.streaming.marks import continue_flush
+from milepost.streaming.replay import EACH_DELIVERY, replay, replay_deliveries
 from milepost.streaming.watermarks import advance_watermark, detect_silences
 
 # Times are expected to ascend. One millisecond of slack keeps a reading that repeats the newest time.
@@ -41,7 +42,7 @@ def start_watermark_log(job: StreamJob, readings: DataFrame) -> StreamingQuery:
 
 def event_time_watermark(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
     """Per delivery, how many readings a job would lose if it relied on ascending times."""
-    return replay(spark, data_dir, [CAR_READINGS], start_watermark_log, batches).result()
+    return replay_deliveries(spark, data_dir, [CAR_READINGS], start_watermark_log, batches).result()
 
 
 def start_silence_alerts(
@@ -55,30 +56,32 @@ def start_silence_alerts(
         last = F.col("last_time")
         batch.append(silences.select("car_id", last.alias("last_ts_ms"), (last + millis(timeout)).alias("alert_ms")))
 
-    return job.each_batch(readings.select(DELIVERY, "car_id", "ts_ms").dropna(), alert_batch)
+    return job.each_batch(readings.where(filled("car_id", "ts_ms")).select(DELIVERY, "car_id", "ts_ms"), alert_batch)
 
 
 def event_time_timers(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
     """The moments at which a car had been silent for five minutes."""
-    return replay(spark, data_dir, [CAR_READINGS], start_silence_alerts, batches).result()
+    return replay_deliveries(spark, data_dir, [CAR_READINGS], start_silence_alerts, batches).result()
 
 
 def start_mark_flushes(job: StreamJob, readings: DataFrame, marks: DataFrame) -> StreamingQuery:
     """Hold each car's readings until one of its marks covers them, and write one summary per mark."""
     measures = {"readings": count(), "first_ts_ms": lowest("ts_ms"), "top_speed": highest("speed")}
-    records = readings.dropna(subset=["car_id", "ts_ms"]).select(
+    records = readings.where(filled("car_id", "ts_ms")).select(
         "car_id", F.col("seq").alias("position"), F.col("ts_ms").alias("time"), *contributions(measures)
     )
-    declared = marks.selectExpr("car_id", "after_seq AS position", "mark_ms AS time", "mark_id").dropna()
+    declared = marks.where(filled("car_id", "mark_ms")).selectExpr(
+        "car_id", "after_seq AS position", "mark_ms AS time", "mark_id"
+    )
 
     def flush_batch(batch: MicroBatch) -> None:
-        flushed = continue_flush(batch, *sides(batch.rows), ["car_id"], measures)
+        flushed = continue_flush(batch, batch.rows, ["car_id"], measures)
         summaries = flushed.selectExpr(
-            "mark.mark_id", "car_id", "readings", "first_ts_ms", "time AS last_ts_ms", "top_speed"
+            "mark_id", "car_id", "readings", "first_ts_ms", "time AS last_ts_ms", "top_speed"
         )
         batch.upsert(summaries, ["mark_id"])
 
-    return job.each_batch(connect(records, declared), flush_batch)
+    return job.each_batch(union_all(records, declared), flush_batch)
 
 
 def marker_flush(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -89,7 +92,7 @@ def marker_flush(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFr
 def mark_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that arrived after their own car had declared their time complete, and by how much."""
     promised = aggregate_as_of(
-        CAR_READINGS.read(spark, data_dir).select("seq", "car_id", "ts_ms").dropna(),
+        CAR_READINGS.read(spark, data_dir).where(filled("car_id", "ts_ms")).select("seq", "car_id", "ts_ms"),
         CAR_MARKS.read(spark, data_dir).drop(DELIVERY),
         ["car_id"],
         row_position="seq",

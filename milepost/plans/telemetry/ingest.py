@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import from_epoch_micros
-from milepost.functions.columns import union_all
+from milepost.functions.columns import filled, union_all
 from milepost.sources.feeds import CAR_READINGS, TELEMETRY_LINES
 from milepost.streaming.job import MicroBatch, StreamJob
 from milepost.streaming.keyed import first_arrivals
@@ -31,6 +31,11 @@ def has_possible_speed() -> Column:
     return F.col("speed").between(0, MAX_SPEED)
 
 
+def timed_speeds(readings: DataFrame) -> DataFrame:
+    """The readings that tell a car's speed at a time. Their values aren't checked."""
+    return readings.where(filled("car_id", "ts_ms", "speed")).select("seq", "car_id", "ts_ms", "speed")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each `raw_line` its `status` and, if that is `ok`, the typed reading.
 
@@ -60,8 +65,10 @@ def start_ingest(job: StreamJob, lines: DataFrame) -> StreamingQuery:
 
     def store_batch(batch: MicroBatch) -> None:
         is_ok = F.col("status") == "ok"
-        batch.append(batch.rows.where(is_ok).drop("raw_line", "status"))
-        batch.append(batch.rows.where(~is_ok).select(*lines.columns, "status"), QUARANTINE)
+        judged = batch.cache(batch.rows)
+        rejected = judged.where(~is_ok).select(*lines.columns, "status")
+        batch.meanwhile(lambda: batch.append(rejected, QUARANTINE))
+        batch.append(judged.where(is_ok).drop("raw_line", "status"))
 
     return job.each_batch(parse_lines(lines), store_batch)
 
@@ -89,7 +96,7 @@ def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_routing(job: StreamJob, readings: DataFrame) -> StreamingQuery:
     """Append each reading to exactly one of the tables in `ROUTES`."""
-    is_valid = F.isnotnull("car_id") & F.isnotnull("ts_ms") & F.isnotnull("speed") & has_possible_speed()
+    is_valid = filled("car_id", "ts_ms", "speed") & has_possible_speed()
     route = (
         F.when(~is_valid, "invalid")
         .when(F.col("speed") == 0, "stopped")

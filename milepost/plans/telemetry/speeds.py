@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import millis
-from milepost.functions.columns import is_finite
+from milepost.functions.columns import filled, is_finite
 from milepost.functions.measures import count, highest, top_row
 from milepost.functions.text import text_line
 from milepost.operators.folds import STATE, Folded, Reduce, fold_by_key
 from milepost.operators.frames import trailing_time
 from milepost.operators.running import running
 from milepost.operators.triggers import RiseTrigger, TopAtFiring
+from milepost.plans.telemetry.ingest import timed_speeds
 from milepost.sources.feeds import CAR_READINGS
 from milepost.streaming.job import MicroBatch, StreamJob
 from milepost.streaming.keyed import continue_fold
@@ -67,7 +68,7 @@ def delta_trigger(spark: SparkSession, data_dir: str, metres: float = REPORT_MET
 
     After an odometer restarts, nothing fires until it has passed its old anchor.
     """
-    readings = CAR_READINGS.read(spark, data_dir).where(F.isnotnull("car_id") & is_finite("distance"))
+    readings = CAR_READINGS.read(spark, data_dir).where(filled("car_id") & is_finite("distance"))
     trigger = RiseTrigger(["seq", "distance"], "distance", metres)
     firings = fold_by_key(readings.select("seq", "car_id", "distance"), ["car_id"], ["seq"], trigger).emitted()
     return firings.select("seq", "car_id", "firing_no", F.col("anchor.seq").alias("anchor_seq"), "delta")
@@ -75,14 +76,14 @@ def delta_trigger(spark: SparkSession, data_dir: str, metres: float = REPORT_MET
 
 def time_evictor(spark: SparkSession, data_dir: str, horizon: timedelta = HORIZON) -> DataFrame:
     """Each reading with the number and the top speed of its car's readings in the `horizon` up to it."""
-    readings = CAR_READINGS.read(spark, data_dir).select("seq", "car_id", "ts_ms", "speed").dropna()
+    readings = timed_speeds(CAR_READINGS.read(spark, data_dir))
     measures = {"kept": count(), "top_speed": highest("speed")}
     return trailing_time(readings, ["car_id"], "ts_ms", millis(horizon), measures).drop("speed")
 
 
 def running_max_by_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its car's speed record so far. A reading that equals the record takes it over."""
-    readings = CAR_READINGS.read(spark, data_dir).dropna(subset=["car_id", "speed"])
+    readings = CAR_READINGS.read(spark, data_dir).where(filled("car_id", "speed"))
     record = top_row("speed", "seq", ["ts_ms"], last_wins=True)
     return running(readings, ["car_id"], ["seq"], through={"top": record}).selectExpr(
         "seq", "car_id", "top.seq AS top_seq", "top.speed AS top_speed", "top.ts_ms AS top_ts_ms"
@@ -111,7 +112,7 @@ def start_smoothed_speeds(job: StreamJob, readings: DataFrame, combine=smooth) -
         )
         batch.upsert(latest, ["car_id"])
 
-    speeds = readings.dropna(subset=["car_id", "speed"]).select("seq", "car_id", F.col("speed").cast("double"))
+    speeds = readings.where(filled("car_id", "speed")).select("seq", "car_id", F.col("speed").cast("double"))
     return job.each_batch(speeds, fold_batch)
 
 
@@ -121,7 +122,8 @@ def keyed_reduce(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFr
 
 
 def _complete(readings: DataFrame) -> DataFrame:
-    return readings.select("seq", "car_id", "speed", "distance", "ts_ms").dropna().where(is_finite("distance"))
+    is_complete = filled("car_id", "speed", "ts_ms") & is_finite("distance")
+    return readings.where(is_complete).select("seq", "car_id", "speed", "distance", "ts_ms")
 
 
 def _top_speed_fold(metres: float, horizon: timedelta) -> TopAtFiring:

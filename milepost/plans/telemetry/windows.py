@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import millis
-from milepost.functions.columns import floor_div
+from milepost.functions.columns import filled, floor_div
 from milepost.functions.measures import Measures, count, highest, top_row
 from milepost.operators.windows import SESSION_PIECE, group_by_window, merge_sessions, session_pieces
+from milepost.plans.telemetry.ingest import timed_speeds
 from milepost.sources.feeds import CAR_READINGS
 from milepost.streaming.job import MicroBatch, StreamJob
 from milepost.streaming.keyed import revise_trailing_rows
@@ -33,7 +34,7 @@ def start_speed_statistics(
         "top_speed": F.max("speed"),
         "mean_speed": F.avg("speed"),
     }
-    windows = group_by_window(_timed_speeds(readings), ["car_id"], "ts_ms", aggregates, size=size, lateness=lateness)
+    windows = group_by_window(timed_speeds(readings), ["car_id"], "ts_ms", aggregates, size=size, lateness=lateness)
     named = windows.select("car_id", F.col("window_start").alias("window_start_ms"), *aggregates)
     return job.upsert(named, ["car_id", "window_start_ms"])
 
@@ -54,7 +55,7 @@ def start_sliding_top_speeds(
     """Keep a table of each car's fastest reading per sliding window. The first of tied readings wins."""
     aggregates = {"readings": F.count("*"), "top": F.max(top_row("speed", "seq").value)}
     windows = group_by_window(
-        _timed_speeds(readings), ["car_id"], "ts_ms", aggregates, size=size, slide=slide, lateness=lateness
+        timed_speeds(readings), ["car_id"], "ts_ms", aggregates, size=size, slide=slide, lateness=lateness
     )
     named = windows.selectExpr(
         "car_id", "window_start AS window_start_ms", "readings", "top.speed AS top_speed", "top.seq AS top_seq"
@@ -72,7 +73,7 @@ def start_session_pieces(job: StreamJob, readings: DataFrame, *, gap: timedelta
 
     A late reading may bridge two sessions, but it changes only one piece, so no row is ever withdrawn.
     """
-    pieces = session_pieces(readings.dropna(subset=["car_id"]), ["car_id"], "ts_ms", millis(gap), _session_measures())
+    pieces = session_pieces(readings.where(filled("car_id")), ["car_id"], "ts_ms", millis(gap), _session_measures())
     return job.upsert(pieces, ["car_id", SESSION_PIECE])
 
 
@@ -99,7 +100,7 @@ def start_moving_mean_speeds(job: StreamJob, readings: DataFrame, *, frame_rows:
             batch, batch.rows, ["car_id"], ["ts_ms", "seq"], period=minute, reach=frame_rows - 1, look_back=moving_mean
         )
 
-    return job.each_batch(_timed_speeds(readings), revise_batch)
+    return job.each_batch(timed_speeds(readings), revise_batch)
 
 
 def over_window_rows_stream(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -107,9 +108,5 @@ def over_window_rows_stream(spark: SparkSession, data_dir: str, batches: int = 1
     return replay(spark, data_dir, [CAR_READINGS], start_moving_mean_speeds, batches).result().drop("speed")
 
 
-def _timed_speeds(readings: DataFrame) -> DataFrame:
-    return readings.select("seq", "car_id", "ts_ms", "speed").dropna()
-
-
 def _session_measures() -> Measures:
     return {"readings": count(), "top_speed": highest("speed")}

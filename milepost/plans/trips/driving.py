@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import ceil_millis, floor_millis
+from milepost.functions.columns import filled
 from milepost.functions.geo import CITY, Point, distance_km
 from milepost.functions.measures import count, highest, lowest, top_row, total
 from milepost.operators.frames import trailing_rows
@@ -11,7 +12,7 @@ from milepost.operators.intervals import aggregate_intervals
 from milepost.plans.positions.density import FIX
 from milepost.plans.telemetry.ingest import has_possible_speed
 from milepost.plans.trips.selection import each_once
-from milepost.sources.feeds import CAR_POSITIONS, CAR_READINGS, TRIPS
+from milepost.sources.feeds import CAR_POSITIONS, CAR_READINGS, DELIVERY, TRIPS
 from milepost.storage import materialize
 
 
@@ -38,8 +39,8 @@ def trip_detour(spark: SparkSession, data_dir: str) -> DataFrame:
     def previous_fix(window: WindowSpec) -> dict[str, Column]:
         return {"previous": F.lag(F.struct("lon", "lat")).over(window)}
 
-    fixes = CAR_POSITIONS.read(spark, data_dir).where(CITY.contains(FIX)).dropna(subset=["car_id", "ts"])
-    linked = trailing_rows(fixes.select("seq", "car_id", "ts", "lon", "lat"), ["car_id"], ["ts", "seq"], 1, previous_fix)
+    fixes = CAR_POSITIONS.read(spark, data_dir).where(CITY.contains(FIX)).where(filled("car_id", "ts"))
+    linked = trailing_rows(fixes.drop(DELIVERY), ["car_id"], ["ts", "seq"], 1, previous_fix)
     leg_km = F.zeroifnull(distance_km(Point("previous.lon", "previous.lat"), FIX))
     fix = F.struct("ts", "seq", "lon", "lat", "leg_km")
     tracks = aggregate_intervals(

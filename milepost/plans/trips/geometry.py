@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import filled
 from milepost.functions.geo import WORLD, distance_km, heading, legacy_distance_km, legacy_heading
 from milepost.plans.trips.selection import END, START, each_once, within
 from milepost.sources.feeds import TRIPS
@@ -25,7 +26,7 @@ def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_distance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car and day: its trips within the city, their total length and the longest."""
-    trips = within(TRIPS.read(spark, data_dir)).dropna(subset=["car_id", "start_ts"])
+    trips = within(TRIPS.read(spark, data_dir)).where(filled("car_id", "start_ts"))
     return (
         each_once(trips, "car_id", trip_day=F.col("start_ts").cast("date"), km=distance_km(START, END))
         .groupBy("car_id", "trip_day")
@@ -35,7 +36,7 @@ def trip_distance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trip_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and the upper percentiles of trip length for each hour of the day."""
-    trips = within(TRIPS.read(spark, data_dir)).dropna(subset=["start_ts"])
+    trips = within(TRIPS.read(spark, data_dir)).where(filled("start_ts"))
     estimates = F.percentile_approx("km", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         each_once(trips, start_hour=F.hour("start_ts"), km=distance_km(START, END))
@@ -55,5 +56,5 @@ def trip_heading_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_headings(trips: DataFrame, degrees: Column) -> DataFrame:
-    headings = each_once(within(trips), heading=degrees).dropna(subset=["heading"])
+    headings = each_once(within(trips), heading=degrees).where(filled("heading"))
     return headings.groupBy("heading").agg(F.count("*").alias("trips"))

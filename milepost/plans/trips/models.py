@@ -8,9 +8,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import filled
 from milepost.functions.geo import CITY, KM_PER_DEGREE, Grid, distance_km, heading
 from milepost.operators.clusters import k_means
-from milepost.plans.trips.selection import END, START, duration_seconds, each_once, within
+from milepost.plans.trips.selection import COORDINATES, END, START, duration_seconds, each_once, within
 from milepost.sources.feeds import TRIPS
 from milepost.storage import materialize
 
@@ -50,9 +51,7 @@ def predict_durations(model: PipelineModel, trips: DataFrame) -> DataFrame:
 def trip_duration_model(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """The actual and the predicted duration of each held-out trip."""
     plausible = within(TRIPS.read(spark, data_dir)).where(duration_seconds().between(SHORTEST_TRIP, LONGEST_TRIP))
-    trips = materialize(
-        each_once(plausible, "start_ts", "start_lon", "start_lat", "end_lon", "end_lat", actual_seconds=duration_seconds())
-    )
+    trips = materialize(each_once(plausible, "start_ts", *COORDINATES, actual_seconds=duration_seconds()))
     is_held_out = F.col("start_ts").cast("date") >= held_out_from
     training, held_out = trips.where(~is_held_out), trips.where(is_held_out)
     if training.isEmpty():
@@ -97,9 +96,11 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, day: date = HELD_OUT_FROM, grid: Grid = CITY, block_side: int = 50
 ) -> DataFrame:
     """The actual starts per block and hour of a day, beside those forecast from the days before it."""
-    trips = TRIPS.read(spark, data_dir).where(F.isnotnull("start_ts") & grid.contains(START))
     slots = each_once(
-        trips, block_id=grid.block_id(START, block_side), day=F.col("start_ts").cast("date"), start_hour=F.hour("start_ts")
+        TRIPS.read(spark, data_dir).where(filled("start_ts") & grid.contains(START)),
+        block_id=grid.block_id(START, block_side),
+        day=F.col("start_ts").cast("date"),
+        start_hour=F.hour("start_ts"),
     )
     counts = materialize(slots.groupBy("block_id", "day", "start_hour").agg(F.count("*").alias("starts")))
     forecast = forecast_starts(counts.where(F.col("day") < day))
@@ -122,7 +123,8 @@ def trip_start_clusters(spark: SparkSession, data_dir: str, places: int = 12, to
         F.col("squared_distance").alias("squared_km"),
     )
     west_to_east = k_means(starts, places, tolerance_km).agg(F.sort_array(F.collect_list(cluster)).alias("clusters"))
-    return west_to_east.select(F.posexplode("clusters").alias("cluster_no", "cluster")).select("cluster_no", "cluster.*")
+    numbered = west_to_east.select(F.posexplode("clusters").alias("cluster_no", "cluster"))
+    return numbered.select("cluster_no", "cluster.*")
 
 
 def _duration_features() -> dict[str, Column]:

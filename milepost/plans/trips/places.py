@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.functions.columns import filled
 from milepost.functions.geo import CITY, Grid
 from milepost.operators.routes import count_route_cells
 from milepost.operators.windows import group_by_window
-from milepost.plans.trips.selection import END, START, each_once, within
+from milepost.plans.trips.selection import COORDINATES, END, START, each_once, within
 from milepost.sources.feeds import TRIPS
 from milepost.streaming.job import StreamJob
 from milepost.streaming.replay import replay
@@ -24,7 +25,7 @@ def trip_ends(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
         for kind in ends
     )
     distinct = each_once(trips, "start_ts", "end_ts", **cells)
-    return distinct.select(F.inline(F.array(*points))).dropna(subset=["cell_id"])
+    return distinct.select(F.inline(F.array(*points))).where(filled("cell_id"))
 
 
 def grid_heatmap(spark: SparkSession, data_dir: str, grid: Grid = CITY) -> DataFrame:
@@ -61,7 +62,7 @@ def popular_places(spark: SparkSession, data_dir: str, batches: int = 1) -> Data
 
 def route_traffic(spark: SparkSession, data_dir: str, grid: Grid = CITY, legacy: bool = False) -> DataFrame:
     """For each cell, how many trips would cross it if they went in a straight line."""
-    trips = each_once(within(TRIPS.read(spark, data_dir), grid), "start_lon", "start_lat", "end_lon", "end_lat")
+    trips = each_once(within(TRIPS.read(spark, data_dir), grid), *COORDINATES)
     return count_route_cells(trips, START, END, grid, legacy)
 
 

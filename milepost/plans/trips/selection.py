@@ -12,6 +12,7 @@ from milepost.streaming.replay import replay
 
 START = Point("start_lon", "start_lat")
 END = Point("end_lon", "end_lat")
+COORDINATES = ("start_lon", "start_lat", "end_lon", "end_lat")
 
 
 def within(trips: DataFrame, fence: Box = CITY) -> DataFrame:

@@ -75,7 +75,7 @@ def start_frequent_words(
 
     def count_batch(batch: MicroBatch) -> None:
         frequent = frequent_values(batch, explode_words(batch.rows, "line"), "word", share=share, error=error)
-        table = batch.output(KeyedTable, ROWS, ["word"])
+        table = KeyedTable(batch.output / ROWS, ["word"])
         table.replace(frequent.withColumnRenamed("total", "total_words"), batch.number)
 
     return job.each_batch(lines.select("line"), count_batch)

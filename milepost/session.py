@@ -6,7 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Under any lower limit, Spark measures the whole Arrow batch again for each row it sends to Python, which
+# takes several times as long as sending it. Batches are still limited to 10,000 rows.
+FAST_ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 RECOMMENDED_SETTINGS = {
+    **FAST_ARROW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Long-running jobs would otherwise keep the files of every intermediate result.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -8,53 +8,57 @@ own checkpoints, this needs a file system with atomic renames.
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from milepost.functions.columns import join_on_keys, union_all
 from milepost.storage import OwnPath, SharedPath
 
-_DESCRIPTION = "_table.json"
-_PART_NAME = re.compile(r"(batch|snapshot)=(-?\d+)")
-
 # A keyed table is rewritten as one snapshot when it would otherwise consist of more parts than this.
 DEFAULT_MAX_PARTS = 10
 
+_DESCRIPTION = "_table.json"
+_BATCH = "micro_batch"
+_SNAPSHOT = "snapshot"
+_PART_NAME = re.compile(rf"({_BATCH}|{_SNAPSHOT})=(-?\d+)")
+
+# By table and batch, the parts that this run has written and may remove once they are superseded.
+_own_parts: dict[str, dict[int, OwnPath]] = defaultdict(dict)
+
+Narrow = Callable[[DataFrame], DataFrame]
+
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job of this library has written."""
     folder = SharedPath(spark, path)
     if not (folder / _DESCRIPTION).exists():
         return spark.read.parquet(path)
-    layout = json.loads((folder / _DESCRIPTION).read_text())["layout"]
-    if "keys" in layout:
-        return KeyedTable(folder, **layout).read()
-    if "partition_by" in layout:
-        return PartitionedTable(folder, **layout).read()
-    return AppendTable(folder).read()
+    description = json.loads((folder / _DESCRIPTION).read_text())
+    kinds = {kind.__name__: kind for kind in (AppendTable, KeyedTable, SnapshotTable)}
+    return kinds[description["kind"]](folder, **description["layout"]).read()
 
 
 class _Parts:
-    """A folder with one part per batch. A `snapshot` part supersedes all earlier ones."""
+    """A folder with one part per batch. A snapshot part supersedes all earlier ones."""
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
-        self._written: dict[int, OwnPath] = {}
 
-    def parts(self, before: int | None = None) -> dict[int, SharedPath]:
-        """The parts, by batch, that make up the contents now or as they were before a batch."""
+    def parts(self, before: int | None = None) -> dict[int, str]:
+        """The names of the parts, by batch, that make up the contents now or as they were before a batch."""
         matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
         parts = {}
-        for batch, kind in sorted((int(match[2]), match[1]) for match in matches):
+        for batch, kind, name in sorted((int(match[2]), match[1], match[0]) for match in matches):
             if before is not None and batch >= before:
                 break
-            if kind == "snapshot":
+            if kind == _SNAPSHOT:
                 parts.clear()
-            parts[batch] = self.folder / f"{kind}={batch}"
+            parts[batch] = name
         return parts
 
     def _draft(self) -> OwnPath:
@@ -74,11 +78,12 @@ class _Parts:
 
     def _publish_version(self, kind: str, batch: int, write: Callable[[SharedPath], None]) -> None:
         """Publish a part, and remove those of this run that not even a repeat of the batch would read."""
+        own = _own_parts[self.folder.uri]
         if part := self._publish(f"{kind}={batch}", write):
-            self._written[batch] = part
+            own[batch] = part
         oldest_needed = min(self.parts(before=batch), default=batch)
-        for superseded in [written for written in self._written if written < oldest_needed]:
-            self._written.pop(superseded).remove()
+        for superseded in [written for written in own if written < oldest_needed]:
+            own.pop(superseded).remove()
 
 
 class _Table(_Parts):
@@ -91,50 +96,51 @@ class _Table(_Parts):
     def declare(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists. Writing to it does so too."""
         if not (self.folder / _DESCRIPTION).exists():
-            description = json.dumps({"layout": self._layout, "schema": schema.jsonValue()})
-            self._publish(_DESCRIPTION, lambda draft: draft.write_text(description))
+            description = {"kind": type(self).__name__, "layout": self._layout, "schema": schema.jsonValue()}
+            self._publish(_DESCRIPTION, lambda draft: draft.write_text(json.dumps(description)))
 
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads((self.folder / _DESCRIPTION).read_text())["schema"])
 
-    def _scan(self, parts: Sequence[SharedPath], schema: StructType) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(*(part.uri for part in parts))
+    def _scan(self, names: Collection[str], *more: StructField) -> DataFrame:
+        """The rows of some parts of one kind. `more` are columns that are named in the parts' paths."""
+        schema = StructType([*self._schema(), *more])
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
+        return reader.parquet(*((self.folder / name).uri for name in names)).select(*schema.names)
 
 
 class AppendTable(_Table):
-    """Rows that are only ever added. Any Parquet reader sees it as a table partitioned by `batch`."""
+    """Rows that are only ever added. Any Parquet reader sees it as a table partitioned by `micro_batch`."""
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add a batch, and return its rows as they are stored."""
+    def __init__(self, folder: SharedPath, partition_by: Sequence[str] = ()):
+        super().__init__(folder, partition_by=list(partition_by))
+        self.partition_by = partition_by
+
+    def append(self, rows: DataFrame, batch: int) -> None:
         self.declare(rows.schema)
-        self._publish(f"batch={batch}", lambda draft: rows.write.parquet(draft.uri))
-        return self._scan([self.folder / f"batch={batch}"], rows.schema)
+        self._publish(f"{_BATCH}={batch}", lambda draft: rows.write.partitionBy(*self.partition_by).parquet(draft.uri))
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(list(self.parts(before).values()), self._schema())
-
-
-def append_routed(rows: DataFrame, route: str, tables: Mapping[str, AppendTable], batch: int) -> None:
-    """Add each row to the table that its column `route` names, in one pass over the rows."""
-    draft = next(iter(tables.values()))._draft()
-    try:
-        rows.write.partitionBy(route).parquet(draft.uri)
-        folders = {name for name in draft.names() if name.startswith(f"{route}=")}
-        if unknown := folders - {f"{route}={name}" for name in tables}:
-            raise ValueError(f"there is no table for the rows with {', '.join(sorted(unknown))}")
-        for name, table in tables.items():
-            table.declare(rows.drop(route).schema)
-            if f"{route}={name}" in folders:
-                table._publish(f"batch={batch}", (draft / f"{route}={name}").rename)
-    finally:
-        draft.remove()
-
+        return self._scan(self.parts(before).values())
 
-class TextLog(_Parts):
-    """Lines of text that are only ever added."""
+    def read_batch(self, batch: int) -> DataFrame:
+        return self._scan([name for number, name in self.parts().items() if number == batch])
 
-    def append(self, lines: DataFrame, batch: int) -> None:
-        self._publish(f"batch={batch}", lambda draft: lines.write.text(draft.uri))
+    @staticmethod
+    def append_routed(rows: DataFrame, route: str, tables: Mapping[str, "AppendTable"], batch: int) -> None:
+        """Add each row to the table that its column `route` names, in one pass over the rows."""
+        draft = next(iter(tables.values()))._draft()
+        try:
+            rows.write.partitionBy(route).parquet(draft.uri)
+            folders = {name for name in draft.names() if name.startswith(f"{route}=")}
+            if unknown := folders - {f"{route}={name}" for name in tables}:
+                raise ValueError(f"there is no table for the rows with {', '.join(sorted(unknown))}")
+            for name, table in tables.items():
+                table.declare(rows.drop(route).schema)
+                if f"{route}={name}" in folders:
+                    table._publish(f"{_BATCH}={batch}", (draft / f"{route}={name}").rename)
+        finally:
+            draft.remove()
 
 
 class KeyedTable(_Table):
@@ -147,48 +153,52 @@ class KeyedTable(_Table):
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one for each key. Batches must come in rising order."""
-        if len(self.parts(before=batch)) >= self.max_parts:
-            self.replace(self._newest([*self._versions(before=batch), changes]), batch)
+        earlier = self.parts(before=batch)
+        if len(earlier) >= self.max_parts:
+            versions = union_all(self._versions(earlier), changes.withColumn(_BATCH, F.lit(batch)))
+            self.replace(self._newest(versions), batch)
         else:
             self.declare(changes.schema)
-            self._publish_version("batch", batch, lambda draft: changes.write.parquet(draft.uri))
+            self._publish_version(_BATCH, batch, lambda draft: changes.write.parquet(draft.uri))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the whole contents of the table."""
         self.declare(rows.schema)
-        self._publish_version("snapshot", batch, lambda draft: rows.write.parquet(draft.uri))
+        self._publish_version(_SNAPSHOT, batch, lambda draft: rows.write.parquet(draft.uri))
 
-    def read(self, before: int | None = None, where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Narrow | None = None) -> DataFrame:
         """The rows now, or as they were before a batch.
 
-        `where` narrows the rows down before old versions are sorted out, which saves shuffling the rest.
-        It may look only at columns that never change for a key.
+        `narrow` picks rows before old versions are sorted out, which saves shuffling the rest. It may
+        look only at columns that never change for a key.
         """
-        return self._newest(self._versions(before), where)
+        parts = self.parts(before)
+        versions = self._versions(parts)
+        if narrow is not None:
+            versions = narrow(versions).select(*versions.columns)
+        return self._newest(versions) if len(parts) > 1 else versions.drop(_BATCH)
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of the keys in `wanted`."""
         keys = wanted.select(*self.keys)
         return self.read(before, lambda rows: join_on_keys(rows, keys, self.keys, "left_semi"))
 
-    def _versions(self, before: int | None) -> list[DataFrame]:
-        schema = self._schema()
-        return [self._scan([part], schema) for part in self.parts(before).values()] or [self._scan([], schema)]
+    def _versions(self, parts: Mapping[int, str]) -> DataFrame:
+        """All rows of the parts, with the batch that wrote them."""
+        changes = [name for name in parts.values() if name.startswith(_BATCH)]
+        snapshots = {batch: name for batch, name in parts.items() if name.startswith(_SNAPSHOT)}
+        scans = [self._scan([name]).withColumn(_BATCH, F.lit(batch)) for batch, name in snapshots.items()]
+        if changes or not scans:
+            scans.append(self._scan(changes, StructField(_BATCH, LongType())))
+        return union_all(*scans)
 
-    def _newest(
-        self, versions: Sequence[DataFrame], where: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        columns = versions[0].columns
-        rows = union_all(*(version.withColumn("_age", F.lit(age)) for age, version in enumerate(versions[::-1])))
-        if where is not None:
-            rows = where(rows)
-        if len(versions) > 1:
-            values = F.struct(*(name for name in columns if name not in self.keys))
-            rows = rows.groupBy(*self.keys).agg(F.min_by(values, "_age").alias("_row")).select("*", "_row.*")
-        return rows.select(*columns)
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        columns = versions.drop(_BATCH).columns
+        newest = F.max_by(F.struct(*(name for name in columns if name not in self.keys)), _BATCH)
+        return versions.groupBy(*self.keys).agg(newest.alias("_row")).select("*", "_row.*").select(*columns)
 
 
-class PartitionedTable(_Table):
+class SnapshotTable(_Table):
     """Rows in one folder per value of some columns, which each run replaces as a whole.
 
     Readers see the old rows until the new ones are complete, also if a run fails.
@@ -202,18 +212,26 @@ class PartitionedTable(_Table):
         self.declare(rows.schema)
         # Gathers small partitions into few files, and splits large ones over many tasks.
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        self._publish_version("snapshot", max(self.parts(), default=-1) + 1, lambda draft: writer.parquet(draft.uri))
+        version = max(self.parts(), default=-1) + 1
+        self._publish_version(_SNAPSHOT, version, lambda draft: writer.parquet(draft.uri))
 
     def read(self) -> DataFrame:
-        schema = self._schema()
-        return self._scan(list(self.parts().values()), schema).select(*schema.names)
+        return self._scan(self.parts().values())
+
+
+class TextLog(_Parts):
+    """Lines of text that are only ever added."""
+
+    def append(self, lines: DataFrame, batch: int) -> None:
+        self._publish(f"{_BATCH}={batch}", lambda draft: lines.write.text(draft.uri))
 
 
 class ValueLog(_Parts):
     """One small JSON value that each batch hands to the next."""
 
     def write(self, value: Any, batch: int) -> None:
-        self._publish_version("snapshot", batch, lambda draft: draft.write_text(json.dumps(value)))
+        self._publish_version(_SNAPSHOT, batch, lambda draft: draft.write_text(json.dumps(value)))
 
     def read(self, before: int, default: Any = None) -> Any:
-        return next((json.loads(part.read_text()) for part in self.parts(before).values()), default)
+        names = self.parts(before).values()
+        return next((json.loads((self.folder / name).read_text()) for name in names), default)

@@ -8,6 +8,7 @@ and `batch_no` are sure to be filled, and a source may send the same values agai
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 DELIVERY = "batch_no"
 
@@ -31,15 +32,27 @@ class Feed:
 
     def watch(self, spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The files that land in a folder or below it, as a stream that takes the oldest files first."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if max_bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(folder)
+        return _landing_reader(spark, max_bytes_per_batch).schema(self.schema).parquet(folder)
 
 
-_ORDER_COLUMNS = (
-    "seq bigint, batch_no int, ts timestamp_ntz, product_name string, price int, customer_name string"
-)
+@dataclass(frozen=True)
+class TextFeed:
+    """Plain text files that land in a folder."""
+
+    name: str
+
+    def watch(self, spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """A stream of each `raw_line`, with the `file` it came from."""
+        lines = _landing_reader(spark, max_bytes_per_batch).text(folder)
+        return lines.selectExpr("_metadata.file_path AS file", "value AS raw_line")
+
+
+def _landing_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader if max_bytes_per_batch is None else reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+
+
+_ORDER_COLUMNS = "seq bigint, batch_no int, ts timestamp_ntz, product_name string, price int, customer_name string"
 
 CAR_READINGS = Feed(
     "car_readings", "seq bigint, batch_no int, car_id bigint, speed int, distance double, ts_ms bigint", "seq"
@@ -63,6 +76,7 @@ GEO_AREAS = Feed(
     "area_id",
 )
 TELEMETRY_LINES = Feed("telemetry_lines", "line_id bigint, batch_no int, raw_line string", "line_id")
+TELEMETRY_FILES = TextFeed("telemetry_files")
 REGULAR_ORDERS = Feed("regular_orders", _ORDER_COLUMNS, "seq")
 VIP_ORDERS = Feed("vip_orders", _ORDER_COLUMNS, "seq")
 TEXT_LINES = Feed("text_lines", "seq bigint, batch_no int, ts timestamp_ntz, line string", "seq")

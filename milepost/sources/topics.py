@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from milepost.functions.columns import filled
+
 UNREADABLE = "unreadable_message"
 
 
@@ -56,4 +58,4 @@ class Topic:
         text = F.col("value").cast("string")
         row = F.from_json(text, f"{schema}, {UNREADABLE} string", {"columnNameOfCorruptRecord": UNREADABLE})
         # Through `inline`, a message is parsed once however many of its fields are used.
-        return messages.where(F.isnotnull("value")).select(F.inline(F.array(row)))
+        return messages.where(filled("value")).select(F.inline(F.array(row)))

@@ -9,31 +9,45 @@ the checkpoint. Every such table is versioned by batch, so a batch that is repea
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
-from typing import Any, TypeVar
+from typing import Any, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.functions.clock import interval_text
 from milepost.functions.columns import ColumnOrName, union_all
-from milepost.session import default_settings
-from milepost.sinks.tables import AppendTable, KeyedTable, TextLog, ValueLog, append_routed, read_output
+from milepost.session import FAST_ARROW_SETTINGS, default_settings, runs_in_one_process
+from milepost.sinks.tables import AppendTable, KeyedTable, TextLog, ValueLog, read_output
 from milepost.storage import SharedPath, scratch_folder
 
 # The names of a job's main table and of its lines of text, within its output folder.
 ROWS = "rows"
 LINES = "lines"
 
-# Keeps state on disk, and uploads only what a batch has changed.
-_STATE_STORE_SETTINGS = {
+_STREAM_SETTINGS = {
+    **FAST_ARROW_SETTINGS,
+    # Keep state on disk, and upload only what a batch has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, a small batch that is cached is written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark 4.1 can fail with "key not found" when it infers filters for a union that uses a batch twice.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
-T = TypeVar("T")
+# On `file:` paths, Spark's default way of renaming starts several processes per file, and Hadoop already
+# keeps a checksum beside each.
+_FILE_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class StreamJob:
@@ -48,10 +62,9 @@ class StreamJob:
         self.output = SharedPath(spark, output)
         self.checkpoint = SharedPath(spark, checkpoint)
         self.interval = interval
-        self._tables: dict[str, Any] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> StreamJob:
+    def scratch(cls, spark: SparkSession) -> Self:
         """A job whose folders last only as long as the application."""
         folder = scratch_folder(spark)
         return cls(spark, (folder / "output").uri, (folder / "checkpoint").uri)
@@ -71,14 +84,11 @@ class StreamJob:
     def each_batch(
         self, stream: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call `handle` with each micro-batch. The batch is committed once it returns."""
+        """Call `handle` with each micro-batch. The batch is committed once all its writes are done."""
 
         def run_batch(rows: DataFrame, number: int) -> None:
-            batch = MicroBatch(self, rows, number)
-            try:
+            with MicroBatch(self, rows, number) as batch:
                 handle(batch)
-            finally:
-                batch.release()
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(run_batch))
 
@@ -90,24 +100,41 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
-        with default_settings(self.spark, _STATE_STORE_SETTINGS):
+        settings = dict(_STREAM_SETTINGS)
+        if self.checkpoint.scheme() == "file":
+            settings |= _FILE_CHECKPOINT_SETTINGS
+        if runs_in_one_process(self.spark):
+            # The state store has one database per shuffle partition, and Spark never merges small ones.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.checkpoint.uri).start()
 
-    def table(self, kind: Callable[..., T], folder: SharedPath, *options: Any) -> T:
-        """One object per table for the job's lifetime, since a table cleans up only what it wrote itself."""
-        if folder.uri not in self._tables:
-            self._tables[folder.uri] = kind(folder, *options)
-        return self._tables[folder.uri]
-
 
 class MicroBatch:
-    """The `rows` of one micro-batch, with the job's outputs and the state that earlier batches left."""
+    """The `rows` of one micro-batch, with the folders of the job's `output` and of its `state` tables."""
 
     def __init__(self, job: StreamJob, rows: DataFrame, number: int):
         self.rows = rows
         self.number = number
-        self._job = job
+        self.output = SharedPath(rows.sparkSession, job.output.uri)
+        self.state = SharedPath(rows.sparkSession, job.checkpoint.uri) / "tables"
         self._cached: list[DataFrame] = []
+        self._writers = ThreadPoolExecutor()
+        self._writes: list[Future] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._writers.shutdown()
+        for rows in self._cached:
+            rows.unpersist()
+        for write in self._writes:
+            write.result()
+
+    def meanwhile(self, write: Callable[[], None]) -> None:
+        """Run a write that nothing else in the batch waits for. The batch fails if it does."""
+        self._writes.append(self._writers.submit(inheritable_thread_target(self.rows.sparkSession)(write)))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once until the batch ends."""
@@ -115,48 +142,40 @@ class MicroBatch:
         return rows
 
     def measured(self, rows: DataFrame) -> DataFrame:
-        """Cache rows right away, so that Spark knows their size and broadcasts them in a join if they're few."""
+        """Cache rows right away, so that Spark knows their size and can broadcast them if they are few."""
         self.cache(rows).count()
         return rows
 
-    def release(self) -> None:
-        for rows in self._cached:
-            rows.unpersist()
-
-    def append(self, rows: DataFrame, name: str = ROWS) -> DataFrame:
-        """Add rows to an output table, and return them as they are stored."""
-        return self.output(AppendTable, name).append(rows, self.number)
+    def append(self, rows: DataFrame, name: str = ROWS) -> None:
+        AppendTable(self.output / name).append(rows, self.number)
 
     def append_with_lines(self, rows: DataFrame, line: ColumnOrName) -> None:
         """Add rows to the main table, and one line of text for each to the folder `LINES`."""
-        self.output(TextLog, LINES).append(self.append(rows).select(line), self.number)
+        self.append(rows)
+        stored = AppendTable(self.output / ROWS).read_batch(self.number)
+        TextLog(self.output / LINES).append(stored.select(line), self.number)
 
     def append_routed(self, rows: DataFrame, route: str, names: Sequence[str]) -> None:
         """Add each row to the output table that its column `route` names."""
-        append_routed(rows, route, {name: self.output(AppendTable, name) for name in names}, self.number)
+        tables = {name: AppendTable(self.output / name) for name in names}
+        AppendTable.append_routed(rows, route, tables, self.number)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.output(KeyedTable, ROWS, keys).upsert(rows, self.number)
+        KeyedTable(self.output / ROWS, keys).upsert(rows, self.number)
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand rows on to the next batch."""
-        self.state(KeyedTable, name, []).replace(rows, self.number)
+        self.meanwhile(lambda: KeyedTable(self.state / name, []).replace(rows, self.number))
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` together with those that the previous batch handed on."""
         if self.number == 0:
             return rows
-        return union_all(rows, self.state(KeyedTable, name, []).read(before=self.number))
+        return union_all(rows, KeyedTable(self.state / name, []).read(before=self.number))
 
     def remember(self, name: str, value: Any) -> None:
         """Hand a small JSON value on to the next batch."""
-        self.state(ValueLog, name).write(value, self.number)
+        ValueLog(self.state / name).write(value, self.number)
 
     def recall(self, name: str, default: Any = None) -> Any:
-        return self.state(ValueLog, name).read(self.number, default)
-
-    def output(self, kind: Callable[..., T], name: str, *options: Any) -> T:
-        return self._job.table(kind, self._job.output / name, *options)
-
-    def state(self, kind: Callable[..., T], name: str, *options: Any) -> T:
-        return self._job.table(kind, self._job.checkpoint / "tables" / name, *options)
+        return ValueLog(self.state / name).read(self.number, default)

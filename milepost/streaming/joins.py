@@ -1,45 +1,53 @@
-"""Steps over two streams, either of which may run ahead of the other."""
+"""Joining two streams, either of which may run ahead of the other."""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import interval_text, micros
-from milepost.functions.columns import union_all
-from milepost.functions.measures import Measures
-from milepost.operators.intervals import join_within
-from milepost.operators.marks import flush_by_marks
+from milepost.functions.columns import ColumnOrName, floor_div, union_all
 from milepost.sinks.tables import AppendTable
 from milepost.streaming.job import MicroBatch
 
+# Periods that are this far apart share a folder, so that faulty clocks can't make folders without end.
+_PERIOD_FOLDERS = 256
 
-def connect(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Carry two streams with different columns in one, so that they share a query and a checkpoint."""
-    return union_all(left.select(F.struct("*").alias("left")), right.select(F.struct("*").alias("right")))
 
+def connect(left: DataFrame, right: DataFrame, *, left_period: Column, right_period: Column) -> DataFrame:
+    """Carry two streams with different columns in one, for `continue_join`.
 
-def sides(connected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take the rows of two connected streams apart again."""
-    left, right = (connected.where(F.isnotnull(side)).select(f"{side}.*") for side in ("left", "right"))
-    return left, right
+    A period is a whole number such as the day. Rows can match only if their periods differ by at most 1.
+    """
+
+    def wrapped(rows: DataFrame, side: str, period: Column) -> DataFrame:
+        folder = F.pmod(period, F.lit(_PERIOD_FOLDERS)).alias("period")
+        return rows.select(F.struct("*").alias(side), F.lit(side).alias("side"), folder)
+
+    return union_all(wrapped(left, "left", left_period), wrapped(right, "right", right_period))
 
 
 def continue_join(batch: MicroBatch, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """The pairs of an inner join that a batch of two connected streams completes.
 
-    Both sides are held in Parquet tables, so no pair is lost however far one side lags, and each is found
-    once: in the batch that brings the later of its two rows. Every batch scans the rows that are held.
-    Where lateness has a limit, `join_recent` avoids that.
+    Both sides are held in a Parquet table, so no pair is lost however far one side lags, and each is found
+    once: in the batch that brings the later of its two rows. A batch reads only the held rows of the
+    periods around its own. Where lateness has a limit, `join_recent` also lets go of old rows.
     """
-    held_left, held_right = batch.state(AppendTable, "left"), batch.state(AppendTable, "right")
-    left, right = sides(batch.rows)
-    left, right = held_left.append(left, batch.number), held_right.append(right, batch.number)
-    pairs = join(left, held_right.read(before=batch.number + 1))
-    if batch.number > 0:
-        pairs = union_all(pairs, join(held_left.read(before=batch.number), right))
-    return pairs
+    held = AppendTable(batch.state / "held", partition_by=["side", "period"])
+    held.append(batch.rows, batch.number)
+    new = held.read_batch(batch.number)
+    if batch.number == 0:
+        return join(_side(new, "left"), _side(new, "right"))
+
+    periods = new.agg(F.collect_set("period")).first()[0]
+    nearby = sorted({(period + step) % _PERIOD_FOLDERS for period in periods for step in (-1, 0, 1)})
+    earlier = held.read(before=batch.number).where(F.col("period").isin(nearby))
+    return union_all(
+        join(_side(new, "left"), _side(union_all(earlier, new), "right")),
+        join(_side(earlier, "left"), _side(new, "right")),
+    )
 
 
 def join_recent(
@@ -55,41 +63,23 @@ def join_recent(
     """Pair each left row with the right rows of its key from `reach` before its time up to that time.
 
     Both times are `timestamp` columns. Spark holds the rows of the faster stream until the slower one is
-    `lateness` past them, and ignores rows that come later than that.
+    `lateness` past them, and ignores rows that come later than that. The state is keyed by stretches of
+    time as well, which spreads a busy key over many tasks.
     """
-    left_micros = F.unix_micros(left_time)
-    pairs = join_within(
-        left.withWatermark(left_time, interval_text(lateness)),
-        right.withWatermark(right_time, interval_text(lateness)),
-        keys,
-        start=left_micros - micros(reach),
-        end=left_micros,
-        position=F.unix_micros(right_time),
-        usual_length=micros(reach),
-    )
-    # Spark works out when it may forget a row only from a condition on the timestamps themselves.
     earliest = F.col(left_time) - F.expr(f"INTERVAL {interval_text(reach)}")
-    return pairs.where(F.col(right_time).between(earliest, F.col(left_time)))
 
+    def stretch(time: ColumnOrName) -> Column:
+        return floor_div(F.unix_micros(time), micros(reach))
 
-def continue_flush(
-    batch: MicroBatch, records: DataFrame, marks: DataFrame, keys: Sequence[str], measures: Measures
-) -> DataFrame:
-    """The flushes of `flush_by_marks` that this batch makes or adds to. Pending records are carried on.
+    left = left.withColumn("_stretch", F.explode(F.array(stretch(earliest), stretch(left_time))))
+    right = right.withColumn("_stretch", stretch(right_time))
+    return (
+        left.withWatermark(left_time, interval_text(lateness))
+        .join(right.withWatermark(right_time, interval_text(lateness)), [*keys, "_stretch"])
+        .where(F.col(right_time).between(earliest, F.col(left_time)))
+        .drop("_stretch")
+    )
 
-    If the stream of marks runs ahead, a mark's records may still be under way. Such a mark is carried on
-    too, with what it has flushed as a single record, and is returned again until the records have caught
-    up. So write the result by `mark_id`.
-    """
-    both = batch.cache(batch.with_carried("unsettled", union_all(records, marks)))
-    marks = both.where(F.isnotnull("mark_id")).select(*marks.columns)
-    flushes = flush_by_marks(both.where(F.isnull("mark_id")).drop("mark_id"), marks, keys, measures)
-    reached = max({batch.recall("reached"), flushes.last_position} - {None}, default=None)
-    batch.remember("reached", reached)
-
-    flushed = open_flushes = batch.cache(flushes.flushed)
-    if reached is not None:
-        marks = marks.where(F.col("position") > reached)
-        open_flushes = flushed.where(F.col("mark.position") > reached)
-    batch.carry("unsettled", union_all(flushes.pending, open_flushes.drop("mark"), marks))
-    return flushed
+
+def _side(connected: DataFrame, side: str) -> DataFrame:
+    return connected.where(F.col("side") == side).select(f"{side}.*")

@@ -21,7 +21,7 @@ def continue_running(
 
     The state is one row per key. Only the keys in this batch are shuffled and written again.
     """
-    state = batch.state(KeyedTable, "running", keys)
+    state = KeyedTable(batch.state / "running", keys)
     merged = partial(measures)
     sequence = batch.cache(rows).select("*", F.lit(True).alias("_is_new"), *contributions(measures))
     totals = summarize(sequence, keys, merged)
@@ -29,7 +29,7 @@ def continue_running(
         earlier = batch.cache(state.look_up(batch.measured(totals), before=batch.number))
         totals = summarize(union_all(totals, earlier), keys, merged)
         sequence = union_all(sequence, earlier)
-    state.upsert(totals, batch.number)
+    batch.meanwhile(lambda: state.upsert(totals, batch.number))
     return running(sequence, keys, ["_is_new", *order], through=merged).where("_is_new").drop("_is_new")
 
 
@@ -37,13 +37,13 @@ def continue_fold(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold
 ) -> Folded:
     """Run a fold over this batch's rows in `order`, from the state that each key had reached before."""
-    state = batch.state(KeyedTable, "fold", keys)
+    state = KeyedTable(batch.state / "fold", keys)
     earlier = None
     if batch.number > 0:
         earlier = batch.cache(state.look_up(batch.measured(rows.select(*keys).distinct()), before=batch.number))
     folded = fold_by_key(rows, keys, order, fold, earlier)
     batch.cache(folded.rows)
-    state.upsert(folded.states(), batch.number)
+    batch.meanwhile(lambda: state.upsert(folded.states(), batch.number))
     return folded
 
 
@@ -64,7 +64,7 @@ def revise_trailing_rows(
     order, such as the minute: stored rows are scanned, but only those in periods next to new rows are
     sorted and computed again.
     """
-    table = batch.output(KeyedTable, ROWS, [*keys, *order])
+    table = KeyedTable(batch.output / ROWS, [*keys, *order])
     sequence = rows.withColumn("_is_new", F.lit(True))
     if batch.number > 0:
         place = [*keys, "_period"]
@@ -77,7 +77,7 @@ def revise_trailing_rows(
             wanted = flagged.withColumn("_near", F.max("_is_new").over(around)).where("_near").select(*place)
             return stored.withColumn("_period", column(period)).join(batch.measured(wanted), place, "left_semi")
 
-        neighbours = table.read(before=batch.number, where=near_new_rows).select(*rows.columns)
+        neighbours = table.read(before=batch.number, narrow=near_new_rows).select(*rows.columns)
         sequence = batch.cache(union_all(sequence, neighbours))
 
     def look_back_and_flag(window: WindowSpec) -> dict:

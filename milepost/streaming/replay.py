@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,22 +22,35 @@ def replay(
     feeds: Sequence[Feed],
     start: Callable[..., StreamingQuery],
     batches: int | None = 1,
+    cut_by: str | None = None,
 ) -> StreamJob:
     """Run `start(job, *streams)` over stored feeds to their end, and return the job for its results.
 
     The job stops after each of the `batches`, and is then resumed from its checkpoint.
     """
     job = StreamJob.scratch(spark)
-    for streams in arrivals(spark, data_dir, feeds, batches):
+    for streams in arrivals(spark, data_dir, feeds, batches, cut_by):
         start(job, *streams).awaitTermination()
     return job
 
 
+def replay_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[Feed],
+    start: Callable[..., StreamingQuery],
+    batches: int | None = EACH_DELIVERY,
+) -> StreamJob:
+    """Like `replay`, in batches that consist of whole deliveries of all the feeds."""
+    return replay(spark, data_dir, feeds, start, batches, cut_by=DELIVERY)
+
+
 def arrivals(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], batches: int | None
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], batches: int | None, cut_by: str | None = None
 ) -> Iterator[list[DataFrame]]:
     """Let stored feeds arrive step by step, and yield their streams after each step.
 
+    Each feed is cut along its own order of arrival, or all at the same values of the column `cut_by`.
     A single batch is read where it is stored. For more, the feeds are copied once, without a shuffle, into
     a folder per step, and these are moved into the landing folder one after the other.
     """
@@ -47,9 +60,11 @@ def arrivals(
 
     folder = scratch_folder(spark)
     waiting, landing = folder / "waiting", folder / "landing"
-    for feed in feeds:
-        rows = _with_step(feed.read(spark, data_dir), feed, batches)
-        rows.write.partitionBy(_STEP).parquet((waiting / feed.name).uri)
+    tables = [feed.read(spark, data_dir) for feed in feeds]
+    common_step = None if cut_by is None else _step(tables[0], cut_by, batches)
+    for feed, rows in zip(feeds, tables):
+        step = _step(rows, feed.arrival, batches) if common_step is None else common_step
+        rows.withColumn(_STEP, step).write.partitionBy(_STEP).parquet((waiting / feed.name).uri)
         (landing / feed.name).make_folder()
     names = {name for feed in feeds for name in (waiting / feed.name).names()}
     steps = sorted(int(name.removeprefix(f"{_STEP}=")) for name in names if name.startswith(f"{_STEP}="))
@@ -65,9 +80,9 @@ def arrivals(
         yield streams
 
 
-def _with_step(rows: DataFrame, feed: Feed, batches: int | None) -> DataFrame:
-    """Number the deliveries, or else about equally large stretches of the order of arrival."""
-    if batches is EACH_DELIVERY:
-        return rows.withColumn(_STEP, F.col(DELIVERY))
-    limits = rows.approxQuantile(feed.arrival, [part / batches for part in range(1, batches)], 0.01)
-    return rows.withColumn(_STEP, sum(((F.col(feed.arrival) > limit).cast("int") for limit in limits), F.lit(0)))
+def _step(rows: DataFrame, column: str, batches: int | None) -> Column:
+    """Number about equally large stretches of a column's values, or else each value on its own."""
+    if batches is None:
+        return F.col(column)
+    limits = rows.approxQuantile(column, [part / batches for part in range(1, batches)], 0.01)
+    return sum(((F.col(column) > limit).cast("int") for limit in limits), F.lit(0))

@@ -5,50 +5,70 @@ from datetime import timedelta
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from milepost.functions.clock import millis
 
+# Spark calls Python once per group of state, so keys share groups. This setting gives their number, which
+# must stay the same for the life of a checkpoint. Use at least one per core.
+SHARDS_SETTING = "spark.milepost.timerShards"
+DEFAULT_SHARDS = 256
+
 _POLL_SECONDS = 0.1
 
 
-def flush_after(stream: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], delay: timedelta) -> DataFrame:
+def flush_after(
+    stream: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], delay: timedelta
+) -> DataFrame:
     """Add up whole numbers per key, and emit and clear a key's sums `delay` after its first pending row.
 
     The timer fires even if no further input arrives, and every row is in exactly one flush. Each task adds
     up its own rows first, so the task that holds a busy key's state gets only a few partial sums.
     """
-    amounts = stream.select(*keys, *(F.zeroifnull(value).cast("long").alias(name) for name, value in sums.items()))
-    schema, columns, names, delay_ms = amounts.schema.toNullable(), amounts.columns, list(sums), millis(delay)
+    shards = int(stream.sparkSession.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
+    key_type = stream.select(*keys).schema
+    # As JSON, a key of any types passes through pandas unchanged.
+    amounts = stream.select(
+        F.to_json(F.struct(*keys)).alias("_key"),
+        *(F.zeroifnull(value).cast("long").alias(name) for name, value in sums.items()),
+    )
+    schema, delay_ms = amounts.schema.toNullable(), millis(delay)
+    arrow_schema, added = to_arrow_schema(schema), [(name, "sum") for name in sums]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grouped = pa.Table.from_batches([batch]).group_by(list(keys), use_threads=False)
-            yield from grouped.aggregate([(name, "sum") for name in names]).rename_columns(columns).to_batches()
+            yield from _per_key(pa.table(batch), added).to_batches()
 
-    def collect(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def hold_and_flush(shard: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        due, pending = state.get if state.exists else (now + delay_ms, [0] * len(names))
-        if not state.hasTimedOut:
-            for part in parts:
-                pending = [amount + sum(part[name].tolist()) for amount, name in zip(pending, names)]
-        if now >= due:
-            state.remove()
-            yield pd.DataFrame([(*key, *pending)], columns=columns)
+        tables = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+        for part in () if state.hasTimedOut else parts:
+            arrived = pa.Table.from_pandas(part, arrow_schema)
+            tables.append(arrived.append_column("_due", pa.repeat(now + delay_ms, len(arrived))))
+        pending = _per_key(pa.concat_tables(tables), [*added, ("_due", "min")])
+        is_due = pc.field("_due") <= now
+        if waiting := pending.filter(~is_due):
+            state.update((_to_bytes(waiting),))
+            state.setTimeoutDuration(pc.min(waiting["_due"]).as_py() - now)
         else:
-            state.update((due, pending))
-            state.setTimeoutDuration(due - now)
+            state.remove()
+        if due := pending.filter(is_due):
+            yield due.drop_columns("_due").to_pandas()
 
-    return (
+    flushes = (
         amounts.mapInArrow(add_up, schema)
-        .groupBy(*keys)
+        .withColumn("_shard", F.pmod(F.xxhash64("_key"), F.lit(shards)))
+        .groupBy("_shard")
         .applyInPandasWithState(
-            collect, schema, "due long, pending array<long>", "append", GroupStateTimeout.ProcessingTimeTimeout
+            hold_and_flush, schema, "pending binary", "append", GroupStateTimeout.ProcessingTimeTimeout
         )
     )
+    return flushes.withColumn("_key", F.from_json("_key", key_type)).select("_key.*", *sums)
 
 
 def stop_when_drained(query: StreamingQuery) -> None:
@@ -56,12 +76,29 @@ def stop_when_drained(query: StreamingQuery) -> None:
 
     A query with wall-clock timers never ends by itself, because Spark keeps running batches to fire them.
     """
+    first_batch = None
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            progress = query.lastProgress
-            if progress is None or progress.numInputRows or not progress.stateOperators:
+            if (progress := query.lastProgress) is None:
                 continue
-            if not any(operator.numRowsTotal for operator in progress.stateOperators):
+            # The first batch may repeat one that a stop cut short, and then hasn't looked for new input.
+            if first_batch is None:
+                first_batch = progress.batchId
+            found_nothing = all(source.startOffset == source.endOffset for source in progress.sources)
+            rows_held = [operator.numRowsTotal for operator in progress.stateOperators]
+            if progress.batchId > first_batch and found_nothing and rows_held and not any(rows_held):
                 return
     finally:
         query.stop()
+
+
+def _per_key(rows: pa.Table, aggregates: list[tuple[str, str]]) -> pa.Table:
+    merged = rows.group_by("_key", use_threads=False).aggregate(aggregates)
+    return merged.rename_columns(["_key", *(name for name, _ in aggregates)])
+
+
+def _to_bytes(rows: pa.Table) -> bytes:
+    buffer = pa.BufferOutputStream()
+    with pa.ipc.new_stream(buffer, rows.schema) as writer:
+        writer.write_table(rows)
+    return buffer.getvalue().to_pybytes()

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnOrName, column, floor_div, floor_to
+from milepost.functions.columns import ColumnOrName, column, filled, floor_div, floor_to
 from milepost.functions.measures import Measures, contributions, count, partial, summarize
 from milepost.sources.feeds import DELIVERY
 from milepost.streaming.job import MicroBatch
@@ -101,7 +101,7 @@ def close_windows(
     )
     closed_by = watermarks.passed_by(window_end)
     batch.carry("open_windows", windows.where(closed_by.isNull()))
-    return windows.withColumn("closed_by", closed_by).dropna(subset=["closed_by"])
+    return windows.withColumn("closed_by", closed_by).where(filled("closed_by"))
 
 
 def release_in_order(
@@ -120,7 +120,7 @@ def release_in_order(
     waiting = batch.cache(batch.with_carried("waiting", rows.where(~watermarks.is_late(time))))
     released_by = watermarks.passed_by(time)
     batch.carry("waiting", waiting.where(released_by.isNull()))
-    released = waiting.withColumn("released_by", released_by).dropna(subset=["released_by"])
+    released = waiting.withColumn("released_by", released_by).where(filled("released_by"))
     return continue_running(batch, released, keys, order, {"place": count()})
 
 
@@ -146,7 +146,7 @@ def detect_silences(
             F.max(F.when(is_own, F.col(time))).alias("last_time"),
             F.min(F.when(~is_own, F.col(time))).alias("next_time"),
         )
-        .dropna(subset=["last_time"])
+        .where(filled("last_time"))
     )
     timer = F.col("last_time") + timeout
     is_due = watermarks.passed_by(timer).isNotNull()
