@@ -5,8 +5,9 @@ the current key's state.
 
 A hot key is folded in slices. First every slice is summarized in parallel, without knowing the state it
 will start from. Then one short pass over the summaries finds each slice's exact starting state, and at
-last all slices are folded in parallel. If a summary can't tell where its slice ends, the rest of that key
-is streamed through a single task, so the result is exact in every case.
+last all slices are folded in parallel. If a summary can't tell where its slice ends, the slices from there
+on are summarized again with what is known by then. Only if that keeps failing, as it must for a function
+that never forgets, is the rest of the key streamed through one task. The result is exact in every case.
 """
 
 import pickle
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from milepost.functions.columns import filled, join_on_keys, union_all
-from milepost.operators.slices import SLICE, plan_slices
+from milepost.operators.slices import SLICE, Slices, plan_slices
 from milepost.storage import materialize
 
 Row = dict[str, Any]
@@ -35,10 +36,15 @@ State = dict[str, Any]
 STATE = "_state"
 _START = "_start"
 _OUTPUT = "_output"
+_SUMMARY = "_summary"
+_LOST_IN = "_lost_in"
 
 # How many rows a fold is given to forget the state from which a slice started.
 WARM_UP_ROWS = 2000
 
+# How often slices are summarized before those whose start is still unknown are folded in sequence.
+MAX_ATTEMPTS = 4
+
 # The summaries of all slices stay within this size. One that exceeds its share counts as telling nothing.
 MAX_SUMMARY_BYTES = 2**30
 
@@ -76,13 +82,13 @@ class Fold(ABC):
         """Further columns that `summarize` needs, as one row per key and slice."""
         return None
 
-    def summarize(self, summary: Any, rows: list[Row]) -> Any:
+    def summarize(self, summary: Any, rows: list[Row], guess: State | None) -> Any:
         """Add the next rows of a slice to its summary, which is None at first.
 
-        By default the slice is folded as if the key began with it, and its first rows are kept. That suits
+        By default the slice is folded as if it started from `guess`, and its first rows are kept. That suits
         folds that forget: once the true state has met the guessed one, the two stay together.
         """
-        head, after_head, at_end = summary or ([], None, None)
+        head, after_head, at_end = summary or ([], guess, None)
         room = WARM_UP_ROWS - len(head)
         if room:
             head, after_head = head + rows[:room], self.advance(after_head, rows[:room])[0]
@@ -172,25 +178,44 @@ def fold_by_key(
     if context is not None:
         hot_rows = join_on_keys(hot_rows, F.broadcast(context), groups)
         reads += [name for name in context.columns if name not in groups]
-    summarize = _Summarize(fold, reads, MAX_SUMMARY_BYTES // slices.at_most)
-    summaries = _fold_groups(hot_rows, groups, order, summarize).select(*groups, f"{STATE}._summary")
-    stitched = _fold_groups(summaries, keys, [SLICE], _Stitch(fold), starts.where(slices.is_hot))
-    slice_starts = materialize(stitched.where(filled(_OUTPUT)).select(*groups, f"{_OUTPUT}.*"))
-
-    regrouped = (
-        join_on_keys(slices.label(rows), F.broadcast(slice_starts.drop(_START)), groups, "left")
-        .withColumn(SLICE, F.coalesce("_folded_with", SLICE))
-        .drop("_folded_with")
-    )
+    slice_starts = _find_starts(hot_rows, slices, fold, reads, starts.where(slices.is_hot))
+
+    # Slices whose start stayed unknown are appended to the last one whose start is known.
+    folded_with = F.coalesce(_LOST_IN, SLICE)
+    labelled = join_on_keys(slices.label(rows), F.broadcast(slice_starts.drop(_START)), groups, "left")
+    regrouped = labelled.withColumn(SLICE, folded_with).drop(_LOST_IN)
     all_starts = union_all(
         starts.where(~slices.is_hot).withColumn(SLICE, F.lit(0)),
-        slice_starts.where(filled(_START)).drop("_folded_with"),
+        slice_starts.where(folded_with == F.col(SLICE)).where(filled(_START)).drop(_LOST_IN),
     )
     return Folded(_fold_groups(regrouped, groups, order, fold, all_starts), keys)
 
 
+def _find_starts(
+    hot_rows: DataFrame, slices: Slices, fold: Fold, reads: Sequence[str], key_starts: DataFrame
+) -> DataFrame:
+    """One row per slice with its `_START`, or else with the slice it was `_LOST_IN` and that one's start."""
+    groups = [*slices.keys, SLICE]
+    summarize = _Summarize(fold, reads, MAX_SUMMARY_BYTES // slices.at_most)
+    needed = hot_rows.select(*dict.fromkeys([*groups, *slices.order, *reads]))
+    unsolved, guesses, solved = needed, None, []
+    for _ in range(MAX_ATTEMPTS):
+        summarized = _fold_groups(unsolved, groups, slices.order, summarize, guesses)
+        summaries = summarized.select(*groups, f"{STATE}.{_SUMMARY}")
+        stitched = _fold_groups(summaries, slices.keys, [SLICE], _Stitch(fold), key_starts)
+        found = materialize(stitched.where(filled(_OUTPUT)).select(*groups, f"{_OUTPUT}.*"))
+        solved.append(found.where(F.isnull(_LOST_IN)))
+        lost = found.where(filled(_LOST_IN))
+        if lost.where(F.col(SLICE) > F.col(_LOST_IN)).isEmpty():
+            break
+        unsolved = join_on_keys(needed, F.broadcast(lost.select(*groups)), groups, "left_semi")
+        guesses = lost.drop(_LOST_IN)
+        key_starts = lost.where(F.col(SLICE) == F.col(_LOST_IN)).select(*slices.keys, _START)
+    return union_all(*solved, lost)
+
+
 class _Summarize(Fold):
-    """Ends each slice with another fold's summary of it."""
+    """Starts each slice from a guess of another fold's state, and ends it with that fold's summary."""
 
     def __init__(self, fold: Fold, reads: Sequence[str], max_bytes: int):
         self.fold = fold
@@ -198,45 +223,50 @@ class _Summarize(Fold):
         self.max_bytes = max_bytes
 
     def state_type(self, row_type: StructType) -> StructType:
-        return StructType().add("_summary", BinaryType())
+        return StructType().add(_SUMMARY, BinaryType())
 
     output_type = state_type
 
     def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
-        return {"_summary": self.fold.summarize(state and state["_summary"], rows)}, {}
+        if not rows:
+            return state, {}
+        summary, guess = (state[_SUMMARY], None) if state and _SUMMARY in state else (None, state)
+        return {_SUMMARY: self.fold.summarize(summary, rows, guess)}, {}
 
     def stored(self, state: State) -> State | None:
-        packed = zlib.compress(pickle.dumps(state["_summary"]))
-        return {"_summary": packed if len(packed) <= self.max_bytes else None}
+        packed = zlib.compress(pickle.dumps(state[_SUMMARY]))
+        return {_SUMMARY: packed if len(packed) <= self.max_bytes else None}
 
 
 class _Stitch(Fold):
-    """Walks a key's summaries, and emits for each slice its starting state or the slice it must follow."""
+    """Walks a key's summaries, and emits each slice's starting state for as long as they tell it."""
 
-    reads = (SLICE, "_summary")
+    reads = (SLICE, _SUMMARY)
 
     def __init__(self, fold: Fold):
         self.fold = fold
 
     def output_type(self, row_type: StructType) -> StructType:
-        return StructType().add("_folded_with", IntegerType()).add(_START, BinaryType())
+        return StructType().add(_LOST_IN, IntegerType()).add(_START, BinaryType())
 
     state_type = output_type
 
     def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
         starts = {}
         for index, row in enumerate(rows):
-            if state and "_lost_in" in state:
-                starts[index] = {"_folded_with": state["_lost_in"]}
-                continue
-            starts[index] = {"_folded_with": row[SLICE], _START: state and pickle.dumps(state)}
-            summary = row["_summary"] and pickle.loads(zlib.decompress(row["_summary"]))
-            state = (summary and self.fold.skip(state, summary)) or {"_lost_in": row[SLICE]}
+            if state is None or _LOST_IN not in state:
+                starts[index] = {_START: state and pickle.dumps(state)}
+                state = self._skip(state, row[_SUMMARY]) or {_LOST_IN: row[SLICE], **starts[index]}
+            if _LOST_IN in state:
+                starts[index] = state
         return state, starts
 
     def stored(self, state: State) -> State | None:
         return None
 
+    def _skip(self, state: State | None, packed: bytes | None) -> State | None:
+        return None if packed is None else self.fold.skip(state, pickle.loads(zlib.decompress(packed)))
+
 
 def _row_type(rows: DataFrame, fold: Fold) -> StructType:
     return StructType([rows.schema[name] for name in fold.reads]).toNullable()

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import union_all
+from milepost.functions.columns import floor_div, union_all
 from milepost.storage import materialize
 
 # How many iterations are planned as one query before the result is saved and the lineage cut.
@@ -54,7 +54,7 @@ def flow_rank(edges: DataFrame, weight: str, *, iterations: int = 20, damping: f
         # Spreading a full pool gives the equal scores to begin with.
         scores = links.where(F.col("source") == _POOL).selectExpr("target AS source", "share AS score")
         for done in range(1, iterations + 1):
-            received = links.join(scores, "source").groupBy(F.col("target").alias("source"))
+            received = links.join(scores.hint("shuffle_hash"), "source").groupBy(F.col("target").alias("source"))
             scores = received.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
@@ -67,31 +67,33 @@ def shortest_paths(edges: DataFrame, cost: str, origins: DataFrame) -> DataFrame
     Costs are whole numbers that aren't negative. `legs` is the fewest edges among the cheapest paths. Only
     nodes that have just improved pass anything on, and the search runs until none has.
     """
-    start = origins.selectExpr("node AS source", "struct(0L AS cost, 0 AS legs) AS best", "true AS improved")
+    nodes = materialize(union_all(edges.select("target"), origins.selectExpr("node AS target")).distinct())
+    # A best path has fewer legs than there are nodes, so one number can hold its cost and its legs.
+    per_cost = nodes.count() + 1
+    steps = edges.select("source", "target", (F.col(cost).cast("long") * per_cost + 1).alias("length"))
     # A free loop at each node keeps its best path, so that an iteration needs no second join.
-    nodes = union_all(edges.select("target"), origins.selectExpr("node AS target")).distinct()
-    loops = nodes.selectExpr("target AS source", "target", "0L AS cost", "0 AS legs")
-    steps = union_all(edges.select("source", "target", F.col(cost).alias("cost"), F.lit(1).alias("legs")), loops)
+    loops = nodes.selectExpr("target AS source", "target", "0L AS length")
 
-    is_loop = F.col("legs") == 0
-    extended = F.expr("struct(best.cost + cost AS cost, best.legs + legs AS legs)")
+    is_loop = F.col("length") == 0
+    extended = F.col("best") + F.col("length")
     improved = ~F.min(extended).eqNullSafe(F.min(F.when(is_loop, extended)))
-    with _kept_by_source(steps) as links:
-        paths = materialize(start)
+    with _kept_by_source(union_all(steps, loops)) as links:
+        paths = origins.selectExpr("node AS source", "0L AS best", "true AS improved")
         while not paths.where("improved").isEmpty():
             for _ in range(ITERATIONS_PER_CHECKPOINT):
-                offers = links.join(paths, "source").where(is_loop | F.col("improved"))
+                offers = links.join(paths.hint("shuffle_hash"), "source").where(is_loop | F.col("improved"))
                 paths = offers.groupBy(F.col("target").alias("source")).agg(
                     F.min(extended).alias("best"), improved.alias("improved")
                 )
             paths = materialize(paths)
-    return paths.select(F.col("source").alias("node"), F.col("best.cost").alias(cost), "best.legs")
+    legs = (F.col("best") % per_cost).cast("int")
+    return paths.select(F.col("source").alias("node"), floor_div("best", per_cost).alias(cost), legs.alias("legs"))
 
 
 @contextmanager
 def _kept_by_source(edges: DataFrame) -> Iterator[DataFrame]:
-    """Cache edges as a join on `source` needs them. Counting them tells Spark their true size."""
-    kept = materialize(edges).repartition("source").sortWithinPartitions("source").persist()
+    """Cache edges as a join on `source` needs them."""
+    kept = materialize(edges).repartition("source").persist()
     try:
         kept.count()
         yield kept

@@ -67,9 +67,7 @@ def aggregate_intervals(
         F.struct(column(end).alias("_position"), F.lit(_CLOSES).alias("_turn")),
     )
     line = union_all(
-        intervals.where(column(start) <= column(end)).select(
-            *keys, interval_id, F.inline(ends), tie_breaker(intervals)
-        ),
+        intervals.where(column(start) <= column(end)).select(*keys, interval_id, F.inline(ends)),
         points.select(
             *keys,
             column(position).alias("_position"),
@@ -81,7 +79,9 @@ def aggregate_intervals(
 
     is_point = F.col("_turn") == _POINT
     merged = partial(measures)
-    numbered = running(line, keys, ["_position", "_turn", TIE_BREAKER], through={"_segment": count(~is_point)})
+    # No two ends tie, so a task that is run again numbers the segments as it did before.
+    order = ["_position", "_turn", TIE_BREAKER, interval_id]
+    numbered = running(line, keys, order, through={"_segment": count(~is_point)})
     segments = materialize(
         summarize(
             numbered.where(F.col("_segment") > 0),

@@ -75,7 +75,7 @@ class RiseTrigger(DeltaTrigger):
         earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         return highs.select(*keys, SLICE, F.max("_high").over(earlier).alias("_earlier_high"))
 
-    def summarize(self, summary: Any, rows: list[Row]) -> Any:
+    def summarize(self, summary: Any, rows: list[Row], guess: State | None) -> Any:
         earlier_high = rows[0]["_earlier_high"]
         high, openings, chains = summary or (earlier_high, 0, deque())
         for row in rows:
@@ -177,11 +177,11 @@ class TopAtFiring(Fold):
     def slice_context(self, sliced: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return self.trigger.slice_context(sliced, states, keys)
 
-    def summarize(self, summary: Any, rows: list[Row]) -> Any:
+    def summarize(self, summary: Any, rows: list[Row], guess: State | None) -> Any:
         trigger_summary, contenders = summary or (None, [])
         for row in rows:
             self._admit(contenders, row)
-        return self.trigger.summarize(trigger_summary, rows), contenders
+        return self.trigger.summarize(trigger_summary, rows, guess), contenders
 
     def skip(self, state: State | None, summary: Any) -> State | None:
         trigger_summary, newcomers = summary

@@ -4,7 +4,8 @@ A function of `(spark, data_dir)` is a report over the stored tables in that fol
 `start_...` starts a streaming job, given a `StreamJob` and its input streams. A report that takes `batches`
 replays the stored tables through such a job, and gives the same rows however many batches that takes.
 
-A `.sql` file states in DuckDB's SQL what the report of the same name returns; the tests compare the two.
+A `.sql` file states in DuckDB's SQL what the report of the same name returns, or else the exact figures
+behind a report that estimates. The tests compare the reports with them.
 """
 
 import importlib
@@ -30,7 +31,7 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
 
 
 def expected_sql() -> dict[str, str]:
-    """The contents of the `.sql` files, by the name of their report."""
+    """The contents of the `.sql` files, by name."""
     folders = (entry for entry in resources.files(__name__).iterdir() if entry.is_dir())
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import filled, union_all
 from milepost.plans.orders.discounts import BOTH_FEEDS, merge_feeds, paid_cents
-from milepost.sources.catalog import InsertSet, create_table, scratch_database, temporary_tables
+from milepost.sources.catalog import (
+    InsertSet,
+    as_others_see,
+    create_table,
+    run_statements,
+    scratch_database,
+    temporary_tables,
+)
 from milepost.sources.csv import create_csv_table
 from milepost.sources.feeds import REGULAR_ORDERS, VIP_ORDERS
 from milepost.storage import scratch_folder
 
-_EXPORT_COLUMNS = (
-    "source string, seq bigint, ts timestamp_ntz, product_name string, price int, customer_name string"
-)
+_EXPORT_COLUMNS = "source string, seq bigint, ts timestamp_ntz, product_name string, price int, customer_name string"
 _SUMMARY_COLUMNS = "group_key string, orders bigint, total_price bigint"
-_DAILY_REPORT_COLUMNS = (
-    "order_day date, product_name string, orders bigint, named_orders bigint, total_price bigint"
-)
+_DAILY_REPORT_COLUMNS = "order_day date, product_name string, orders bigint, named_orders bigint, total_price bigint"
 
 # What each of the summary tables groups by.
 _SUMMARY_KEYS = {"product": "product_name", "customer": "customer_name", "day": "string(date(ts))"}
@@ -54,6 +57,8 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         permanent = summary("permanent")
         with temporary_tables(published_orders=VIP_ORDERS.read(spark, data_dir)):
             hidden = summary("hidden")
+            if as_others_see(spark, "published_orders").isTemporary:
+                raise RuntimeError("other sessions have lost sight of the published orders")
         return union_all(permanent, hidden, summary("restored"))
 
 
@@ -98,7 +103,8 @@ def sql_statement(spark: SparkSession, data_dir: str, min_price: int = 100) -> D
     """Daily totals per product of the regular orders from `min_price` up, written and read as SQL text."""
     with scratch_database(spark), temporary_tables(reported_orders=REGULAR_ORDERS.read(spark, data_dir)):
         create_table(spark, "daily_report", _DAILY_REPORT_COLUMNS, scratch_folder(spark).uri)
-        spark.sql(
+        return run_statements(
+            spark,
             """
             INSERT INTO daily_report
             SELECT date(ts), product_name, count(*), count(customer_name), sum(price)
@@ -106,9 +112,9 @@ def sql_statement(spark: SparkSession, data_dir: str, min_price: int = 100) -> D
             WHERE ts IS NOT NULL AND product_name IS NOT NULL AND price >= :min_price
             GROUP BY date(ts), product_name
             """,
-            args={"min_price": min_price},
+            "SELECT * FROM daily_report",
+            min_price=min_price,
         )
-        return spark.sql("SELECT * FROM daily_report")
 
 
 def _read_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,31 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.columns import filled
 from milepost.functions.geo import CITY, Grid
+from milepost.functions.measures import count
 from milepost.operators.routes import count_route_cells
 from milepost.operators.windows import group_by_window
 from milepost.plans.trips.selection import COORDINATES, END, START, each_once, within
 from milepost.sources.feeds import TRIPS
-from milepost.streaming.job import StreamJob
+from milepost.streaming.job import MicroBatch, StreamJob
+from milepost.streaming.keyed import continue_totals, first_arrivals
 from milepost.streaming.replay import replay
 
 
-def trip_ends(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
-    """Each trip's start and end, as far as they lie on the grid: `kind`, `ts` and `cell_id`."""
-    ends = {"start": START, "end": END}
-    cells = {f"{kind}_cell": F.when(grid.contains(point), grid.cell_id(point)) for kind, point in ends.items()}
-    points = (
-        F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_ts").alias("ts"), F.col(f"{kind}_cell").alias("cell_id"))
-        for kind in ends
-    )
-    distinct = each_once(trips, "start_ts", "end_ts", **cells)
-    return distinct.select(F.inline(F.array(*points))).where(filled("cell_id"))
-
-
 def grid_heatmap(spark: SparkSession, data_dir: str, grid: Grid = CITY) -> DataFrame:
     """The number of trip starts and ends in each cell, placed at the cell's centre."""
     is_start = F.col("kind") == "start"
     return (
-        trip_ends(TRIPS.read(spark, data_dir), grid)
+        _one_row_per_end(_locate(TRIPS.read(spark, data_dir), grid).dropDuplicates(["trip_id"]))
         .groupBy("cell_id")
         .agg(*grid.center("cell_id"), F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends"))
     )
@@ -48,11 +38,15 @@ def start_popular_places(
     slide: timedelta = timedelta(minutes=5),
 ) -> StreamingQuery:
     """Keep a table of the cells in which at least `min_trips` start, or end, within a sliding window."""
-    counts = group_by_window(
-        trip_ends(trips, grid), ["cell_id", "kind"], "ts", {"trips": F.count("*")}, size=size, slide=slide
-    )
-    popular = counts.where(F.col("trips") >= min_trips).select("*", *grid.center("cell_id"))
-    return job.upsert(popular, ["window_start", "cell_id", "kind"])
+    place = ["window_start", "cell_id", "kind"]
+
+    def count_batch(batch: MicroBatch) -> None:
+        ends = _one_row_per_end(batch.cache(batch.rows))
+        new = group_by_window(ends, ["cell_id", "kind"], "ts", {"trips": F.count("*")}, size=size, slide=slide)
+        counts = continue_totals(batch, new, place, {"trips": count()})
+        batch.upsert(counts.where(F.col("trips") >= min_trips).select("*", *grid.center("cell_id")), place)
+
+    return job.each_batch(first_arrivals(_locate(trips, grid), ["trip_id"], "trip_id"), count_batch, "update")
 
 
 def popular_places(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -69,3 +63,14 @@ def route_traffic(spark: SparkSession, data_dir: str, grid: Grid = CITY, legacy:
 def route_traffic_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route traffic by the legacy walk, which overshoots after a diagonal step to the north-east."""
     return route_traffic(spark, data_dir, legacy=True)
+
+
+def _locate(trips: DataFrame, grid: Grid) -> DataFrame:
+    """The trips' times, and the cells of those of their ends that lie on the grid."""
+    start_cell, end_cell = (F.when(grid.contains(point), grid.cell_id(point)) for point in (START, END))
+    return trips.select("trip_id", "start_ts", "end_ts", start_cell.alias("start_cell"), end_cell.alias("end_cell"))
+
+
+def _one_row_per_end(located: DataFrame) -> DataFrame:
+    ends = located.selectExpr("stack(2, 'start', start_ts, start_cell, 'end', end_ts, end_cell) AS (kind, ts, cell_id)")
+    return ends.where(filled("cell_id"))

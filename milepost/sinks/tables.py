@@ -94,10 +94,14 @@ class _Table(_Parts):
         self._layout = layout
 
     def declare(self, schema: StructType) -> None:
-        """Create the table, empty, unless it exists. Writing to it does so too."""
+        """Create the table, empty, or check that it has these columns. Writing to it does so too."""
         if not (self.folder / _DESCRIPTION).exists():
             description = {"kind": type(self).__name__, "layout": self._layout, "schema": schema.jsonValue()}
             self._publish(_DESCRIPTION, lambda draft: draft.write_text(json.dumps(description)))
+            return
+        stored = self._schema()
+        if {field.simpleString() for field in schema} != {field.simpleString() for field in stored}:
+            raise ValueError(f"{self.folder.uri} holds {stored.simpleString()}, not {schema.simpleString()}")
 
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads((self.folder / _DESCRIPTION).read_text())["schema"])
@@ -124,7 +128,7 @@ class AppendTable(_Table):
         return self._scan(self.parts(before).values())
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._scan([name for number, name in self.parts().items() if number == batch])
+        return self._scan([f"{_BATCH}={batch}"])
 
     @staticmethod
     def append_routed(rows: DataFrame, route: str, tables: Mapping[str, "AppendTable"], batch: int) -> None:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
 from milepost.storage import materialize, scratch_folder
@@ -59,6 +60,22 @@ def temporary_tables(**tables: DataFrame) -> Iterator[None]:
             tables[name].sparkSession.catalog.dropTempView(name)
 
 
+def run_statements(spark: SparkSession, *statements: str, **parameters: Any) -> DataFrame:
+    """Run SQL statements in order and return the last one's rows. Each `:name` is bound, never pasted in."""
+    *leading, last = statements
+    for statement in leading:
+        spark.sql(statement, args=parameters)
+    return spark.sql(last, args=parameters)
+
+
+def as_others_see(spark: SparkSession, name: str) -> Table:
+    """What an unqualified table name means to another session that uses the same database."""
+    other = spark.newSession()
+    other.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    other.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return other.catalog.getTable(name)
+
+
 class InsertSet:
     """Inserts that are collected first and then run together on one reading of their inputs.
 

@@ -48,7 +48,8 @@ class TextFeed:
 
 
 def _landing_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark would skip a file that lands with a modification time a week older than the newest.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader if max_bytes_per_batch is None else reader.option("maxBytesPerTrigger", max_bytes_per_batch)
 
 

@@ -14,23 +14,21 @@ from milepost.sinks.tables import KeyedTable
 from milepost.streaming.job import ROWS, MicroBatch
 
 
+def continue_totals(batch: MicroBatch, totals: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Merge a batch's totals, one row per key, with those of earlier batches. Returns the changed keys."""
+    merged, _ = _add_to_state(batch, totals, keys, measures)
+    return merged
+
+
 def continue_running(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:
-    """Add to each row measures over its key's rows so far: those of earlier batches, then these in `order`.
-
-    The state is one row per key. Only the keys in this batch are shuffled and written again.
-    """
-    state = KeyedTable(batch.state / "running", keys)
-    merged = partial(measures)
+    """Add to each row measures over its key's rows so far: those of earlier batches, then these in `order`."""
     sequence = batch.cache(rows).select("*", F.lit(True).alias("_is_new"), *contributions(measures))
-    totals = summarize(sequence, keys, merged)
-    if batch.number > 0:
-        earlier = batch.cache(state.look_up(batch.measured(totals), before=batch.number))
-        totals = summarize(union_all(totals, earlier), keys, merged)
+    _, earlier = _add_to_state(batch, summarize(rows, keys, measures), keys, measures)
+    if earlier is not None:
         sequence = union_all(sequence, earlier)
-    batch.meanwhile(lambda: state.upsert(totals, batch.number))
-    return running(sequence, keys, ["_is_new", *order], through=merged).where("_is_new").drop("_is_new")
+    return running(sequence, keys, ["_is_new", *order], through=partial(measures)).where("_is_new").drop("_is_new")
 
 
 def continue_fold(
@@ -94,10 +92,28 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str], arrival: str) ->
     aggregate merges copies before the shuffle, and passes a row on only in the batch that first saw it.
     It remembers every identity, so a copy is recognised however late it comes.
     """
+    others = [name for name in stream.columns if name not in identity]
+    seen_in_one_batch = F.min("_batch_time") == F.max("_batch_time")
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*identity)
-        .agg(F.min(arrival).alias(arrival), F.min_by("_batch_time", arrival).alias("_first_seen"))
-        .where(F.col("_first_seen") == F.current_timestamp())
-        .select(arrival, *identity)
+        .agg(seen_in_one_batch.alias("_is_new"), *(F.min_by(name, arrival).alias(name) for name in others))
+        .where("_is_new")
+        .select(*stream.columns)
     )
+
+
+def _add_to_state(
+    batch: MicroBatch, totals: DataFrame, keys: Sequence[str], measures: Measures
+) -> tuple[DataFrame, DataFrame | None]:
+    """Keep one row of totals per key, and return those of this batch's keys after it and before it.
+
+    Only these keys are shuffled and written again.
+    """
+    state = KeyedTable(batch.state / "totals", keys)
+    earlier = None
+    if batch.number > 0:
+        earlier = batch.cache(state.look_up(batch.measured(totals), before=batch.number))
+        totals = summarize(union_all(totals, earlier), keys, partial(measures))
+    batch.meanwhile(lambda: state.upsert(totals, batch.number))
+    return totals, earlier

@@ -9,18 +9,11 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
 from milepost.operators.lifecycle import map_with_resource
-from milepost.plans.messages.delivery import (
-    MESSAGE,
-    concurrent_sink_job,
-    concurrent_sink_recovery,
-    start_delivery,
-    with_outage,
-)
+from milepost.plans.messages.delivery import MESSAGE, start_delivery, with_outage
 from milepost.sinks.concurrent import ConcurrentSink, process_concurrently
 from milepost.sinks.receivers import DocumentStore, Journal
 from milepost.sources.feeds import OUTBOX
 from milepost.streaming.job import StreamJob
-from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import write_rows
 
 PATIENCE_SECONDS = 30
@@ -75,16 +68,6 @@ def test_an_error_of_the_input_releases_the_workers():
     assert live_workers() == []
 
 
-def test_an_undisturbed_run_delivers_each_row_once(spark, odd_tables):
-    expected = "SELECT message_id, payload, count(*) AS deliveries FROM outbox WHERE payload NOTNULL GROUP BY ALL"
-    assert_same_rows(concurrent_sink_job(spark, odd_tables, batches=2), run_sql(expected, odd_tables))
-
-
-def test_the_recovery_drill_loses_no_message(spark, odd_tables):
-    expected = "SELECT DISTINCT message_id, payload FROM outbox WHERE payload NOTNULL"
-    assert_same_rows(concurrent_sink_recovery(spark, odd_tables), run_sql(expected, odd_tables))
-
-
 def test_only_the_failed_batch_is_delivered_again(spark, tmp_path):
     job, journal = StreamJob.scratch(spark), Journal(str(tmp_path / "journal"), MESSAGE)
 

@@ -1,7 +1,6 @@
 """Sketches stay within their error, and models beat simple rules on data they haven't seen."""
 
 import math
-import re
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
@@ -11,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators.clusters import k_means
+from milepost.plans import expected_sql
 from milepost.plans.orders.hourly import approx_hourly_customers
 from milepost.plans.positions.density import approx_cars_per_cell
 from milepost.plans.telemetry.anomalies import LEARN_BEFORE, driving_anomaly_scores
@@ -23,15 +23,11 @@ from milepost.streaming.replay import replay
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import write_tables
 
-CITY_STARTS = """
-    SELECT DISTINCT *, start_lon::DOUBLE AS lon, start_lat::DOUBLE AS lat FROM trips
-    WHERE lon BETWEEN -74.05 AND -73.7 AND lat BETWEEN 40.5 AND 41
-"""
-CITY_TRIPS = f"{CITY_STARTS} AND end_lon::DOUBLE BETWEEN -74.05 AND -73.7 AND end_lat::DOUBLE BETWEEN 40.5 AND 41"
+SQL = expected_sql()
 
 
-def rows_of(statement: str, tables: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(statement, tables).to_pylist()]
+def rows_of(name: str, tables: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(SQL[name], tables).to_pylist()]
 
 
 @pytest.fixture(params=["medium_tables", "odd_tables"])
@@ -49,24 +45,16 @@ def test_cars_per_cell_from_one_to_very_many(spark, tmp_path):
 
 
 def test_customers_per_hour(spark, tables):
-    exact = """
-        SELECT date_trunc('hour', ts), count(*), count(DISTINCT customer_name)
-        FROM (FROM regular_orders UNION ALL FROM vip_orders)
-        WHERE ts NOTNULL AND customer_name NOTNULL GROUP BY 1 ORDER BY 1
-    """
+    exact = sorted(rows_of("exact_hourly_customers", tables))
     estimated = sorted(approx_hourly_customers(spark, tables, batches=2).collect())
-    for row, (hour, orders, customers) in zip(estimated, rows_of(exact, tables), strict=True):
+    for row, (hour, orders, customers) in zip(estimated, exact, strict=True):
         assert row == (hour, orders, pytest.approx(customers, rel=0.03))
 
 
 def test_trip_length_quantiles(spark, tables):
-    exact = f"""
-        SELECT hour(start_ts), list_sort(list(
-            110.25 * sqrt((end_lat - lat) ** 2 + ((end_lon - lon) * cos(radians(end_lat::DOUBLE))) ** 2)))
-        FROM ({CITY_TRIPS}) WHERE start_ts NOTNULL GROUP BY 1 ORDER BY 1
-    """
+    exact = sorted(rows_of("trip_lengths_by_hour", tables))
     estimated = sorted(approx_trip_length_quantiles(spark, tables).collect())
-    for row, (hour, lengths) in zip(estimated, rows_of(exact, tables), strict=True):
+    for row, (hour, lengths) in zip(estimated, exact, strict=True):
         assert row[:2] == (hour, len(lengths))
         for name, share in QUANTILES.items():
             lowest = lengths[max(math.floor((share - 0.005) * len(lengths)), 1) - 1]
@@ -75,8 +63,7 @@ def test_trip_length_quantiles(spark, tables):
 
 
 def test_frequent_words(spark, tables):
-    lines = [line.lower() for (line,) in rows_of("SELECT line FROM text_lines WHERE line NOTNULL", tables)]
-    exact = Counter(word for line in lines for word in re.findall("[a-z0-9_]+", line))
+    exact = Counter({word: times for word, times, _ in rows_of("word_count_upsert", tables)})
     total = exact.total()
     reported = approx_frequent_words(spark, tables, batches=4).collect()
     assert {row.word for row in reported} >= {word for word, times in exact.items() if times >= 0.001 * total}
@@ -94,17 +81,15 @@ def test_what_frequent_words_keeps_does_not_grow_with_the_vocabulary(spark, tmp_
 
 
 def test_the_duration_model_halves_the_error_of_the_median(spark, medium_tables):
-    durations = f"""
-        SELECT *, epoch(end_ts - start_ts) AS actual_seconds FROM ({CITY_TRIPS})
-        WHERE actual_seconds BETWEEN 1 AND 10800
-    """
-    held_out = f"SELECT trip_id, actual_seconds FROM ({durations}) WHERE start_ts >= '2025-03-06'"
-    typical = f"SELECT median(actual_seconds) FROM ({durations}) WHERE start_ts < '2025-03-06'"
+    durations = run_sql(SQL["plausible_durations"], medium_tables)
+    is_held_out = durations["is_held_out"].to_numpy()
     result = models.trip_duration_model(spark, medium_tables).toArrow()
-    assert_same_rows(result.drop_columns("predicted_seconds"), run_sql(held_out, medium_tables))
+    assert_same_rows(result.select([0, 1]), durations.select([0, 1]).filter(is_held_out))
+
+    typical = np.median(durations["actual_seconds"].filter(~is_held_out))
     actual, predicted = result["actual_seconds"].to_numpy(), result["predicted_seconds"].to_numpy()
     assert predicted.min() > 0
-    assert abs(actual - predicted).mean() <= 0.5 * abs(actual - rows_of(typical, medium_tables)[0][0]).mean()
+    assert abs(actual - predicted).mean() <= 0.5 * abs(actual - typical).mean()
 
 
 @pytest.mark.parametrize("training_trips", [0, 1, 3])
@@ -120,12 +105,8 @@ def test_the_duration_model_copes_with_next_to_no_training(spark, tmp_path, trai
 
 
 def test_the_demand_forecast_beats_repeating_the_day_before(spark, medium_tables):
-    starts = f"""
-        SELECT floor((lon + 74.05) / 0.0014)::INT // 50 + 5 * (floor((41 - lat) / 0.00125)::INT // 50),
-               hour(start_ts), day(start_ts)
-        FROM ({CITY_STARTS}) WHERE start_ts NOTNULL
-    """
-    counts = Counter(rows_of(starts, medium_tables))
+    starts = rows_of("city_starts", medium_tables)
+    counts = Counter((block, time.hour, time.day) for _, time, _, _, block in starts if time is not None)
     forecast = models.demand_forecast(spark, medium_tables).collect()
     blocks = {block for block, _, day in counts if day < 6}
     assert sorted(row[:3] for row in forecast) == sorted((b, h, counts[b, h, 6]) for b in blocks for h in range(24))
@@ -150,7 +131,7 @@ def test_held_out_trips_have_no_influence_on_predictions(spark, small_tables, tm
 
 def test_waiting_places_lie_amid_their_starts(spark, tables):
     scale = np.array([83.52, 110.25])
-    starts = np.array(rows_of(f"SELECT lon, lat FROM ({CITY_STARTS})", tables)) * scale
+    starts = np.array([(lon, lat) for _, _, lon, lat, _ in rows_of("city_starts", tables)]) * scale
     places = sorted(models.trip_start_clusters(spark, tables).collect())
     assert [place.cluster_no for place in sorted(places, key=lambda place: place[1:3])] == list(range(12))
 

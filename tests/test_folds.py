@@ -6,6 +6,7 @@ from itertools import accumulate, pairwise
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from milepost.operators.folds import STATE, WARM_UP_ROWS, Folded, Reduce, fold_by_key
 from milepost.operators.slices import SLICE
@@ -86,7 +87,7 @@ def test_summaries_of_an_odometer_always_give_the_exact_state(rows, cuts):
         part = [{**row, "_earlier_high": earlier_high} for row in rows[start:stop]]
         summary = None
         for row in part:
-            summary = fold.summarize(summary, [row])
+            summary = fold.summarize(summary, [row], guess=None)
         assert fold.skip(state, summary) == fold.advance(state, part)[0]
         state = fold.skip(state, summary)
 
@@ -147,3 +148,11 @@ def test_a_steady_odometer_runs_in_parallel_and_agrees_with_the_general_trigger(
     for folded in (special, fold_by_key(long_drive, ["car"], ["seq"], rise)):
         assert sorted(folded.emitted().select("seq", "firing_no").collect()) == expected
     assert tasks_of_the_hot_key(special) > 10
+
+
+def test_a_car_that_stands_still_for_many_slices_is_folded_in_parallel_too(long_drive):
+    moves_once = long_drive.withColumn("distance", F.expr("if(seq < 30000, 0D, 99D)"))
+    moved = DeltaTrigger(["seq", "distance"], lambda anchor, row: abs(row["distance"] - anchor["distance"]), 50)
+    folded = fold_by_key(moves_once, ["car"], ["seq"], moved)
+    assert folded.emitted().select("seq", "anchor.seq", "firing_no").collect() == [(30_000, 0, 1)]
+    assert tasks_of_the_hot_key(folded) > 10

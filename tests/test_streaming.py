@@ -181,18 +181,14 @@ def test_orders_are_stamped_with_the_time_of_the_run(spark, odd_tables):
     stamped = wall_clock.processing_time(spark, odd_tables)
     ended = datetime.now(UTC).replace(tzinfo=None)
     assert all(began <= row.processed_at <= ended for row in stamped.collect())
-    unchanged = run_sql("SELECT seq, ts, product_name, price FROM vip_orders", odd_tables)
+    unchanged = VIP_ORDERS.read(spark, odd_tables).select("seq", "ts", "product_name", "price").toArrow()
     assert_same_rows(stamped.drop("processed_at"), unchanged)
 
 
 def test_every_order_is_in_exactly_one_flush(spark, odd_tables):
     totals = wall_clock.processing_time_timers(spark, odd_tables)
     assert totals.where(~F.col("flushes").between(1, F.col("orders"))).isEmpty()
-    expected = """
-        SELECT product_name, count(*) AS orders, coalesce(sum(price), 0)::BIGINT AS total_price
-        FROM vip_orders WHERE product_name NOTNULL GROUP BY product_name
-    """
-    assert_same_rows(totals.drop("flushes"), run_sql(expected, odd_tables))
+    assert_same_rows(totals.drop("flushes"), run_sql(expected_sql()["vip_product_totals"], odd_tables))
 
 
 def test_pending_orders_wait_for_their_timer_and_are_then_cleared(landing):

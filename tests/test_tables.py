@@ -41,6 +41,12 @@ def test_a_write_that_fails_leaves_nothing(folder, rows_of):
     assert folder.names() == ["_table.json"]
 
 
+def test_rows_with_other_columns_are_refused(folder, rows_of):
+    AppendTable(folder).append(rows_of(("a", 1)), 0)
+    with pytest.raises(ValueError, match="value:int"):
+        AppendTable(folder).append(rows_of(("a", 1)).withColumn("value", F.lit("one")), 1)
+
+
 def test_rows_without_a_table_are_not_dropped_in_silence(folder, rows_of):
     with pytest.raises(ValueError, match="key=b"):
         AppendTable.append_routed(rows_of(("a", 1), ("b", 2)), "key", {"a": AppendTable(folder)}, 0)
