@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from milepost.functions.columns import filled, join_on_keys, union_all
-from milepost.operators.slices import SLICE, Slices, plan_slices
+from milepost.operators.slices import SLICE, Slices, plan_slices, task_count
 from milepost.storage import materialize
 
 Row = dict[str, Any]
@@ -306,7 +306,8 @@ def _fold_groups(
     sequence = rows.withColumn(_START, F.lit(None).cast("binary"))
     if starts is not None:
         sequence = union_all(sequence, starts)
-    ordered = sequence.repartition(*groups).sortWithinPartitions(*groups, F.isnull(_START), *order)
+    # Left to itself, Spark would merge partitions by their size in bytes, which says little about their cost.
+    ordered = sequence.repartition(task_count(rows), *groups).sortWithinPartitions(*groups, F.isnull(_START), *order)
     result_type = rows.schema.toNullable().add(_OUTPUT, output_type).add(STATE, state_type)
     return ordered.mapInArrow(fold_partition, result_type)
 

@@ -1,17 +1,21 @@
 """Aggregates over the rows just before each row, counted in rows or in time."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnOrName, column, floor_div, union_all
-from milepost.functions.measures import Measure, Measures
+from milepost.functions.columns import ColumnOrName, floor_div, named, union_all
+from milepost.functions.measures import Measures
 from milepost.operators.running import running
-from milepost.operators.slices import SLICE, TIE_BREAKER, Slices, plan_slices, tie_breaker
+from milepost.operators.slices import SLICE, TIE_BREAKER, Slices, has_hot_key, plan_slices, tie_breaker
 
 LookBack = Callable[[WindowSpec], Mapping[str, Column]]
 
+# The parts that copies of a row play in a frame of time, in the order in which they sort.
+_IN_OWN_BLOCK, _IN_NEXT_BLOCK, _COLLECTS = 0, 1, 2
+
 
 def trailing_rows(
     rows: DataFrame,
@@ -68,34 +72,45 @@ def trailing_time(
     if span <= 0:
         raise ValueError("the span must be positive")
     width = span + 1 if include_start else span
-    # Each row plays three parts. The one that collects the result sorts after its peers' other two.
-    in_own_block, in_next_block, collects = 0, 1, 2
-    parts = (
-        rows.select("*", column(time).alias("_time"), tie_breaker(rows))
-        .withColumn("_part", F.explode(F.lit([in_own_block, in_next_block, collects])))
-        .withColumns(
-            {
-                "_block": floor_div("_time", width) + (F.col("_part") == in_next_block).cast("int"),
-                "_offset": F.pmod("_time", F.lit(width)),
-            }
-        )
-    )
+    placed = rows.withColumns({"_block": floor_div(time, width), "_offset": F.pmod(time, F.lit(width))})
+    blocks = [*keys, "_block"]
+    add_halves = _halves_by_slice if has_hot_key(placed, blocks) else _halves_by_block
+    halves = add_halves(placed, blocks, _played_by(_IN_NEXT_BLOCK, measures), _played_by(_IN_OWN_BLOCK, measures))
+    whole = {
+        name: each.combine(F.col(f"_{_IN_NEXT_BLOCK}_{name}"), F.col(f"_{_IN_OWN_BLOCK}_{name}"))
+        for name, each in measures.items()
+    }
+    return halves.select(*rows.columns, *named(whole))
+
 
-    def played_by(part: int, prefix: str) -> Measures:
-        return {
-            prefix + name: Measure(F.when(F.col("_part") == part, each.value), each.aggregate, each.combine)
-            for name, each in measures.items()
-        }
-
-    halves = running(
-        parts,
-        [*keys, "_block"],
-        ["_offset", "_part", TIE_BREAKER],
-        through=played_by(in_own_block, "_newer_"),
-        after=played_by(in_next_block, "_older_"),
+def _halves_by_block(rows: DataFrame, blocks: Sequence[str], older: Measures, newer: Measures) -> DataFrame:
+    """Measure the rest of the previous block and the beginning of the own, with each block in one task."""
+    later = Window.partitionBy(*blocks).orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*blocks).orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0)
+    return (
+        _in_parts(rows, _IN_OWN_BLOCK, _IN_NEXT_BLOCK)
+        .withColumns({name: each.aggregate(each.value).over(later) for name, each in older.items()})
+        .where(F.col("_part") == _IN_OWN_BLOCK)
+        .withColumns({name: each.aggregate(each.value).over(so_far) for name, each in newer.items()})
     )
-    whole = [
-        each.combine(F.col(f"_older_{name}"), F.col(f"_newer_{name}")).alias(name)
-        for name, each in measures.items()
-    ]
-    return halves.where(F.col("_part") == collects).select(*rows.columns, *whole)
+
+
+def _halves_by_slice(rows: DataFrame, blocks: Sequence[str], older: Measures, newer: Measures) -> DataFrame:
+    """The same where a block, or even a single instant, is too large for one task.
+
+    Rows of one instant may then lie in different slices. So a third copy of each row collects its result,
+    and sorts after all that contribute to it.
+    """
+    parts = _in_parts(rows.select("*", tie_breaker(rows)), _IN_OWN_BLOCK, _IN_NEXT_BLOCK, _COLLECTS)
+    halves = running(parts, blocks, ["_offset", "_part", TIE_BREAKER], through=newer, after=older)
+    return halves.where(F.col("_part") == _COLLECTS)
+
+
+def _in_parts(rows: DataFrame, *parts: int) -> DataFrame:
+    copies = rows.withColumn("_part", F.explode(F.lit(list(parts))))
+    return copies.withColumn("_block", F.col("_block") + (F.col("_part") == _IN_NEXT_BLOCK).cast("int"))
+
+
+def _played_by(part: int, measures: Measures) -> Measures:
+    plays_it = F.col("_part") == part
+    return {f"_{part}_{name}": replace(each, value=F.when(plays_it, each.value)) for name, each in measures.items()}

@@ -74,18 +74,25 @@ class Slices:
         return self.label(rows.where(self.is_hot))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks a shuffle spreads the rows."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return _hot_threshold(rows, keys) is not None
+
+
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
     """Find the hot keys of `rows` and cut them along `order`.
 
     This takes one scan of the key columns, and a second if a key is hot. Rows that tie in `order` stay in
     one slice, so the order should end in a column that tells rows apart.
     """
-    settings = rows.sparkSession.conf
-    min_hot_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    tasks = min(int(settings.get("spark.sql.shuffle.partitions")), MAX_TASKS)
-    all_rows, largest_key = _estimate_sizes(rows, keys, min(1.0, SAMPLES_PER_TASK / min_hot_rows))
-    hot_rows = max(min_hot_rows, all_rows / tasks)
-    if largest_key <= hot_rows:
+    hot_rows = _hot_threshold(rows, keys)
+    if hot_rows is None:
         return Slices(keys, order)
 
     fraction = min(1.0, SAMPLES_PER_TASK / hot_rows)
@@ -114,11 +121,14 @@ def tie_breaker(rows: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_TASKS * SLICES_PER_TASK)).alias(TIE_BREAKER)
 
 
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], fraction: float) -> tuple[float, float]:
-    """About how many rows there are, and how many the largest key has."""
+def _hot_threshold(rows: DataFrame, keys: Sequence[str]) -> float | None:
+    """The number of rows beyond which a key is hot, or None if a sample shows no such key."""
+    min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    fraction = min(1.0, SAMPLES_PER_TASK / min_hot_rows)
     sampled = rows.select(_key_hash(keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    all_rows, largest_key = sampled.agg(F.sum("count"), F.max("count")).first()
-    return (all_rows or 0) / fraction, (largest_key or 0) / fraction
+    all_rows, largest_key = ((size or 0) / fraction for size in sampled.agg(F.sum("count"), F.max("count")).first())
+    threshold = max(min_hot_rows, all_rows / min(task_count(rows), MAX_TASKS))
+    return threshold if largest_key > threshold else None
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

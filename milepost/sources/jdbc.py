@@ -5,13 +5,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.session import runs_in_one_process
+from milepost.storage import materialize
 
 URL_SETTING = "spark.milepost.jdbc.url"
 
+_ROWS_PER_REQUEST = 10_000
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,18 +38,31 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         return cls(f"jdbc:derby:memory:milepost_{uuid.uuid4().hex};create=true")
 
-    def write(self, rows: DataFrame, table: str, mode: str = "errorifexists") -> None:
-        """Write rows in batches, with one transaction per task."""
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-        writer.jdbc(self.url, table, mode, dict(self.properties))
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Write rows to a new table, in batches and with one transaction per task.
+
+        If an executor is lost just after its commit, Spark runs the task again and its rows are there
+        twice. So the rows are counted afterwards, and the new table is filled again if there are too many.
+        """
+        rows = materialize(rows)
+        expected = rows.count()
+        writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_REQUEST, truncate=True)
+        for attempt in range(_WRITE_ATTEMPTS):
+            writer.jdbc(self.url, table, "overwrite" if attempt else "errorifexists", dict(self.properties))
+            stored = self._reader(rows.sparkSession).option("query", f"SELECT COUNT(*) AS n FROM {table}").load()
+            if stored.first()[0] == expected:
+                return
+        raise RuntimeError(f"{table} doesn't hold the {expected} rows that were written to it")
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """Read a table in parallel, split into ranges of the whole-number column `split_by`."""
-        reader = spark.read.format("jdbc").options(**self.properties, url=self.url, dbtable=table)
-        reader = reader.option("fetchsize", 10_000)
+        reader = self._reader(spark).option("dbtable", table)
         lowest, highest = reader.load().agg(F.min(split_by), F.max(split_by)).first()
         if lowest is None:
             return reader.load()
         return reader.options(
             partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
         ).load()
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**self.properties, url=self.url, fetchsize=_ROWS_PER_REQUEST)

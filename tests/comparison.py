@@ -1,5 +1,7 @@
 """Comparing a DataFrame with what DuckDB computes from the same tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,13 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         )
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. Once the rows have been collected, it is the plan that was really run."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _agree(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
     same_nulls = pc.equal(actual.is_null(), expected.is_null()).to_numpy()
     if pa.types.is_floating(actual.type):

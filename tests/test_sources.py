@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from milepost.functions.registry import register_python_table_function
 from milepost.plans.messages.relay import ALERT_SCHEMA, start_speeding_relay
@@ -87,10 +88,26 @@ def test_an_insert_set_waits_to_be_run_and_reads_its_input_once(spark, tmp_path)
 def test_large_numbers_and_nulls_survive_the_database(spark):
     rows = [(-(2**62), None), (None, 2**63 - 1), (2**62 + 1, -1)]
     database = Database.of_session(spark)
-    database.write(spark.createDataFrame(rows, "id bigint, amount bigint"), "amounts")
+    database.create("amounts", spark.createDataFrame(rows, "id bigint, amount bigint"))
     assert Counter(database.read(spark, "amounts", split_by="id").collect()) == Counter(rows)
 
 
+def test_rows_that_a_repeated_task_wrote_twice_do_not_stay_in_the_database(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_the_first_time(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if mode == "errorifexists":
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_the_first_time)
+    database = Database.of_session(spark)
+    database.create("numbers", spark.range(5))
+    assert database.read(spark, "numbers", split_by="id").count() == 5
+    with pytest.raises(AnalysisException, match="already exists"):
+        database.create("numbers", spark.range(1))
+
+
 def test_the_relay_resumes_at_its_offsets_and_counts_unreadable_messages(spark, tmp_path):
     readings, alerts = Topic.in_folder(str(tmp_path / "readings")), Topic.in_folder(str(tmp_path / "alerts"))
     job = StreamJob.scratch(spark)
