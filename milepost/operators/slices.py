@@ -100,9 +100,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     sample = rows.select(_position(keys, order).alias("cut")).sample(fraction, seed=0)
     same_key = Window.partitionBy("cut._key_hash")
     place = F.row_number().over(same_key.orderBy("cut"))
-    is_cut = (F.count("*").over(same_key) > hot_samples) & (
-        place % max(1, int(hot_samples / SLICES_PER_TASK)) == 0
-    )
+    is_cut = (F.count("*").over(same_key) > hot_samples) & (place % max(1, int(hot_samples / SLICES_PER_TASK)) == 0)
     as_text = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut, _EXACT_TIMES))
     chosen = sample.withColumn("is_cut", is_cut).where("is_cut")
     hot_hashes, cuts = chosen.agg(F.collect_set("cut._key_hash"), as_text).first()

@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The other statuses are `field_count`, `bad_number` and `speed_range`; the first that applies counts.
     """
-    fields = F.split("raw_line", ",")
+    fields = F.col("_fields")
     car_id, speed, distance, ts_ms = (fields[index] for index in range(len(LINE_FIELDS)))
     status = (
         F.when(F.size(fields) != len(LINE_FIELDS), "field_count")
@@ -56,8 +56,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "event_time": from_epoch_micros(ts_ms.try_cast("long") * 1000),
     }
     is_ok = F.col("status") == "ok"
-    judged = lines.withColumn("status", status)
-    return judged.withColumns({name: F.when(is_ok, value) for name, value in reading.items()})
+    judged = lines.withColumn("_fields", F.split("raw_line", ",")).withColumn("status", status)
+    return judged.withColumns({name: F.when(is_ok, value) for name, value in reading.items()}).drop("_fields")
 
 
 def start_ingest(job: StreamJob, lines: DataFrame) -> StreamingQuery:

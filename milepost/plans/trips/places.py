@@ -41,7 +41,7 @@ def start_popular_places(
     place = ["window_start", "cell_id", "kind"]
 
     def count_batch(batch: MicroBatch) -> None:
-        ends = _one_row_per_end(batch.cache(batch.rows))
+        ends = _one_row_per_end(batch.rows)
         new = group_by_window(ends, ["cell_id", "kind"], "ts", {"trips": F.count("*")}, size=size, slide=slide)
         counts = continue_totals(batch, new, place, {"trips": count()})
         batch.upsert(counts.where(F.col("trips") >= min_trips).select("*", *grid.center("cell_id")), place)

@@ -25,7 +25,7 @@ def start_running_word_count(job: StreamJob, lines: DataFrame) -> StreamingQuery
     """At every occurrence of a word, write how often it has occurred so far, as a row and as a line."""
 
     def count_batch(batch: MicroBatch) -> None:
-        words = explode_words(use_all_cores(batch.rows), "line")
+        words = batch.cache(explode_words(use_all_cores(batch.rows), "line"))
         counted = continue_running(batch, words, ["word"], ["seq", "pos"], {"count": count()})
         batch.append_with_lines(counted.withColumn("text_line", text_line(COUNT_LINE, "word", "count")), "text_line")
 

@@ -7,18 +7,21 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.sinks.concurrent import Processor
 
 _JOURNAL_ROWS_PER_WRITE = 10_000
+_PREFIX_DIGITS = 2
 
 
 @dataclass(frozen=True)
@@ -53,12 +56,17 @@ class Journal:
                 if len(received) >= _JOURNAL_ROWS_PER_WRITE:
                     write_received()
 
+        finished = False
         try:
             yield record
+            finished = True
         finally:
             write_received()
             writer.close()
-            file_system.move(draft, f"{folder}/{self._writer_id}-{task.stageId()}-{task.partitionId()}.parquet")
+            target = f"{folder}/{self._writer_id}-{task.stageId()}-{task.partitionId()}.parquet"
+            # An attempt that fails late must not replace the full record of its successor.
+            if finished or not file_system.get_file_info(target).is_file:
+                file_system.move(draft, target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.folder)
@@ -79,11 +87,17 @@ class DocumentStore:
     def open(self, task: TaskContext) -> Iterator[Processor]:
         file_system, folder = _open_folder(self.folder)
 
+        @cache
+        def prefix_folder(prefix: str) -> str:
+            file_system.create_dir(f"{folder}/{prefix}")
+            return f"{folder}/{prefix}"
+
         def put(row: Row) -> None:
-            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            prefix, name = _object_name([row[key] for key in self.keys])
+            draft = f"{prefix_folder(prefix)}/_draft-{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft) as stream:
                 stream.write(json.dumps(row.asDict()).encode())
-            file_system.move(draft, f"{folder}/{_object_name([row[key] for key in self.keys])}")
+            file_system.move(draft, f"{prefix_folder(prefix)}/{name}")
 
         yield put
 
@@ -91,17 +105,34 @@ class DocumentStore:
         """One key's row, without Spark; None if there is none."""
         file_system, folder = _open_folder(self.folder)
         try:
-            with file_system.open_input_stream(f"{folder}/{_object_name(key)}") as stream:
-                return json.loads(stream.read())
+            return json.loads(_read_object(file_system, "/".join([folder, *_object_name(key)])))
         except FileNotFoundError:
             return None
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        return spark.read.schema(schema).option("mode", "FAILFAST").json(self.folder)
+        """All rows. Each task lists and fetches its own prefixes, so no process lists the whole store."""
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, folder = _open_folder(self.folder)
+            for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+                entries = file_system.get_file_info(FileSelector(f"{folder}/{prefix}", allow_not_found=True))
+                texts = [_read_object(file_system, entry.path) for entry in entries if entry.extension == "json"]
+                yield pa.record_batch({"text": pa.array(texts, pa.string())})
+
+        prefixes = spark.range(16**_PREFIX_DIGITS).select(F.format_string(f"%0{_PREFIX_DIGITS}x", "id").alias("prefix"))
+        document = F.from_json("text", schema, {"mode": "FAILFAST"})
+        return prefixes.mapInArrow(fetch, "text string").select(F.inline(F.array(document)))
+
+
+def _object_name(key: Sequence[object]) -> tuple[str, str]:
+    """The prefix under which a key's object lies, and its name there."""
+    digest = hashlib.sha256(json.dumps(list(key)).encode()).hexdigest()
+    return digest[:_PREFIX_DIGITS], f"{digest[_PREFIX_DIGITS:]}.json"
 
 
-def _object_name(key: Sequence[object]) -> str:
-    return hashlib.sha256(json.dumps(list(key)).encode()).hexdigest() + ".json"
+def _read_object(file_system: FileSystem, path: str) -> str:
+    with file_system.open_input_stream(path) as stream:
+        return stream.read().decode()
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from milepost.sources.catalog import create_table
 from milepost.storage import SharedPath
@@ -37,19 +37,21 @@ def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     fields = StructType.fromDDL(schema).fields
     record = rf"\A{','.join([_FIELD] * len(fields))}\z"
-    sound = F.col("raw_line").rlike(record)
-    values = {}
-    for number, field in enumerate(fields, start=1):
-        raw = F.regexp_extract("raw_line", record, number)
+    lines = spark.read.text(path).select(
+        *(F.regexp_extract("value", record, number).alias(field.name) for number, field in enumerate(fields, start=1)),
+        F.col("value").alias("raw_line"),
+    )
+    sound, values = F.col("raw_line").rlike(record), {}
+    for field in fields:
+        raw = F.col(field.name)
         unquoted = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
         text = F.when(raw.startswith('"'), unquoted).when(raw != "", raw)
         values[field.name] = text.try_cast(field.dataType)
-        if field.dataType.typeName() != "string":
+        if field.dataType != StringType():
             sound &= text.isNull() | values[field.name].isNotNull()
     status = F.when(F.col("raw_line") == "", "empty").when(sound, "ok").otherwise("malformed")
-    lines = spark.read.text(path).toDF("raw_line").withColumn("status", status)
-    declared = (F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items())
-    return lines.select(*declared, "raw_line", "status")
+    declared = {name: F.when(F.col("status") == "ok", value) for name, value in values.items()}
+    return lines.withColumn("status", status).withColumns(declared)
 
 
 def create_csv_table(spark: SparkSession, name: str, schema: str, path: str) -> None:

@@ -16,29 +16,36 @@ from milepost.streaming.job import ROWS, MicroBatch
 
 def continue_totals(batch: MicroBatch, totals: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """Merge a batch's totals, one row per key, with those of earlier batches. Returns the changed keys."""
-    merged, _ = _add_to_state(batch, totals, keys, measures)
-    return merged
+    state = KeyedTable(batch.state / "totals", keys)
+    totals = batch.measured(totals)
+    if batch.number > 0:
+        earlier = state.look_up(totals, before=batch.number)
+        totals = batch.cache(summarize(union_all(totals, earlier), keys, partial(measures)))
+    batch.meanwhile(lambda: state.upsert(totals, batch.number))
+    return totals
 
 
 def continue_running(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:
-    """Add to each row measures over its key's rows so far: those of earlier batches, then these in `order`."""
-    sequence = batch.cache(rows).select("*", F.lit(True).alias("_is_new"), *contributions(measures))
-    _, earlier = _add_to_state(batch, summarize(rows, keys, measures), keys, measures)
-    if earlier is not None:
-        sequence = union_all(sequence, earlier)
-    return running(sequence, keys, ["_is_new", *order], through=partial(measures)).where("_is_new").drop("_is_new")
+    """Add to each row measures over its key's rows so far: those of earlier batches, then these in `order`.
+
+    The state is one row per key, which is sorted in before the key's new rows. `rows` are scanned several
+    times, so cache them if they are costly to make.
+    """
+    state = KeyedTable(batch.state / "running", keys)
+    sequence = rows.select("*", F.lit(True).alias("_is_new"), *contributions(measures))
+    if batch.number > 0:
+        sequence = union_all(sequence, _earlier_state(batch, state, rows))
+    merged = partial(measures)
+    batch.meanwhile(lambda: state.upsert(summarize(sequence, keys, merged), batch.number))
+    return running(sequence, keys, ["_is_new", *order], through=merged).where("_is_new").drop("_is_new")
 
 
-def continue_fold(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold
-) -> Folded:
+def continue_fold(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> Folded:
     """Run a fold over this batch's rows in `order`, from the state that each key had reached before."""
     state = KeyedTable(batch.state / "fold", keys)
-    earlier = None
-    if batch.number > 0:
-        earlier = batch.cache(state.look_up(batch.measured(rows.select(*keys).distinct()), before=batch.number))
+    earlier = _earlier_state(batch, state, rows) if batch.number > 0 else None
     folded = fold_by_key(rows, keys, order, fold, earlier)
     batch.cache(folded.rows)
     batch.meanwhile(lambda: state.upsert(folded.states(), batch.number))
@@ -103,17 +110,6 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str], arrival: str) ->
     )
 
 
-def _add_to_state(
-    batch: MicroBatch, totals: DataFrame, keys: Sequence[str], measures: Measures
-) -> tuple[DataFrame, DataFrame | None]:
-    """Keep one row of totals per key, and return those of this batch's keys after it and before it.
-
-    Only these keys are shuffled and written again.
-    """
-    state = KeyedTable(batch.state / "totals", keys)
-    earlier = None
-    if batch.number > 0:
-        earlier = batch.cache(state.look_up(batch.measured(totals), before=batch.number))
-        totals = summarize(union_all(totals, earlier), keys, partial(measures))
-    batch.meanwhile(lambda: state.upsert(totals, batch.number))
-    return totals, earlier
+def _earlier_state(batch: MicroBatch, state: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The state of the keys in `rows`. That of other keys is neither shuffled nor written again."""
+    return batch.cache(state.look_up(batch.measured(rows.select(*state.keys).distinct()), before=batch.number))
