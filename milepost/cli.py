@@ -34,6 +34,7 @@ from milepost.sources.feeds import (
     VIP_ORDERS,
 )
 from milepost.streaming.job import StreamJob
+from milepost.streaming.timers import stop_when_drained
 
 
 def _start_delivery(
@@ -131,7 +132,11 @@ def _run_stream_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = StreamJob(spark, options.output, options.checkpoint, options.every)
     inputs = [feed.watch(spark, getattr(options, feed.name), options.max_batch_bytes) for feed in options.feeds]
     settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings(options.start)}
-    _wait_or_stop_on_signal(options.start(job, *inputs, **settings))
+    query = options.start(job, *inputs, **settings)
+    if options.every is None and options.start is wall_clock.start_delayed_totals:
+        stop_when_drained(query)
+    else:
+        _wait_or_stop_on_signal(query)
 
 
 def _wait_or_stop_on_signal(query: StreamingQuery) -> None:

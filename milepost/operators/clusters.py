@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from milepost.storage import materialize
 
 Center = tuple[float, float]
 
+# A bad start can end half again as far from the points as a good one, so the best of a few is followed.
+TRIAL_STARTS = 3
 MAX_REFINEMENTS = 300
 
 
@@ -56,9 +58,13 @@ def _centers_of_squares(points: DataFrame, k: int, side: float, seed: int) -> li
     first_squares = squares.take(k + 1)
     if k == 1 or len(first_squares) <= k:
         return [tuple(square.mean) for square in first_squares[:k]] or [(0.0, 0.0)]
-    search = KMeans(k=k, weightCol="weight", tol=side / 2, maxIter=MAX_REFINEMENTS, seed=seed)
-    model = search.fit(squares.withColumn("features", array_to_vector("mean")))
-    return [tuple(center.tolist()) for center in model.clusterCenters()]
+    vectors = squares.withColumn("features", array_to_vector("mean"))
+
+    def search(from_seed: int, steps: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="weight", tol=side / 2, maxIter=steps, seed=from_seed).fit(vectors)
+
+    best_seed = min(range(seed, seed + TRIAL_STARTS), key=lambda trial: search(trial, 2).summary.trainingCost)
+    return [tuple(center.tolist()) for center in search(best_seed, MAX_REFINEMENTS).clusterCenters()]
 
 
 def _nearest(centers: list[Center]) -> Column:

@@ -27,7 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from milepost.functions.columns import filled, join_on_keys, union_all
-from milepost.operators.slices import SLICE, Slices, plan_slices, task_count
+from milepost.operators.slices import SLICE, Slices, plan_slices
+from milepost.session import task_count
 from milepost.storage import materialize
 
 Row = dict[str, Any]

@@ -30,9 +30,7 @@ def flow_rank(edges: DataFrame, weight: str, *, iterations: int = 20, damping: f
     receivers of each share are going to put in.
     """
     edges = materialize(edges)
-    ends = union_all(
-        edges.select(F.col("source").alias("node"), weight), edges.select(F.col("target").alias("node"))
-    )
+    ends = union_all(edges.select(F.col("source").alias("node"), weight), edges.select(F.col("target").alias("node")))
     nodes = materialize(ends.groupBy("node").agg(F.sum(weight).alias("outflow")))
     node_count = nodes.count()
 

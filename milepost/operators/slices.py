@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from milepost.session import task_count
+
 SLICE = "_slice"
 TIE_BREAKER = "_tie_breaker"
 
@@ -74,13 +76,6 @@ class Slices:
         return self.label(rows.where(self.is_hot))
 
 
-def task_count(rows: DataFrame) -> int:
-    """Over how many tasks a shuffle spreads the rows."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return _hot_threshold(rows, keys) is not None
 

@@ -32,7 +32,7 @@ def start_delivery(job: StreamJob, messages: DataFrame, sink: ConcurrentSink) ->
 
 def concurrent_sink_job(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Deliver the outbox to a journal, and count how often each message has arrived there."""
-    journal = Journal(scratch_folder(spark).uri, MESSAGE)
+    journal = Journal(scratch_folder(spark).qualified(), MESSAGE)
     replay(spark, data_dir, [OUTBOX], partial(start_delivery, sink=ConcurrentSink(journal.open)), batches)
     return journal.read(spark).groupBy(*MESSAGE.names).agg(F.count("*").alias("deliveries"))
 
@@ -43,7 +43,7 @@ def concurrent_sink_recovery(spark: SparkSession, data_dir: str, batches: int =
     The outage ends the run and leaves its batch uncommitted. The job is then resumed from its checkpoint,
     and delivers that batch again and the rest for the first time.
     """
-    journal = Journal(scratch_folder(spark).uri, MESSAGE)
+    journal = Journal(scratch_folder(spark).qualified(), MESSAGE)
     halfway = OUTBOX.read(spark, data_dir).agg(F.percentile_approx("message_id", 0.5)).first()[0]
     sink = ConcurrentSink(with_outage(journal.open, from_message_id=halfway))
     job = StreamJob.scratch(spark)

@@ -77,7 +77,7 @@ def top_price_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Da
 
 def product_store(job: StreamJob) -> DocumentStore:
     """The store that `start_product_store` fills. Its documents have the fields of `PRODUCT_DOCUMENT`."""
-    return DocumentStore((job.output / "products").uri, ["product_name"])
+    return DocumentStore((job.output / "products").qualified(), ["product_name"])
 
 
 def start_product_store(job: StreamJob, orders: DataFrame, sink: ConcurrentSink | None = None) -> StreamingQuery:

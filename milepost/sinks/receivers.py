@@ -1,4 +1,7 @@
-"""Receivers for the concurrent sink that keep what they get on shared storage or in an object store."""
+"""Receivers for the concurrent sink that keep what they get on shared storage or in an object store.
+
+They write through Arrow's file systems, so give them folders as absolute paths with a scheme.
+"""
 
 import hashlib
 import json
@@ -8,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cache
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -137,6 +141,6 @@ def _read_object(file_system: FileSystem, path: str) -> str:
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     # Arrow knows Hadoop's `s3a` scheme as `s3`.
-    file_system, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, folder = FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
     file_system.create_dir(folder)
     return file_system, folder

@@ -23,9 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
-    def scheme(self) -> str:
-        file_system, _ = self._resolve()
-        return file_system.getUri().getScheme()
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to code that doesn't know Spark's defaults."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         file_system, path = self._resolve()

@@ -101,7 +101,7 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         settings = dict(_STREAM_SETTINGS)
-        if self.checkpoint.scheme() == "file":
+        if self.checkpoint.qualified().startswith("file:"):
             settings |= _FILE_CHECKPOINT_SETTINGS
         if runs_in_one_process(self.spark):
             # The state store has one database per shuffle partition, and Spark never merges small ones.

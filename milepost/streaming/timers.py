@@ -13,24 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from milepost.functions.clock import millis
+from milepost.session import task_count
 
-# Spark calls Python once per group of state, so keys share groups. This setting gives their number, which
-# must stay the same for the life of a checkpoint. Use at least one per core.
-SHARDS_SETTING = "spark.milepost.timerShards"
-DEFAULT_SHARDS = 256
+# Spark calls Python once per group of state, which costs milliseconds, so many keys share a group.
+_SHARDS_PER_TASK = 8
 
 _POLL_SECONDS = 0.1
 
 
-def flush_after(
-    stream: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], delay: timedelta
-) -> DataFrame:
+def flush_after(stream: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], delay: timedelta) -> DataFrame:
     """Add up whole numbers per key, and emit and clear a key's sums `delay` after its first pending row.
 
     The timer fires even if no further input arrives, and every row is in exactly one flush. Each task adds
     up its own rows first, so the task that holds a busy key's state gets only a few partial sums.
     """
-    shards = int(stream.sparkSession.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
+    shards = _SHARDS_PER_TASK * task_count(stream)
     key_type = stream.select(*keys).schema
     # As JSON, a key of any types passes through pandas unchanged.
     amounts = stream.select(

@@ -23,8 +23,9 @@ BEGIN = datetime(2025, 3, 9, 1, 55)
 BEGIN_MS = (BEGIN - EPOCH) // timedelta(milliseconds=1)
 DELIVERIES = (-1, 2, 10)
 
-NAMES = ["", " a", "a ", "A", "null", "\\N", 'say "hi", ok', "two\nlines\r\n", "é", "é", "小明", "x" * 3000, None]
-WORDS = ["The", "don't", "a_b", "42", "İx", "Kelvin", "café", "café", "слово", "云潮", "😀", "a\xa0b", "--"]
+ACCENTED = ["caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
+NAMES = ["", " a", "a ", "A", "null", "\\N", 'say "hi", ok', "two\nlines\r\n", *ACCENTED, "小明", "x" * 3000, None]
+WORDS = ["The", "don't", "a_b", "42", "İx", "\N{KELVIN SIGN}elvin", *ACCENTED, "слово", "云潮", "😀", "a\xa0b", "--"]
 CSV_LINES = ["", " ", "a ", '"a"', '""', '""""', '"a,b"', "a,b", 'a"b', '"a', '"a"b"', "#", "\\", "null", "a\nb"]
 TELEMETRY_LINES = [
     "1,50,10.5,1741485300000",

@@ -3,13 +3,16 @@ import os
 import signal
 import threading
 import time
+from pathlib import Path
 
 import pytest
 
 from milepost.cli import STREAM_JOBS, build_parser, main
+from milepost.plans.orders.running import product_store
 from milepost.sinks.tables import read_output
 from milepost.sources.catalog import scratch_database
-from milepost.sources.feeds import CAR_READINGS, OUTBOX
+from milepost.sources.feeds import CAR_READINGS, OUTBOX, REGULAR_ORDERS, VIP_ORDERS
+from milepost.streaming.job import StreamJob
 from tests.odd_tables import write_rows
 
 
@@ -71,6 +74,20 @@ def test_the_processor_of_a_delivery_is_named_on_the_command_line(spark, tmp_pat
     assert (tmp_path / "checkpoint/commits/0").exists()
 
 
+def test_a_job_with_timers_ends_once_nothing_is_pending(spark, tmp_path, folders):
+    write_rows(tmp_path / "in/1.parquet", VIP_ORDERS, [(1, 0, None, "lamp", 30, None)])
+    main(["stream", "delayed-totals", "--vip-orders", str(tmp_path / "in"), *folders, "--delay", "0.1"])
+    assert read_output(spark, str(tmp_path / "output/rows")).collect() == [("lamp", 1, 30)]
+
+
+def test_the_product_store_may_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):
+    write_rows(tmp_path / "in/1.parquet", REGULAR_ORDERS, [(1, 0, None, "lamp", 30, None)])
+    output, checkpoint = str(tmp_path / "100% #1 shop"), str(tmp_path / "checkpoint")
+    main(["stream", "product-store", f"--regular-orders={tmp_path}/in", "--output", output, "--checkpoint", checkpoint])
+    assert len(list(Path(output).rglob("*.json"))) == 1
+    assert product_store(StreamJob(spark, output, checkpoint)).get("lamp")["total_price"] == 30
+
+
 def test_counting_csv_words_appends_and_sets_malformed_lines_aside(spark, tmp_path):
     # The last line is made up to be malformed.
     (tmp_path / "words.csv").write_text('Hello\n"Hello"\nhello\n\n"unclosed')

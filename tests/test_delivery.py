@@ -69,7 +69,7 @@ def test_an_error_of_the_input_releases_the_workers():
 
 
 def test_only_the_failed_batch_is_delivered_again(spark, tmp_path):
-    job, journal = StreamJob.scratch(spark), Journal(str(tmp_path / "journal"), MESSAGE)
+    job, journal = StreamJob.scratch(spark), Journal((tmp_path / "journal").as_uri(), MESSAGE)
 
     def deliver(sink: ConcurrentSink) -> None:
         start_delivery(job, OUTBOX.watch(spark, str(tmp_path / "outbox")), sink).awaitTermination()
@@ -89,7 +89,7 @@ def test_only_the_failed_batch_is_delivered_again(spark, tmp_path):
 
 
 def test_a_document_store_keeps_the_last_row_of_each_key(spark, tmp_path):
-    store = DocumentStore(str(tmp_path), ["name"])
+    store = DocumentStore(tmp_path.as_uri(), ["name"])
     for rows in ([("../a", 1), ("", 2)], [("../a", None)]):
         ConcurrentSink(store.open).write(spark.createDataFrame(rows, "name string, amount int"))
     assert store.get("../a") == {"name": "../a", "amount": None}
