@@ -22,5 +22,8 @@ def explode_words(rows: DataFrame, text: str, characters: str = ASCII_WORD_CHARA
 
 def text_line(template: str, *values: ColumnOrName) -> Column:
     """Fill the `%s` of a template. Null is written as `null`, and a line break as a space."""
-    line = F.format_string(template, *(column(value).cast("string") for value in values))
+    opening, *labels = template.split("%s")
+    texts = (F.coalesce(column(value).cast("string"), F.lit("null")) for value in values)
+    # Several times faster than `format_string`, which parses the template again for each row.
+    line = F.concat(F.lit(opening), *(F.concat(text, F.lit(label)) for text, label in zip(texts, labels, strict=True)))
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from milepost.functions.columns import filled, join_on_keys, union_all
-from milepost.operators.slices import SLICE, Slices, plan_slices
+from milepost.operators.slices import SLICE, TASK, Slices, deal_out, plan_slices
 from milepost.session import task_count
 from milepost.storage import materialize
 
@@ -308,7 +308,11 @@ def _fold_groups(
     if starts is not None:
         sequence = union_all(sequence, starts)
     # Left to itself, Spark would merge partitions by their size in bytes, which says little about their cost.
-    ordered = sequence.repartition(task_count(rows), *groups).sortWithinPartitions(*groups, F.isnull(_START), *order)
+    if SLICE in groups:
+        spread = deal_out(sequence, groups).drop(TASK)
+    else:
+        spread = sequence.repartition(task_count(rows), *groups)
+    ordered = spread.sortWithinPartitions(*groups, F.isnull(_START), *order)
     result_type = rows.schema.toNullable().add(_OUTPUT, output_type).add(STATE, state_type)
     return ordered.mapInArrow(fold_partition, result_type)
 

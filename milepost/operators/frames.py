@@ -6,10 +6,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnOrName, floor_div, named, union_all
+from milepost.functions.columns import ColumnOrName, floor_div, union_all
 from milepost.functions.measures import Measures
 from milepost.operators.running import running
-from milepost.operators.slices import SLICE, TIE_BREAKER, Slices, has_hot_key, plan_slices, tie_breaker
+from milepost.operators.slices import SLICE, TASK, TIE_BREAKER, deal_out, has_hot_key, plan_slices, tie_breaker
 
 LookBack = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -18,20 +18,14 @@ _IN_OWN_BLOCK, _IN_NEXT_BLOCK, _COLLECTS = 0, 1, 2
 
 
 def trailing_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    reach: int,
-    look_back: LookBack,
-    slices: Slices | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, look_back: LookBack
 ) -> DataFrame:
     """Add window columns that look at most `reach` rows back within a key, such as lags and moving means.
 
     `look_back` gets the ordered window and returns the new columns. Each slice of a hot key borrows copies
     of the `reach` rows before it.
     """
-    if slices is None:
-        slices = plan_slices(rows, keys, order)
+    slices = plan_slices(rows, keys, order)
     if not slices:
         return rows.withColumns(dict(look_back(Window.partitionBy(*keys).orderBy(*order))))
 
@@ -44,10 +38,10 @@ def trailing_rows(
         F.inline("_preceding"), SLICE, F.lit(True).alias("_borrowed")
     )
     return (
-        union_all(slices.label(rows), borrowed)
-        .withColumns(dict(look_back(Window.partitionBy(*keys, SLICE).orderBy(*order))))
+        deal_out(union_all(slices.label(rows), borrowed), keys)
+        .withColumns(dict(look_back(Window.partitionBy(*keys, SLICE, TASK).orderBy(*order))))
         .where(F.isnull("_borrowed"))
-        .drop(SLICE, "_borrowed")
+        .drop(SLICE, TASK, "_borrowed")
     )
 
 
@@ -75,12 +69,12 @@ def trailing_time(
     placed = rows.withColumns({"_block": floor_div(time, width), "_offset": F.pmod(time, F.lit(width))})
     blocks = [*keys, "_block"]
     add_halves = _halves_by_slice if has_hot_key(placed, blocks) else _halves_by_block
-    halves = add_halves(placed, blocks, _played_by(_IN_NEXT_BLOCK, measures), _played_by(_IN_OWN_BLOCK, measures))
-    whole = {
-        name: each.combine(F.col(f"_{_IN_NEXT_BLOCK}_{name}"), F.col(f"_{_IN_OWN_BLOCK}_{name}"))
-        for name, each in measures.items()
-    }
-    return halves.select(*rows.columns, *named(whole))
+    older, newer = _played_by(_IN_NEXT_BLOCK, measures), _played_by(_IN_OWN_BLOCK, measures)
+    whole = (
+        measure.combine(F.col(older_half), F.col(newer_half)).alias(name)
+        for (name, measure), older_half, newer_half in zip(measures.items(), older, newer)
+    )
+    return add_halves(placed, blocks, older, newer).select(*rows.columns, *whole)
 
 
 def _halves_by_block(rows: DataFrame, blocks: Sequence[str], older: Measures, newer: Measures) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import ColumnOrName, column, filled, join_on_keys, named, union_all
 from milepost.functions.measures import Measures, contributions, count, partial, summarize
-from milepost.operators.slices import SLICE, TIE_BREAKER, Slices, plan_slices, tie_breaker
+from milepost.operators.slices import SLICE, TASK, TIE_BREAKER, Slices, deal_out, plan_slices, tie_breaker
 
 
 @dataclass(frozen=True)
@@ -70,10 +70,10 @@ def running(
     }
     per_slice = summarize(slices.hot_rows(rows), groups, measures)
     handed_on = per_slice.select(*groups, F.struct(*named(over_other_slices)).alias("_other_slices"))
-    within_slices = slices.label(rows).withColumns(swept(groups))
+    within_slices = deal_out(slices.label(rows), keys).withColumns(swept([*groups, TASK]))
     whole = {name: each.combine(F.col(name), F.col("_other_slices")[name]) for name, each in measures.items()}
     joined = join_on_keys(within_slices, F.broadcast(handed_on), groups, "left")
-    return joined.withColumns(whole).drop(SLICE, "_other_slices")
+    return joined.withColumns(whole).drop(SLICE, TASK, "_other_slices")
 
 
 def aggregate_as_of(

@@ -19,13 +19,14 @@ from pyspark.sql.types import ArrayType
 from milepost.session import task_count
 
 SLICE = "_slice"
+TASK = "_task"
 TIE_BREAKER = "_tie_breaker"
 
 # A key with fewer rows than this setting is never cut.
 MIN_HOT_ROWS_SETTING = "spark.milepost.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 
-# A slice is a quarter of a task's share, so that tasks stay even when several slices meet in one.
+# A slice is a quarter of a task's share, so that one slice more or less makes little difference to a task.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 64
 SAMPLES_PER_TASK = SLICES_PER_TASK * SAMPLES_PER_SLICE
@@ -109,6 +110,17 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slices(keys, order, _key_hash(keys).isin(hot_hashes), search_tree)
 
 
+def deal_out(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle labelled rows so that the tasks get the slices in turn, and other keys by their hash.
+
+    Hashing the slices too would give some tasks several times their share. Adds `TASK`; a window that is
+    partitioned by it as well needs no further shuffle.
+    """
+    tasks = task_count(labelled)
+    turn = F.when(F.col(SLICE) > 0, F.col(SLICE)).otherwise(_key_hash(keys))
+    return labelled.withColumn(TASK, F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, TASK)
+
+
 def tie_breaker(rows: DataFrame) -> Column:
     """A last sort key for rows whose order among ties doesn't matter, so that very many ties can be cut too."""
     return F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_TASKS * SLICES_PER_TASK)).alias(TIE_BREAKER)

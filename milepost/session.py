@@ -54,7 +54,9 @@ def task_count(rows: DataFrame) -> int:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of a few files over all cores, ahead of costly work per row.
 
-    An input that has a partition for every core is returned as it is, so large tables aren't shuffled.
+    Only an input with at most one partition per core is shuffled, so a large table never is. Files count
+    as well as partitions, because most partitions of a file with one row group are empty.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    is_spread = rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores
+    return rows if is_spread else rows.repartition(cores)

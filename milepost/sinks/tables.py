@@ -198,8 +198,8 @@ class KeyedTable(_Table):
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop(_BATCH).columns
-        newest = F.max_by(F.struct(*(name for name in columns if name not in self.keys)), _BATCH)
-        return versions.groupBy(*self.keys).agg(newest.alias("_row")).select("*", "_row.*").select(*columns)
+        newest = (F.max_by(name, _BATCH).alias(name) for name in columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*newest).select(*columns)
 
 
 class SnapshotTable(_Table):

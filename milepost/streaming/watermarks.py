@@ -10,6 +10,7 @@ Event time is a whole number, such as epoch milliseconds, and all durations are
 late, or passed, when it is at or below the watermark.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from milepost.streaming.keyed import continue_running
 # The watermarks of a micro-batch become constants in its plan.
 MAX_DELIVERIES_PER_BATCH = 1000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Watermarks:
@@ -67,12 +70,16 @@ def advance_watermark(
     def watermark(newest: Sequence[int | None]) -> int | None:
         return None if None in newest else min(newest) - delay
 
-    newest = batch.recall("newest_times", [None] * len(times))
+    last_delivery, newest = batch.recall("watermark", (None, [None] * len(times)))
     initial, after = watermark(newest), {}
     for delivery, *delivered in sorted(deliveries):
+        if last_delivery is not None and delivery <= last_delivery:
+            _log.warning("rows of delivery %d came out of turn, and meet a newer watermark than its others", delivery)
+        else:
+            last_delivery = delivery
         newest = [max(set(pair) - {None}, default=None) for pair in zip(newest, delivered)]
         after[delivery] = watermark(newest)
-    batch.remember("newest_times", newest)
+    batch.remember("watermark", (last_delivery, newest))
     return Watermarks(initial, after)
 
 

@@ -1,6 +1,7 @@
 """Slices, running aggregates and frames, against plain Python."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -11,6 +12,7 @@ from milepost.functions.measures import count, highest, lowest, top_row, total
 from milepost.operators.frames import trailing_rows, trailing_time
 from milepost.operators.running import aggregate_as_of, number_in_time_order, running
 from milepost.operators.slices import SLICE, plan_slices
+from tests.comparison import plan_of
 
 SCHEMA = "key string, seq long, time long, value int"
 
@@ -39,6 +41,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_consecutive_slices(spar
     assert all(earlier[2] < later[1] for earlier, later in pairwise(hot))
 
 
+def test_slices_are_dealt_out_evenly_in_the_only_shuffle_of_the_rows(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS seq")
+    numbered = running(rows, ["key"], ["seq"], through={"number": count()})
+    assert len(re.findall(r"\) Exchange\nInput.*seq", plan_of(numbered))) == 1
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("number")).collect()
+    assert max(size for _, size in per_task) < 1.3 * 300_000 / len(per_task)
+
+
 def test_even_keys_keep_the_plain_plan(spark):
     rows = spark.range(300_000).selectExpr("id % 1000 AS key", "id AS seq")
     assert not plan_slices(rows, ["key"], ["seq"])

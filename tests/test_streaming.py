@@ -83,6 +83,11 @@ def test_a_crash_between_writing_and_committing_changes_nothing(spark, odd_table
     assert_same_rows(reports()[name](spark, odd_tables, batches=2), run_sql(expected_sql()[name], odd_tables))
 
 
+@pytest.mark.parametrize("name", ["event_time_watermark", "multi_input_window", "stream_reorder"])
+def test_one_batch_per_delivery(spark, odd_tables, name):
+    assert_same_rows(reports()[name](spark, odd_tables), run_sql(expected_sql()[name], odd_tables))
+
+
 def test_a_restart_without_new_input_changes_nothing(landing):
     archive = landing(tracks.start_archive, CAR_POSITIONS)
     first = archive.run([(1, 0, 7, None, None, None), (2, 0, 7, None, None, None)])
@@ -135,6 +140,15 @@ def test_a_silence_alert_does_not_wait_for_the_silent_car(landing):
     assert alerts.run([reading(1, 2, 5 * MINUTE_MS), reading(1, 3, 5 * MINUTE_MS + 1)]) == [(1, 0, 5 * MINUTE_MS)]
 
 
+def test_a_delivery_that_lands_in_parts_is_reported_and_loses_nothing(landing, caplog):
+    routing = landing(tracks.start_late_routing, CAR_POSITIONS)
+    routing.run([(1, 0, 7, at(100), None, None)])
+    assert "out of turn" not in caplog.text
+    assert len(routing.run([(2, 0, 7, at(5), None, None)])) == 1
+    assert routing.job.result(tracks.SIDE_OUTPUT).select("seq", "status").collect() == [(2, "late")]
+    assert "delivery 0 came out of turn" in caplog.text
+
+
 def test_a_mark_that_runs_ahead_of_its_readings_still_gets_them_all(landing):
     flushes = landing(completeness.start_mark_flushes, CAR_READINGS, CAR_MARKS)
     assert flushes.run([], [(50, 0, 3, 7, 1000), (51, 0, 9, 7, 1000)]) == []
