@@ -109,6 +109,12 @@ class Fold(ABC):
             return at_end
         return {**at_end, self.counter: at_end[self.counter] + reached[self.counter] - guessed[self.counter]}
 
+    def guess_end(self, state: State | None, summary: Any) -> State | None:
+        """The likeliest state after a slice whose summary can't tell. A wrong guess costs only time."""
+        head, after_head, at_end = summary
+        stood_still = at_end == after_head
+        return self.advance(state, head)[0] if stood_still else at_end
+
 
 class Reduce(Fold):
     """Combine a key's rows from first to last with any function, also one that depends on the order.
@@ -195,7 +201,7 @@ def fold_by_key(
 def _find_starts(
     hot_rows: DataFrame, slices: Slices, fold: Fold, reads: Sequence[str], key_starts: DataFrame
 ) -> DataFrame:
-    """One row per slice with its `_START`, or else with the slice it was `_LOST_IN` and that one's start."""
+    """One row per slice with its `_START`. After the slice that the state was `_LOST_IN`, that is a guess."""
     groups = [*slices.keys, SLICE]
     summarize = _Summarize(fold, reads, MAX_SUMMARY_BYTES // slices.at_most)
     needed = hot_rows.select(*dict.fromkeys([*groups, *slices.order, *reads]))
@@ -210,8 +216,9 @@ def _find_starts(
         if lost.where(F.col(SLICE) > F.col(_LOST_IN)).isEmpty():
             break
         unsolved = join_on_keys(needed, F.broadcast(lost.select(*groups)), groups, "left_semi")
-        guesses = lost.drop(_LOST_IN)
-        key_starts = lost.where(F.col(SLICE) == F.col(_LOST_IN)).select(*slices.keys, _START)
+        with_start = lost.where(filled(_START))
+        guesses = with_start.drop(_LOST_IN)
+        key_starts = with_start.where(F.col(SLICE) == F.col(_LOST_IN)).select(*slices.keys, _START)
     return union_all(*solved, lost)
 
 
@@ -240,7 +247,7 @@ class _Summarize(Fold):
 
 
 class _Stitch(Fold):
-    """Walks a key's summaries, and emits each slice's starting state for as long as they tell it."""
+    """Walks a key's summaries and emits each slice's start: exact for as long as they tell it, then guessed."""
 
     reads = (SLICE, _SUMMARY)
 
@@ -253,20 +260,25 @@ class _Stitch(Fold):
     state_type = output_type
 
     def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
+        lost_in, reached = (state[_LOST_IN], state[STATE]) if state and _LOST_IN in state else (None, state)
         starts = {}
         for index, row in enumerate(rows):
-            if state is None or _LOST_IN not in state:
-                starts[index] = {_START: state and pickle.dumps(state)}
-                state = self._skip(state, row[_SUMMARY]) or {_LOST_IN: row[SLICE], **starts[index]}
-            if _LOST_IN in state:
-                starts[index] = state
-        return state, starts
+            start = reached and pickle.dumps(reached)
+            reached, is_sure = self._cross(reached, row[_SUMMARY])
+            if not is_sure and lost_in is None:
+                lost_in = row[SLICE]
+            starts[index] = {_LOST_IN: lost_in, _START: start}
+        return {_LOST_IN: lost_in, STATE: reached}, starts
 
     def stored(self, state: State) -> State | None:
         return None
 
-    def _skip(self, state: State | None, packed: bytes | None) -> State | None:
-        return None if packed is None else self.fold.skip(state, pickle.loads(zlib.decompress(packed)))
+    def _cross(self, state: State | None, packed: bytes | None) -> tuple[State | None, bool]:
+        if packed is None:
+            return state, False
+        summary = pickle.loads(zlib.decompress(packed))
+        end = self.fold.skip(state, summary)
+        return (self.fold.guess_end(state, summary), False) if end is None else (end, True)
 
 
 def _row_type(rows: DataFrame, fold: Fold) -> StructType:
@@ -280,7 +292,7 @@ def _pickle_each(states: pa.Array) -> pa.Array:
 def _fold_groups(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], fold: Fold, starts: DataFrame | None = None
 ) -> DataFrame:
-    """Fold each group in one task. A group's start, a pickled state, is sorted in as its first row."""
+    """Fold each group in one task. A group's start, a pickled state and never null, is sorted in as its first row."""
     row_type = _row_type(rows, fold)
     state_type, output_type = fold.state_type(row_type), fold.output_type(row_type)
     arrow_state, arrow_output = to_arrow_type(state_type), to_arrow_type(output_type)

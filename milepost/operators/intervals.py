@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.columns import ColumnOrName, column, filled, floor_div, union_all
 from milepost.functions.measures import Measures, contributions, count, highest, partial, summarize
 from milepost.operators.running import running
+from milepost.operators.salting import salted_join
 from milepost.operators.slices import TIE_BREAKER, tie_breaker
 from milepost.storage import materialize
 
@@ -31,15 +32,15 @@ def join_within(
     busy key is spread over many tasks and a row meets only points near it. Longer intervals still match
     fully. Apart from the keys, the two sides must have different column names.
     """
-    start, end = column(start), column(end)
-    stretches = F.sequence(floor_div(start, usual_length), floor_div(end, usual_length))
-    return (
-        rows.where(start <= end)
-        .withColumn("_stretch", F.explode(stretches))
-        .join(points.withColumn("_stretch", floor_div(position, usual_length)), [*keys, "_stretch"])
-        .where(column(position).between(start, end))
-        .drop("_stretch")
+    # The ends become columns, or the join would work them out again for every point it tries.
+    bounded = rows.withColumns({"_start": column(start), "_end": column(end)}).where("_start <= _end")
+    stretches = F.sequence(floor_div("_start", usual_length), floor_div("_end", usual_length))
+    near = salted_join(
+        bounded.withColumn("_stretch", F.explode(stretches)),
+        points.withColumn("_stretch", floor_div(position, usual_length)),
+        [*keys, "_stretch"],
     )
+    return near.where(column(position).between(F.col("_start"), F.col("_end"))).drop("_start", "_end", "_stretch")
 
 
 def aggregate_intervals(

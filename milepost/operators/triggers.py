@@ -122,6 +122,9 @@ class RiseTrigger(DeltaTrigger):
         # Without a state, the opening is the key's first row, which doesn't fire.
         return {"anchor": anchor, "firings": state["firings"] + firings if state else firings - 1}
 
+    def guess_end(self, state: State | None, summary: Any) -> State | None:
+        return None
+
 
 class TopAtFiring(Fold):
     """Whenever `trigger` fires, emit the row with `top`: the recent row that is highest in `by`.
@@ -192,3 +195,8 @@ class TopAtFiring(Fold):
         for row in newcomers:
             self._admit(contenders, row)
         return {**trigger_state, "contenders": contenders}
+
+    def guess_end(self, state: State | None, summary: Any) -> State | None:
+        trigger_summary, contenders = summary
+        trigger_state = self.trigger.guess_end(state, trigger_summary)
+        return trigger_state and {**trigger_state, "contenders": contenders}

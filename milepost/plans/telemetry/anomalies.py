@@ -1,11 +1,12 @@
 """Scoring stretches of driving by how unusual they are for their car."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import filled
+from milepost.functions.clock import millis
+from milepost.functions.columns import filled, floor_to
 from milepost.operators.windows import group_by_window
 from milepost.plans.telemetry.ingest import has_possible_speed
 from milepost.sources.feeds import CAR_READINGS
@@ -13,7 +14,6 @@ from milepost.storage import materialize
 
 FEATURES = ("mean_speed", "speed_spread")
 STRETCH = timedelta(minutes=1)
-LEARN_BEFORE = datetime(2025, 3, 6, tzinfo=UTC)
 
 # A car's pattern starts from the fleet's, which weighs as much as this many of the car's own stretches.
 FLEET_WEIGHT = 10
@@ -53,8 +53,14 @@ def score_stretches(known: DataFrame, new: DataFrame) -> DataFrame:
     return compared.select(*new.columns, "known_stretches", F.sqrt(squared_distance / len(FEATURES)).alias("score"))
 
 
-def driving_anomaly_scores(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
-    """Learn each car's usual speeds from the stretches before a moment, and score those from then on."""
+def driving_anomaly_scores(spark: SparkSession, data_dir: str, new_from_ms: int | None = None) -> DataFrame:
+    """Learn each car's usual speeds from the stretches before a moment, and score those from then on.
+
+    By default that moment is the full hour that leaves about a quarter of all stretches to be scored.
+    """
     all_stretches = materialize(stretches(CAR_READINGS.read(spark, data_dir)))
-    is_known = F.col("stretch_start_ms") < int(learn_before.timestamp() * 1000)
+    if new_from_ms is None:
+        hour = floor_to("stretch_start_ms", millis(timedelta(hours=1)))
+        new_from_ms = all_stretches.agg(F.percentile_approx(hour, 0.75)).first()[0]
+    is_known = F.col("stretch_start_ms") < new_from_ms
     return score_stretches(all_stretches.where(is_known), all_stretches.where(~is_known))

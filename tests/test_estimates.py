@@ -13,7 +13,7 @@ from milepost.operators.clusters import k_means
 from milepost.plans import expected_sql
 from milepost.plans.orders.hourly import approx_hourly_customers
 from milepost.plans.positions.density import approx_cars_per_cell
-from milepost.plans.telemetry.anomalies import LEARN_BEFORE, driving_anomaly_scores
+from milepost.plans.telemetry.anomalies import driving_anomaly_scores, stretches
 from milepost.plans.trips import models
 from milepost.plans.trips.geometry import QUANTILES, approx_trip_length_quantiles
 from milepost.plans.words.streams import approx_frequent_words, start_frequent_words
@@ -35,6 +35,12 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def test_cars_per_cell(spark, tables):
+    exact = sorted(rows_of("exact_cars_per_cell", tables))
+    for row, (cell, fixes, cars) in zip(sorted(approx_cars_per_cell(spark, tables).collect()), exact, strict=True):
+        assert row == (cell, fixes, pytest.approx(cars, rel=0.05, abs=1))
+
+
 def test_cars_per_cell_from_one_to_very_many(spark, tmp_path):
     sizes = [1, 2, 30, 1000, 40_000]
     fixes = [(0, 0, car, None, -74.0, 40.9 - 0.01 * row) for row, size in enumerate(sizes) for car in range(size)]
@@ -154,7 +160,7 @@ def test_k_means_separates_points_that_are_closer_than_its_tolerance(spark, dist
 
 
 def test_a_speed_is_unusual_only_for_a_car_that_does_not_drive_so(spark, tmp_path):
-    today = int(LEARN_BEFORE.timestamp() * 1000)
+    today = 20_000 * 86_400_000
 
     def stretch(car: int, minute: int, speed: int) -> list[tuple]:
         return [(0, 0, car, speed + wobble, None, today + 60_000 * minute + wobble) for wobble in (0, 5)]
@@ -162,8 +168,15 @@ def test_a_speed_is_unusual_only_for_a_car_that_does_not_drive_so(spark, tmp_pat
     usual = {1: 20, 2: 80}
     history = [row for car in usual for back in range(1, 400) for row in stretch(car, -back, usual[car] + back % 7)]
     new = [*stretch(1, 0, 23), *stretch(1, 1, 83), *stretch(2, 0, 83), *stretch(3, 0, 50), *stretch(1, 2, 255)]
-    scored = driving_anomaly_scores(spark, write_tables(tmp_path, {CAR_READINGS: history + new})).collect()
+    scored = driving_anomaly_scores(spark, write_tables(tmp_path, {CAR_READINGS: history + new}), today).collect()
     scores = {(row.car_id, row.mean_speed): row.score for row in scored}
     assert scores.pop((1, 85.5)) > 5
     assert scores.keys() == {(1, 25.5), (2, 85.5), (3, 52.5)}
     assert max(scores.values()) < 1
+
+
+def test_ordinary_driving_scores_about_one_on_the_latest_quarter(spark, medium_tables):
+    scores = driving_anomaly_scores(spark, medium_tables).toArrow()["score"].to_numpy()
+    assert len(scores) == pytest.approx(stretches(CAR_READINGS.read(spark, medium_tables)).count() / 4, rel=0.2)
+    assert np.isfinite(scores).all()
+    assert np.sqrt((scores**2).mean()) == pytest.approx(1, abs=0.25)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from milepost.operators import folds, triggers
 from milepost.operators.folds import STATE, WARM_UP_ROWS, Folded, Reduce, fold_by_key
 from milepost.operators.slices import SLICE
 from milepost.operators.triggers import DeltaTrigger, RiseTrigger, TopAtFiring
@@ -150,9 +151,21 @@ def test_a_steady_odometer_runs_in_parallel_and_agrees_with_the_general_trigger(
     assert tasks_of_the_hot_key(special) > 10
 
 
-def test_a_car_that_stands_still_for_many_slices_is_folded_in_parallel_too(long_drive):
-    moves_once = long_drive.withColumn("distance", F.expr("if(seq < 30000, 0D, 99D)"))
+def test_a_car_that_often_stands_still_for_whole_slices_is_folded_in_parallel_too(long_drive):
+    rarely_moves = long_drive.withColumn("distance", F.expr("seq div 9000 * 99D"))
     moved = DeltaTrigger(["seq", "distance"], lambda anchor, row: abs(row["distance"] - anchor["distance"]), 50)
-    folded = fold_by_key(moves_once, ["car"], ["seq"], moved)
-    assert folded.emitted().select("seq", "anchor.seq", "firing_no").collect() == [(30_000, 0, 1)]
-    assert tasks_of_the_hot_key(folded) > 10
+    folded = fold_by_key(rarely_moves, ["car"], ["seq"], moved)
+    expected = [(9000 * number, 9000 * (number - 1), number) for number in range(1, 9)]
+    assert sorted(folded.emitted().select("seq", "anchor.seq", "firing_no").collect()) == expected
+    assert tasks_of_the_hot_key(folded) > 12
+
+
+@pytest.mark.parametrize("module, limit", [(triggers, "MAX_OPENINGS"), (folds, "MAX_SUMMARY_BYTES")])
+def test_slices_beyond_the_limits_of_a_summary_are_still_exact(long_drive, monkeypatch, module, limit):
+    monkeypatch.setattr(module, limit, 3)
+    rows, fold = long_drive.withColumn("ts_ms", F.col("seq")), top_speed_fold(30)
+    folded = fold_by_key(rows, ["car"], ["seq"], fold)
+    _, in_one_go = fold.advance(None, rows.toArrow().to_pylist())
+    reports = folded.emitted().select("seq", "top.seq").collect()
+    assert sorted(reports) == [(seq, report["top"]["seq"]) for seq, report in in_one_go.items()]
+    assert tasks_of_the_hot_key(folded) <= 2

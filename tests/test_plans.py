@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import Point
 from milepost.functions.measures import count
 from milepost.operators.areas import join_areas
-from milepost.operators.intervals import aggregate_intervals, join_within
+from milepost.operators.intervals import aggregate_intervals
+from milepost.operators.salting import salted_join
 from milepost.plans import reports
 from milepost.session import default_settings
-from tests.comparison import plan_of
+from tests.comparison import assert_same_rows, plan_of
 
 REPORTS = reports()
 
@@ -49,19 +50,27 @@ def test_number_of_shuffles(spark, small_tables, name, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(REPORTS[name](spark, small_tables)))) == shuffles
 
 
-def near_pairs(points, spans):
-    return join_within(spans, points, ["key"], start="start", end="end", position="at", usual_length=2)
+def test_a_salted_join_spreads_keys_that_are_hot_on_either_side(spark):
+    left = spark.range(60_000).selectExpr("id AS a", "if(id % 2 = 0, 1, id) AS key")
+    right = spark.range(60_000).selectExpr("id AS b", "if(id % 2 = 0, 3, id) AS key")
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with default_settings(spark, as_if_large):
+        joined = salted_join(left, right, ["key"])
+        assert_same_rows(joined, left.join(right, "key").toArrow())
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
 
 
-def points_in_areas(points, spans):
-    areas = spans.selectExpr("start / 1e3 AS west", "end / 1e3 AS east", "0D AS south", "0D AS north")
-    return join_areas(points.selectExpr("noise", "at / 1e3 AS lon", "0D AS lat"), areas, Point())
+@pytest.mark.usefixtures("hot_keys_cut")
+def test_a_salted_join_finds_each_pair_once_when_a_key_is_hot_on_both_sides(spark):
+    left = spark.range(90).selectExpr("id AS a", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
+    right = left.withColumnRenamed("a", "b")
+    assert_same_rows(salted_join(left, right, ["key"]), left.join(right, "key").toArrow())
 
 
-@pytest.mark.parametrize("join", [near_pairs, points_in_areas])
-def test_spark_can_split_a_join_key_that_holds_half_of_the_rows(spark, join):
-    points = spark.range(60_000).selectExpr("1 AS key", "if(id % 2 = 0, 0, id) AS at", "xxhash64(id) AS noise")
-    spans = spark.range(0, 60_000, 10).select(F.lit(1).alias("key"), F.col("id").alias("start"))
+def test_spark_can_split_a_map_tile_that_holds_half_of_the_points(spark):
+    points = spark.range(60_000).selectExpr("xxhash64(id) AS id", "if(id % 2 = 0, 0, id) / 1e3 AS lon", "0D AS lat")
+    areas = spark.range(0, 60_000, 10).selectExpr("id / 1e3 AS west", "west + 1e-3 AS east", "0D south", "0D north")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -70,7 +79,7 @@ def test_spark_can_split_a_join_key_that_holds_half_of_the_rows(spark, join):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with default_settings(spark, as_if_large):
-        joined = join(points, spans.withColumn("end", F.col("start") + 1))
+        joined = join_areas(points, areas, Point())
         joined.collect()
     assert "skew=true" in plan_of(joined)
 
