@@ -1,5 +1,6 @@
 """Top speeds and smoothed speeds, following each car's readings in the order of their arrival."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -95,7 +96,9 @@ def smooth(smoothed: float, speed: float) -> float:
     return 0.9 * smoothed + 0.1 * speed
 
 
-def start_smoothed_speeds(job: StreamJob, readings: DataFrame, combine=smooth) -> StreamingQuery:
+def start_smoothed_speeds(
+    job: StreamJob, readings: DataFrame, combine: Callable[[float, float], float] = smooth
+) -> StreamingQuery:
     """Keep a table of each car's speeds folded with `combine`, which may depend on their order."""
 
     def combine_readings(so_far: dict, reading: dict) -> dict:

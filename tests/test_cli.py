@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 
 from milepost.cli import STREAM_JOBS, build_parser, main
+from milepost.plans import expected_sql
 from milepost.plans.orders.running import product_store
 from milepost.sinks.tables import read_output
 from milepost.sources.catalog import scratch_database
 from milepost.sources.feeds import CAR_READINGS, OUTBOX, REGULAR_ORDERS, VIP_ORDERS
 from milepost.streaming.job import StreamJob
+from tests.comparison import run_sql
 from tests.odd_tables import write_rows
 
 
@@ -99,6 +101,14 @@ def test_counting_csv_words_appends_and_sets_malformed_lines_aside(spark, tmp_pa
     assert spark.read.text(str(tmp_path / "out/malformed")).collect() == [('"unclosed',)] * 2
 
 
+@pytest.mark.parametrize(
+    "job, report", [("merge-daily-summary", "daily_car_summary_merge"), ("archive-trips", "parquet_sink")]
+)
+def test_batch_jobs_leave_a_table(spark, odd_tables, tmp_path, job, report):
+    main(["batch", job, "--tables", odd_tables, "--output", str(tmp_path)])
+    assert read_output(spark, str(tmp_path)).count() == len(run_sql(expected_sql()[report], odd_tables))
+
+
 def test_a_report_is_written_or_shown(spark, small_tables, tmp_path, capsys):
     main(["report", "grid_density", "--tables", small_tables, "--output", str(tmp_path / "density")])
     assert spark.read.parquet(str(tmp_path / "density")).columns == ["cell_id", "fixes"]

@@ -16,6 +16,7 @@ from milepost.plans.positions.speeds import start_speed_join
 from milepost.plans.telemetry import completeness, windows
 from milepost.sources.feeds import CAR_MARKS, CAR_POSITIONS, CAR_READINGS, REGULAR_ORDERS, VIP_ORDERS, Feed
 from milepost.streaming.job import LINES, StreamJob
+from milepost.streaming.replay import replay
 from milepost.streaming.timers import stop_when_drained
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import EPOCH, write_rows
@@ -177,6 +178,20 @@ def test_with_a_limit_on_lateness_windows_close_and_free_their_state(landing):
     assert statistics.query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+@pytest.mark.parametrize(
+    "name, start, feeds",
+    [
+        ("discount_revenue_windows", hourly.start_hourly_revenue, [REGULAR_ORDERS, VIP_ORDERS]),
+        ("stream_as_table", hourly.start_hourly_mean_prices, [VIP_ORDERS]),
+        ("sliding_speed_windows", windows.start_sliding_top_speeds, [CAR_READINGS]),
+        ("stream_join", start_speed_join, [CAR_POSITIONS, CAR_READINGS]),
+    ],
+)
+def test_a_limit_on_lateness_changes_nothing_while_no_row_is_late(spark, small_tables, name, start, feeds):
+    job = replay(spark, small_tables, feeds, partial(start, lateness=timedelta(minutes=1)))
+    assert_same_rows(job.result(), run_sql(expected_sql()[name], small_tables))
+
+
 @pytest.mark.parametrize("lateness", [None, timedelta(minutes=1)])
 def test_a_join_holds_the_faster_stream_for_the_slower(landing, lateness):
     midnight = 24 * 60

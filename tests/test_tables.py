@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from milepost.plans.telemetry.history import merge_daily_summary
 from milepost.plans.trips.archive import archive_trips
 from milepost.sinks.tables import AppendTable, KeyedTable, ValueLog, read_output
 from milepost.sources.feeds import CAR_READINGS, TRIPS
+from milepost.sources.jdbc import Database
 from milepost.storage import SharedPath, scratch_folder, shared_folder
 from tests.comparison import assert_same_rows
 
@@ -81,6 +83,15 @@ def test_scratch_folders_are_new_and_on_the_shared_storage(spark):
     assert one.uri.startswith(shared_folder(spark).uri)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("look_up", [shared_folder, Database.of_session])
+def test_a_cluster_never_falls_back_on_what_only_one_machine_sees(master, look_up):
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="all executors"):
+        look_up(unconfigured)
+
+
 def test_the_trip_archive_has_a_folder_per_day_and_is_replaced_by_a_rerun(spark, odd_tables, folder):
     trips = TRIPS.read(spark, odd_tables)
     everything = archive_trips(trips, folder.uri).toArrow()
