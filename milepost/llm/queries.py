@@ -1,16 +1,33 @@
 """Reports that apply each operator, with its production settings, to the whole tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm import warc
+from milepost.llm.decontamination import Decontaminator
+from milepost.llm.extraction import extract_main_text, label_pages, train_extractor
+from milepost.llm.lines import remove_repeated_lines
+from milepost.llm.near_duplicates import NearDuplicates
 from milepost.llm.packing import pack_pieces
+from milepost.llm.personal_data import DISCOVERED, SEED_KINDS, PersonalDataFinder
 from milepost.llm.substrings import remove_repeats
-from milepost.llm.tables import DOCUMENTS, PAGES
+from milepost.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from milepost.llm.tokens import tokenize_pieces, tokenizer_file
+from milepost.llm.toxicity import sample_examples, score_toxicity
 from milepost.storage import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
+
+
+def is_held_out() -> Column:
+    """True for the quarter of the documents whose labels are kept back to measure accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents that toxicity is learnt from."""
+    return sample_examples(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir).where(~is_held_out()))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +50,56 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = records.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload", "url")
     resolved = warc.resolve_revisits(sized, "payload_bytes")
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    cleaned = remove_repeated_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    classes = NearDuplicates(threshold=0.8, shingle_words=5).classify(DOCUMENTS.read(spark, data_dir))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the terms and the labelled examples behind it."""
+    scores = score_toxicity(DOCUMENTS.read(spark, data_dir), toxicity_examples(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "marks", "evidence"
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or in paraphrase, and which."""
+    return Decontaminator().find(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its well-formed personal data, and all spans that were found."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    seeds = F.filter("spans", lambda span: span["kind"] != DISCOVERED)
+    found = PersonalDataFinder().find(DOCUMENTS.read(spark, data_dir))
+    return found.select(
+        "doc_id",
+        *map(count, SEED_KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(DISCOVERED),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model that is first trained on a sample of the pages."""
+    pages = PAGES.read(spark, data_dir)
+    extracted = extract_main_text(pages, train_extractor(label_pages(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -1,17 +1,24 @@
 """The tables of a corpus, and the intermediate tables that operators derive from them."""
 
-from pyspark.sql import Column, DataFrame
+import pickle
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.session import default_settings
 from milepost.sources.feeds import Feed
-from milepost.storage import materialize
+from milepost.storage import materialize, scratch_folder
 
 DOCUMENTS = Feed("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint", "doc_id")
 PAGES = Feed("pages", "page_id bigint, url string, html string", "page_id")
 LABELS = Feed("labels", "doc_id bigint, toxic bigint", "doc_id")
 BENCHMARK = Feed("benchmark", "item_id bigint, text string", "item_id")
 
+T = TypeVar("T")
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -29,6 +36,12 @@ def doc_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), or_empty("text"))
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose `doc_key` isn't among the rejected, with all their columns."""
+    rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
+    return rows.join(settle(rejected.select("doc_key")), "doc_key", "left_anti").select("row.*")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute `rows` once onto shared storage, and free the shuffle files that led to them.
 
@@ -38,3 +51,20 @@ def settle(rows: DataFrame) -> DataFrame:
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         # Spark reads the setting when a DataFrame is made, not when it is run.
         return materialize(rows.select("*"))
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write `rows` as a Parquet table on shared storage, which lasts as long as the application, and read it back.
+
+    Spark then plans with the table's real size. A settled table keeps its estimate, which a loop of joins
+    would raise to ever higher powers.
+    """
+    path = (scratch_folder(rows.sparkSession) / "table").uri
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def share(spark: SparkSession, model: T) -> Callable[[], T]:
+    """Broadcast a model together with its classes. A task calls the result once, to get its own copy."""
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: pickle.loads(pickled.value)
