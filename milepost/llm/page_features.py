@@ -50,8 +50,10 @@ def block_contexts(page: Page) -> list[Context]:
     """The context of each block."""
     contexts = [Context(frozenset(), "none")]
     known: dict[tuple, Context] = {}
+    wrappers = _wrappers(page)
     for element in page.elements[1:]:
-        key = contexts[element.parent.number], element.tag, element.names
+        own = ("div", ()) if element in wrappers else (element.tag, element.names)
+        key = contexts[element.parent.number], *own
         if key not in known:
             known[key] = _enter(*key)
         contexts.append(known[key])
@@ -90,12 +92,33 @@ def block_features(page: Page) -> list[list[str]]:
     return described
 
 
+def _wrappers(page: Page) -> set[Element]:
+    """The elements around the article that has the headline. They aren't furniture, even if named "has-sidebar"."""
+    articles: list[Element | None] = [None]
+    for element in page.elements[1:]:
+        article = articles[element.parent.number]
+        if article and element.tag == "h1":
+            around = set()
+            while article := article.parent:
+                around.add(article)
+            return {each for each in around if _own_role(each.tag, each.names) not in (None, "article", "header")}
+        articles.append(element if _own_role(element.tag, element.names) == "article" else article)
+    return set()
+
+
+def _own_role(tag: str, names: tuple[str, ...]) -> str | None:
+    """In a name such as "comment-body", the word for furniture decides."""
+    if not names:
+        return ROLE_TAGS.get(tag)
+    roles = {ROLE_TAGS.get(tag), *map(_ROLE_OF_WORD.get, names)}
+    return next((role for role in ROLE_WORDS if role in roles), None)
+
+
 def _enter(outer: Context, tag: str, names: tuple[str, ...]) -> Context:
     if tag in ("html", "body"):
         return outer
-    roles = {_ROLE_OF_WORD.get(name) for name in names} | {ROLE_TAGS.get(tag)}
-    # In a name such as "comment-body", the word for furniture decides. An article's own header is not furniture.
-    role = next((role for role in ROLE_WORDS if role in roles), None)
+    role = _own_role(tag, names)
+    # An article's own header is not furniture, and a teaser or a comment is not the article.
     if (role == "header" and "in:article" in outer.features) or (tag == "main" and role != "article"):
         role = "article"
     if role == "article" and tag != "main" and outer.role in ("comments", "sidebar", "notice", "advert", "footer"):

@@ -28,9 +28,9 @@ from milepost.session import use_all_cores
 Batches = Iterator[pa.RecordBatch]
 
 _STEM_LETTERS = (3, 4, 5, 6, 7)
-# A term marks toxicity if the G statistic of its table is this high (p = 0.0001), and it is this many times as
+# A term marks toxicity if the G statistic of its table is this high (p = 0.001), and it is this many times as
 # common in toxic examples as in the others.
-_MIN_G, _MIN_LIFT = 15.0, 6.0
+_MIN_G, _MIN_LIFT = 10.8, 6.0
 # Added to each distance, so that an identical example doesn't take all of the vote.
 _DISTANCE_FLOOR = 0.05
 _QUERIES_PER_SEARCH = 2_000
