@@ -6,8 +6,9 @@ the current key's state.
 A hot key is folded in slices. First every slice is summarized in parallel, without knowing the state it
 will start from. Then one short pass over the summaries finds each slice's exact starting state, and at
 last all slices are folded in parallel. If a summary can't tell where its slice ends, the slices from there
-on are summarized again with what is known by then. Only if that keeps failing, as it must for a function
-that never forgets, is the rest of the key streamed through one task. The result is exact in every case.
+on are summarized again with what is known by then. If that gains little, as it must for a function that is
+neither associative nor ever forgets, the rest of the key is streamed through one task. The result is exact in
+every case.
 """
 
 import pickle
@@ -15,7 +16,8 @@ import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
+from math import inf
 from typing import Any
 
 import numpy as np
@@ -27,11 +29,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from milepost.functions.columns import filled, join_on_keys, union_all
+from milepost.operators.fold_rows import Outputs, Row, array_of, dicts_of, to_struct
 from milepost.operators.slices import SLICE, TASK, Slices, deal_out, plan_slices
-from milepost.session import task_count
+from milepost.session import forced_settings, task_count
 from milepost.storage import materialize
 
-Row = dict[str, Any]
 State = dict[str, Any]
 
 STATE = "_state"
@@ -43,22 +45,24 @@ _LOST_IN = "_lost_in"
 # How many rows a fold is given to forget the state from which a slice started.
 WARM_UP_ROWS = 2000
 
-# How often slices are summarized before those whose start is still unknown are folded in sequence.
-MAX_ATTEMPTS = 4
+# Slices are summarized once more only if the last attempt has found the start of this share of the unsolved ones.
+_WORTHWHILE_GAIN = 0.25
 
-# The summaries of all slices stay within this size. One that exceeds its share counts as telling nothing.
-MAX_SUMMARY_BYTES = 2**30
+# Summaries can be large, so the pass over them takes only so many at a time.
+_STITCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}
 
 
 class Fold(ABC):
     """A deterministic recurrence over the rows of one key.
 
     `reads` names the columns it sees. `counter` names the field of its state, if any, that only counts
-    and has no influence on the other fields.
+    and has no influence on the other fields. Rows come as a list of dictionaries, or with `takes_arrays` as a
+    structured array, for which all columns must be numbers without nulls.
     """
 
     reads: Sequence[str]
     counter: str | None = None
+    takes_arrays = False
 
     @abstractmethod
     def state_type(self, row_type: StructType) -> StructType:
@@ -69,8 +73,8 @@ class Fold(ABC):
         """The columns that are added to an emitted row."""
 
     @abstractmethod
-    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
-        """The state after `rows`, and the output of each emitted row by its index.
+    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, Outputs]:
+        """The state after `rows`, and what is emitted.
 
         `state` is None before a key's first row, and must not be modified.
         """
@@ -97,6 +101,10 @@ class Fold(ABC):
             at_end = self.advance(at_end or after_head, rows[room:])[0]
         return head, after_head, at_end
 
+    def finish(self, summary: Any) -> Any:
+        """The summary as `skip` gets it, after the last rows of the slice."""
+        return summary
+
     def skip(self, state: State | None, summary: Any) -> State | None:
         """The state after a slice that starts from `state`, or None if its summary can't tell."""
         head, guessed, at_end = summary
@@ -137,14 +145,26 @@ class Reduce(Fold):
     def output_type(self, row_type: StructType) -> StructType:
         return StructType().add("reduced", row_type)
 
-    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
+    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, Outputs]:
         reduced, folded = (state["reduced"], state["rows"]) if state else (None, 0)
-        outputs = {}
-        for index, row in enumerate(rows):
-            reduced = row if reduced is None else self.combine(reduced, row)
-            if self.emit_each:
-                outputs[index] = {"reduced": reduced}
-        return {"reduced": reduced, "rows": folded + len(rows)}, outputs
+        results = list(accumulate(rows, self.combine, initial=reduced))
+        emitted = results[len(results) - len(rows) :] if self.emit_each else []
+        return {"reduced": results[-1], "rows": folded + len(rows)}, Outputs(range(len(emitted)), {"reduced": emitted})
+
+
+class AssociativeReduce(Reduce):
+    """A reduce, such as a sum, whose `combine` may be given the result of several rows in place of one.
+
+    It may still depend on their order. Each slice of a hot key is reduced on its own, so nothing is guessed.
+    """
+
+    def summarize(self, summary: Any, rows: list[Row], guess: State | None) -> Any:
+        return self.advance(summary, rows)[0]
+
+    def skip(self, state: State | None, summary: Any) -> State | None:
+        if state is None:
+            return summary
+        return {"reduced": self.combine(state["reduced"], summary["reduced"]), "rows": state["rows"] + summary["rows"]}
 
 
 @dataclass(frozen=True)
@@ -203,17 +223,19 @@ def _find_starts(
 ) -> DataFrame:
     """One row per slice with its `_START`. After the slice that the state was `_LOST_IN`, that is a guess."""
     groups = [*slices.keys, SLICE]
-    summarize = _Summarize(fold, reads, MAX_SUMMARY_BYTES // slices.at_most)
+    summarize = _Summarize(fold, reads)
     needed = hot_rows.select(*dict.fromkeys([*groups, *slices.order, *reads]))
-    unsolved, guesses, solved = needed, None, []
-    for _ in range(MAX_ATTEMPTS):
+    unsolved, guesses, solved, unknown = needed, None, [], inf
+    while True:
         summarized = _fold_groups(unsolved, groups, slices.order, summarize, guesses)
         summaries = summarized.select(*groups, f"{STATE}.{_SUMMARY}")
         stitched = _fold_groups(summaries, slices.keys, [SLICE], _Stitch(fold), key_starts)
-        found = materialize(stitched.where(filled(_OUTPUT)).select(*groups, f"{_OUTPUT}.*"))
+        with forced_settings(hot_rows.sparkSession, _STITCH_SETTINGS):
+            found = materialize(stitched.where(filled(_OUTPUT)).select(*groups, f"{_OUTPUT}.*"))
         solved.append(found.where(F.isnull(_LOST_IN)))
         lost = found.where(filled(_LOST_IN))
-        if lost.where(F.col(SLICE) > F.col(_LOST_IN)).isEmpty():
+        unknown_before, unknown = unknown, lost.where(F.col(SLICE) > F.col(_LOST_IN)).count()
+        if not 0 < unknown <= (1 - _WORTHWHILE_GAIN) * unknown_before:
             break
         unsolved = join_on_keys(needed, F.broadcast(lost.select(*groups)), groups, "left_semi")
         with_start = lost.where(filled(_START))
@@ -225,25 +247,24 @@ def _find_starts(
 class _Summarize(Fold):
     """Starts each slice from a guess of another fold's state, and ends it with that fold's summary."""
 
-    def __init__(self, fold: Fold, reads: Sequence[str], max_bytes: int):
+    def __init__(self, fold: Fold, reads: Sequence[str]):
         self.fold = fold
         self.reads = reads
-        self.max_bytes = max_bytes
+        self.takes_arrays = fold.takes_arrays
 
     def state_type(self, row_type: StructType) -> StructType:
         return StructType().add(_SUMMARY, BinaryType())
 
     output_type = state_type
 
-    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
-        if not rows:
-            return state, {}
+    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, Outputs]:
+        if not len(rows):
+            return state, Outputs()
         summary, guess = (state[_SUMMARY], None) if state and _SUMMARY in state else (None, state)
-        return {_SUMMARY: self.fold.summarize(summary, rows, guess)}, {}
+        return {_SUMMARY: self.fold.summarize(summary, rows, guess)}, Outputs()
 
     def stored(self, state: State) -> State | None:
-        packed = zlib.compress(pickle.dumps(state[_SUMMARY]))
-        return {_SUMMARY: packed if len(packed) <= self.max_bytes else None}
+        return {_SUMMARY: zlib.compress(pickle.dumps(self.fold.finish(state[_SUMMARY])), 1)}
 
 
 class _Stitch(Fold):
@@ -259,16 +280,16 @@ class _Stitch(Fold):
 
     state_type = output_type
 
-    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
+    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, Outputs]:
         lost_in, reached = (state[_LOST_IN], state[STATE]) if state and _LOST_IN in state else (None, state)
-        starts = {}
-        for index, row in enumerate(rows):
-            start = reached and pickle.dumps(reached)
+        columns = {_LOST_IN: [], _START: []}
+        for row in rows:
+            columns[_START].append(reached and pickle.dumps(reached))
             reached, is_sure = self._cross(reached, row[_SUMMARY])
             if not is_sure and lost_in is None:
                 lost_in = row[SLICE]
-            starts[index] = {_LOST_IN: lost_in, _START: start}
-        return {_LOST_IN: lost_in, STATE: reached}, starts
+            columns[_LOST_IN].append(lost_in)
+        return {_LOST_IN: lost_in, STATE: reached}, Outputs(range(len(rows)), columns)
 
     def stored(self, state: State) -> State | None:
         return None
@@ -300,21 +321,26 @@ def _fold_groups(
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch, runs in _group_runs(batches, groups):
-            batch_rows, batch_starts = _python_rows(batch, fold.reads), _python_values(batch[_START])
-            results = []
+            batch_rows = (array_of if fold.takes_arrays else dicts_of)(batch, fold.reads)
+            batch_starts = batch[_START]
+            indexes, emitted, last_rows, end_states = [], [], [], []
             for first, stop, ends_group in runs:
-                if batch_starts[first] is not None:
-                    state, first = pickle.loads(batch_starts[first]), first + 1
+                if (start := batch_starts[first]).is_valid:
+                    state, first = pickle.loads(start.as_py()), first + 1
                 state, outputs = fold.advance(state, batch_rows[first:stop])
-                results.extend((first + index, output, None) for index, output in outputs.items())
+                if len(outputs.indexes):
+                    indexes.append(np.add(outputs.indexes, first))
+                    emitted.append(outputs)
                 if ends_group:
-                    results.append((stop - 1, None, fold.stored(state)))
+                    last_rows.append(stop - 1)
+                    end_states.append(fold.stored(state))
                     state = None
-            if results:
-                indexes, outputs, end_states = zip(*results)
-                taken = batch.drop_columns([_START]).take(pa.array(indexes))
-                taken = taken.append_column(_OUTPUT, pa.array(outputs, arrow_output))
-                yield taken.append_column(STATE, pa.array(end_states, arrow_state))
+            if emitted:
+                values = to_struct(emitted, arrow_output)
+                yield _results(batch, np.concatenate(indexes), values, pa.nulls(len(values), arrow_state))
+            if last_rows:
+                values = pa.array(end_states, arrow_state)
+                yield _results(batch, last_rows, pa.nulls(len(values), arrow_output), values)
 
     sequence = rows.withColumn(_START, F.lit(None).cast("binary"))
     if starts is not None:
@@ -329,6 +355,10 @@ def _fold_groups(
     return ordered.mapInArrow(fold_partition, result_type)
 
 
+def _results(batch: pa.RecordBatch, indexes: Sequence[int], outputs: pa.Array, states: pa.Array) -> pa.RecordBatch:
+    return batch.drop_columns([_START]).take(indexes).append_column(_OUTPUT, outputs).append_column(STATE, states)
+
+
 def _group_runs(
     batches: Iterator[pa.RecordBatch], groups: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int, bool]]]]:
@@ -342,22 +372,3 @@ def _group_runs(
         ends_group[-1] |= following is None
         bounds = [0, *(np.flatnonzero(ends_group[:-1]) + 1).tolist(), len(batch)]
         yield batch, [(start, stop, ends_group[stop - 1]) for start, stop in pairwise(bounds)]
-
-
-def _python_rows(batch: pa.RecordBatch, columns: Sequence[str]) -> list[Row]:
-    rows: list[Row] = [{} for _ in range(len(batch))]
-    for name in columns:
-        for row, value in zip(rows, _python_values(batch[name])):
-            row[name] = value
-    return rows
-
-
-def _python_values(values: pa.Array) -> list:
-    """Like `to_pylist`, but many times faster for numbers and for columns that are mostly null."""
-    present = values.drop_null()
-    is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
-    converted = present.to_numpy().tolist() if is_number else present.to_pylist()
-    if len(converted) == len(values):
-        return converted
-    remaining = iter(converted)
-    return [next(remaining) if valid else None for valid in np.asarray(values.is_valid()).tolist()]

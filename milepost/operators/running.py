@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import ColumnOrName, column, filled, join_on_keys, named, union_all
 from milepost.functions.measures import Measures, contributions, count, partial, summarize
-from milepost.operators.slices import SLICE, TASK, TIE_BREAKER, Slices, deal_out, plan_slices, tie_breaker
+from milepost.operators.slices import (
+    SLICE,
+    TASK,
+    TIE_BREAKER,
+    Slices,
+    deal_out,
+    for_several_uses,
+    plan_slices,
+    tie_breaker,
+)
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,8 @@ def running(
     `through` covers the rows up to and including it, `before` the earlier ones and `after` the later
     ones. `order` is ascending with nulls first, and should be unique within a key. A hot key is
     aggregated slice by slice, and each slice is then combined with the totals of the others. Pass
-    `slices` to reuse cuts that were planned for the same keys and order.
+    `slices` to reuse cuts that were planned for the same keys and order. All columns of `rows` may be
+    shuffled, so select those that are needed first.
     """
     sweeps = [
         _Sweep(through or {}, F.asc, inclusive=True),
@@ -68,9 +78,10 @@ def running(
         for sweep in sweeps
         for name, value in _Sweep(partial(sweep.measures), sweep.direction, False).over(keys, [SLICE]).items()
     }
-    per_slice = summarize(slices.hot_rows(rows), groups, measures)
+    dealt = for_several_uses(deal_out(slices.label(rows), keys))
+    per_slice = summarize(dealt.where(F.col(SLICE) > 0), [*groups, TASK], measures)
     handed_on = per_slice.select(*groups, F.struct(*named(over_other_slices)).alias("_other_slices"))
-    within_slices = deal_out(slices.label(rows), keys).withColumns(swept([*groups, TASK]))
+    within_slices = dealt.withColumns(swept([*groups, TASK]))
     whole = {name: each.combine(F.col(name), F.col("_other_slices")[name]) for name, each in measures.items()}
     joined = join_on_keys(within_slices, F.broadcast(handed_on), groups, "left")
     return joined.withColumns(whole).drop(SLICE, TASK, "_other_slices")

@@ -27,14 +27,11 @@ MIN_HOT_ROWS_SETTING = "spark.milepost.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 
 # A slice is a quarter of a task's share, so that one slice more or less makes little difference to a task.
+# A table with one row per slice thus has about four rows per task, whatever the input, and can be broadcast.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 64
 SAMPLES_PER_TASK = SLICES_PER_TASK * SAMPLES_PER_SLICE
 
-# Bounds the sample at about a million rows and the cuts at about 16,000, whatever the size of the input.
-# A table with one row per slice is therefore always small enough to broadcast.
-MAX_TASKS = 4096
-
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -57,11 +54,6 @@ class Slices:
     def __bool__(self) -> bool:
         return len(self.search_tree) > 0
 
-    @property
-    def at_most(self) -> int:
-        """A bound on the number of slices of any one key."""
-        return 2 ** len(self.search_tree)
-
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises from 1 or more along the order of a hot key and is 0 for other keys."""
         position = F.when(self.is_hot, _position(self.keys, self.order))
@@ -78,22 +70,27 @@ class Slices:
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return _hot_threshold(rows, keys) is not None
+    return _hot_samples(_sample(rows, keys, [])) is not None
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
     """Find the hot keys of `rows` and cut them along `order`.
 
-    This takes one scan of the key columns, and a second if a key is hot. Rows that tie in `order` stay in
-    one slice, so the order should end in a column that tells rows apart.
+    This takes one scan of those columns. Rows that tie in `order` stay in one slice, so the order should end
+    in a column that tells rows apart.
     """
-    hot_rows = _hot_threshold(rows, keys)
-    if hot_rows is None:
-        return Slices(keys, order)
-
-    fraction = min(1.0, SAMPLES_PER_TASK / hot_rows)
-    hot_samples = hot_rows * fraction
-    sample = rows.select(_position(keys, order).alias("cut")).sample(fraction, seed=0)
+    sample = _sample(rows, keys, order).persist()
+    try:
+        hot_samples = _hot_samples(sample)
+        if hot_samples is None:
+            return Slices(keys, order)
+        fraction = min(1.0, SAMPLES_PER_TASK / hot_samples)
+        return _cut(sample.sample(fraction, seed=1), keys, order, hot_samples * fraction)
+    finally:
+        sample.unpersist()
+
+
+def _cut(sample: DataFrame, keys: Sequence[str], order: Sequence[str], hot_samples: float) -> Slices:
     same_key = Window.partitionBy("cut._key_hash")
     place = F.row_number().over(same_key.orderBy("cut"))
     is_cut = (F.count("*").over(same_key) > hot_samples) & (place % max(1, int(hot_samples / SLICES_PER_TASK)) == 0)
@@ -121,19 +118,35 @@ def deal_out(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
     return labelled.withColumn(TASK, F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, TASK)
 
 
+def for_several_uses(shuffled: DataFrame) -> DataFrame:
+    """The same rows, such that all their uses within one query read the same shuffle.
+
+    Spark shares a shuffle only between equal plans, and makes them unequal by pushing each use's filters and
+    columns below it. It pushes nothing through this filter, which is always true and names all columns.
+    """
+    return shuffled.where((F.spark_partition_id() >= 0) | (F.struct("*").cast("string") != ""))
+
+
 def tie_breaker(rows: DataFrame) -> Column:
     """A last sort key for rows whose order among ties doesn't matter, so that very many ties can be cut too."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_TASKS * SLICES_PER_TASK)).alias(TIE_BREAKER)
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows) * SAMPLES_PER_TASK)).alias(TIE_BREAKER)
+
+
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The positions of so many rows that the smallest key which may be cut still has enough of them."""
+    fraction = min(1.0, SAMPLES_PER_TASK / _min_hot_rows(rows))
+    return rows.select(_position(keys, order).alias("cut")).sample(fraction, seed=0)
 
 
-def _hot_threshold(rows: DataFrame, keys: Sequence[str]) -> float | None:
-    """The number of rows beyond which a key is hot, or None if a sample shows no such key."""
-    min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    fraction = min(1.0, SAMPLES_PER_TASK / min_hot_rows)
-    sampled = rows.select(_key_hash(keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    all_rows, largest_key = ((size or 0) / fraction for size in sampled.agg(F.sum("count"), F.max("count")).first())
-    threshold = max(min_hot_rows, all_rows / min(task_count(rows), MAX_TASKS))
-    return threshold if largest_key > threshold else None
+def _hot_samples(sample: DataFrame) -> float | None:
+    """The number of samples beyond which a key is hot, or None if there is no such key."""
+    everything, largest_key = sample.groupBy("cut._key_hash").count().agg(F.sum("count"), F.max("count")).first()
+    threshold = max(min(_min_hot_rows(sample), SAMPLES_PER_TASK), (everything or 0) / task_count(sample))
+    return threshold if (largest_key or 0) > threshold else None
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -1,71 +1,102 @@
 """Folds that report on a key whenever it has moved far enough since its last report."""
 
-from bisect import bisect_left
-from collections import deque
 from collections.abc import Callable, Sequence
-from operator import itemgetter
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from milepost.functions.columns import union_all
-from milepost.operators.folds import STATE, Fold, Row, State
+from milepost.operators.fold_rows import Outputs, Row, as_array, as_dicts
+from milepost.operators.folds import STATE, Fold, State
 from milepost.operators.slices import SLICE
 
-# A slice in which more rows than this could be the first to fire is folded in sequence, not summarized.
-MAX_OPENINGS = 50_000
 
-
-class DeltaTrigger(Fold):
-    """Emit a row when `delta(anchor, row)` exceeds the threshold, and make that row the new anchor.
+class Trigger(Fold):
+    """Emits a row when it is far enough from the anchor, and makes that row the new anchor.
 
     A key's first row becomes its anchor without firing. Emitted rows get `anchor`, the row they replace,
-    their `delta`, and `firing_no`, which counts the key's firings from 1. `delta` is given both rows as
-    dictionaries of the columns in `reads`.
+    their `delta`, and `firing_no`, which counts the key's firings from 1.
     """
 
     counter = "firings"
 
-    def __init__(self, reads: Sequence[str], delta: Callable[[Row, Row], float], threshold: float):
-        self.reads = reads
-        self.delta = delta
-        self.threshold = threshold
-
     def state_type(self, row_type: StructType) -> StructType:
         return StructType().add("anchor", row_type).add("firings", LongType())
 
     def output_type(self, row_type: StructType) -> StructType:
         return StructType().add("anchor", row_type).add("delta", DoubleType()).add("firing_no", LongType())
 
-    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
-        anchor, firings = (state["anchor"], state["firings"]) if state else (None, 0)
-        fired = {}
+
+class DeltaTrigger(Trigger):
+    """Fires when `delta(anchor, row)` exceeds the threshold. Both are dictionaries of the columns in `reads`."""
+
+    def __init__(self, reads: Sequence[str], delta: Callable[[Row, Row], float], threshold: float):
+        self.reads = reads
+        self.delta = delta
+        self.threshold = threshold
+
+    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, Outputs]:
+        anchor, earlier = (state["anchor"], state["firings"]) if state else (None, 0)
+        fired, anchors, deltas = [], [], []
         for index, row in enumerate(rows):
             if anchor is None:
                 anchor = row
             elif (delta := self.delta(anchor, row)) > self.threshold:
-                firings += 1
-                fired[index] = {"anchor": anchor, "delta": delta, "firing_no": firings}
+                fired.append(index)
+                anchors.append(anchor)
+                deltas.append(delta)
                 anchor = row
-        return {"anchor": anchor, "firings": firings}, fired
+        firings = earlier + len(fired)
+        columns = {"anchor": anchors, "delta": deltas, "firing_no": range(earlier + 1, firings + 1)}
+        return {"anchor": anchor, "firings": firings}, Outputs(fired, columns)
 
 
-class RiseTrigger(DeltaTrigger):
-    """A delta trigger on the signed rise of one finite number, such as an odometer.
+class RiseTrigger(Trigger):
+    """Fires on the signed rise of one finite number, such as an odometer. Works on whole arrays.
 
-    At a steady pace, two different anchors never come to fire at the same row, so guessing the start of a
-    slice wouldn't do. But only a row that sets a new high can fire, and the first to fire in a slice is
-    one of the few that lie about one threshold above the high before it. The summary follows the chain
-    of firings from each of these openings.
+    Only a row that sets a new high can fire, and which high fires after which is a search in a sorted array.
+    The first to fire in a slice is one of those that lie within about one threshold of the high before it. The
+    summary says where the chain of firings from each of these openings ends, so it always gives the exact state.
     """
 
+    takes_arrays = True
+
     def __init__(self, reads: Sequence[str], column: str, threshold: float):
-        if not threshold >= 0:
-            raise ValueError("the threshold must not be negative")
-        super().__init__(reads, lambda anchor, row: row[column] - anchor[column], threshold)
+        if not 0 <= threshold < np.inf:
+            raise ValueError("the threshold must be finite and not negative")
+        self.reads = reads
         self.column = column
+        self.threshold = threshold
+
+    def advance(self, state: State | None, rows: np.ndarray) -> tuple[State, Outputs]:
+        anchor, earlier = (as_array([state["anchor"]], rows.dtype), state["firings"]) if state else (rows[:1], 0)
+        sequence = np.concatenate([anchor, rows], dtype=rows.dtype)
+        highs = _new_highs(sequence[self.column], above=-np.inf)
+        following, chain = self._following(sequence[self.column][highs]).tolist(), [0]
+        while (firing := following[chain[-1]]) < len(following):
+            chain.append(firing)
+        places = highs[chain]
+        anchors, firings = sequence[places], earlier + len(places) - 1
+        columns = {
+            "anchor": anchors[:-1],
+            "delta": np.diff(anchors[self.column]),
+            "firing_no": np.arange(earlier + 1, firings + 1),
+        }
+        return {"anchor": as_dicts(anchors[-1:])[0], "firings": firings}, Outputs(places[1:] - 1, columns)
+
+    def _following(self, highs: np.ndarray) -> np.ndarray:
+        """For each of the rising values as the anchor, the place of the first to fire, or else their number."""
+        following, padded = highs.searchsorted(highs + self.threshold, "right"), np.append(highs, np.inf)
+        # A sum is rounded differently from a difference, and it is the difference that decides.
+        while True:
+            too_near = padded[following] - highs <= self.threshold
+            too_far = padded[following - 1] - highs > self.threshold
+            if not (too_near | too_far).any():
+                return following
+            following = following + too_near - too_far
 
     def slice_context(self, sliced: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame:
         highs = union_all(
@@ -73,57 +104,35 @@ class RiseTrigger(DeltaTrigger):
             states.select(*keys, F.lit(0).alias(SLICE), F.col(STATE)["anchor"][self.column].alias("_high")),
         )
         earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        return highs.select(*keys, SLICE, F.max("_high").over(earlier).alias("_earlier_high"))
-
-    def summarize(self, summary: Any, rows: list[Row], guess: State | None) -> Any:
-        earlier_high = rows[0]["_earlier_high"]
-        high, openings, chains = summary or (earlier_high, 0, deque())
-        for row in rows:
-            value = row[self.column]
-            if openings > MAX_OPENINGS or (high is not None and value <= high):
-                continue
-            firing = []
-            while chains and value - chains[0]["anchor"][self.column] > self.threshold:
-                firing.append(chains.popleft())
-            if high is None or (earlier_high is not None and high - earlier_high <= self.threshold):
-                firing.append({"firings": 0, "openings": {value: 0}})
-                openings += 1
-            if firing:
-                chains.append(self._fire_together(firing, row))
-            high = value
-        return high, openings, chains
-
-    @staticmethod
-    def _fire_together(chains: list[dict], row: Row) -> dict:
-        """Chains that fire at the same row are one from there on.
-
-        A chain maps the value of each of its openings to the count of firings at which that one came in.
-        """
-        *smaller, merged = sorted(chains, key=lambda chain: len(chain["openings"]))
-        for chain in smaller:
-            shift = merged["firings"] - chain["firings"]
-            merged["openings"].update((value, came_in + shift) for value, came_in in chain["openings"].items())
-        merged.update(anchor=row, firings=merged["firings"] + 1)
-        return merged
+        earlier_high = F.coalesce(F.max("_high").over(earlier), F.lit(-np.inf))
+        return highs.select(*keys, SLICE, earlier_high.alias("_earlier_high"))
+
+    def summarize(self, summary: Any, rows: np.ndarray, guess: State | None) -> Any:
+        high, parts = summary or (rows["_earlier_high"][0], [])
+        values = rows[self.column]
+        return max(high, values.max()), [*parts, rows[_new_highs(values, above=high)]]
+
+    def finish(self, summary: Any) -> Any:
+        """The value of each opening, how many firings its chain has, and which of the last anchors ends it."""
+        highs = np.concatenate(summary[1])
+        values = highs[self.column]
+        following = self._following(values)
+        goes_on = following < len(values)
+        end, steps = np.where(goes_on, following, np.arange(len(values))), goes_on.astype(np.int64)
+        while goes_on[end].any():
+            end, steps = end[end], steps + steps[end]
+        openings = np.count_nonzero(values - highs["_earlier_high"] <= self.threshold) + 1
+        last_anchors, ends_at = np.unique(end[:openings], return_inverse=True)
+        return values[:openings], steps[:openings] + 1, ends_at, highs[last_anchors]
 
     def skip(self, state: State | None, summary: Any) -> State | None:
-        _, openings, chains = summary
-        if openings > MAX_OPENINGS:
-            return None
-        firing = [
-            (value, chain["anchor"], chain["firings"] - came_in)
-            for chain in chains
-            for value, came_in in chain["openings"].items()
-            if state is None or value - state["anchor"][self.column] > self.threshold
-        ]
-        if not firing:
-            return state
-        _, anchor, firings = min(firing, key=itemgetter(0))
+        openings, firings, ends_at, last_anchors = summary
         # Without a state, the opening is the key's first row, which doesn't fire.
-        return {"anchor": anchor, "firings": state["firings"] + firings if state else firings - 1}
-
-    def guess_end(self, state: State | None, summary: Any) -> State | None:
-        return None
+        anchor, earlier = (state["anchor"][self.column], state["firings"]) if state else (-np.inf, -1)
+        first = np.count_nonzero(openings - anchor <= self.threshold)
+        if first == len(openings):
+            return state
+        return {"anchor": as_dicts(last_anchors[[ends_at[first]]])[0], "firings": earlier + int(firings[first])}
 
 
 class TopAtFiring(Fold):
@@ -134,7 +143,9 @@ class TopAtFiring(Fold):
     holds only rows that can still win, at most one for each unit of time in the horizon.
     """
 
-    def __init__(self, trigger: DeltaTrigger, *, by: str, time: str, horizon: int):
+    takes_arrays = True
+
+    def __init__(self, trigger: Trigger, *, by: str, time: str, horizon: int):
         if horizon <= 0:
             raise ValueError("the horizon must be positive")
         self.trigger = trigger
@@ -149,54 +160,80 @@ class TopAtFiring(Fold):
     def output_type(self, row_type: StructType) -> StructType:
         return StructType().add("top", row_type)
 
-    def advance(self, state: State | None, rows: list[Row]) -> tuple[State, dict[int, Row]]:
-        trigger_state, fired = self.trigger.advance(state, rows)
-        contenders = list(state["contenders"]) if state else []
-        reports = {}
-        for index, row in enumerate(rows):
-            self._admit(contenders, row)
-            if index in fired:
-                reports[index] = {"top": contenders[0]}
-        return {**trigger_state, "contenders": contenders}, reports
-
-    def _admit(self, contenders: list[Row], row: Row) -> None:
-        """Add a row to the contenders, which rise in time and never rise in value, so the first is the top."""
-        time, by = self.time, self.by
-        place = len(contenders)
-        if contenders and row[time] <= contenders[-1][time]:
-            place = bisect_left(contenders, row[time], key=itemgetter(time))
-            if contenders[place][by] >= row[by]:
-                return
-            if contenders[place][time] == row[time]:
-                place += 1
-        beaten = place
-        while beaten and contenders[beaten - 1][by] < row[by]:
-            beaten -= 1
-        contenders[beaten:place] = [row]
-        cutoff = contenders[-1][time] - self.horizon
-        while contenders[0][time] <= cutoff:
-            del contenders[0]
+    def advance(self, state: State | None, rows: np.ndarray) -> tuple[State, Outputs]:
+        trigger_state, (fired, _) = self.trigger.advance(state, self._for_trigger(rows))
+        seen = self._after_contenders(state, rows)
+        tops = self._tops(seen, np.asarray(fired, np.int64) + len(seen) - len(rows))
+        return {**trigger_state, "contenders": as_dicts(self._contenders(seen))}, Outputs(fired, {"top": tops})
+
+    def _tops(self, rows: np.ndarray, firings: np.ndarray) -> np.ndarray:
+        """The top at each firing. A row competes from the first firing after it arrives until it is too old."""
+        if not len(firings):
+            return rows[:0]
+        best_first = self._ranking(rows)
+        cutoffs = np.maximum.accumulate(rows[self.time])[firings] - self.horizon
+        starts, ends = firings.searchsorted(best_first), cutoffs.searchsorted(rows[self.time][best_first])
+        return rows[best_first[_first_covering(starts, ends, len(firings))]]
+
+    def _contenders(self, rows: np.ndarray) -> np.ndarray:
+        """The recent rows that outlast all better ones, best first."""
+        best_first = self._ranking(rows)
+        times = rows[self.time][best_first]
+        return rows[best_first[_new_highs(times, above=times.max() - self.horizon)]]
+
+    def _ranking(self, rows: np.ndarray) -> np.ndarray:
+        return len(rows) - 1 - rows[self.by][::-1].argsort(kind="stable")[::-1]
+
+    def _after_contenders(self, state: State | None, rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([as_array(state["contenders"], rows.dtype), rows], dtype=rows.dtype) if state else rows
+
+    def _for_trigger(self, rows: np.ndarray) -> np.ndarray | list[Row]:
+        return rows if self.trigger.takes_arrays else as_dicts(rows)
 
     def slice_context(self, sliced: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return self.trigger.slice_context(sliced, states, keys)
 
-    def summarize(self, summary: Any, rows: list[Row], guess: State | None) -> Any:
-        trigger_summary, contenders = summary or (None, [])
-        for row in rows:
-            self._admit(contenders, row)
-        return self.trigger.summarize(trigger_summary, rows, guess), contenders
+    def summarize(self, summary: Any, rows: np.ndarray, guess: State | None) -> Any:
+        trigger_summary, contenders = summary or (None, rows[:0])
+        contenders = self._contenders(np.concatenate([contenders, rows]))
+        return self.trigger.summarize(trigger_summary, self._for_trigger(rows), guess), contenders
+
+    def finish(self, summary: Any) -> Any:
+        trigger_summary, contenders = summary
+        return self.trigger.finish(trigger_summary), contenders
 
     def skip(self, state: State | None, summary: Any) -> State | None:
         trigger_summary, newcomers = summary
         trigger_state = self.trigger.skip(state, trigger_summary)
-        if trigger_state is None:
-            return None
-        contenders = list(state["contenders"]) if state else []
-        for row in newcomers:
-            self._admit(contenders, row)
-        return {**trigger_state, "contenders": contenders}
+        contenders = self._contenders(self._after_contenders(state, newcomers))
+        return trigger_state and {**trigger_state, "contenders": as_dicts(contenders)}
 
     def guess_end(self, state: State | None, summary: Any) -> State | None:
         trigger_summary, contenders = summary
         trigger_state = self.trigger.guess_end(state, trigger_summary)
-        return trigger_state and {**trigger_state, "contenders": contenders}
+        return trigger_state and {**trigger_state, "contenders": as_dicts(contenders)}
+
+
+def _new_highs(values: np.ndarray, above: float) -> np.ndarray:
+    """The places of the values that exceed `above` and all values before them."""
+    is_high = values > above
+    is_high[1:] &= values[1:] > np.maximum.accumulate(values)[:-1]
+    return is_high.nonzero()[0]
+
+
+def _first_covering(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each place below `size`, the number of the first range that covers it.
+
+    A range is entered as two blocks whose length is a power of two, and each block then hands down to its halves.
+    """
+    numbers = (starts < ends).nonzero()[0]
+    starts, ends = starts[numbers], ends[numbers]
+    levels = np.log2(ends - starts).astype(np.int64)
+    blocks = np.full((levels.max() + 1, size), numbers[-1])
+    for places in (starts, ends - (1 << levels)):
+        np.minimum.at(blocks.reshape(-1), levels * size + places, numbers)
+    for level in range(len(blocks) - 1, 0, -1):
+        upper, lower, half = blocks[level], blocks[level - 1], 1 << level - 1
+        np.minimum(lower, upper, out=lower)
+        np.minimum(lower[half:], upper[:-half], out=lower[half:])
+    return blocks[0]

@@ -44,6 +44,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply `settings` in place of any that the user has set."""
+    own = {name: value for name in settings if (value := spark.conf.get(name, None)) is not None}
+    try:
+        for name in own:
+            spark.conf.unset(name)
+        with default_settings(spark, settings):
+            yield
+    finally:
+        for name, value in own.items():
+            spark.conf.set(name, value)
+
+
 def task_count(rows: DataFrame) -> int:
     """Over how many tasks a shuffle spreads the rows."""
     settings = rows.sparkSession.conf

@@ -3,19 +3,21 @@
 import random
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from milepost.operators import folds, triggers
-from milepost.operators.folds import STATE, WARM_UP_ROWS, Folded, Reduce, fold_by_key
+from milepost.operators.fold_rows import as_array
+from milepost.operators.folds import STATE, WARM_UP_ROWS, AssociativeReduce, Folded, Reduce, fold_by_key
 from milepost.operators.slices import SLICE
 from milepost.operators.triggers import DeltaTrigger, RiseTrigger, TopAtFiring
 from milepost.session import default_settings
 
 COLUMNS = ("seq", "speed", "distance", "ts_ms")
 SCHEMA = "car long, seq long, speed int, distance double, ts_ms long"
+FIELDS = np.dtype({"names": [*COLUMNS, "_earlier_high"], "formats": ["i8", "i4", "f8", "i8", "f8"]})
 
 drives = st.lists(
     st.tuples(st.integers(0, 3), st.integers(-30, 40), st.integers(-6, 8)), min_size=1, max_size=80
@@ -39,6 +41,12 @@ def top_speed_fold(horizon: int) -> TopAtFiring:
     return TopAtFiring(RiseTrigger(["seq", "distance"], "distance", 50), by="speed", time="ts_ms", horizon=horizon)
 
 
+def reports_of(fold: TopAtFiring, rows: list[dict]) -> tuple[dict, dict[int, int]]:
+    """The state after the rows, and the `seq` of the top at the `seq` of each firing."""
+    state, (fired, columns) = fold.advance(None, as_array(rows, FIELDS))
+    return state, {rows[index]["seq"]: top for index, top in zip(fired, columns["top"]["seq"].tolist())}
+
+
 def reports_by_definition(rows: list[dict], horizon: int) -> dict[int, int]:
     anchor, reports = rows[0], {}
     for index, row in enumerate(rows):
@@ -67,16 +75,25 @@ def test_top_speed_at_the_boundaries(horizon, winners):
             (7, 100, 145, 13_000),
         ]
     )
-    _, reports = top_speed_fold(horizon).advance(None, rows)
-    assert {rows[index]["seq"]: report["top"]["seq"] for index, report in reports.items()} == winners
+    assert reports_of(top_speed_fold(horizon), rows)[1] == winners
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(drives, st.integers(1, 20))
 def test_top_speed_follows_its_definition_with_bounded_state(rows, horizon):
-    state, reports = top_speed_fold(horizon).advance(None, rows)
-    assert {index: report["top"]["seq"] for index, report in reports.items()} == reports_by_definition(rows, horizon)
-    assert len(state["contenders"]) <= horizon
+    general = DeltaTrigger(["seq", "distance"], lambda anchor, row: row["distance"] - anchor["distance"], 50)
+    for fold in (top_speed_fold(horizon), TopAtFiring(general, by="speed", time="ts_ms", horizon=horizon)):
+        state, reports = reports_of(fold, rows)
+        assert reports == reports_by_definition(rows, horizon)
+        assert len(state["contenders"]) <= horizon
+
+
+def test_the_rounded_difference_decides_and_not_the_rounded_sum():
+    for tenths in range(-600, 600, 7):
+        edge = tenths / 10 + 50
+        distances = [tenths / 10, *(edge + step * np.spacing(edge + 1e-9) for step in range(-3, 4)), edge + 1]
+        rows = as_rows((seq, 0, distance, seq) for seq, distance in enumerate(distances))
+        assert reports_of(top_speed_fold(1), rows)[1] == reports_by_definition(rows, 1)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -84,13 +101,13 @@ def test_top_speed_follows_its_definition_with_bounded_state(rows, horizon):
 def test_summaries_of_an_odometer_always_give_the_exact_state(rows, cuts):
     fold, state = top_speed_fold(10), None
     for start, stop in pairwise([0, *sorted(cut for cut in cuts if cut < len(rows)), len(rows)]):
-        earlier_high = max((row["distance"] for row in rows[:start]), default=None)
-        part = [{**row, "_earlier_high": earlier_high} for row in rows[start:stop]]
+        part = as_array(rows[start:stop], FIELDS)
+        part["_earlier_high"] = max((row["distance"] for row in rows[:start]), default=-np.inf)
         summary = None
-        for row in part:
-            summary = fold.summarize(summary, [row], guess=None)
-        assert fold.skip(state, summary) == fold.advance(state, part)[0]
-        state = fold.skip(state, summary)
+        for row in part.reshape(-1, 1):
+            summary = fold.summarize(summary, row, guess=None)
+        state, expected = fold.skip(state, fold.finish(summary)), fold.advance(state, part)[0]
+        assert state == expected
 
 
 def test_bad_parameters_are_refused():
@@ -160,12 +177,17 @@ def test_a_car_that_often_stands_still_for_whole_slices_is_folded_in_parallel_to
     assert tasks_of_the_hot_key(folded) > 12
 
 
-@pytest.mark.parametrize("module, limit", [(triggers, "MAX_OPENINGS"), (folds, "MAX_SUMMARY_BYTES")])
-def test_slices_beyond_the_limits_of_a_summary_are_still_exact(long_drive, monkeypatch, module, limit):
-    monkeypatch.setattr(module, limit, 3)
-    rows, fold = long_drive.withColumn("ts_ms", F.col("seq")), top_speed_fold(30)
-    folded = fold_by_key(rows, ["car"], ["seq"], fold)
-    _, in_one_go = fold.advance(None, rows.toArrow().to_pylist())
-    reports = folded.emitted().select("seq", "top.seq").collect()
-    assert sorted(reports) == [(seq, report["top"]["seq"]) for seq, report in in_one_go.items()]
-    assert tasks_of_the_hot_key(folded) <= 2
+def test_an_associative_reduce_runs_in_parallel_though_it_never_forgets(long_drive):
+    last_and_sum = AssociativeReduce(["seq", "speed"], lambda one, other: {**other, "speed": one["speed"] + other["speed"]})
+    folded = fold_by_key(long_drive, ["car"], ["seq"], last_and_sum)
+    assert folded.states().first()[STATE] == (long_drive.agg(F.max("seq"), F.sum("speed")).first(), 40 * WARM_UP_ROWS)
+    assert tasks_of_the_hot_key(folded) > 10
+
+
+def test_an_odometer_with_100_000_values_per_threshold_is_still_folded_in_slices(spark):
+    rows = spark.range(900_000).selectExpr("0 AS car", "id AS seq", "7 AS speed", "id / 2048 AS distance", "id AS ts_ms")
+    folded = fold_by_key(rows, ["car"], ["seq"], top_speed_fold(30))
+    results = folded.rows.select("seq", "_output.top.seq").collect()
+    assert sorted(row for row in results if row[1]) == [(102_401 * n, 102_401 * n - 29) for n in range(1, 9)]
+    slice_ends = sorted(seq for seq, top in results if top is None)
+    assert np.diff([0, *slice_ends]).max() < 900_000 / 8
