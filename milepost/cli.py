@@ -14,25 +14,30 @@ from pyspark.sql.streaming import StreamingQuery
 from milepost.plans import reports
 from milepost.plans.messages import delivery
 from milepost.plans.orders import discounts, hourly, running, wall_clock
-from milepost.plans.positions import tracks
-from milepost.plans.positions.speeds import start_speed_join
+from milepost.plans.positions import status, tracks, visits
+from milepost.plans.positions.speeds import start_bounded_speed_join, start_speed_join
 from milepost.plans.telemetry import completeness, history, ingest, speeds, windows
 from milepost.plans.trips import archive, places, selection
 from milepost.plans.words import csv_files, streams
 from milepost.session import build_session
 from milepost.sinks.concurrent import DEFAULT_QUEUE_SIZE, DEFAULT_WORKERS, ConcurrentSink
+from milepost.sinks.tables import PlainTable
 from milepost.sources.feeds import (
     CAR_MARKS,
     CAR_POSITIONS,
     CAR_READINGS,
+    GEO_AREAS,
     OUTBOX,
     REGULAR_ORDERS,
     TELEMETRY_FILES,
     TELEMETRY_LINES,
+    TEXT_FILES,
     TEXT_LINES,
     TRIPS,
     VIP_ORDERS,
 )
+from milepost.storage import SharedPath
+from milepost.streaming.backlog import backlog_steps
 from milepost.streaming.job import StreamJob
 from milepost.streaming.timers import stop_when_drained
 
@@ -53,6 +58,7 @@ def _start_delivery(
 # Each job's start function and its inputs. The function's keyword-only parameters become options.
 STREAM_JOBS = {
     "running-word-count": (streams.start_running_word_count, TEXT_LINES),
+    "file-word-count": (streams.start_file_word_count, TEXT_FILES),
     "word-count-table": (streams.start_word_count_table, TEXT_LINES),
     "hourly-word-counts": (streams.start_hourly_word_counts, TEXT_LINES),
     "frequent-words": (streams.start_frequent_words, TEXT_LINES),
@@ -74,9 +80,11 @@ STREAM_JOBS = {
     "remove-resends": (ingest.start_resend_removal, CAR_READINGS),
     "top-speeds": (speeds.start_top_speeds, CAR_READINGS),
     "smoothed-speeds": (speeds.start_smoothed_speeds, CAR_READINGS),
+    "running-smoothing": (speeds.start_running_smoothing, CAR_READINGS),
     "speed-statistics": (windows.start_speed_statistics, CAR_READINGS),
     "sliding-top-speeds": (windows.start_sliding_top_speeds, CAR_READINGS),
     "session-pieces": (windows.start_session_pieces, CAR_READINGS),
+    "finished-sessions": (windows.start_finished_sessions, CAR_READINGS),
     "moving-mean-speeds": (windows.start_moving_mean_speeds, CAR_READINGS),
     "watermark-log": (completeness.start_watermark_log, CAR_READINGS),
     "silence-alerts": (completeness.start_silence_alerts, CAR_READINGS),
@@ -88,11 +96,20 @@ STREAM_JOBS = {
     "thin-tracks": (tracks.start_thinning, CAR_POSITIONS),
     "merge-points": (tracks.start_point_stream, CAR_POSITIONS, TRIPS),
     "join-speeds": (start_speed_join, CAR_POSITIONS, CAR_READINGS),
+    "join-speeds-bounded": (start_bounded_speed_join, CAR_POSITIONS, CAR_READINGS),
+    "fleet-status": (status.start_fleet_status, CAR_POSITIONS, CAR_READINGS),
     "cleanse-trips": (selection.start_trip_cleansing, TRIPS),
     "popular-places": (places.start_popular_places, TRIPS),
     "deliver": (_start_delivery, OUTBOX),
 }
 
+# For the jobs whose table a late row can still change anywhere, what turns that table into the answer.
+ANSWERS = {
+    "hourly-word-counts": streams.read_top_words,
+    "session-pieces": windows.read_sessions,
+    "watch-fence": tracks.read_crossings,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
@@ -113,34 +130,58 @@ def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
     for name, (start, *feeds) in STREAM_JOBS.items():
         command = _add_command(commands, name, start, *(feed.name for feed in feeds), "output", "checkpoint")
         command.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep looking for new input this often")
-        command.add_argument("--max-batch-bytes", type=int, metavar="N", help="cut a backlog into batches of this size")
-        for parameter in _settings(start):
-            is_duration = parameter.annotation in (timedelta, timedelta | None)
-            is_required = parameter.default is parameter.empty
-            command.add_argument(
-                _flag(parameter.name),
-                type=_seconds if is_duration else parameter.annotation,
-                metavar="SECONDS" if is_duration else None,
-                required=is_required,
-                default=parameter.default,
-                help=None if is_required else f"default: {parameter.default}",
-            )
-        command.set_defaults(run=_run_stream_job, start=start, feeds=feeds)
+        command.add_argument(
+            "--max-batch-bytes", type=int, metavar="N", help="work off a backlog in batches of whole deliveries"
+        )
+        _add_settings(command, start)
+        command.set_defaults(run=_run_stream_job, start=start, feeds=feeds, answer=None)
+        if read_answer := ANSWERS.get(name):
+            explanation = inspect.getdoc(read_answer).splitlines()[0]
+            command.add_argument("--answer", metavar="FOLDER", help=f"a table to replace after the run. {explanation}")
+            command.set_defaults(read_answer=read_answer)
+
+
+def _add_settings(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Make an option of each keyword-only parameter."""
+    for parameter in _settings(function):
+        is_duration = parameter.annotation in (timedelta, timedelta | None)
+        is_required = parameter.default is parameter.empty
+        command.add_argument(
+            _flag(parameter.name),
+            type=_seconds if is_duration else parameter.annotation,
+            metavar="SECONDS" if is_duration else None,
+            required=is_required,
+            default=parameter.default,
+            help=None if is_required else f"default: {parameter.default}",
+        )
+
+
+def _call(function: Callable, options: argparse.Namespace, *arguments):
+    """Call a function with those of the options that it takes."""
+    names = [parameter.name for parameter in _settings(function) if parameter.name in options]
+    return function(*arguments, **{name: getattr(options, name) for name in names})
 
 
 def _run_stream_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = StreamJob(spark, options.output, options.checkpoint, options.every)
-    inputs = [feed.watch(spark, getattr(options, feed.name), options.max_batch_bytes) for feed in options.feeds]
-    settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings(options.start)}
-    query = options.start(job, *inputs, **settings)
-    if options.every is None and options.start is wall_clock.start_delayed_totals:
-        stop_when_drained(query)
-    else:
-        _wait_or_stop_on_signal(query)
+    def run(job: StreamJob, inputs: Sequence[DataFrame]) -> bool:
+        query = _call(options.start, options, job, *inputs)
+        if job.interval is None and options.start is wall_clock.start_delayed_totals:
+            stop_when_drained(query)
+            return True
+        return _wait_or_stop_on_signal(query)
+
+    folders = {feed: getattr(options, feed.name) for feed in options.feeds}
+    at_once = StreamJob(spark, options.output, options.checkpoint)
+    steps = [] if options.max_batch_bytes is None else backlog_steps(at_once, folders, options.max_batch_bytes)
+    if all(run(at_once, inputs) for inputs in steps):
+        job = StreamJob(spark, options.output, options.checkpoint, options.every)
+        run(job, [feed.watch(spark, folder) for feed, folder in folders.items()])
+    if options.answer is not None:
+        PlainTable(SharedPath(spark, options.answer)).replace(_call(options.read_answer, options, at_once))
 
 
-def _wait_or_stop_on_signal(query: StreamingQuery) -> None:
-    """A batch that is cut short by the stop isn't committed, and is run again at the next start."""
+def _wait_or_stop_on_signal(query: StreamingQuery) -> bool:
+    """False if a signal has stopped the query. A batch that it cuts short is run again at the next start."""
     requested = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     previous = {number: signal.signal(number, lambda *_: requested.set()) for number in signals}
@@ -152,13 +193,19 @@ def _wait_or_stop_on_signal(query: StreamingQuery) -> None:
     finally:
         for number, handler in previous.items():
             signal.signal(number, handler)
+    return not requested.is_set()
 
 
 def _add_batch_jobs(parser: argparse.ArgumentParser) -> None:
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    _add_command(commands, "count-csv-words", csv_files.count_csv_words, "input", "output").set_defaults(
-        run=lambda spark, options: csv_files.count_csv_words(spark, options.input, options.output)
+    counting = _add_command(commands, "count-csv-words", csv_files.count_csv_words, "input", "output")
+    _add_settings(counting, csv_files.count_csv_words)
+    counting.set_defaults(
+        run=lambda spark, options: _call(csv_files.count_csv_words, options, spark, options.input, options.output)
     )
+    visiting = _add_command(commands, "area-visits", visits.write_visits, "fixes", "areas", "output")
+    _add_settings(visiting, visits.write_visits)
+    visiting.set_defaults(run=_write_visits)
     _add_command(commands, "merge-daily-summary", history.merge_daily_summary, "tables", "output").set_defaults(
         run=lambda spark, options: history.merge_daily_summary(CAR_READINGS.read(spark, options.tables), options.output)
     )
@@ -167,6 +214,12 @@ def _add_batch_jobs(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _write_visits(spark: SparkSession, options: argparse.Namespace) -> None:
+    fixes = spark.read.schema(CAR_POSITIONS.schema).parquet(options.fixes)
+    areas = spark.read.schema(GEO_AREAS.schema).parquet(options.areas)
+    _call(visits.write_visits, options, fixes, areas, options.output)
+
+
 def _add_reports(parser: argparse.ArgumentParser) -> None:
     commands = parser.add_subparsers(required=True, metavar="REPORT")
     for name, report in sorted(reports().items()):

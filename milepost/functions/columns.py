@@ -1,5 +1,6 @@
 """Small helpers for building column expressions."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -39,6 +40,22 @@ def floor_div(value: ColumnOrName, step: int) -> Column:
     return F.call_function("div", floor_to(value, step), F.lit(step))
 
 
+def whole_numbers(numbers: Sequence[int | None]) -> Column:
+    """A constant array. Unlike `lit`, this is one node of the plan, however long the array is."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
+def count_below(ascending: Sequence[int], value: ColumnOrName) -> Column:
+    """How many of some sorted numbers are less than `value`, by binary search. Null for null."""
+    numbers, value = whole_numbers(ascending), column(value)
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, below + step - 1) < value, below + step).otherwise(below)
+
+    steps = F.lit([1 << bit for bit in reversed(range(max(len(ascending), 1).bit_length()))])
+    return F.when(value.isNotNull(), F.aggregate(steps, F.lit(0), advance))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, where null equals null as it does in `groupBy`. Keeps the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}

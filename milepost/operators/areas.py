@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,19 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from milepost.functions.columns import is_finite
 from milepost.functions.geo import Point
 from milepost.operators.lifecycle import BatchFunction, map_with_resource
+from milepost.storage import open_in_task, scratch_folder
 
 BOUNDS = ("west", "east", "south", "north")
 
-# Up to this many areas are looked up in each task's memory. More are joined.
-MAX_LOOKUP_AREAS = 2000
-
 _SMALLEST_TILE_DEGREES = 2.0**-10
 _TILE_GROWTH = 4
 
 
+def area_holds(point: Point) -> Column:
+    """Whether the point lies within the bounds in its row."""
+    return point.lon.between(F.col("west"), F.col("east")) & point.lat.between(F.col("south"), F.col("north"))
+
+
 def join_areas(points: DataFrame, areas: DataFrame, point: Point) -> DataFrame:
     """One row for each point and area that holds it, with the columns of both.
 
@@ -51,42 +55,24 @@ def join_areas(points: DataFrame, areas: DataFrame, point: Point) -> DataFrame:
         .withColumns({"_tile_x": tile(_on_map(point.lon)), "_tile_y": tile(_on_map(point.lat))})
     )
     tile_key = ["_tile_size", "_tile_x", "_tile_y"]
-    holds = point.lon.between(F.col("west"), F.col("east")) & point.lat.between(F.col("south"), F.col("north"))
-    return point_tiles.join(area_tiles, tile_key).where(holds).drop(*tile_key)
+    return point_tiles.join(area_tiles, tile_key).where(area_holds(point)).drop(*tile_key)
 
 
 def label_with_smallest_area(
-    points: DataFrame,
-    areas: DataFrame,
-    point: Point,
-    *,
-    point_id: str,
-    labels: Sequence[str],
-    max_lookup_areas: int = MAX_LOOKUP_AREAS,
+    points: DataFrame, areas: DataFrame, point: Point, *, point_id: str, labels: Sequence[str]
 ) -> DataFrame:
-    """For each point: its unique `point_id`, how many `areas` hold it, and the `labels` of the smallest.
+    """For each point: its `point_id`, how many `areas` hold it, and the `labels` of the smallest.
 
-    Of equally small areas, the one whose labels sort first is taken. If there are few enough areas, every
-    task opens a lookup of them and no point is shuffled. Otherwise points and areas are joined.
+    Of equally small areas, the one whose labels sort first is taken. No point is shuffled: every task opens
+    its own lookup of the areas from shared storage. For more areas than fit into a task, use `join_areas`.
     """
     size = (F.col("east") - F.col("west")) * (F.col("north") - F.col("south"))
-    sized = _usable(areas).select(size.alias("_size"), *labels, *BOUNDS)
-    lookup = sized.limit(max_lookup_areas + 1).toArrow()
-    if len(lookup) > max_lookup_areas:
-        matched = join_areas(points, sized, point).groupBy(point_id)
-        found = matched.agg(F.count("*").alias("areas"), F.min(F.struct("_size", *labels)).alias("smallest"))
-        return points.join(found, point_id, "left").select(
-            point_id,
-            F.zeroifnull("areas").cast("int").alias("areas"),
-            *(f"smallest.{label}" for label in labels),
-        )
-
-    largest_first = lookup.sort_by([(name, "descending") for name in ("_size", *labels)])
-    shipped = points.sparkSession.sparkContext.broadcast(largest_first)
+    stored = (scratch_folder(points.sparkSession) / "areas").qualified()
+    _usable(areas).select(size.alias("_size"), *labels, *BOUNDS).write.parquet(stored)
 
     @contextmanager
     def open_lookup(task: TaskContext) -> Iterator[BatchFunction]:
-        area_lookup = _AreaLookup(shipped.value, labels)
+        area_lookup = _AreaLookup(stored, labels)
         try:
             yield area_lookup.label
         finally:
@@ -100,7 +86,10 @@ def label_with_smallest_area(
 class _AreaLookup:
     """Areas in memory, largest first, so that the last one to claim a point is the smallest."""
 
-    def __init__(self, areas: pa.Table, labels: Sequence[str]):
+    def __init__(self, folder: str, labels: Sequence[str]):
+        file_system, path = open_in_task(folder)
+        areas = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
+        areas = areas.sort_by([(name, "descending") for name in ("_size", *labels)])
         self._boxes = np.column_stack([areas[bound].to_numpy() for bound in BOUNDS])
         self._labels = {label: areas[label].combine_chunks() for label in labels}
 

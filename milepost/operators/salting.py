@@ -1,13 +1,23 @@
-"""Joining on keys that may be hot on either side."""
+"""Joining and expanding rows where one key may stand for very many."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import ColumnOrName, column
 from milepost.operators.slices import plan_slices
 from milepost.session import task_count
 
+_NUMBERS_PER_ROW = 50_000
+
+
+def count_out(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
+    """A copy of each row for every number from its `first` to its `last`. Long ranges are shared among the tasks."""
+    pieces = rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_ROW))))
+    numbers = F.sequence("_from", F.least(F.col("_from") + (_NUMBERS_PER_ROW - 1), column(last)))
+    return pieces.repartition(task_count(rows)).withColumn(name, F.explode(numbers)).drop("_from")
+
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that scatters the rows of a hot key over all tasks, and copies their partners to each.

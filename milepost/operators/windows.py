@@ -75,8 +75,12 @@ def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap: int, measures: M
     opens_session = F.isnull("_previous") | (F.col("first_time") - gap > F.col("_previous"))
     opening = highest(F.when(opens_session, F.col(SESSION_PIECE)))
     labelled = running(preceded, keys, order, through={"_session": opening}, slices=slices)
-    bounds = {"first_time": lowest("first_time"), "last_time": highest("last_time")}
-    return summarize(labelled, [*keys, "_session"], {**bounds, **partial(measures)}).drop("_session")
+    return summarize(labelled, [*keys, "_session"], {**session_bounds(), **partial(measures)}).drop("_session")
+
+
+def session_bounds() -> Measures:
+    """The first and the last time of several pieces of one session."""
+    return {"first_time": lowest("first_time"), "last_time": highest("last_time")}
 
 
 def sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: int, measures: Measures) -> DataFrame:

@@ -5,14 +5,13 @@ A function of `(spark, data_dir)` is a report over the stored tables in that fol
 replays the stored tables through such a job, and gives the same rows however many batches that takes.
 
 A `.sql` file states in DuckDB's SQL what the report of the same name returns, or else the exact figures
-behind a report that estimates. The tests compare the reports with them.
+behind a report that estimates. The tests compare the reports with them; they aren't installed with the package.
 """
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
 
 from pyspark.sql import DataFrame
 
@@ -28,14 +27,3 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
-
-
-def expected_sql() -> dict[str, str]:
-    """The contents of the `.sql` files, by name."""
-    folders = (entry for entry in resources.files(__name__).iterdir() if entry.is_dir())
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for folder in folders
-        for file in folder.iterdir()
-        if file.name.endswith(".sql")
-    }

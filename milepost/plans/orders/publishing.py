@@ -13,7 +13,7 @@ from milepost.sources.catalog import (
     scratch_database,
     temporary_tables,
 )
-from milepost.sources.csv import create_csv_table
+from milepost.sources.csv import create_csv_table, insert_csv, read_csv_table
 from milepost.sources.feeds import REGULAR_ORDERS, VIP_ORDERS
 from milepost.storage import scratch_folder
 
@@ -32,8 +32,8 @@ def csv_insert(spark: SparkSession, data_dir: str) -> DataFrame:
         for source, feed in (("regular", REGULAR_ORDERS), ("vip", VIP_ORDERS)):
             orders = feed.read(spark, data_dir)
             by_position = orders.select(F.lit(source), "seq", "ts", "product_name", "price", "customer_name")
-            by_position.write.insertInto("exported_orders")
-        return spark.table("exported_orders")
+            insert_csv(by_position, "exported_orders")
+        return read_csv_table(spark, "exported_orders")
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def start_running_spend(job: StreamJob, orders: DataFrame) -> StreamingQuery:
         batch.append(continue_running(batch, batch.rows, ["customer_name"], ["seq"], {"total": total("price")}))
 
     named_orders = orders.where(filled("customer_name")).select("seq", "customer_name", "price")
-    return job.each_batch(named_orders, add_batch)
+    return job.in_order(named_orders, add_batch)
 
 
 def running_sum(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -52,7 +52,7 @@ def start_top_prices(job: StreamJob, orders: DataFrame) -> StreamingQuery:
         batch.append_with_lines(leaders, "text_line")
 
     priced = orders.where(filled("product_name", "price"))
-    return job.each_batch(priced.select("seq", "product_name", "price", "customer_name"), lead_batch)
+    return job.in_order(priced.select("seq", "product_name", "price", "customer_name"), lead_batch)
 
 
 def top_price_job(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:

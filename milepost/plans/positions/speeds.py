@@ -1,26 +1,34 @@
 """Position fixes joined with the speed readings taken just before them."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.clock import ceil_millis, floor_millis, millis, to_instant
+from milepost.functions.clock import ceil_millis, epoch_micros, floor_millis, micros, millis, to_instant
 from milepost.functions.columns import filled, floor_div
 from milepost.functions.measures import highest
 from milepost.operators.intervals import join_within
 from milepost.operators.running import aggregate_as_of
 from milepost.plans.positions.density import fixes_on_grid
 from milepost.plans.telemetry.ingest import has_possible_speed
-from milepost.sources.feeds import CAR_POSITIONS, CAR_READINGS
-from milepost.streaming.job import StreamJob
-from milepost.streaming.joins import connect, continue_join, join_recent
-from milepost.streaming.replay import replay
+from milepost.sources.feeds import CAR_POSITIONS, CAR_READINGS, DELIVERY
+from milepost.streaming.job import MicroBatch, StreamJob
+from milepost.streaming.joins import connect, continue_bounded_join, continue_join, join_recent
+from milepost.streaming.periods import PERIOD
+from milepost.streaming.replay import EACH_DELIVERY, replay, replay_deliveries
 
 # A reading tells the speed at a fix if it was taken at most this long before.
 REACH = timedelta(seconds=2)
 
+# The bounded join's table of how many rows each delivery dropped, and how many are held after it.
+ACCOUNT = "account"
+
+# Times of faulty clocks are clamped to this, which is beyond all fixes and still fits into microseconds.
+_MAX_MILLIS = 2**52
+
 _PAIR_COLUMNS = ("fix_seq", "reading_seq", "car_id", "ts", "lon", "lat", "speed")
 
 
@@ -37,8 +45,8 @@ def start_speed_join(
     By default rows wait for their partners for ever. With `lateness`, they are forgotten when both streams
     are that far past them, which bounds the state.
     """
-    fixes = fixes.where(filled("car_id", "ts")).selectExpr("seq AS fix_seq", "car_id", "ts", "lon", "lat")
-    readings = readings.where(filled("car_id", "ts_ms")).selectExpr("seq AS reading_seq", "car_id", "ts_ms", "speed")
+    fixes, readings = _usable(fixes, readings)
+    fixes, readings = fixes.drop(DELIVERY), readings.drop(DELIVERY)
     if lateness is not None:
         pairs = join_recent(
             fixes.withColumn("fix_time", to_instant("ts")),
@@ -51,22 +59,53 @@ def start_speed_join(
         )
         return job.append(pairs.select(*_PAIR_COLUMNS))
 
+    period = millis(max(reach, timedelta(minutes=1)))
+    both = connect(
+        fixes.withColumn(PERIOD, floor_div(floor_millis("ts"), period)),
+        readings.withColumn(PERIOD, floor_div("ts_ms", period)),
+        ["car_id", PERIOD],
+    )
+
     def join(some_fixes: DataFrame, some_readings: DataFrame) -> DataFrame:
-        return join_within(
-            some_fixes,
-            some_readings,
-            ["car_id"],
-            start=ceil_millis("ts") - millis(reach),
-            end=floor_millis("ts"),
-            position="ts_ms",
-            usual_length=millis(reach),
-        ).select(*_PAIR_COLUMNS)
+        return _pair(some_fixes.drop(PERIOD), some_readings.drop(PERIOD), reach).select(*_PAIR_COLUMNS)
+
+    return job.each_batch(both, lambda batch: batch.append(continue_join(batch, join, ["car_id"])))
 
-    period = millis(max(reach, timedelta(days=1)))
+
+def start_bounded_speed_join(
+    job: StreamJob,
+    fixes: DataFrame,
+    readings: DataFrame,
+    *,
+    reach: timedelta = REACH,
+    delay: timedelta = timedelta(minutes=10),
+) -> StreamingQuery:
+    """Join fixes and readings like `start_speed_join`, but drop those that come over `delay` behind both feeds.
+
+    Each pair names the delivery it was `joined_by`. Rows are freed as the watermark passes them, and the table
+    `ACCOUNT` shows it. Unlike `lateness`, this gives the same rows however the deliveries fall into batches.
+    """
+    fixes, readings = _usable(fixes, readings)
+    reading_time = F.greatest(F.least("ts_ms", F.lit(_MAX_MILLIS)), F.lit(-_MAX_MILLIS)) * 1000
     both = connect(
-        fixes, readings, left_period=floor_div(floor_millis("ts"), period), right_period=floor_div("ts_ms", period)
+        fixes.withColumn("time", epoch_micros("ts")), readings.withColumn("time", reading_time), [DELIVERY, "time"]
     )
-    return job.each_batch(both, lambda batch: batch.append(continue_join(batch, join)))
+
+    def join(some_fixes: DataFrame, some_readings: DataFrame) -> DataFrame:
+        pairs = _pair(some_fixes.drop("time").withColumnRenamed(DELIVERY, "fix_delivery"), some_readings, reach)
+        return pairs.select(*_PAIR_COLUMNS, F.greatest("fix_delivery", DELIVERY).alias("joined_by"))
+
+    def join_batch(batch: MicroBatch) -> None:
+        pairs, account = continue_bounded_join(batch, join, "time", micros(reach), micros(delay))
+        batch.meanwhile(partial(batch.append, account, ACCOUNT))
+        batch.append(pairs)
+
+    return job.each_batch(both, join_batch)
+
+
+def stream_join_bounded(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
+    """The pairs of `stream_join` among the rows that came at most ten minutes behind the slower feed."""
+    return replay_deliveries(spark, data_dir, [CAR_POSITIONS, CAR_READINGS], start_bounded_speed_join, batches).result()
 
 
 def stream_join(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -89,3 +128,15 @@ def cell_speed_map(spark: SparkSession, data_dir: str, reach: timedelta = REACH)
     return matched.groupBy("cell_id").agg(
         F.count("*").alias("fixes"), F.avg("latest.speed").alias("mean_speed"), F.max("latest.speed").alias("top_speed")
     )
+
+
+def _usable(fixes: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        fixes.where(filled("car_id", "ts")).withColumnRenamed("seq", "fix_seq"),
+        readings.where(filled("car_id", "ts_ms")).withColumnRenamed("seq", "reading_seq").drop("distance"),
+    )
+
+
+def _pair(fixes: DataFrame, readings: DataFrame, reach: timedelta) -> DataFrame:
+    start, end = ceil_millis("ts") - millis(reach), floor_millis("ts")
+    return join_within(fixes, readings, ["car_id"], start=start, end=end, position="ts_ms", usual_length=millis(reach))

@@ -12,7 +12,7 @@ from milepost.functions.clock import epoch_micros, from_epoch_micros, micros
 from milepost.functions.columns import filled, floor_div, is_finite, union_all
 from milepost.functions.geo import CITY, KM_PER_DEGREE, Box
 from milepost.functions.measures import count
-from milepost.operators.folds import Row
+from milepost.operators.fold_rows import Row
 from milepost.operators.triggers import DeltaTrigger
 from milepost.plans.positions.density import FIX
 from milepost.sources.feeds import CAR_POSITIONS, DELIVERY, TRIPS
@@ -24,6 +24,11 @@ from milepost.streaming.watermarks import advance_watermark, release_in_order
 SIDE_OUTPUT = "side"
 
 
+def is_located() -> Column:
+    """Whether a fix has two finite coordinates. A unit that has no fix reports (0, 0)."""
+    return is_finite("lon") & is_finite("lat") & ((F.col("lon") != 0) | (F.col("lat") != 0))
+
+
 def start_archive(job: StreamJob, fixes: DataFrame) -> StreamingQuery:
     """Append every fix to an archive with its number among its car's, by which gaps and repeats would show."""
 
@@ -31,7 +36,7 @@ def start_archive(job: StreamJob, fixes: DataFrame) -> StreamingQuery:
         numbered = continue_running(batch, batch.rows, ["car_id"], ["seq"], {"fix_no": count()})
         batch.append(numbered.withColumn("fix_no", F.when(filled("car_id"), F.col("fix_no"))))
 
-    return job.each_batch(fixes.select("seq", "car_id", "ts"), archive_batch)
+    return job.in_order(fixes.select("seq", "car_id", "ts"), archive_batch)
 
 
 def exactly_once_resume(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -86,18 +91,15 @@ def start_fence_watch(job: StreamJob, fixes: DataFrame, fence: Box = CITY) -> St
         return {"previous_seq": F.lag("seq").over(window), "was_inside": F.lag("is_inside").over(window)}
 
     def revise_batch(batch: MicroBatch) -> None:
-        minute = floor_div(epoch_micros("ts"), micros(timedelta(minutes=1)))
-        revise_trailing_rows(
-            batch, batch.rows, ["car_id"], ["ts", "seq"], period=minute, reach=1, look_back=previous_fix
-        )
+        hour = floor_div(epoch_micros("ts"), micros(timedelta(hours=1)))
+        revise_trailing_rows(batch, batch.rows, ["car_id"], ["ts", "seq"], period=hour, reach=1, look_back=previous_fix)
 
-    # A unit that has no fix reports (0, 0).
-    is_located = is_finite("lon") & is_finite("lat") & ((F.col("lon") != 0) | (F.col("lat") != 0))
-    located = fixes.where(filled("car_id", "ts")).where(is_located)
+    located = fixes.where(filled("car_id", "ts")).where(is_located())
     return job.each_batch(located.select("seq", "car_id", "ts", fence.contains(FIX).alias("is_inside")), revise_batch)
 
 
 def read_crossings(job: StreamJob) -> DataFrame:
+    """The fixes with which a car has entered or left the fence."""
     crossing = F.when(F.col("is_inside"), "enter").otherwise("leave").alias("crossing")
     changes = job.result().where(F.col("is_inside") != F.col("was_inside"))
     return changes.select("seq", "car_id", "ts", crossing, "previous_seq")
@@ -126,7 +128,7 @@ def start_thinning(
         batch.append(fired.selectExpr(*batch.rows.columns, "anchor.seq AS anchor_seq", "delta AS km"))
 
     in_city = fixes.where(filled("car_id") & CITY.contains(FIX))
-    return job.each_batch(in_city.select("seq", "car_id", "ts", "lon", "lat"), thin_batch)
+    return job.in_order(in_city.select("seq", "car_id", "ts", "lon", "lat"), thin_batch)
 
 
 def track_thinning(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:

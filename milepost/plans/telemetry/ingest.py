@@ -8,7 +8,7 @@ from milepost.functions.clock import from_epoch_micros
 from milepost.functions.columns import filled, union_all
 from milepost.sources.feeds import CAR_READINGS, DELIVERY, TELEMETRY_LINES
 from milepost.streaming.job import MicroBatch, StreamJob
-from milepost.streaming.keyed import first_arrivals
+from milepost.streaming.keyed import append_first_arrivals
 from milepost.streaming.replay import replay
 
 # In km/h. A unit that reports more than `MAX_SPEED`, or less than 0, is faulty.
@@ -116,8 +116,7 @@ def split_stream(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFr
 
 def start_resend_removal(job: StreamJob, readings: DataFrame) -> StreamingQuery:
     """Append each reading the first time it arrives. A resend equals it in all four values."""
-    originals = first_arrivals(readings.drop(DELIVERY), ["car_id", "speed", "distance", "ts_ms"], "seq")
-    return job.each_batch(originals, lambda batch: batch.append(batch.rows), "update")
+    return append_first_arrivals(job, readings.drop(DELIVERY), "seq")
 
 
 def resend_removal(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

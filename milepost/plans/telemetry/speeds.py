@@ -45,7 +45,7 @@ def start_top_speeds(
     def report_batch(batch: MicroBatch) -> None:
         batch.append_with_lines(_reports(continue_fold(batch, batch.rows, ["car_id"], ["seq"], fold)), line)
 
-    return job.each_batch(_complete(readings), report_batch)
+    return job.in_order(_complete(readings), report_batch)
 
 
 def top_speed_job(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -85,6 +85,7 @@ def time_evictor(spark: SparkSession, data_dir: str, horizon: timedelta = HORIZO
 def running_max_by_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its car's speed record so far. A reading that equals the record takes it over."""
     readings = CAR_READINGS.read(spark, data_dir).where(filled("car_id", "speed"))
+    readings = readings.select("seq", "car_id", "speed", "ts_ms")
     record = top_row("speed", "seq", ["ts_ms"], last_wins=True)
     return running(readings, ["car_id"], ["seq"], through={"top": record}).selectExpr(
         "seq", "car_id", "top.seq AS top_seq", "top.speed AS top_speed", "top.ts_ms AS top_ts_ms"
@@ -116,7 +117,7 @@ def start_smoothed_speeds(
         batch.upsert(latest, ["car_id"])
 
     speeds = readings.where(filled("car_id", "speed")).select("seq", "car_id", F.col("speed").cast("double"))
-    return job.each_batch(speeds, fold_batch)
+    return job.in_order(speeds, fold_batch)
 
 
 def keyed_reduce(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -124,6 +125,28 @@ def keyed_reduce(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFr
     return replay(spark, data_dir, [CAR_READINGS], start_smoothed_speeds, batches).result()
 
 
+def start_running_smoothing(
+    job: StreamJob, readings: DataFrame, combine: Callable[[float, float], float] = smooth
+) -> StreamingQuery:
+    """Append every reading with its car's speeds up to there, folded with `combine`."""
+
+    def combine_readings(so_far: dict, reading: dict) -> dict:
+        return {"value": combine(so_far["value"], reading["value"])}
+
+    def fold_batch(batch: MicroBatch) -> None:
+        fold = Reduce(["value"], combine_readings, emit_each=True)
+        emitted = continue_fold(batch, batch.rows, ["car_id"], ["seq"], fold).emitted()
+        batch.append(emitted.selectExpr("seq", "car_id", "speed", "reduced.value AS smoothed_speed"))
+
+    speeds = readings.where(filled("car_id", "speed")).selectExpr("seq", "car_id", "speed", "double(speed) AS value")
+    return job.in_order(speeds, fold_batch)
+
+
+def running_reduce(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Each reading with its car's smoothed speed after it, from a run that was stopped halfway and resumed."""
+    return replay(spark, data_dir, [CAR_READINGS], start_running_smoothing, batches).result()
+
+
 def _complete(readings: DataFrame) -> DataFrame:
     is_complete = filled("car_id", "speed", "ts_ms") & is_finite("distance")
     return readings.where(is_complete).select("seq", "car_id", "speed", "distance", "ts_ms")

@@ -15,14 +15,18 @@ from milepost.functions.columns import filled, floor_div
 from milepost.functions.measures import Measures, count, highest, top_row
 from milepost.operators.windows import SESSION_PIECE, group_by_window, merge_sessions, session_pieces
 from milepost.plans.telemetry.ingest import timed_speeds
-from milepost.sources.feeds import CAR_READINGS
+from milepost.sources.feeds import CAR_READINGS, DELIVERY
 from milepost.streaming.job import MicroBatch, StreamJob
 from milepost.streaming.keyed import revise_trailing_rows
-from milepost.streaming.replay import replay
+from milepost.streaming.periods import PERIOD
+from milepost.streaming.replay import EACH_DELIVERY, replay, replay_deliveries
+from milepost.streaming.watermarks import advance_watermark, close_sessions
 
 MINUTE = timedelta(minutes=1)
 SESSION_GAP = timedelta(minutes=1)
 
+_SESSION_NAMES = {"first_time": "first_ts_ms", "last_time": "last_ts_ms"}
+
 
 def start_speed_statistics(
     job: StreamJob, readings: DataFrame, *, size: timedelta = MINUTE, lateness: timedelta | None = None
@@ -77,9 +81,10 @@ def start_session_pieces(job: StreamJob, readings: DataFrame, *, gap: timedelta
     return job.upsert(pieces, ["car_id", SESSION_PIECE])
 
 
-def read_sessions(job: StreamJob, gap: timedelta = SESSION_GAP) -> DataFrame:
+def read_sessions(job: StreamJob, *, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions as they stand, including those that may still grow."""
     merged = merge_sessions(job.result(), ["car_id"], millis(gap), _session_measures())
-    return merged.withColumnsRenamed({"first_time": "first_ts_ms", "last_time": "last_ts_ms"})
+    return merged.withColumnsRenamed(_SESSION_NAMES)
 
 
 def driving_sessions(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -87,6 +92,25 @@ def driving_sessions(spark: SparkSession, data_dir: str, batches: int = 1) -> Da
     return read_sessions(replay(spark, data_dir, [CAR_READINGS], start_session_pieces, batches))
 
 
+def start_finished_sessions(
+    job: StreamJob, readings: DataFrame, *, gap: timedelta = SESSION_GAP, delay: timedelta = 10 * MINUTE
+) -> StreamingQuery:
+    """Append each driving session once it has ended. Readings that come over `delay` late are dropped."""
+
+    def close_batch(batch: MicroBatch) -> None:
+        watermarks = advance_watermark(batch, batch.rows, "ts_ms", millis(delay))
+        closed = close_sessions(batch, batch.rows, watermarks, ["car_id"], "ts_ms", millis(gap), _session_measures())
+        batch.append(closed.withColumnsRenamed(_SESSION_NAMES))
+
+    timed = readings.where(filled("car_id", "ts_ms")).select(DELIVERY, "car_id", "ts_ms", "speed")
+    return job.each_batch(timed, close_batch)
+
+
+def finished_sessions_job(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
+    """The driving sessions that event time has shown to be over, each with the delivery that showed it."""
+    return replay_deliveries(spark, data_dir, [CAR_READINGS], start_finished_sessions, batches).result()
+
+
 def start_moving_mean_speeds(job: StreamJob, readings: DataFrame, *, frame_rows: int = 10) -> StreamingQuery:
     """Keep a table of the readings, each with the mean speed of its car's last `frame_rows` by event time."""
 
@@ -95,9 +119,9 @@ def start_moving_mean_speeds(job: StreamJob, readings: DataFrame, *, frame_rows:
         return {"frame_rows": F.count("*").over(frame).cast("int"), "mean_speed": F.avg("speed").over(frame)}
 
     def revise_batch(batch: MicroBatch) -> None:
-        minute = floor_div("ts_ms", millis(MINUTE))
+        hour = floor_div("ts_ms", millis(60 * MINUTE))
         revise_trailing_rows(
-            batch, batch.rows, ["car_id"], ["ts_ms", "seq"], period=minute, reach=frame_rows - 1, look_back=moving_mean
+            batch, batch.rows, ["car_id"], ["ts_ms", "seq"], period=hour, reach=frame_rows - 1, look_back=moving_mean
         )
 
     return job.each_batch(timed_speeds(readings), revise_batch)
@@ -105,7 +129,7 @@ def start_moving_mean_speeds(job: StreamJob, readings: DataFrame, *, frame_rows:
 
 def over_window_rows_stream(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Each reading with the mean speed of itself and the nine before it."""
-    return replay(spark, data_dir, [CAR_READINGS], start_moving_mean_speeds, batches).result().drop("speed")
+    return replay(spark, data_dir, [CAR_READINGS], start_moving_mean_speeds, batches).result().drop("speed", PERIOD)
 
 
 def _session_measures() -> Measures:

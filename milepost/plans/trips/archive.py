@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.plans.trips.selection import each_once
-from milepost.sinks.tables import SnapshotTable
+from milepost.sinks.tables import PlainTable
 from milepost.sources.feeds import DELIVERY, TRIPS
 from milepost.storage import SharedPath, scratch_folder
 
@@ -13,7 +13,7 @@ def archive_trips(trips: DataFrame, folder: str) -> DataFrame:
     """Replace the archive in `folder` by these trips, each once under the UTC day of its start, and read it."""
     columns = [name for name in trips.columns if name not in ("trip_id", DELIVERY)]
     dated = each_once(trips, *columns).select("trip_id", F.col("start_ts").cast("date").alias("start_day"), *columns)
-    archive = SnapshotTable(SharedPath(trips.sparkSession, folder), ["start_day"])
+    archive = PlainTable(SharedPath(trips.sparkSession, folder), ["start_day"])
     archive.replace(dated)
     return archive.read()
 

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.columns import filled
+from milepost.functions.clock import epoch_micros, micros
+from milepost.functions.columns import filled, floor_div
 from milepost.functions.geo import CITY, Grid
 from milepost.functions.measures import count
 from milepost.operators.routes import count_route_cells
 from milepost.operators.windows import group_by_window
 from milepost.plans.trips.selection import COORDINATES, END, START, each_once, within
+from milepost.sinks.tables import KeyedTable
 from milepost.sources.feeds import TRIPS
-from milepost.streaming.job import MicroBatch, StreamJob
-from milepost.streaming.keyed import continue_totals, first_arrivals
+from milepost.streaming.job import ROWS, MicroBatch, StreamJob
+from milepost.streaming.keyed import continue_totals
+from milepost.streaming.periods import PERIOD
 from milepost.streaming.replay import replay
 
 
@@ -43,10 +46,12 @@ def start_popular_places(
     def count_batch(batch: MicroBatch) -> None:
         ends = _one_row_per_end(batch.rows)
         new = group_by_window(ends, ["cell_id", "kind"], "ts", {"trips": F.count("*")}, size=size, slide=slide)
-        counts = continue_totals(batch, new, place, {"trips": count()})
-        batch.upsert(counts.where(F.col("trips") >= min_trips).select("*", *grid.center("cell_id")), place)
+        new = new.withColumn(PERIOD, floor_div(epoch_micros("window_start"), micros(slide)))
+        counts = continue_totals(batch, new, [PERIOD, *place], {"trips": count()})
+        popular = counts.where(F.col("trips") >= min_trips).select(*place, "trips", *grid.center("cell_id"))
+        KeyedTable(batch.output / ROWS, place, sort_by="window_start").upsert(popular, batch.number)
 
-    return job.each_batch(first_arrivals(_locate(trips, grid), ["trip_id"], "trip_id"), count_batch, "update")
+    return job.each_batch(_locate(trips, grid).dropDuplicates(["trip_id"]), count_batch)
 
 
 def popular_places(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:

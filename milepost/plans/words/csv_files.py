@@ -3,30 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.salting import count_out
 from milepost.sources.catalog import scratch_database, temporary_tables
-from milepost.sources.csv import create_csv_table, scan_csv
+from milepost.sources.csv import create_csv_table, insert_csv, parse_csv, read_csv_table
 from milepost.sources.feeds import WORD_LINES
-from milepost.storage import scratch_folder
+from milepost.storage import materialize, scratch_folder
 
 # The folders within the job's output.
 COUNTS = "counts"
 MALFORMED = "malformed"
 
 
-def count_csv_words(spark: SparkSession, source: str, output: str, table: str = "word_counts") -> DataFrame:
+def count_csv_words(spark: SparkSession, source: str, output: str, *, table: str = "word_counts") -> DataFrame:
     """Count the words in the headerless CSV files in `source`, and return the table they are appended to.
 
     A word is a whole field, taken exactly as it is. The permanent `table` is declared over the folder
-    `COUNTS` of the output unless it exists already. Malformed lines are set aside in `MALFORMED`.
+    `COUNTS` of the output; one of that name that lies elsewhere is refused. Malformed lines are set aside in
+    `MALFORMED`. Equal lines are counted first, so the files are read once and each distinct line is parsed once.
     """
-    if not spark.catalog.tableExists(table):
-        create_csv_table(spark, table, "word string, count bigint", f"{output}/{COUNTS}")
-    lines = scan_csv(spark, source, "word string")
-    malformed = lines.where(F.col("status") == "malformed")
+    create_csv_table(spark, table, "word string, count bigint", f"{output}/{COUNTS}")
+    distinct = spark.read.text(source).groupBy(F.col("value").alias("raw_line")).count()
+    lines = materialize(parse_csv(distinct, "word string"))
+    malformed = count_out(lines.where(F.col("status") == "malformed"), F.lit(1), "count", "copy")
     malformed.select("raw_line").write.mode("append").text(f"{output}/{MALFORMED}")
     with temporary_tables(csv_words=lines.where(F.col("status") == "ok")):
-        spark.table("csv_words").groupBy("word").count().write.insertInto(table)
-    return spark.table(table)
+        insert_csv(spark.table("csv_words").groupBy("word").agg(F.sum("count")), table)
+    return read_csv_table(spark, table)
 
 
 def batch_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,8 @@ def batch_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # In a file, a line that holds a line break would pass for two sound ones.
     is_broken = F.col("raw_line").rlike("[\r\n]")
     lines.where(is_broken).write.text((output / MALFORMED).uri)
-    lines.where(~is_broken).write.text(source.uri)
+    # At the start of a file, U+FEFF would pass for a byte-order mark. An empty line in front is skipped.
+    guard = F.when(F.col("raw_line").startswith("\ufeff"), "\n").otherwise("")
+    lines.where(~is_broken).select(F.concat(guard, "raw_line")).write.text(source.uri)
     with scratch_database(spark):
         return count_csv_words(spark, source.uri, output.uri)

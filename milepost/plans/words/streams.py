@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.measures import count
+from milepost.functions.measures import count, total
 from milepost.functions.text import explode_words, text_line
+from milepost.operators.salting import count_out
 from milepost.operators.windows import group_by_window, top_per_group
 from milepost.session import use_all_cores
 from milepost.sinks.tables import KeyedTable
-from milepost.sources.feeds import TEXT_LINES
+from milepost.sources.feeds import DELIVERY, TEXT_FILES, TEXT_LINES
 from milepost.streaming.frequent import frequent_values
 from milepost.streaming.job import ROWS, MicroBatch, StreamJob
 from milepost.streaming.keyed import continue_running
-from milepost.streaming.replay import replay
+from milepost.streaming.replay import replay, replay_text
 
 # The line written for each occurrence: word and count.
 COUNT_LINE = "单词：%s，数量:%s"
@@ -29,7 +30,7 @@ def start_running_word_count(job: StreamJob, lines: DataFrame) -> StreamingQuery
         counted = continue_running(batch, words, ["word"], ["seq", "pos"], {"count": count()})
         batch.append_with_lines(counted.withColumn("text_line", text_line(COUNT_LINE, "word", "count")), "text_line")
 
-    return job.each_batch(lines.select("seq", "line"), count_batch)
+    return job.in_order(lines.select("seq", "line"), count_batch)
 
 
 def stream_word_count_job(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
@@ -37,6 +38,29 @@ def stream_word_count_job(spark: SparkSession, data_dir: str, batches: int = 1)
     return replay(spark, data_dir, [TEXT_LINES], start_running_word_count, batches).result()
 
 
+def start_file_word_count(job: StreamJob, lines: DataFrame) -> StreamingQuery:
+    """Keep a running word count over plain text files, with a row and a line for every occurrence.
+
+    The occurrences of a word within one delivery are alike. So they are only counted, and their rows are made
+    from the range of counts that falls to the delivery: no occurrence is sorted or shuffled.
+    """
+
+    def count_batch(batch: MicroBatch) -> None:
+        words = explode_words(batch.rows, "raw_line").groupBy("word", DELIVERY).agg(F.count("*").alias("new"))
+        totals = continue_running(batch, batch.cache(words), ["word"], [DELIVERY], {"total": total("new")})
+        counted = count_out(totals, F.col("total") - F.col("new") + 1, "total", "count")
+        line = text_line(COUNT_LINE, "word", "count").alias("text_line")
+        batch.append_with_lines(counted.select("word", "count", DELIVERY, line), "text_line")
+
+    return job.in_order(lines.select(DELIVERY, "raw_line"), count_batch, by=DELIVERY)
+
+
+def text_file_word_count_job(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """The running word count over the stored lines as bare text files, with a restart halfway."""
+    lines = TEXT_LINES.read(spark, data_dir).select(DELIVERY, "line").dropna()
+    return replay_text(lines, TEXT_FILES, start_file_word_count, batches).result()
+
+
 def start_word_count_table(job: StreamJob, lines: DataFrame) -> StreamingQuery:
     """Keep a table of each word's count and of the last line that held it."""
     counts = (
@@ -61,13 +85,17 @@ def start_hourly_word_counts(job: StreamJob, lines: DataFrame, *, lateness: time
     return job.upsert(counts, ["window_start", "word"])
 
 
-def hourly_top_words(spark: SparkSession, data_dir: str, batches: int = 1, places: int = 10) -> DataFrame:
+def read_top_words(job: StreamJob, *, places: int = 10) -> DataFrame:
     """The most frequent words of each hour. They are ranked on reading, as a late line can change any hour."""
-    counts = replay(spark, data_dir, [TEXT_LINES], start_hourly_word_counts, batches).result()
-    ranked = top_per_group(counts, ["window_start"], [F.desc("count"), F.asc("word")], places)
+    ranked = top_per_group(job.result(), ["window_start"], [F.desc("count"), F.asc("word")], places)
     return ranked.select("window_start", "place", "word", "count")
 
 
+def hourly_top_words(spark: SparkSession, data_dir: str, batches: int = 1, places: int = 10) -> DataFrame:
+    """The most frequent words of each hour."""
+    return read_top_words(replay(spark, data_dir, [TEXT_LINES], start_hourly_word_counts, batches), places=places)
+
+
 def start_frequent_words(
     job: StreamJob, lines: DataFrame, *, share: float = 0.001, error: float = 0.00025
 ) -> StreamingQuery:

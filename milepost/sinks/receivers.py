@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cache
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.sinks.concurrent import Processor
+from milepost.storage import open_in_task
 
 _JOURNAL_ROWS_PER_WRITE = 10_000
 _PREFIX_DIGITS = 2
@@ -140,7 +140,6 @@ def _read_object(file_system: FileSystem, path: str) -> str:
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    # Arrow knows Hadoop's `s3a` scheme as `s3`.
-    file_system, folder = FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
+    file_system, folder = open_in_task(uri)
     file_system.create_dir(folder)
     return file_system, folder

@@ -10,9 +10,10 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,10 +24,15 @@ from milepost.storage import OwnPath, SharedPath
 DEFAULT_MAX_PARTS = 10
 
 _DESCRIPTION = "_table.json"
+_NOTE = "_note.json"
+_SUPERSEDED = "_superseded"
 _BATCH = "micro_batch"
 _SNAPSHOT = "snapshot"
 _PART_NAME = re.compile(rf"({_BATCH}|{_SNAPSHOT})=(-?\d+)")
 
+# A page is the least that a filter can skip, so the pages of a sorted table are kept small.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 # By table and batch, the parts that this run has written and may remove once they are superseded.
 _own_parts: dict[str, dict[int, OwnPath]] = defaultdict(dict)
 
@@ -39,7 +45,7 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     if not (folder / _DESCRIPTION).exists():
         return spark.read.parquet(path)
     description = json.loads((folder / _DESCRIPTION).read_text())
-    kinds = {kind.__name__: kind for kind in (AppendTable, KeyedTable, SnapshotTable)}
+    kinds = {kind.__name__: kind for kind in (AppendTable, KeyedTable, PlainTable)}
     return kinds[description["kind"]](folder, **description["layout"]).read()
 
 
@@ -99,12 +105,17 @@ class _Table(_Parts):
             description = {"kind": type(self).__name__, "layout": self._layout, "schema": schema.jsonValue()}
             self._publish(_DESCRIPTION, lambda draft: draft.write_text(json.dumps(description)))
             return
+        if self._description()["kind"] != type(self).__name__:
+            raise ValueError(f"{self.folder.uri} holds a table of another kind")
         stored = self._schema()
         if {field.simpleString() for field in schema} != {field.simpleString() for field in stored}:
             raise ValueError(f"{self.folder.uri} holds {stored.simpleString()}, not {schema.simpleString()}")
 
+    def _description(self) -> dict:
+        return json.loads((self.folder / _DESCRIPTION).read_text())
+
     def _schema(self) -> StructType:
-        return StructType.fromJson(json.loads((self.folder / _DESCRIPTION).read_text())["schema"])
+        return StructType.fromJson(self._description()["schema"])
 
     def _scan(self, names: Collection[str], *more: StructField) -> DataFrame:
         """The rows of some parts of one kind. `more` are columns that are named in the parts' paths."""
@@ -114,15 +125,20 @@ class _Table(_Parts):
 
 
 class AppendTable(_Table):
-    """Rows that are only ever added. Any Parquet reader sees it as a table partitioned by `micro_batch`."""
+    """Rows that are only ever added. Any Parquet reader sees it as a table partitioned by `micro_batch`.
 
-    def __init__(self, folder: SharedPath, partition_by: Sequence[str] = ()):
+    With `sort_by`, a filter on that column reads little more than the rows that it selects.
+    """
+
+    def __init__(self, folder: SharedPath, partition_by: Sequence[str] = (), sort_by: str | None = None):
         super().__init__(folder, partition_by=list(partition_by))
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def append(self, rows: DataFrame, batch: int) -> None:
         self.declare(rows.schema)
-        self._publish(f"{_BATCH}={batch}", lambda draft: rows.write.partitionBy(*self.partition_by).parquet(draft.uri))
+        writer = _writer(rows, self.partition_by, self.sort_by)
+        self._publish(f"{_BATCH}={batch}", lambda draft: writer.parquet(draft.uri))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._scan(self.parts(before).values())
@@ -148,27 +164,49 @@ class AppendTable(_Table):
 
 
 class KeyedTable(_Table):
-    """One row per key. A batch writes only the rows it changes, and the newest row of a key counts."""
+    """One row per key. A batch writes only the rows it changes, and the newest row of a key counts.
 
-    def __init__(self, folder: SharedPath, keys: Sequence[str], max_parts: int = DEFAULT_MAX_PARTS):
+    A table that grows along a column, such as the hour, should name it as `sort_by`. A filter on that column
+    then reads little more than it selects, and the table is never rewritten, as few of its rows ever change.
+    """
+
+    def __init__(
+        self, folder: SharedPath, keys: Sequence[str], max_parts: int = DEFAULT_MAX_PARTS, sort_by: str | None = None
+    ):
         super().__init__(folder, keys=list(keys))
         self.keys = keys
         self.max_parts = max_parts
+        self.sort_by = sort_by
+
+    def upsert(self, changes: DataFrame, batch: int, note: Any = None) -> None:
+        """Insert or replace rows, at most one for each key. Batches must come in rising order.
 
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Insert or replace rows, at most one for each key. Batches must come in rising order."""
-        earlier = self.parts(before=batch)
+        A `note` is a small JSON value that is committed together with the rows.
+        """
+        earlier = {} if self.sort_by else self.parts(before=batch)
         if len(earlier) >= self.max_parts:
             versions = union_all(self._versions(earlier), changes.withColumn(_BATCH, F.lit(batch)))
-            self.replace(self._newest(versions), batch)
+            self._write(_SNAPSHOT, self._newest(versions), batch, note)
         else:
-            self.declare(changes.schema)
-            self._publish_version(_BATCH, batch, lambda draft: changes.write.parquet(draft.uri))
+            self._write(_BATCH, changes, batch, note)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the whole contents of the table."""
+        self._write(_SNAPSHOT, rows, batch)
+
+    def last_note(self) -> Any:
+        """The note of the latest batch; None for an empty table."""
+        parts = self.parts()
+        return json.loads((self.folder / parts[max(parts)] / _NOTE).read_text()) if parts else None
+
+    def _write(self, kind: str, rows: DataFrame, batch: int, note: Any = None) -> None:
+        def write(draft: SharedPath) -> None:
+            _writer(rows, sort_by=self.sort_by).parquet(draft.uri)
+            if note is not None:
+                (draft / _NOTE).write_text(json.dumps(note))
+
         self.declare(rows.schema)
-        self._publish_version(_SNAPSHOT, batch, lambda draft: rows.write.parquet(draft.uri))
+        self._publish_version(kind, batch, write)
 
     def read(self, before: int | None = None, narrow: Narrow | None = None) -> DataFrame:
         """The rows now, or as they were before a batch.
@@ -202,25 +240,34 @@ class KeyedTable(_Table):
         return versions.groupBy(*self.keys).agg(*newest).select(*columns)
 
 
-class SnapshotTable(_Table):
-    """Rows in one folder per value of some columns, which each run replaces as a whole.
+class PlainTable(_Table):
+    """A Parquet table for any reader, with a folder per value of some columns, which each run replaces as a whole.
 
-    Readers see the old rows until the new ones are complete, also if a run fails.
+    The new files are complete before they take the place of the old ones, which are kept in the hidden folder
+    `_superseded`. A run that fails during that exchange is mended by the next.
     """
 
-    def __init__(self, folder: SharedPath, partition_by: Sequence[str]):
+    def __init__(self, folder: SharedPath, partition_by: Sequence[str] = ()):
         super().__init__(folder, partition_by=list(partition_by))
         self.partition_by = partition_by
 
     def replace(self, rows: DataFrame) -> None:
+        if _visible(self.folder) and not (self.folder / _DESCRIPTION).exists():
+            raise ValueError(f"{self.folder.uri} holds files that aren't a table of this job")
         self.declare(rows.schema)
-        # Gathers small partitions into few files, and splits large ones over many tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        version = max(self.parts(), default=-1) + 1
-        self._publish_version(_SNAPSHOT, version, lambda draft: writer.parquet(draft.uri))
+        draft = self._draft()
+        try:
+            # Gathers small partitions into few files, and splits large ones over many tasks.
+            _writer(rows.hint("rebalance", *self.partition_by), self.partition_by).parquet(draft.uri)
+            superseded = self.folder / _SUPERSEDED / f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+            for source, target in ((self.folder, superseded), (draft, self.folder)):
+                for name in _visible(source):
+                    (source / name).rename(target / name)
+        finally:
+            draft.remove()
 
     def read(self) -> DataFrame:
-        return self._scan(self.parts().values())
+        return self._scan(_visible(self.folder))
 
 
 class TextLog(_Parts):
@@ -239,3 +286,13 @@ class ValueLog(_Parts):
     def read(self, before: int, default: Any = None) -> Any:
         names = self.parts(before).values()
         return next((json.loads((self.folder / name).read_text()) for name in names), default)
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: str | None = None) -> DataFrameWriter:
+    if sort_by is None:
+        return rows.write.partitionBy(*partition_by)
+    return rows.sortWithinPartitions(*partition_by, sort_by).write.partitionBy(*partition_by).options(**_SMALL_PAGES)
+
+
+def _visible(folder: SharedPath) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

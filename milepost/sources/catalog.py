@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
-from milepost.storage import materialize, scratch_folder
+from milepost.storage import SharedPath, materialize, scratch_folder
 
 
 @contextmanager
@@ -42,6 +43,13 @@ def create_table(
     spark.catalog.createTable(name, path, file_format, declared, **(options or {}))
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The qualified path of a table's files; None for a view."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    location = {row.col_name: row.data_type for row in details}.get("Location")
+    return location and SharedPath(spark, unquote(location)).qualified()
+
+
 @contextmanager
 def temporary_tables(**tables: DataFrame) -> Iterator[None]:
     """Within the block, let SQL in this session see tables or streams by name.

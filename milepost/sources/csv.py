@@ -1,22 +1,27 @@
 """Headerless CSV files under a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from milepost.sources.catalog import create_table
+from milepost.sources.catalog import create_table, table_location
 from milepost.storage import SharedPath
 
 # A field is quoted, with inner quotes doubled, or else free of quotes and commas.
 _FIELD = r'("(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 
-# Begins with a noncharacter, which Unicode keeps out of text, so no name or word is mistaken for it.
-NULL_MARKER = "\uffffNULL"
+# The null marker begins with a noncharacter. A value that begins with one too is stored with a second in front.
+_ESCAPE = "\uffff"
+NULL_MARKER = f"{_ESCAPE}NULL"
 
 LOSSLESS_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "nullValue": NULL_MARKER,
+    # Unquoted, a value that opens a file with U+FEFF would lose it as a byte-order mark.
+    "quoteAll": "true",
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -28,19 +33,22 @@ LOSSLESS_OPTIONS = {
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read files with one record per line, and tell the sound lines from the others.
+    """Read files with one record per line, as `parse_csv` describes."""
+    return parse_csv(spark.read.text(path).toDF("raw_line"), schema)
+
+
+def parse_csv(raw_lines: DataFrame, schema: str) -> DataFrame:
+    """Take each `raw_line` as one record, and tell the sound lines from the others.
 
-    Returns a row per line: the declared columns, `raw_line`, and `status`, which is `ok`, `empty` or
+    Returns a row per line: the declared columns, the given ones, and `status`, which is `ok`, `empty` or
     `malformed`. Spark's own CSV reader takes stray and unclosed quotes as text. Here they make a line
     malformed, as do a wrong number of fields and a value that doesn't fit its type. An empty field is
     null, and `""` is the empty string.
     """
     fields = StructType.fromDDL(schema).fields
     record = rf"\A{','.join([_FIELD] * len(fields))}\z"
-    lines = spark.read.text(path).select(
-        *(F.regexp_extract("value", record, number).alias(field.name) for number, field in enumerate(fields, start=1)),
-        F.col("value").alias("raw_line"),
-    )
+    raw_fields = (F.regexp_extract("raw_line", record, n).alias(field.name) for n, field in enumerate(fields, start=1))
+    lines = raw_lines.select(*raw_fields, "*")
     sound, values = F.col("raw_line").rlike(record), {}
     for field in fields:
         raw = F.col(field.name)
@@ -55,9 +63,28 @@ def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def create_csv_table(spark: SparkSession, name: str, schema: str, path: str) -> None:
-    """Declare a permanent CSV table that gives back every value as it was inserted.
+    """Declare a permanent CSV table over `path`, or check that the table of that name lies there."""
+    folder = SharedPath(spark, path)
+    if not spark.catalog.tableExists(name):
+        folder.make_folder()
+        create_table(spark, name, schema, folder.qualified(), "csv", LOSSLESS_OPTIONS)
+    elif (location := table_location(spark, name)) != folder.qualified():
+        raise ValueError(f"the table {name} is stored in {location}, not in {path}; choose another name")
 
-    Outer spaces, quotes, backslashes and line breaks are kept. Null is written as `NULL_MARKER`.
-    """
-    SharedPath(spark, path).make_folder()
-    create_table(spark, name, schema, path, "csv", LOSSLESS_OPTIONS)
+
+def insert_csv(rows: DataFrame, name: str) -> None:
+    """Append rows to a CSV table, matching columns by position."""
+    rows = rows.toDF(*rows.sparkSession.table(name).columns)
+    _with_escaped(rows, lambda text: F.concat(F.lit(_ESCAPE), text)).write.insertInto(name)
+
+
+def read_csv_table(spark: SparkSession, name: str) -> DataFrame:
+    """Every value as `insert_csv` was given it: nulls, outer spaces, quotes, backslashes and line breaks."""
+    return _with_escaped(spark.table(name), lambda text: F.substr(text, F.lit(2)))
+
+
+def _with_escaped(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(
+        {name: F.when(text.startswith(_ESCAPE), change(text)).otherwise(text) for name, text in texts.items()}
+    )

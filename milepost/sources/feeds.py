@@ -7,10 +7,14 @@ and `batch_no` are sure to be filled, and a source may send the same values agai
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 DELIVERY = "batch_no"
+ARRIVAL = "seq"
+
+_FILE = ("_metadata.file_path AS file", "_metadata.file_size AS size")
 
 
 @dataclass(frozen=True)
@@ -30,27 +34,49 @@ class Feed:
         # A streaming source refuses the path of a single file, but takes a pattern that matches it.
         return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
-    def watch(self, spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The files that land in a folder or below it, as a stream that takes the oldest files first."""
-        return _landing_reader(spark, max_bytes_per_batch).schema(self.schema).parquet(folder)
+    def watch(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The files that land in a folder or below it, as a stream."""
+        return _landing_reader(spark).schema(self.schema).parquet(folder)
+
+    def places(self, spark: SparkSession, folder: str) -> DataFrame:
+        """For each landed row its `file`, that file's `size`, its `delivery` and its `position` in the feed."""
+        rows = spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+        position = ARRIVAL if self.arrival == ARRIVAL else DELIVERY
+        return rows.selectExpr(*_FILE, f"{DELIVERY} AS delivery", f"{position} AS position")
 
 
 @dataclass(frozen=True)
 class TextFeed:
-    """Plain text files that land in a folder."""
+    """Plain text files that land in a folder, in no particular order."""
 
     name: str
 
-    def watch(self, spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def watch(self, spark: SparkSession, folder: str) -> DataFrame:
         """A stream of each `raw_line`, with the `file` it came from."""
-        lines = _landing_reader(spark, max_bytes_per_batch).text(folder)
-        return lines.selectExpr("_metadata.file_path AS file", "value AS raw_line")
+        return _landing_reader(spark).text(folder).selectExpr(_FILE[0], "value AS raw_line")
+
+    def places(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Like `Feed.places`, with a row for each file. No file is read."""
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(*_FILE, "modificationTime")
+        return files.withColumns(dict.fromkeys(["delivery", "position"], self._delivery()))
+
+    def _delivery(self) -> Column:
+        return F.unix_micros("modificationTime")
+
+
+class DeliveredTextFeed(TextFeed):
+    """Plain text files whose folder, `7` or `batch_no=7`, tells their delivery. Other files belong to delivery 0."""
+
+    def watch(self, spark: SparkSession, folder: str) -> DataFrame:
+        return super().watch(spark, folder).withColumn(DELIVERY, self._delivery())
+
+    def _delivery(self) -> Column:
+        return F.zeroifnull(F.regexp_extract("file", "[/=](-?[0-9]+)/[^/]*$", 1).try_cast("int"))
 
 
-def _landing_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
+def _landing_reader(spark: SparkSession) -> DataStreamReader:
     # By default Spark would skip a file that lands with a modification time a week older than the newest.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader if max_bytes_per_batch is None else reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 _ORDER_COLUMNS = "seq bigint, batch_no int, ts timestamp_ntz, product_name string, price int, customer_name string"
@@ -81,6 +107,7 @@ TELEMETRY_FILES = TextFeed("telemetry_files")
 REGULAR_ORDERS = Feed("regular_orders", _ORDER_COLUMNS, "seq")
 VIP_ORDERS = Feed("vip_orders", _ORDER_COLUMNS, "seq")
 TEXT_LINES = Feed("text_lines", "seq bigint, batch_no int, ts timestamp_ntz, line string", "seq")
+TEXT_FILES = DeliveredTextFeed("text_files")
 WORD_LINES = Feed("word_lines", "line_id bigint, raw_line string", "line_id")
 DOCUMENTS = Feed("documents", "doc_id bigint, text string", "doc_id")
 OUTBOX = Feed("outbox", "message_id bigint, batch_no int, payload string", "message_id")

@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.session import runs_in_one_process
 from milepost.storage import materialize
@@ -56,8 +55,10 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """Read a table in parallel, split into ranges of the whole-number column `split_by`."""
+        key = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+        bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
+        lowest, highest = self._reader(spark).option("query", bounds).load().first()
         reader = self._reader(spark).option("dbtable", table)
-        lowest, highest = reader.load().agg(F.min(split_by), F.max(split_by)).first()
         if lowest is None:
             return reader.load()
         return reader.options(

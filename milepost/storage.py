@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.session import runs_in_one_process
@@ -85,6 +87,11 @@ class OwnPath(SharedPath):
         file_system.deleteOnExit(path)
 
 
+def open_in_task(qualified: str) -> tuple[FileSystem, str]:
+    """The file system and the path of a `SharedPath.qualified`, for Python workers, which have no JVM."""
+    return FileSystem.from_uri(quote(qualified.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder for intermediate results, which the cluster names in `spark.checkpoint.dir`.
 

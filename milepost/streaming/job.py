@@ -15,12 +15,14 @@ from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.functions.clock import interval_text
 from milepost.functions.columns import ColumnOrName, union_all
 from milepost.session import FAST_ARROW_SETTINGS, default_settings, runs_in_one_process
 from milepost.sinks.tables import AppendTable, KeyedTable, TextLog, ValueLog, read_output
+from milepost.sources.feeds import ARRIVAL
 from milepost.storage import SharedPath, scratch_folder
 
 # The names of a job's main table and of its lines of text, within its output folder.
@@ -92,6 +94,21 @@ class StreamJob:
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(run_batch))
 
+    def in_order(self, stream: DataFrame, handle: Callable[[MicroBatch], None], by: str = ARRIVAL) -> StreamingQuery:
+        """Like `each_batch`, for a job whose result depends on the order of the whole-number column `by`.
+
+        A batch that goes back in that order stops the job, before anything of it is written.
+        """
+
+        def check_and_handle(batch: MicroBatch) -> None:
+            if batch.number == 0:
+                batch.meanwhile(lambda: batch.advance(batch.rows, by))
+            else:
+                batch.advance(batch.rows, by)
+            handle(batch)
+
+        return self.each_batch(stream, check_and_handle)
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.output.names() and not self.checkpoint.names():
             # Batches would be numbered from 0 again, and be taken for repeats of those in the output.
@@ -173,6 +190,15 @@ class MicroBatch:
             return rows
         return union_all(rows, KeyedTable(self.state / name, []).read(before=self.number))
 
+    def advance(self, rows: DataFrame, position: str) -> int | None:
+        """Check that no row lies before the greatest `position` of earlier batches, and return that one."""
+        first, last = rows.agg(F.min(position), F.max(position)).first()
+        reached = self.recall("position")
+        if first is not None and reached is not None and first < reached:
+            raise ValueError(f"the input goes back from {reached} to {first}; files must land in order")
+        self.remember("position", reached if last is None else last)
+        return reached
+
     def remember(self, name: str, value: Any) -> None:
         """Hand a small JSON value on to the next batch."""
         ValueLog(self.state / name).write(value, self.number)

@@ -3,51 +3,79 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import interval_text, micros
 from milepost.functions.columns import ColumnOrName, floor_div, union_all
 from milepost.sinks.tables import AppendTable
+from milepost.sources.feeds import DELIVERY
 from milepost.streaming.job import MicroBatch
+from milepost.streaming.periods import PERIOD, only_periods
+from milepost.streaming.watermarks import advance_watermark
 
-# Periods that are this far apart share a folder, so that faulty clocks can't make folders without end.
-_PERIOD_FOLDERS = 256
+Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def connect(left: DataFrame, right: DataFrame, *, left_period: Column, right_period: Column) -> DataFrame:
-    """Carry two streams with different columns in one, for `continue_join`.
+def connect(left: DataFrame, right: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """Carry two streams with different columns in one. The `shared` columns, which both have, stay accessible."""
 
-    A period is a whole number such as the day. Rows can match only if their periods differ by at most 1.
-    """
-
-    def wrapped(rows: DataFrame, side: str, period: Column) -> DataFrame:
-        folder = F.pmod(period, F.lit(_PERIOD_FOLDERS)).alias("period")
-        return rows.select(F.struct("*").alias(side), F.lit(side).alias("side"), folder)
+    def wrapped(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*shared, F.struct(*rows.drop(*shared).columns).alias(side), F.lit(side).alias("side"))
 
-    return union_all(wrapped(left, "left", left_period), wrapped(right, "right", right_period))
+    return union_all(wrapped(left, "left"), wrapped(right, "right"))
 
 
-def continue_join(batch: MicroBatch, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def continue_join(batch: MicroBatch, join: Join, keys: Sequence[str]) -> DataFrame:
     """The pairs of an inner join that a batch of two connected streams completes.
 
+    The streams share the `keys` and `PERIOD`, and rows can match only if their periods differ by at most 1.
     Both sides are held in a Parquet table, so no pair is lost however far one side lags, and each is found
     once: in the batch that brings the later of its two rows. A batch reads only the held rows of the
-    periods around its own. Where lateness has a limit, `join_recent` also lets go of old rows.
+    periods around its own. Where lateness has a limit, `continue_bounded_join` also lets go of old rows.
     """
-    held = AppendTable(batch.state / "held", partition_by=["side", "period"])
-    held.append(batch.rows, batch.number)
-    new = held.read_batch(batch.number)
+    held, new = AppendTable(batch.state / "held", partition_by=["side"], sort_by=PERIOD), batch.cache(batch.rows)
+    batch.meanwhile(lambda: held.append(new, batch.number))
     if batch.number == 0:
         return join(_side(new, "left"), _side(new, "right"))
 
-    periods = new.agg(F.collect_set("period")).first()[0]
-    nearby = sorted({(period + step) % _PERIOD_FOLDERS for period in periods for step in (-1, 0, 1)})
-    earlier = held.read(before=batch.number).where(F.col("period").isin(nearby))
-    return union_all(
-        join(_side(new, "left"), _side(union_all(earlier, new), "right")),
-        join(_side(earlier, "left"), _side(new, "right")),
+    nearby = F.explode(F.sequence(F.col(PERIOD) - 1, F.col(PERIOD) + 1))
+    wanted = batch.measured(new.select(*keys, PERIOD).distinct().withColumn(PERIOD, nearby))
+    return _new_pairs(join, batch.cache(only_periods(held.read(before=batch.number), wanted)), new)
+
+
+def continue_bounded_join(
+    batch: MicroBatch, join: Join, time: str, reach: int, delay: int
+) -> tuple[DataFrame, DataFrame]:
+    """Like `continue_join`, but late rows are dropped, and rows are held only while they can still find a partner.
+
+    The streams share the delivery and the whole number `time`. A left row can match the right rows from `reach`
+    before its time up to it. The watermark follows the slower stream by `delay`. Returns the pairs, and for each
+    delivery how many rows it `dropped` and how many are `held` after it.
+    """
+    is_left = F.col("side") == "left"
+    watermarks = advance_watermark(batch, batch.rows, time, delay, inputs=[is_left, ~is_left])
+    last_match = F.col(time) + F.when(is_left, 0).otherwise(reach)
+    arriving = batch.rows.withColumn("_status", F.when(watermarks.is_late(time), "late").otherwise("new"))
+    rows = batch.cache(batch.with_carried("held", arriving).withColumn("_freed_by", watermarks.passed_by(last_match)))
+    kept = rows.where("_status != 'late'")
+    batch.carry("held", kept.where(F.isnull("_freed_by")).drop("_freed_by").withColumn("_status", F.lit("held")))
+
+    changes = union_all(
+        rows.selectExpr(DELIVERY, "_status", "int(_status != 'late') AS change"),
+        kept.where(F.isnotnull("_freed_by")).selectExpr(f"_freed_by AS {DELIVERY}", "-1 AS change"),
+    )
+    account = (
+        changes.groupBy(DELIVERY)
+        .agg(
+            F.expr("count_if(_status = 'late') AS dropped"),
+            F.expr("sum(change) AS held"),
+            F.expr("any(_status != 'held') AS due"),
+        )
+        .withColumn("held", F.sum("held").over(Window.orderBy(DELIVERY)))
     )
+    pairs = _new_pairs(join, rows.where("_status = 'held'"), rows.where("_status = 'new'"))
+    return pairs, account.where("due").drop("due")
 
 
 def join_recent(
@@ -81,5 +109,13 @@ def join_recent(
     )
 
 
+def _new_pairs(join: Join, earlier: DataFrame, new: DataFrame) -> DataFrame:
+    return union_all(
+        join(_side(new, "left"), _side(union_all(earlier, new), "right")),
+        join(_side(earlier, "left"), _side(new, "right")),
+    )
+
+
 def _side(connected: DataFrame, side: str) -> DataFrame:
-    return connected.where(F.col("side") == side).select(f"{side}.*")
+    own = connected.where(F.col("side") == side).select("*", f"{side}.*")
+    return own.drop("side", "left", "right", "_status", "_freed_by")

@@ -4,22 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.columns import ColumnOrName, column, union_all
-from milepost.functions.measures import Measures, contributions, partial, summarize
+from milepost.functions.measures import Measures, contributions, highest, partial, summarize, total
 from milepost.operators.folds import Fold, Folded, fold_by_key
 from milepost.operators.frames import LookBack, trailing_rows
 from milepost.operators.running import running
 from milepost.sinks.tables import KeyedTable
-from milepost.streaming.job import ROWS, MicroBatch
+from milepost.streaming.job import ROWS, MicroBatch, StreamJob
+from milepost.streaming.periods import PERIOD, only_periods
 
 
 def continue_totals(batch: MicroBatch, totals: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    """Merge a batch's totals, one row per key, with those of earlier batches. Returns the changed keys."""
-    state = KeyedTable(batch.state / "totals", keys)
+    """Merge a batch's totals, one row per key, with those of earlier batches. Returns the changed keys.
+
+    One of the keys is `PERIOD`, and only the stored totals of the batch's periods are read.
+    """
+    state = KeyedTable(batch.state / "totals", keys, sort_by=PERIOD)
     totals = batch.measured(totals)
     if batch.number > 0:
-        earlier = state.look_up(totals, before=batch.number)
+        changed = totals.select(*keys)
+        earlier = state.read(before=batch.number, narrow=lambda stored: only_periods(stored, changed))
         totals = batch.cache(summarize(union_all(totals, earlier), keys, partial(measures)))
     batch.meanwhile(lambda: state.upsert(totals, batch.number))
     return totals
@@ -66,24 +72,15 @@ def revise_trailing_rows(
 
     No row waits. It is written at once, and written again if a late row later lands within `reach` before
     it. Keys aren't null, and together with `order` they identify a row. `period` is a coarse form of the
-    order, such as the minute: stored rows are scanned, but only those in periods next to new rows are
-    sorted and computed again.
+    order, such as the hour, and is stored as `PERIOD`. Only the periods next to new rows are read again.
     """
-    table = KeyedTable(batch.output / ROWS, [*keys, *order])
+    table = KeyedTable(batch.output / ROWS, [*keys, *order], sort_by=PERIOD)
+    rows = rows.withColumn(PERIOD, column(period))
+    wanted = _periods_within_reach(batch, rows, keys, reach)
     sequence = rows.withColumn("_is_new", F.lit(True))
     if batch.number > 0:
-        place = [*keys, "_period"]
-
-        def near_new_rows(stored: DataFrame) -> DataFrame:
-            periods = union_all(sequence, stored).groupBy(*keys, column(period).alias("_period"))
-            # Every period has a row, so `reach` periods on either side hold at least `reach` rows.
-            around = Window.partitionBy(*keys).orderBy("_period").rowsBetween(-reach, reach)
-            flagged = periods.agg(F.max("_is_new").alias("_is_new"))
-            wanted = flagged.withColumn("_near", F.max("_is_new").over(around)).where("_near").select(*place)
-            return stored.withColumn("_period", column(period)).join(batch.measured(wanted), place, "left_semi")
-
-        neighbours = table.read(before=batch.number, narrow=near_new_rows).select(*rows.columns)
-        sequence = batch.cache(union_all(sequence, neighbours))
+        neighbours = table.read(before=batch.number, narrow=lambda stored: only_periods(stored, batch.measured(wanted)))
+        sequence = batch.cache(union_all(sequence, neighbours.select(*rows.columns)))
 
     def look_back_and_flag(window: WindowSpec) -> dict:
         return {**look_back(window), "_changed": F.max("_is_new").over(window.rowsBetween(-reach, 0))}
@@ -92,22 +89,43 @@ def revise_trailing_rows(
     table.upsert(revised.where("_changed").drop("_is_new", "_changed"), batch.number)
 
 
-def first_arrivals(stream: DataFrame, identity: Sequence[str], arrival: str) -> DataFrame:
-    """Of the rows with equal `identity`, pass on only the one with the least `arrival`. Use update mode.
+def append_first_arrivals(job: StreamJob, stream: DataFrame, arrival: str) -> StreamingQuery:
+    """Of the rows that are equal except for their unique `arrival`, append only the first to the job's table.
 
     `dropDuplicates` would keep any one of the copies within a micro-batch, and shuffle them all. This
-    aggregate merges copies before the shuffle, and passes a row on only in the batch that first saw it.
-    It remembers every identity, so a copy is recognised however late it comes.
+    aggregate merges copies before the shuffle. It remembers every row, so a copy is recognised however late it
+    comes. A row is new if its first arrival lies beyond all arrivals of earlier batches.
     """
-    others = [name for name in stream.columns if name not in identity]
-    seen_in_one_batch = F.min("_batch_time") == F.max("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*identity)
-        .agg(seen_in_one_batch.alias("_is_new"), *(F.min_by(name, arrival).alias(name) for name in others))
-        .where("_is_new")
-        .select(*stream.columns)
-    )
+
+    def append_new(batch: MicroBatch) -> None:
+        seen = batch.cache(batch.rows)
+        reached = batch.advance(seen, "_last_arrival")
+        batch.append((seen if reached is None else seen.where(F.col(arrival) > reached)).select(*stream.columns))
+
+    copies = stream.groupBy(*stream.drop(arrival).columns)
+    arrivals = copies.agg(F.min(arrival).alias(arrival), F.max(arrival).alias("_last_arrival"))
+    return job.each_batch(arrivals, append_new, "update")
+
+
+def _periods_within_reach(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The keys and periods that hold the new rows and the `reach` rows on either side of them.
+
+    A neighbour may lie any time away. So the state is a calendar: for each key, its number of rows per period.
+    """
+    calendar = KeyedTable(batch.state / "calendar", keys)
+    periods = rows.select(*keys, PERIOD, F.lit(1).cast("long").alias("_rows"), F.lit(True).alias("_is_new"))
+    if batch.number > 0:
+        periods = union_all(periods, _earlier_state(batch, calendar, rows).select(*keys, F.inline("periods")))
+    periods = batch.cache(summarize(periods, [*keys, PERIOD], {"_rows": total("_rows"), "_is_new": highest("_is_new")}))
+    listed = periods.groupBy(*keys).agg(F.collect_list(F.struct(PERIOD, "_rows")).alias("periods"))
+    batch.meanwhile(lambda: calendar.upsert(listed, batch.number))
+
+    for side, direction in (("_after", F.asc), ("_before", F.desc)):
+        so_far = Window.partitionBy(*keys).orderBy(direction(PERIOD))
+        counted = periods.withColumn("_passed", F.sum("_rows").over(so_far))
+        at_new_rows = F.max(F.when(F.col("_is_new"), F.col("_passed"))).over(so_far)
+        periods = counted.withColumn(side, F.col("_passed") - F.col("_rows") - at_new_rows < reach)
+    return periods.where("_after OR _before").select(*keys, PERIOD)
 
 
 def _earlier_state(batch: MicroBatch, state: KeyedTable, rows: DataFrame) -> DataFrame:

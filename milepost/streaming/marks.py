@@ -18,6 +18,7 @@ def continue_flush(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], meas
     a mark is carried on too, with what it has flushed as a single record, and is returned again until the
     records have caught up. So write the result by `mark_id`.
     """
+    batch.advance(rows.where(F.isnull("mark_id")), "position")
     unsettled = batch.with_carried("unsettled", rows)
     flushes = flush_by_marks(unsettled, keys, measures)
     reached = max({batch.recall("reached"), flushes.last_position} - {None}, default=None)

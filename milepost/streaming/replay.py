@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.sources.feeds import DELIVERY, Feed
+from milepost.sources.feeds import DELIVERY, DeliveredTextFeed, Feed
 from milepost.storage import scratch_folder
 from milepost.streaming.job import StreamJob
 
@@ -80,6 +80,26 @@ def arrivals(
         yield streams
 
 
+def replay_text(
+    lines: DataFrame, feed: DeliveredTextFeed, start: Callable[..., StreamingQuery], batches: int = 1
+) -> StreamJob:
+    """Like `replay`, for rows of a delivery number and a line, which land as bare text files, a folder per delivery."""
+    spark = lines.sparkSession
+    job, folder = StreamJob.scratch(spark), scratch_folder(spark)
+    waiting, landing = folder / "waiting", folder / "landing"
+    lines.write.partitionBy(DELIVERY).text(waiting.uri)
+    names = (name for name in waiting.names() if name.startswith(DELIVERY))
+    deliveries = sorted(names, key=lambda name: int(name.partition("=")[2]))
+    # With a file to read, the job creates its output even if there are no lines.
+    (landing / "empty.txt").write_text("")
+    each = max(1, -(-len(deliveries) // batches))
+    for first in range(0, max(len(deliveries), 1), each):
+        for name in deliveries[first : first + each]:
+            (waiting / name).rename(landing / name)
+        start(job, feed.watch(spark, landing.uri)).awaitTermination()
+    return job
+
+
 def _step(rows: DataFrame, column: str, batches: int | None) -> Column:
     """Number about equally large stretches of a column's values, or else each value on its own."""
     if batches is None:

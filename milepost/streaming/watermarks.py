@@ -4,30 +4,25 @@ Spark's own watermark advances with each micro-batch, drops late rows only one b
 read in a query. What it closes or drops therefore depends on how files happened to be grouped. Here the
 watermark follows the delivery numbers in the data, so a job that catches up on ten deliveries in one
 micro-batch gives the same rows as one that saw them land one by one. Deliveries must land whole and in
-rising order.
+rising order; a job stops with an error rather than judge rows by the wrong watermark.
 
 Event time is a whole number, such as epoch milliseconds, and all durations are in its unit. A time is
 late, or passed, when it is at or below the watermark.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import ColumnOrName, column, filled, floor_div, floor_to
+from milepost.functions.columns import ColumnOrName, column, count_below, filled, floor_div, floor_to, whole_numbers
 from milepost.functions.measures import Measures, contributions, count, partial, summarize
+from milepost.operators.windows import SESSION_PIECE, merge_sessions, session_bounds, session_pieces
 from milepost.sources.feeds import DELIVERY
 from milepost.streaming.job import MicroBatch
 from milepost.streaming.keyed import continue_running
 
-# The watermarks of a micro-batch become constants in its plan.
-MAX_DELIVERIES_PER_BATCH = 1000
-
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Watermarks:
@@ -38,11 +33,11 @@ class Watermarks:
 
     def on_arrival(self) -> Column:
         """The watermark that the deliveries before a row's own have left."""
-        return _by_delivery(dict(zip(self.after, [self.initial, *self.after.values()])))
+        return self._by_delivery([self.initial, *self.after.values()])
 
     def after_delivery(self) -> Column:
         """The watermark after a row's own delivery."""
-        return _by_delivery(self.after)
+        return self._by_delivery(list(self.after.values()))
 
     def is_late(self, time: ColumnOrName) -> Column:
         """Whether the watermark had passed `time` when the row arrived. Never null."""
@@ -50,8 +45,11 @@ class Watermarks:
 
     def passed_by(self, time: ColumnOrName) -> Column:
         """The first delivery of this batch after which the watermark has passed `time`; null if none."""
-        passed = (F.when(column(time) <= mark, delivery) for delivery, mark in self.after.items())
-        return F.coalesce(*passed, F.lit(None).cast("int"))
+        known = {delivery: mark for delivery, mark in self.after.items() if mark is not None}
+        return F.get(whole_numbers(list(known)), count_below(list(known.values()), time)).cast("int")
+
+    def _by_delivery(self, marks: Sequence[int | None]) -> Column:
+        return F.get(whole_numbers(marks), count_below(list(self.after), DELIVERY))
 
 
 def advance_watermark(
@@ -63,9 +61,7 @@ def advance_watermark(
     then follows the slowest, and there is none until all have sent a time.
     """
     times = [F.when(is_input, column(time)) for is_input in inputs] if inputs else [column(time)]
-    deliveries = rows.groupBy(DELIVERY).agg(*map(F.max, times)).take(MAX_DELIVERIES_PER_BATCH + 1)
-    if len(deliveries) > MAX_DELIVERIES_PER_BATCH:
-        raise ValueError(f"a micro-batch may hold at most {MAX_DELIVERIES_PER_BATCH} deliveries")
+    deliveries = rows.groupBy(DELIVERY).agg(*map(F.max, times)).collect()
 
     def watermark(newest: Sequence[int | None]) -> int | None:
         return None if None in newest else min(newest) - delay
@@ -74,9 +70,8 @@ def advance_watermark(
     initial, after = watermark(newest), {}
     for delivery, *delivered in sorted(deliveries):
         if last_delivery is not None and delivery <= last_delivery:
-            _log.warning("rows of delivery %d came out of turn, and meet a newer watermark than its others", delivery)
-        else:
-            last_delivery = delivery
+            raise ValueError(f"delivery {delivery} came in parts or after {last_delivery}; it must land whole")
+        last_delivery = delivery
         newest = [max(set(pair) - {None}, default=None) for pair in zip(newest, delivered)]
         after[delivery] = watermark(newest)
     batch.remember("watermark", (last_delivery, newest))
@@ -111,6 +106,29 @@ def close_windows(
     return windows.withColumn("closed_by", closed_by).where(filled("closed_by"))
 
 
+def close_sessions(
+    batch: MicroBatch,
+    rows: DataFrame,
+    watermarks: Watermarks,
+    keys: Sequence[str],
+    time: str,
+    gap: int,
+    measures: Measures,
+) -> DataFrame:
+    """The sessions that the watermark leaves a whole `gap` behind in this batch, each returned exactly once.
+
+    Returns the keys, `first_time`, `last_time`, the measures and the delivery the session was `closed_by`.
+    Late rows are dropped, so no closed session can grow. The state is one row per open session.
+    """
+    pieces = session_pieces(rows.where(~watermarks.is_late(time)), keys, time, gap, measures).drop(SESSION_PIECE)
+    piece = floor_div("first_time", gap).alias(SESSION_PIECE)
+    merged = summarize(batch.with_carried("open", pieces), [*keys, piece], {**session_bounds(), **partial(measures)})
+    sessions = batch.cache(merge_sessions(batch.cache(merged), keys, gap, measures))
+    closed_by = watermarks.passed_by(F.col("last_time") + gap)
+    batch.carry("open", sessions.where(closed_by.isNull()))
+    return sessions.withColumn("closed_by", closed_by).where(filled("closed_by"))
+
+
 def release_in_order(
     batch: MicroBatch,
     rows: DataFrame,
@@ -161,8 +179,3 @@ def detect_silences(
     batch.carry("timers", stretches.where(~is_due).select(*keys, still_needed))
     is_cancelled = F.coalesce(F.col("next_time") <= timer, F.lit(False))
     return stretches.where(is_due & ~is_cancelled).select(*keys, "last_time")
-
-
-def _by_delivery(marks: Mapping[int, int | None]) -> Column:
-    cases = (F.when(F.col(DELIVERY) == delivery, mark) for delivery, mark in marks.items())
-    return F.coalesce(*cases, F.lit(None).cast("long"))

@@ -10,6 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from milepost import plans
+
+
+def expected_sql() -> dict[str, str]:
+    """The contents of the `.sql` files beside the reports, by name."""
+    return {file.stem: file.read_text(encoding="utf-8") for file in Path(plans.__file__).parent.rglob("*.sql")}
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""

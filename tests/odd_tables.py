@@ -27,6 +27,7 @@ ACCENTED = ["caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE AC
 NAMES = ["", " a", "a ", "A", "null", "\\N", 'say "hi", ok', "two\nlines\r\n", *ACCENTED, "小明", "x" * 3000, None]
 WORDS = ["The", "don't", "a_b", "42", "İx", "\N{KELVIN SIGN}elvin", *ACCENTED, "слово", "云潮", "😀", "a\xa0b", "--"]
 CSV_LINES = ["", " ", "a ", '"a"', '""', '""""', '"a,b"', "a,b", 'a"b', '"a', '"a"b"', "#", "\\", "null", "a\nb"]
+CSV_LINES = ["\ufeffa", "\uffffNULL", *CSV_LINES]
 TELEMETRY_LINES = [
     "1,50,10.5,1741485300000",
     "007,-0,0,0",

@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from milepost.cli import STREAM_JOBS, build_parser, main
-from milepost.plans import expected_sql
 from milepost.plans.orders.running import product_store
 from milepost.sinks.tables import read_output
 from milepost.sources.catalog import scratch_database
 from milepost.sources.feeds import CAR_READINGS, OUTBOX, REGULAR_ORDERS, VIP_ORDERS
+from milepost.streaming.backlog import Entry, cut_backlog
 from milepost.streaming.job import StreamJob
-from tests.comparison import run_sql
-from tests.odd_tables import write_rows
+from tests.comparison import assert_same_rows, expected_sql, run_sql
+from tests.odd_tables import DELIVERIES, odd_rows, write_rows
 
 
 @pytest.fixture
@@ -45,6 +45,59 @@ def test_a_job_takes_its_options_and_resumes(spark, tmp_path, folders):
     assert line.value.startswith("current timestamp:") and line.value.endswith(", (7,60,3.0,400)")
 
 
+@pytest.mark.parametrize(
+    "job, report, feeds",
+    [
+        ("running-spend", "running_sum", [REGULAR_ORDERS]),
+        ("closed-hours", "multi_input_window", [REGULAR_ORDERS, VIP_ORDERS]),
+    ],
+)
+def test_a_limit_on_batches_cuts_only_between_deliveries(spark, odd_tables, tmp_path, folders, job, report, feeds):
+    for feed in feeds:
+        # Each delivery lands in three interleaved files, and the last one first.
+        for delivery in reversed(DELIVERIES):
+            rows = [row for row in odd_rows()[feed] if row[1] == delivery]
+            for part, name in enumerate([f"{delivery}.parquet", f"{delivery}/a.parquet", f"[{delivery}], b.parquet"]):
+                write_rows(tmp_path / feed.name / name, feed, rows[part::3])
+    inputs = [f"--{feed.name.replace('_', '-')}={tmp_path / feed.name}" for feed in feeds]
+    for _ in range(2):
+        main(["stream", job, *inputs, *folders, "--max-batch-bytes=1"])
+    assert len(list((tmp_path / "output/rows").glob("micro_batch=*"))) == len(DELIVERIES)
+    assert_same_rows(read_output(spark, str(tmp_path / "output/rows")), run_sql(expected_sql()[report], odd_tables))
+
+
+def test_deliveries_that_overlap_in_their_order_of_arrival_stay_in_one_batch():
+    spans = [(0, 0, 9), (1, 20, 29), (2, 30, 39), (3, 15, 49), (4, 50, 59), (5, 60, 69)]
+    entries = [Entry(delivery, first, delivery, last, 10, str(delivery), "feed") for delivery, first, last in spans]
+    assert ["".join(entry.name for entry in step) for step in cut_backlog(entries, max_bytes=20)] == ["0", "123", "45"]
+
+
+def test_words_in_plain_text_files_are_counted_on_after_a_restart(spark, tmp_path, folders):
+    command = ["stream", "file-word-count", "--text-files", str(tmp_path / "in"), *folders, "--max-batch-bytes=1"]
+    (tmp_path / "in/4").mkdir(parents=True)
+    for name, text in (("verse.txt", "To be\nor"), ("4/more.txt", "TO")):
+        (tmp_path / "in" / name).write_text(text)
+        main(command)
+    counts = read_output(spark, str(tmp_path / "output/rows")).drop("text_line")
+    assert sorted(counts.collect()) == [("be", 1, 0), ("or", 1, 0), ("to", 1, 0), ("to", 2, 4)]
+    assert ("单词：to，数量:2",) in spark.read.text(str(tmp_path / "output/lines")).collect()
+
+
+def test_the_answer_of_a_job_is_a_plain_table_that_each_run_replaces(spark, tmp_path, folders):
+    command = ["stream", "session-pieces", f"--car-readings={tmp_path}/in", *folders, f"--answer={tmp_path}/answer"]
+    for times, sessions in (([0, 8], [(0, 0), (8000, 8000)]), ([4], [(0, 8000)])):
+        write_rows(tmp_path / f"in/{len(times)}.parquet", CAR_READINGS, [(n, 0, 7, 1, 0.0, 1000 * n) for n in times])
+        main([*command, "--gap=5"])
+        answer = spark.read.parquet(f"{tmp_path}/answer")
+        assert sorted(answer.select("first_ts_ms", "last_ts_ms").collect()) == sessions
+
+
+def test_visits_end_at_the_gap_that_is_asked_for(spark, odd_tables, tmp_path):
+    inputs = [f"--fixes={odd_tables}/car_positions.parquet", f"--areas={odd_tables}/geo_areas.parquet"]
+    main(["batch", "area-visits", *inputs, "--output", str(tmp_path), "--max-gap=0"])
+    assert spark.read.parquet(str(tmp_path)).select("dwell_seconds").distinct().collect() == [(0,)]
+
+
 def test_a_job_that_keeps_running_takes_new_files_and_stops_on_request(spark, tmp_path, folders):
     (tmp_path / "in").mkdir()
 
@@ -98,6 +151,12 @@ def test_counting_csv_words_appends_and_sets_malformed_lines_aside(spark, tmp_pa
         main(command)
         main(command)
         assert sorted(spark.table("word_counts").collect()) == [("Hello", 2)] * 2 + [("hello", 1)] * 2
+        elsewhere = [*command[:-1], str(tmp_path / "other output")]
+        with pytest.raises(ValueError, match="choose another name"):
+            main(elsewhere)
+        for _ in range(2):
+            main([*elsewhere, "--table", "other_counts"])
+        assert spark.table("other_counts").count() == spark.table("word_counts").count() == 4
     assert spark.read.text(str(tmp_path / "out/malformed")).collect() == [('"unclosed',)] * 2
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
 from milepost.operators.lifecycle import map_with_resource
-from milepost.plans.messages.delivery import MESSAGE, start_delivery, with_outage
+from milepost.plans.messages.delivery import MESSAGE, start_delivery
 from milepost.sinks.concurrent import ConcurrentSink, process_concurrently
 from milepost.sinks.receivers import DocumentStore, Journal
 from milepost.sources.feeds import OUTBOX
@@ -74,7 +74,17 @@ def test_only_the_failed_batch_is_delivered_again(spark, tmp_path):
     def deliver(sink: ConcurrentSink) -> None:
         start_delivery(job, OUTBOX.watch(spark, str(tmp_path / "outbox")), sink).awaitTermination()
 
-    unreliable = ConcurrentSink(with_outage(journal.open, from_message_id=150))
+    @contextmanager
+    def open_unreliable(task):
+        def process_or_fail(message) -> None:
+            if message.message_id >= 150:
+                raise ConnectionError("the receiver is down")
+            process(message)
+
+        with journal.open(task) as process:
+            yield process_or_fail
+
+    unreliable = ConcurrentSink(open_unreliable)
     write_rows(tmp_path / "outbox/first.parquet", OUTBOX, [(number, 0, "text") for number in range(100)])
     deliver(unreliable)
     write_rows(tmp_path / "outbox/second.parquet", OUTBOX, [(number, 1, "text") for number in range(100, 200)])

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators.clusters import k_means
-from milepost.plans import expected_sql
 from milepost.plans.orders.hourly import approx_hourly_customers
 from milepost.plans.positions.density import approx_cars_per_cell
 from milepost.plans.telemetry.anomalies import driving_anomaly_scores, stretches
@@ -20,7 +19,7 @@ from milepost.plans.words.streams import approx_frequent_words, start_frequent_w
 from milepost.sinks.tables import read_output
 from milepost.sources.feeds import CAR_POSITIONS, CAR_READINGS, TEXT_LINES, TRIPS
 from milepost.streaming.replay import replay
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, expected_sql, run_sql
 from tests.odd_tables import write_tables
 
 SQL = expected_sql()

@@ -178,14 +178,16 @@ def test_a_car_that_often_stands_still_for_whole_slices_is_folded_in_parallel_to
 
 
 def test_an_associative_reduce_runs_in_parallel_though_it_never_forgets(long_drive):
-    last_and_sum = AssociativeReduce(["seq", "speed"], lambda one, other: {**other, "speed": one["speed"] + other["speed"]})
-    folded = fold_by_key(long_drive, ["car"], ["seq"], last_and_sum)
+    def last_and_sum(one: dict, other: dict) -> dict:
+        return {"seq": other["seq"], "speed": one["speed"] + other["speed"]}
+
+    folded = fold_by_key(long_drive, ["car"], ["seq"], AssociativeReduce(["seq", "speed"], last_and_sum))
     assert folded.states().first()[STATE] == (long_drive.agg(F.max("seq"), F.sum("speed")).first(), 40 * WARM_UP_ROWS)
     assert tasks_of_the_hot_key(folded) > 10
 
 
 def test_an_odometer_with_100_000_values_per_threshold_is_still_folded_in_slices(spark):
-    rows = spark.range(900_000).selectExpr("0 AS car", "id AS seq", "7 AS speed", "id / 2048 AS distance", "id AS ts_ms")
+    rows = spark.range(900_000).selectExpr("0 car", "id seq", "7 speed", "id / 2048 AS distance", "id AS ts_ms")
     folded = fold_by_key(rows, ["car"], ["seq"], top_speed_fold(30))
     results = folded.rows.select("seq", "_output.top.seq").collect()
     assert sorted(row for row in results if row[1]) == [(102_401 * n, 102_401 * n - 29) for n in range(1, 9)]

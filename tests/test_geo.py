@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geo import CITY, Box, Grid, Point, distance_km, heading, legacy_distance_km, legacy_heading
 from milepost.functions.registry import register_geofence
-from milepost.operators.areas import label_with_smallest_area
+from milepost.operators.areas import join_areas, label_with_smallest_area
 from milepost.operators.graphs import flow_rank, shortest_paths
 from milepost.operators.regions import label_regions
 from milepost.operators.routes import count_route_cells
 from milepost.sources.feeds import CAR_POSITIONS, GEO_AREAS
-from tests.comparison import assert_same_rows
+from tests.comparison import plan_of
 
 POINT, START, END = Point(), Point("lon1", "lat1"), Point("lon2", "lat2")
 TRIP = "lon1 float, lat1 float, lon2 float, lat2 float"
@@ -93,12 +93,18 @@ def test_routes(spark, start, end, cells, legacy_cells):
     assert dict(count_route_cells(twice, START, END, CITY, legacy=True).collect()) == dict.fromkeys(legacy_cells, 2)
 
 
-@pytest.mark.parametrize("which_areas", ["true", "false"])
-def test_too_many_areas_for_a_lookup_are_joined_with_the_same_result(spark, odd_tables, which_areas):
-    fixes, areas = CAR_POSITIONS.read(spark, odd_tables), GEO_AREAS.read(spark, odd_tables).where(which_areas)
-    options = {"point_id": "seq", "labels": ["area_id", "area_name"]}
-    looked_up = label_with_smallest_area(fixes, areas, POINT, **options)
-    assert_same_rows(label_with_smallest_area(fixes, areas, POINT, **options, max_lookup_areas=-1), looked_up.toArrow())
+@pytest.mark.parametrize("count", [0, 5000])
+def test_any_number_of_areas_is_looked_up_per_task_with_the_result_of_a_join(spark, odd_tables, count):
+    fixes = CAR_POSITIONS.read(spark, odd_tables)
+    strips = spark.range(100, 100 + count).selectExpr(
+        "id AS area_id", "-74.01D + id / 3e5 AS west", "west + id % 7 / 1e4 AS east", "40.7D south", "40.8D north"
+    )
+    areas = strips.unionByName(GEO_AREAS.read(spark, odd_tables).limit(count), allowMissingColumns=True)
+    looked_up = label_with_smallest_area(fixes, areas, POINT, point_id="seq", labels=["area_id"])
+    smallest = F.expr("min(((east - west) * (north - south), area_id)).area_id")
+    joined = join_areas(fixes, areas, POINT).groupBy("seq").agg(F.count("*"), smallest)
+    assert sorted(looked_up.where("areas > 0").collect()) == sorted(joined.collect())
+    assert looked_up.count() == fixes.count() and "MapInArrow" in plan_of(looked_up)
 
 
 def test_regions_are_joined_across_tiles_but_not_around_the_edge(spark):

@@ -12,7 +12,9 @@ from milepost.operators.intervals import aggregate_intervals
 from milepost.operators.salting import salted_join
 from milepost.plans import reports
 from milepost.session import default_settings
+from milepost.sources.feeds import CAR_READINGS
 from tests.comparison import assert_same_rows, plan_of
+from tests.event_log import rows_read_by
 
 REPORTS = reports()
 
@@ -50,6 +52,13 @@ def test_number_of_shuffles(spark, small_tables, name, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(REPORTS[name](spark, small_tables)))) == shuffles
 
 
+@pytest.mark.usefixtures("hot_keys_cut")
+@pytest.mark.parametrize("name", ["time_sort", "running_max_by_last"])
+def test_cutting_a_hot_key_costs_only_one_more_scan(spark, odd_tables, tmp_path, name):
+    rows_read = rows_read_by(lambda: REPORTS[name](spark, odd_tables).collect(), spark, tmp_path / "log")
+    assert rows_read == 2 * CAR_READINGS.read(spark, odd_tables).count()
+
+
 def test_a_salted_join_spreads_keys_that_are_hot_on_either_side(spark):
     left = spark.range(60_000).selectExpr("id AS a", "if(id % 2 = 0, 1, id) AS key")
     right = spark.range(60_000).selectExpr("id AS b", "if(id % 2 = 0, 3, id) AS key")

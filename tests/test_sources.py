@@ -12,7 +12,7 @@ from milepost.functions.registry import register_python_table_function
 from milepost.plans.messages.relay import ALERT_SCHEMA, start_speeding_relay
 from milepost.plans.words.counts import table_function
 from milepost.sources.catalog import InsertSet, create_table, scratch_database, temporary_tables
-from milepost.sources.csv import create_csv_table, scan_csv
+from milepost.sources.csv import NULL_MARKER, create_csv_table, insert_csv, read_csv_table, scan_csv
 from milepost.sources.feeds import TEXT_LINES
 from milepost.sources.jdbc import Database
 from milepost.sources.topics import Topic
@@ -41,11 +41,12 @@ def test_scanning_csv_tells_sound_lines_from_others(spark, tmp_path):
 
 def test_a_csv_table_gives_back_any_text(spark, tmp_path):
     texts = ["".join(letters) for size in range(4) for letters in product('",\\\r\n a\0#', repeat=size)]
-    rows = [(text, number, text) for number, text in enumerate([*texts, None, "null", "NULL", "\\N"])]
+    texts = ["\ufeffa", *texts, None, "null", "NULL", "\\N", NULL_MARKER, NULL_MARKER[0], NULL_MARKER[0] + NULL_MARKER]
+    rows = [(text, number or None, text) for number, text in enumerate(texts)]
     with scratch_database(spark):
         create_csv_table(spark, "texts", "a string, number int, b string", str(tmp_path))
-        spark.createDataFrame(rows, "x string, y int, z string").write.insertInto("texts")
-        assert Counter(spark.table("texts").collect()) == Counter(rows)
+        insert_csv(spark.createDataFrame(rows, "x string, y int, z string"), "texts")
+        assert Counter(read_csv_table(spark, "texts").collect()) == Counter(rows)
 
 
 def test_only_the_own_session_sees_a_temporary_table(spark, tmp_path):

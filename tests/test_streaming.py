@@ -9,16 +9,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from milepost.plans import expected_sql, reports
-from milepost.plans.orders import discounts, hourly, wall_clock
+from milepost.plans import reports
+from milepost.plans.orders import discounts, hourly, running, wall_clock
 from milepost.plans.positions import tracks
-from milepost.plans.positions.speeds import start_speed_join
-from milepost.plans.telemetry import completeness, windows
-from milepost.sources.feeds import CAR_MARKS, CAR_POSITIONS, CAR_READINGS, REGULAR_ORDERS, VIP_ORDERS, Feed
+from milepost.plans.positions.speeds import ACCOUNT, start_bounded_speed_join, start_speed_join
+from milepost.plans.telemetry import completeness, ingest, speeds, windows
+from milepost.plans.trips import places
+from milepost.plans.words import streams
+from milepost.sinks.tables import read_output
+from milepost.sources.feeds import (
+    CAR_MARKS,
+    CAR_POSITIONS,
+    CAR_READINGS,
+    REGULAR_ORDERS,
+    TEXT_LINES,
+    TRIPS,
+    VIP_ORDERS,
+    Feed,
+)
 from milepost.streaming.job import LINES, StreamJob
 from milepost.streaming.replay import replay
 from milepost.streaming.timers import stop_when_drained
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, expected_sql, run_sql
+from tests.event_log import rows_read_by
 from tests.odd_tables import EPOCH, write_rows
 
 MINUTE_MS = 60_000
@@ -141,13 +154,92 @@ def test_a_silence_alert_does_not_wait_for_the_silent_car(landing):
     assert alerts.run([reading(1, 2, 5 * MINUTE_MS), reading(1, 3, 5 * MINUTE_MS + 1)]) == [(1, 0, 5 * MINUTE_MS)]
 
 
-def test_a_delivery_that_lands_in_parts_is_reported_and_loses_nothing(landing, caplog):
+def test_a_delivery_that_lands_in_parts_is_refused_rather_than_misjudged(landing):
     routing = landing(tracks.start_late_routing, CAR_POSITIONS)
     routing.run([(1, 0, 7, at(100), None, None)])
-    assert "out of turn" not in caplog.text
-    assert len(routing.run([(2, 0, 7, at(5), None, None)])) == 1
-    assert routing.job.result(tracks.SIDE_OUTPUT).select("seq", "status").collect() == [(2, "late")]
-    assert "delivery 0 came out of turn" in caplog.text
+    with pytest.raises(StreamingQueryException, match="delivery 0 came in parts"):
+        routing.run([(2, 0, 7, at(5), None, None)])
+    assert routing.job.result(tracks.SIDE_OUTPUT).isEmpty()
+
+
+@pytest.mark.parametrize("start", [speeds.start_running_smoothing, ingest.start_resend_removal])
+def test_input_that_goes_back_in_its_order_of_arrival_is_refused(landing, start):
+    job = landing(start, CAR_READINGS)
+    before = job.run([(5, 0, 7, 10, None, None)])
+    with pytest.raises(StreamingQueryException, match="goes back from 5 to 4"):
+        job.run([(4, 1, 7, 20, None, None), (6, 1, 7, 30, None, None)])
+    assert job.job.result().collect() == before
+
+
+def test_one_batch_may_hold_any_number_of_deliveries(landing):
+    readings = [(2 * n + late, n, 7, None, None, 10 * n - 15 * late) for n in range(1200) for late in (0, 1)]
+    log = landing(completeness.start_watermark_log, CAR_READINGS).run(readings)
+    assert log == [(n, 2, 0, 10 * n - 1, min(n, 1)) for n in range(1200)]
+
+
+def test_counts_and_leaders_are_written_as_labelled_lines(spark, tmp_path):
+    def lines_of(start, feed, rows) -> list[str]:
+        job = Landing(spark, tmp_path / feed.name, start, feed)
+        job.run(rows)
+        return sorted(row.value for row in spark.read.text((job.job.output / LINES).uri).collect())
+
+    counts = lines_of(streams.start_running_word_count, TEXT_LINES, [(1, 0, None, "To be, to")])
+    assert counts == ["单词：be，数量:1", "单词：to，数量:1", "单词：to，数量:2"]
+    orders = [(1, 0, None, "lamp", 30, "Ann"), (2, 0, None, "lamp", 30, "Bo"), (3, 0, None, "lamp", 40, None)]
+    leaders = ["产品名称：lamp，购买价格：30，倒霉蛋：Ann"] * 2 + ["产品名称：lamp，购买价格：40，倒霉蛋：null"]
+    assert lines_of(running.start_top_prices, REGULAR_ORDERS, orders) == leaders
+
+
+def test_a_session_is_published_once_when_it_has_ended_and_is_then_forgotten(spark, landing):
+    def readings(delivery: int, car: int, *seconds: int) -> list[tuple]:
+        return [(second, delivery, car, second, None, 1000 * second) for second in seconds]
+
+    sessions = landing(windows.start_finished_sessions, CAR_READINGS)
+    assert sessions.run(readings(0, 7, 0, 120) + readings(0, 8, 659)) == []
+    bridged = [(7, 0, 120_000, 3, 120, 1)]
+    assert sessions.run(readings(1, 7, 59, 60) + readings(1, 8, 780)) == bridged
+    still_open = read_output(spark, (sessions.job.checkpoint / "tables" / "open").uri)
+    assert [row.car_id for row in still_open.collect()] == [8, 8]
+
+
+def test_the_bounded_join_drops_late_rows_and_frees_what_can_match_no_more(spark, landing):
+    def fix(delivery: int, minute: int) -> tuple:
+        return minute, delivery, 7, at(minute), None, None
+
+    def reading(delivery: int, minute: int) -> tuple:
+        return minute, delivery, 7, None, None, minute * MINUTE_MS - 1000
+
+    join = landing(start_bounded_speed_join, CAR_POSITIONS, CAR_READINGS)
+    assert join.run([fix(0, 1), fix(0, 2), fix(0, 90)], []) == []
+    join.run([], [reading(1, 1), reading(1, 50)])
+    pairs = join.run([fix(2, 200)], [reading(2, 2), reading(2, 90), reading(2, 200)])
+    assert [(row.fix_seq, row.joined_by) for row in pairs] == [(1, 1), (90, 2), (200, 2)]
+    assert sorted(join.job.result(ACCOUNT).collect()) == [(0, 0, 3), (1, 0, 2), (2, 1, 2)]
+    assert read_output(spark, (join.job.checkpoint / "tables" / "held").uri).count() == 2
+
+
+@pytest.mark.parametrize(
+    "start, feeds",
+    [
+        (start_speed_join, [CAR_POSITIONS, CAR_READINGS]),
+        (windows.start_moving_mean_speeds, [CAR_READINGS]),
+        (tracks.start_fence_watch, [CAR_POSITIONS]),
+        (places.start_popular_places, [TRIPS]),
+    ],
+)
+def test_a_small_batch_reads_only_the_neighbouring_periods_of_a_long_history(spark, tmp_path, landing, start, feeds):
+    def rows(feed: Feed, numbers: range, shift: int) -> list[tuple]:
+        values = {
+            CAR_POSITIONS: lambda minute: (at(minute), -74.0, 40.75),
+            CAR_READINGS: lambda minute: (50, 0.0, minute * MINUTE_MS),
+            TRIPS: lambda minute: (at(3 * minute), at(3 * minute), -74.0, 40.75, -74.0, 40.75),
+        }[feed]
+        return [(number, 0, number % 20, *values(number - shift)) for number in numbers]
+
+    job, history = landing(start, *feeds), 60_000
+    job.land(*(rows(feed, range(history), 0) for feed in feeds)).awaitTermination()
+    few = [rows(feed, range(history, history + 10), history // 2) for feed in feeds]
+    assert 10 < rows_read_by(lambda: job.land(*few).awaitTermination(), spark, tmp_path / "log") < history / 5
 
 
 def test_a_mark_that_runs_ahead_of_its_readings_still_gets_them_all(landing):

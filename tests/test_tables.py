@@ -95,16 +95,25 @@ def test_a_cluster_never_falls_back_on_what_only_one_machine_sees(master, look_u
 def test_the_trip_archive_has_a_folder_per_day_and_is_replaced_by_a_rerun(spark, odd_tables, folder):
     trips = TRIPS.read(spark, odd_tables)
     everything = archive_trips(trips, folder.uri).toArrow()
-    assert "start_day=2025-03-09" in {path.name for path in Path(folder.uri).glob("*/*")}
+    assert "start_day=2025-03-09" in {path.name for path in Path(folder.uri).iterdir()}
     assert_same_rows(archive_trips(trips, folder.uri), everything)
+    assert_same_rows(spark.read.parquet(folder.uri).select(*everything.column_names), everything)
 
     archive_trips(trips.where(F.isnull("start_ts")), folder.uri)
     assert read_output(spark, folder.uri).select("start_day").distinct().collect() == [(None,)]
 
 
+def test_the_trip_archive_leaves_a_folder_with_other_files_alone(spark, odd_tables, folder):
+    (folder / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="aren't a table"):
+        archive_trips(TRIPS.read(spark, odd_tables), folder.uri)
+    assert folder.names() == ["notes.txt"]
+
+
 def test_the_daily_summary_resumes_at_the_first_delivery_it_lacks(spark, odd_tables, folder, tmp_path):
     readings = CAR_READINGS.read(spark, odd_tables)
     at_once = merge_daily_summary(readings, str(tmp_path / "at_once")).toArrow()
     assert merge_daily_summary(readings.where("batch_no < 0"), folder.uri).agg(F.max("deliveries")).first()[0] == 1
+    merge_daily_summary(readings.where("batch_no != 2"), folder.uri)
     for _ in range(2):
         assert_same_rows(merge_daily_summary(readings, folder.uri), at_once)
