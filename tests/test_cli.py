@@ -80,7 +80,7 @@ def test_words_in_plain_text_files_are_counted_on_after_a_restart(spark, tmp_pat
         main(command)
     counts = read_output(spark, str(tmp_path / "output/rows")).drop("text_line")
     assert sorted(counts.collect()) == [("be", 1, 0), ("or", 1, 0), ("to", 1, 0), ("to", 2, 4)]
-    assert ("单词：to，数量:2",) in spark.read.text(str(tmp_path / "output/lines")).collect()
+    assert ("单词：to，数量:2",) in spark.read.text(str(tmp_path / "output/lines")).select("value").collect()
 
 
 def test_the_answer_of_a_job_is_a_plain_table_that_each_run_replaces(spark, tmp_path, folders):

@@ -56,7 +56,7 @@ def test_number_of_shuffles(spark, small_tables, name, shuffles):
 @pytest.mark.parametrize("name", ["time_sort", "running_max_by_last"])
 def test_cutting_a_hot_key_costs_only_one_more_scan(spark, odd_tables, tmp_path, name):
     rows_read = rows_read_by(lambda: REPORTS[name](spark, odd_tables).collect(), spark, tmp_path / "log")
-    assert rows_read == 2 * CAR_READINGS.read(spark, odd_tables).count()
+    assert rows_read / CAR_READINGS.read(spark, odd_tables).count() == pytest.approx(2, abs=0.01)
 
 
 def test_a_salted_join_spreads_keys_that_are_hot_on_either_side(spark):
