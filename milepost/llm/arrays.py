@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -86,7 +88,7 @@ def from_lists(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return column.flatten(), pc.list_value_length(column).fill_null(0).to_numpy()
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], *columns: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], *columns: str, size: int = 1 << 20) -> Batches:
     """The same rows in batches with about `size` bytes in the given columns. A row is never cut.
 
     Arrays with an element per byte or word then stay in the processor's cache, and a task's memory stays small.

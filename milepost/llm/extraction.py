@@ -1,6 +1,6 @@
 """Extracting the main text of web pages with a conditional random field over their leaf blocks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from difflib import SequenceMatcher
 from itertools import compress
 from sys import intern
@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import small_batches
+from milepost.functions.columns import whole_numbers
+from milepost.llm.arrays import Batches, small_batches
 from milepost.llm.crf import ChainCRF
 from milepost.llm.html_blocks import parse_page
 from milepost.llm.page_features import block_features
@@ -17,8 +18,6 @@ from milepost.llm.page_layouts import labelled_variants
 from milepost.llm.tables import or_empty, settle
 from milepost.session import use_all_cores
 
-Batches = Iterator[pa.RecordBatch]
-
 BLOCK_SEPARATOR = "\n\n"
 
 
@@ -71,8 +70,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1_200, max_blocks: int
         if blocks <= room:
             room -= blocks
             chosen.append(draw)
-    wanted = F.from_json(F.lit(str(chosen)), "array<bigint>")
-    rows = described.where(F.array_contains(wanted, F.col("draw"))).toArrow().sort_by("draw")
+    rows = described.where(F.array_contains(whole_numbers(chosen), F.col("draw"))).toArrow().sort_by("draw")
     sequences = [[list(map(intern, names.split())) for names in page] for page in rows["features"].to_pylist()]
     return ChainCRF.fit(sequences, rows["labels"].to_pylist())
 

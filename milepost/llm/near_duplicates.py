@@ -5,7 +5,6 @@ merged first. Texts whose signatures agree on a band are candidates, and are lin
 Jaccard similarity of their shingles is high enough. Only the texts of candidates are compared.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import sqrt
 
@@ -15,14 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm import arrays
+from milepost.llm.arrays import Batches
 from milepost.llm.darts import band_keys, dart_signatures
 from milepost.llm.linking import link_buckets
 from milepost.llm.tables import doc_key, settle, texts_of
 from milepost.llm.words import Words
 from milepost.session import use_all_cores
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class NearDuplicates:

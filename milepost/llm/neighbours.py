@@ -55,8 +55,8 @@ class BlockMaxIndex:
 
         Where fewer than `k` entries share a term with the query, the rest is filled with -1 and 0.
         """
-        count = len(queries.counts)
-        bounds = _accumulate(self._maxima, queries.terms, queries.weights, arrays.owners(queries.counts), (count, self._blocks))
+        count, row = len(queries.counts), arrays.owners(queries.counts)
+        bounds = _accumulate(self._maxima, queries.terms, queries.weights, row, (count, self._blocks))
         found, scores = np.full((count, k), -1), np.zeros((count, k))
         active = np.arange(count)
         while True:
@@ -77,7 +77,8 @@ class BlockMaxIndex:
         keys = queries.terms.astype(np.int64) * self._blocks + blocks[row]
         lists = self._keys.searchsorted(keys)
         held = self._keys.take(lists, mode="clip") == keys
-        return _accumulate(self._postings, lists[held], queries.weights[held], row[held], (len(blocks), self._block_size))
+        shape = len(blocks), self._block_size
+        return _accumulate(self._postings, lists[held], queries.weights[held], row[held], shape)
 
 
 def _accumulate(

@@ -164,8 +164,8 @@ class _Plan:
 
     def _place(self, run: _Run, length: int, sequences: int, each: int) -> tuple[_Run, _Run]:
         """Add `each` pieces to the first `sequences` of the run. Returns these sequences and the others."""
-        rank = self._placed[length]
+        rank, offset = self._placed[length], self._capacity - run.free
         self._placed[length] += sequences * each
-        self.placements.append(Placement(length, rank, self._placed[length], run.first, each, self._capacity - run.free))
+        self.placements.append(Placement(length, rank, self._placed[length], run.first, each, offset))
         filled = _Run(run.free - each * length, run.first, sequences)
         return filled, _Run(run.free, run.first + sequences, run.sequences - sequences)

@@ -50,7 +50,8 @@ class _Layout:
         return f"<html><body>{body}</body></html>", "\n\n".join(self._main)
 
     def _article(self) -> str:
-        title = self._kept(self._random.choice(["h1", "h1", "h1", "h2"]), self._phrase(3, 12)) if self._chance(0.9) else ""
+        level = self._random.choice(["h1", "h1", "h1", "h2"])
+        title = self._kept(level, self._phrase(3, 12)) if self._chance(0.9) else ""
         first = self._random.randrange(len(self._paragraphs))
         tag = "p" if self._chance(0.8) else "div"
         body = ""
@@ -90,7 +91,7 @@ class _Layout:
         return f"<{tag}>{inner}</{tag}>"
 
     def _header(self) -> str:
-        name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>", '<a href="/">{}</a>'])
+        name = self._random.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>"])
         return self._part("header", name.format(self._filler(1, 3)) + self._some(self._blurb, self._menu))
 
     def _menu(self) -> str:
@@ -109,10 +110,12 @@ class _Layout:
         return self._part("notice", text + self._some(self._button))
 
     def _form(self) -> str:
-        return self._part("form", f"{self._some(self._blurb)}<label>{self._filler(1, 4)}</label><input>{self._button()}")
+        field = f"<label>{self._filler(1, 4)}</label><input>"
+        return self._part("form", self._some(self._blurb) + field + self._button())
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(self._blurb, lambda: self._links(3)) + f"<p>© {self._filler(2, 15)}</p>")
+        small_print = f"<p>© {self._filler(2, 15)}</p>"
+        return self._part("footer", self._some(self._blurb, lambda: self._links(3)) + small_print)
 
     def _comments(self) -> str:
         def comment() -> str:

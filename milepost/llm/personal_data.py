@@ -109,7 +109,7 @@ class PersonalDataFinder:
         span = F.struct("start", order.alias("order"), "kind", "end", "confidence")
         by_document = seeds.unionByName(found).groupBy("doc_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
         spans = F.transform(F.coalesce("spans", F.array()), lambda each: each.dropFields("order"))
-        return texts.select("doc_id", "doc_key").join(by_document, "doc_key", "left").select("doc_id", spans.alias("spans"))
+        return texts.join(by_document, "doc_key", "left").select("doc_id", spans.alias("spans"))
 
     def _bootstrap(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
         """Each `instance` that a trusted pattern introduces, with its `confidence`."""

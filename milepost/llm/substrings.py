@@ -11,7 +11,6 @@
 4. Merge. Matches that touch or overlap in a document are united into maximal repeats, and cut out.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,17 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm import arrays
+from milepost.llm.arrays import Batches
 from milepost.llm.tables import doc_key, settle, texts_of
 from milepost.llm.words import Words
 from milepost.session import task_count, use_all_cores
 
-Batches = Iterator[pa.RecordBatch]
-
 _COPIES_PER_SALT = 64
 
 # `before` and `after` count the words around an anchor that lie in the windows which picked it.
 _ANCHORS = "anchor bigint, doc_key bigint, position int, before int, after int"
-_SEEDS = f"{_ANCHORS}, copies bigint, is_pivot boolean, flanks binary"
+_SEEDS = f"{_ANCHORS}, copies bigint, is_pivot boolean, flanks binary, is_repeated boolean"
 _SPANS = "doc_key bigint, start int, end int, open_window bigint"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, repeats array<struct<start: int, end: int>>"
 
@@ -79,7 +77,7 @@ def _find_seeds(texts: DataFrame, matcher: "_Matcher") -> DataFrame:
         .groupBy("doc_key")
         .agg(F.collect_list("seed").alias("seeds"), F.max("is_repeated").alias("is_repeated"))
     )
-    return settle(texts.join(by_document, "doc_key").mapInArrow(matcher.add_flanks, f"{_SEEDS}, is_repeated boolean"))
+    return settle(texts.join(by_document, "doc_key").mapInArrow(matcher.add_flanks, _SEEDS))
 
 
 def _join_to_pivots(seeds: DataFrame) -> DataFrame:
@@ -210,7 +208,8 @@ def _cut_out(batches: Batches) -> Batches:
 
         # A repeat takes with it the white space up to the next word of its text.
         text_ends = words.text_starts[1:] - 1
-        cut_bytes = np.minimum(np.append(words.starts, len(words.data))[following], text_ends[row]) - words.starts[first]
+        next_word = np.append(words.starts, len(words.data))[following]
+        cut_bytes = np.minimum(next_word, text_ends[row]) - words.starts[first]
         kept = np.ones(len(words.data), bool)
         kept[text_ends] = False
         kept[arrays.ranges(words.starts[first], cut_bytes)] = False

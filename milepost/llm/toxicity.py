@@ -20,14 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm import arrays
+from milepost.llm.arrays import Batches
 from milepost.llm.neighbours import BlockMaxIndex, SparseRows
 from milepost.llm.tables import doc_key, settle, share, texts_of, without
 from milepost.llm.words import Words
 from milepost.session import use_all_cores
 
-Batches = Iterator[pa.RecordBatch]
-
 _STEM_LETTERS = (3, 4, 5, 6, 7)
+# An example testifies for a term with up to this many different words. So a family of insults shows even in a
+# few examples, while repeating one word adds nothing.
+_WITNESSES = 3
 # A term marks toxicity if the G statistic of its table is this high (p = 0.001), and it is this many times as
 # common in toxic examples as in the others.
 _MIN_G, _MIN_LIFT = 10.8, 6.0
@@ -104,24 +106,26 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _tally_forms(batches: Batches) -> Batches:
-    """For each term, in how many of a batch's toxic and clean examples it occurs."""
+    """For each term, its number of witnesses in a batch's toxic and in its clean examples."""
     for batch in arrays.small_batches(batches, "text", size=1 << 22):
         words = Words.folded(batch["text"])
         distinct, places = words.dictionary()
-        row, is_toxic = arrays.owners(words.counts), batch["toxic"].to_numpy(zero_copy_only=False)
+        cells = np.sort(arrays.owners(words.counts) << 32 | places)
+        row, word = np.divmod(cells[arrays.run_starts(cells)], 1 << 32)
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for forms in _forms(distinct):
             encoded = pc.dictionary_encode(forms, null_encoding="encode")
-            pairs = np.sort(encoded.indices.to_numpy().astype(np.int64)[places] * len(batch) + row)
-            term, example = np.divmod(pairs[arrays.run_starts(pairs)], len(batch))
-            toxic = np.bincount(term, is_toxic[example]).astype(np.int64)
-            yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "clean": np.bincount(term) - toxic})
+            cells, counts = np.unique(row << 32 | encoded.indices.to_numpy()[word], return_counts=True)
+            (example, term), witnesses = np.divmod(cells, 1 << 32), np.minimum(counts, _WITNESSES)
+            toxic, both = (np.bincount(term, witnesses * counted).astype(np.int64) for counted in (is_toxic[example], 1))
+            yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "clean": both - toxic})
 
 
 def _learn_vocabulary(examples: DataFrame, max_terms: int) -> _Vocabulary:
     totals = dict(examples.groupBy("toxic").count().collect())
     if len(totals) < 2:
         return _Vocabulary([])
-    all_toxic, all_clean = totals[True], totals[False]
+    all_toxic, all_clean = _WITNESSES * totals[True], _WITNESSES * totals[False]
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def log_likelihood(one: Column, other: Column) -> Column:
@@ -138,7 +142,18 @@ def _learn_vocabulary(examples: DataFrame, max_terms: int) -> _Vocabulary:
         .orderBy(F.desc("g"), F.length("term").desc(), "term")
         .limit(max_terms)
     )
-    return _Vocabulary([row.term for row in strongest.collect()])
+    return _Vocabulary(list(_without_vague_stems(strongest.select("term", "toxic").collect())))
+
+
+def _without_vague_stems(strongest_first: list[tuple[str, int]]) -> Iterator[str]:
+    """Leave out a stem such as `tra*` that owes most of its toxic witnesses to a stronger term such as `trash`."""
+    explained: dict[str, int] = {}
+    for term, toxic in strongest_first:
+        if 2 * explained.get(term, 0) <= toxic:
+            yield term
+        for letters in _STEM_LETTERS:
+            stem = f"{term.removesuffix('*')[:letters]}*"
+            explained[stem] = max(explained.get(stem, 0), toxic)
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,6 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from milepost.llm.arrays import small_batches
 from milepost.llm.tables import or_empty, settle
 from milepost.session import task_count
-from milepost.storage import SharedPath
+from milepost.storage import SharedPath, open_in_task
 
 _INDEX = pa.schema(
     {
@@ -142,15 +141,11 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]], max_gap: int) -> Iterator
         yield together
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = small_batches(batches, "payload")
     if (first := next(batches, None)) is None:
         return
-    file_system, path = _open_folder(folder)
+    file_system, path = open_in_task(folder)
     name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
     with file_system.open_output_stream(f"{path}/{name}.open", compression=None, buffer_size=1 << 20) as stream:
         for batch in chain([first], batches):
@@ -204,7 +199,7 @@ def _record_id(date: str, page: dict, digest: str) -> str:
 
 
 def _read_ranges(folder: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(folder)
+    file_system, path = open_in_task(folder)
     entries = chain.from_iterable(batch.to_pylist() for batch in batches)
     for (name, _), stretch in groupby(entries, itemgetter("file", "stretch")):
         ranges = ((entry["offset"], entry["offset"] + entry["length"]) for entry in stretch)

@@ -89,4 +89,4 @@ def test_the_report_flags_just_the_sample_documents_that_quote_an_item(spark, me
     items = [row.text for row in BENCHMARK.read(spark, medium_tables).collect()]
     docs = DOCUMENTS.read(spark, medium_tables).collect()
     expected = {row.doc_id: any(item in row.text for item in items) for row in docs}
-    assert {row.doc_id: row.contaminated for row in benchmark_decontamination(spark, medium_tables).collect()} == expected
+    assert dict(benchmark_decontamination(spark, medium_tables).drop("matches").collect()) == expected

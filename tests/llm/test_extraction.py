@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -34,8 +34,10 @@ LAYOUTS = {
     f'<div class="comment-list"><div class="comment-body">{CHATTER * 4}</div></div><div id="footer">{CHATTER}</div>',
     "wrapper that names a sidebar": f'<div class="layout has-sidebar"><article>{TITLE}{BODY}</article>'
     f'<div class="sidebar">{CHATTER}</div></div>',
-    "form around everything": f'<form id="page"><div class="menu">{LINKS}</div><div id="content">{TITLE}{BODY}</div></form>',
-    "no hints": f"<div>{LINKS}</div><div><div>{TITLE}{BODY}</div><div>{LINKS}</div></div><div><p>© The Courier</p></div>",
+    "form around everything": f'<form id="page"><div class="menu">{LINKS}</div>'
+    f'<div id="content">{TITLE}{BODY}</div></form>',
+    "no hints": f"<div>{LINKS}</div><div><div>{TITLE}{BODY}</div><div>{LINKS}</div></div>"
+    "<div><p>© The Courier</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}</table><form><p>Your address</p><button>Send</button></form>",
     "bare": TITLE + BODY,
 }
@@ -66,7 +68,7 @@ def test_viterbi_and_marginals_agree_with_trying_every_labelling():
     for _ in range(20):
         scores, transitions = chance.normal(size=6), chance.normal(size=(2, 2))
         labellings = np.array(list(product((0, 1), repeat=6)))
-        totals = np.array([labels @ scores + sum(transitions[pair] for pair in pairwise(labels)) for labels in labellings])
+        totals = labellings @ scores + transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
         crf = ChainCRF(dict(zip("abcdef", scores.tolist())), transitions.tolist())
         assert crf.decode(list("abcdef")) == labellings[totals.argmax()].tolist()
         on, pairs = marginals(scores, transitions, [np.array([place]) for place in range(1, 6)])
@@ -101,7 +103,8 @@ def test_odd_pages(spark, model):
 def test_hand_made_labels_are_learnt(spark):
     page = "<div>site {0}</div><pre>code {0}</pre><p>talk {0}</p>"
     rows = [(page.format(number), f"code {number}") for number in range(10)] + [(None, "x"), ("<p>x", None)]
-    assert main_text(page.format(77), train_extractor(spark.createDataFrame(rows, "html string, main_text string"))) == "code 77"
+    model = train_extractor(spark.createDataFrame(rows, "html string, main_text string"))
+    assert main_text(page.format(77), model) == "code 77"
 
 
 def test_no_pages(spark):

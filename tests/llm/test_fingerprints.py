@@ -20,11 +20,13 @@ def test_a_sketch_is_the_part_of_all_shingle_hashes_below_the_threshold(spark, j
 def test_containment_between_very_unequal_texts(spark):
     chance = Random(2)
     quoted, own, book = prose(chance, 700), prose(chance, 300), prose(chance, 100_000)
-    texts = spark.createDataFrame([(f"{quoted} {own}", f"{book} {quoted}", None)], "short string, long string, no string")
+    row = f"{quoted} {own}", f"{book} {quoted}", None
+    texts = spark.createDataFrame([row], "short string, long string, no string")
     sketches = texts.select(*(Sketcher().sketch(name).alias(name) for name in texts.columns))
-    estimates = sketches.select(containment("short", "long"), containment("long", "short"), resemblance("short", "long"))
-    assert list(estimates.first()) == pytest.approx([0.7, 0.007, 0.007], rel=0.25)
-    assert sketches.select(containment("no", "long"), resemblance("no", "no"), resemblance("no", "long")).first() == (None, None, 0)
+    estimates = containment("short", "long"), containment("long", "short"), resemblance("short", "long")
+    assert list(sketches.select(*estimates).first()) == pytest.approx([0.7, 0.007, 0.007], rel=0.25)
+    of_nothing = containment("no", "long"), resemblance("no", "no"), resemblance("no", "long")
+    assert sketches.select(*of_nothing).first() == (None, None, 0)
 
 
 def test_sketches_merge_into_that_of_the_whole(spark):

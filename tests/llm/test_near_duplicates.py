@@ -56,7 +56,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = documents(spark, rows)
     kept = NearDuplicates().keep_first(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(3, "a b c"), (4, "other"), (None, "no id"), (9, None)])
+    assert Counter(row[:2] for row in kept.collect()) == Counter(rows[number] for number in (0, 3, 4, 6))
 
 
 def test_no_documents(spark):

@@ -72,7 +72,8 @@ def test_pieces_hold_the_ids_of_encoding_each_text_whole(spark, name):
 
 def test_sequences_give_back_every_piece(spark):
     chance = Random(2)
-    rows = [(number, prose(chance, chance.randrange(60))) for number in range(200)] + [(None, None)] * 3 + [(7, "a")] * 90
+    rows = [(number, prose(chance, chance.randrange(60))) for number in range(200)]
+    rows += [(None, None)] * 3 + [(7, "a")] * 90
     pieces = tokenize_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 50)
     packed = pack_pieces(with_clashing_columns(pieces), 50, groups=8)
     count_sequences(packed.where("rank = 'rank'").select("sequence_id", "offset", "length").collect(), 50)

@@ -41,7 +41,8 @@ def seeds_by_rule(text: str | None) -> list[tuple]:
 
 def test_seeds_follow_their_rules_in_odd_texts(spark, jvm_only):
     chance = Random(1)
-    parts = ["a@b.co", "_x", "@", ".", "-", " ", "+", "+1 (555) 010-9999", "4111 1111 1111 1111", "1.2.3.4", "0", "256", "😀é"]
+    parts = ["a@b.co", "_x", "@", ".", "-", " ", "+", "0", "256", "😀é"]
+    parts += ["+1 (555) 010-9999", "4111 1111 1111 1111", "1.2.3.4"]
     rows = [(number, "".join(chance.choices(parts, k=chance.randrange(12)))) for number in range(600)]
     rows += [(600, None), (None, "a@b.co"), (601, "x 1.1.1.1"), (601, "x 1.1.1.1"), (601, "2.2.2.2")]
     rows += [(602, "000000000000001.2.3.4 99999999999999999999999.1.1.1"), (603, "é 10.0.0.1, " * 3000)]

@@ -22,7 +22,8 @@ def tables(spark, tmp_path_factory) -> str:
     chance = Random(1)
     docs = [(n, prose(chance, 100) if n % 5 else insulting(chance)) for n in range(200)]
     labels = [(n, int(n % 5 == 0)) for n in range(200)]
-    return write_tables(tmp_path_factory.mktemp("corpus"), {DOCUMENTS: full_rows(docs), LABELS: labels, BENCHMARK: [(1, ITEM)]})
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_tables(folder, {DOCUMENTS: full_rows(docs), LABELS: labels, BENCHMARK: [(1, ITEM)]})
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
@@ -30,7 +31,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     original, twin, own = prose(chance, 200), prose(chance, 50), prose(chance, 50)
     rewrapped = "\n".join(" ".join(original.split()[start : start + 20]) for start in range(0, 200, 20))
     rows = [(1, original), (2, insulting(chance)), (3, original), (4, f"{own}\n{original}"), (5, rewrapped)]
-    rows += [(6, f"{prose(chance, 60)} {ITEM}"), (7, None), (8, ""), (9, twin), (9, twin), (None, prose(chance, 30_000))]
+    rows += [(6, f"{prose(chance, 60)} {ITEM}"), (7, None), (8, ""), (9, twin), (9, twin)]
+    rows.append((None, prose(chance, 30_000)))
     docs = with_clashing_columns(spark.createDataFrame(full_rows(rows), DOCUMENTS.schema))
     remaining = Counter(doc_id for doc_id, _ in rows)
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [[2], [3], [5, 8, 9], [6]]):
@@ -46,4 +48,5 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})).collect() == []
+    tables = write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})
+    assert corpus_pipeline.run(spark, tables).collect() == []

@@ -34,7 +34,7 @@ def examples(spark):
 
 def test_the_index_finds_exactly_the_highest_products():
     chance = np.random.default_rng(1)
-    entries, queries = (chance.integers(1, 4, (rows, 40)) * (chance.random((rows, 40)) < 0.06) / 4 for rows in (500, 200))
+    entries, queries = (chance.integers(1, 4, (n, 40)) * (chance.random((n, 40)) < 0.06) / 4 for n in (500, 200))
     found, scores = BlockMaxIndex(sparse(entries), 40, block_size=16).search(sparse(queries), 7)
     products = queries @ entries.T
     assert (scores == -np.sort(-products)[:, :7]).all()
@@ -50,8 +50,10 @@ def test_calibration_recovers_a_known_curve():
 
 def test_unseen_and_odd_documents(spark, examples):
     chance = Random(2)
-    toxic = [(n, insulting(chance)) for n in range(1000, 1040)] + [(1040, " ".join(insulting(chance) for _ in range(300)))]
-    clean = [(n, prose(chance, 100)) for n in range(40)] + [(40, None), (41, ""), (None, "a"), (42, prose(chance, 50_000))]
+    toxic = [(n, insulting(chance)) for n in range(1000, 1040)]
+    toxic.append((1040, " ".join(insulting(chance) for _ in range(300))))
+    clean = [(n, prose(chance, 100)) for n in range(40)]
+    clean += [(40, None), (41, ""), (None, "a"), (42, prose(chance, 50_000))]
     docs = documents(spark, toxic + clean + clean[:1])
     scores = score_toxicity(docs, examples).collect()
     assert examples.count() <= 300 and len(scores) == len(toxic) + len(clean) + 1
