@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from milepost.llm.tables import settle, store
 
+# In buckets up to this size, which chance alone fills, members are sifted by their sketches before any content
+# is fetched. That only saves work; in larger buckets all members go on.
+_SIFTED_BUCKET = 64
+
 
 def link_buckets(
     items: DataFrame,
@@ -29,8 +33,10 @@ def link_buckets(
     """
     members = items.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = settle(members.join(settle(sizes.where("size > 1")), "bucket"))
-    candidates = settle(items.select("node", "sketch").join(members.select("node").distinct(), "node"))
+    shared = settle(sizes.where("size > 1"))
+    members = settle(members.join(shared, "bucket").join(items.select("node", "sketch"), "node"))
+    members = settle(_sift(members, max_distance))
+    candidates = settle(members.select("node", "sketch").distinct())
     contents = settle(contents_of(candidates.select("node")))
 
     def look_up(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -53,6 +59,16 @@ def link_buckets(
     return connected_groups(more_links.unionByName(groups.selectExpr("node AS one", "group AS other")))
 
 
+def _sift(members: DataFrame, max_distance: int) -> DataFrame:
+    """Without the members of small buckets whose sketch is close to no other there."""
+    is_small = F.col("size") <= _SIFTED_BUCKET
+    small = members.where(is_small)
+    others = small.selectExpr("bucket AS other_bucket", "node AS other", "sketch AS other_sketch")
+    is_close = _hamming_distance("sketch", "other_sketch") <= max_distance
+    partnered = small.join(others, F.expr("bucket = other_bucket AND node != other") & is_close, "left_semi")
+    return partnered.unionByName(members.where(~is_small))
+
+
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
     """The pairs of a bucket's members that are in different groups, without going over its largest group's own."""
     largest = settle(
