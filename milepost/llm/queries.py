@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.llm import warc
 from milepost.llm.decontamination import Decontaminator
 from milepost.llm.extraction import extract_main_text, label_pages, train_extractor
+from milepost.llm.fingerprints import Sketcher
 from milepost.llm.lines import remove_repeated_lines
 from milepost.llm.near_duplicates import NearDuplicates
 from milepost.llm.packing import pack_pieces
@@ -103,3 +104,22 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = PAGES.read(spark, data_dir)
     extracted = extract_main_text(pages, train_extractor(label_pages(pages)))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch, from which its containment in any other can be estimated."""
+    return Sketcher().add_sketches(DOCUMENTS.read(spark, data_dir)).select("doc_id", "sketch")
+
+
+REPORTS = (
+    substring_dedup,
+    line_dedup,
+    minhash_near_dedup,
+    html_extraction,
+    sequence_packing,
+    toxicity_scores,
+    benchmark_decontamination,
+    warc_round_trip,
+    personal_data,
+    document_fingerprints,
+)

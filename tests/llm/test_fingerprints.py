@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from milepost.llm.__main__ import main
 from milepost.llm.fingerprints import Sketcher, containment, merge, merge_by, resemblance, to_text
 from tests.llm.corpora import documents, prose
 from tests.llm.test_near_duplicates import shingles
@@ -40,3 +41,10 @@ def test_sketches_merge_into_that_of_the_whole(spark):
 
 def test_no_documents(spark):
     assert Sketcher().add_sketches(documents(spark, [])).collect() == []
+
+
+def test_the_report_from_the_command_line(spark, small_tables, tmp_path):
+    main(["document_fingerprints", "--tables", small_tables, "--output", str(tmp_path / "sketches")])
+    sketches = spark.read.parquet(str(tmp_path / "sketches"))
+    assert sketches.columns == ["doc_id", "sketch"]
+    assert sketches.count() == spark.read.parquet(f"{small_tables}/documents.parquet").count()
