@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,6 +27,7 @@ from milepost.storage import open_in_task
 
 _JOURNAL_ROWS_PER_WRITE = 10_000
 _PREFIX_DIGITS = 2
+_OBJECTS_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -120,8 +122,9 @@ class DocumentStore:
             file_system, folder = _open_folder(self.folder)
             for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
                 entries = file_system.get_file_info(FileSelector(f"{folder}/{prefix}", allow_not_found=True))
-                texts = [_read_object(file_system, entry.path) for entry in entries if entry.extension == "json"]
-                yield pa.record_batch({"text": pa.array(texts, pa.string())})
+                texts = (_read_object(file_system, entry.path) for entry in entries if entry.extension == "json")
+                while some := list(islice(texts, _OBJECTS_PER_BATCH)):
+                    yield pa.record_batch({"text": pa.array(some, pa.string())})
 
         prefixes = spark.range(16**_PREFIX_DIGITS).select(F.format_string(f"%0{_PREFIX_DIGITS}x", "id").alias("prefix"))
         document = F.from_json("text", schema, {"mode": "FAILFAST"})
