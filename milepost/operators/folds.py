@@ -294,9 +294,7 @@ class _Stitch(Fold):
     def stored(self, state: State) -> State | None:
         return None
 
-    def _cross(self, state: State | None, packed: bytes | None) -> tuple[State | None, bool]:
-        if packed is None:
-            return state, False
+    def _cross(self, state: State | None, packed: bytes) -> tuple[State | None, bool]:
         summary = pickle.loads(zlib.decompress(packed))
         end = self.fold.skip(state, summary)
         return (self.fold.guess_end(state, summary), False) if end is None else (end, True)

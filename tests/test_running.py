@@ -44,7 +44,10 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_consecutive_slices(spar
 def test_slices_are_dealt_out_evenly_in_the_only_shuffle_of_the_rows(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS seq")
     numbered = running(rows, ["key"], ["seq"], through={"number": count()})
-    assert len(re.findall(r"\) Exchange\nInput.*seq", plan_of(numbered))) == 1
+    numbered.collect()
+    plan = plan_of(numbered)
+    as_run = re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    assert len(set(as_run) & set(re.findall(r"\((\d+)\) Exchange\nInput.*seq", plan))) == 1
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("number")).collect()
     assert max(size for _, size in per_task) < 1.3 * 300_000 / len(per_task)
 
