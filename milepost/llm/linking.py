@@ -1,15 +1,26 @@
 """Connected groups of similar items, from buckets of candidates. Uses DataFrame operations only."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.tables import settle, store
 
-# In buckets up to this size, which chance alone fills, members are sifted by their sketches before any content
-# is fetched. That only saves work; in larger buckets all members go on.
-_SIFTED_BUCKET = 64
+# A larger bucket is a crowd. Small and crowded buckets are handled differently only to save work.
+_SMALL_BUCKET = 64
+
+
+class Refinement(NamedTuple):
+    """A way to break up crowds that keeps all similar items together.
+
+    `buckets_of` turns rows of `node` and `content` into rows of `node`, `bucket` and `sketch`. Any two similar
+    items share a bucket in which `may_match` holds for their `one_sketch` and `other_sketch`.
+    """
+
+    buckets_of: Callable[[DataFrame], DataFrame]
+    may_match: Column
 
 
 def link_buckets(
@@ -17,6 +28,7 @@ def link_buckets(
     contents_of: Callable[[DataFrame], DataFrame],
     verify: Callable[[DataFrame], DataFrame],
     max_distance: int,
+    refinement: Refinement | None = None,
 ) -> DataFrame:
     """The connected groups under the links between items that share a bucket and are verified as similar.
 
@@ -25,48 +37,66 @@ def link_buckets(
     table of nodes. `verify` is given `one`, `other`, `one_content` and `other_content`, and returns `one` and
     `other` of the similar pairs.
 
-    The groups are those that comparing all pairs of each bucket would give, but far fewer are compared. Each
-    member is first compared with one pivot of its bucket, which unites a crowd of near copies in linear work.
-    Then only the members outside a bucket's largest group are compared, with those of the other groups.
+    No link is lost that comparing all pairs of each bucket would give, but far fewer are compared. Each member
+    is first compared with the most central one of its bucket, which unites a crowd of near copies in linear work.
+    Then only the members outside a bucket's largest group are compared, with those of the other groups. For that
+    step, crowds are broken up by the `refinement`.
 
     Returns `node` and `group`, the lowest node of the group, for all nodes that have a lower one in their group.
     """
-    members = items.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = settle(sizes.where("size > 1"))
-    members = settle(members.join(shared, "bucket").join(items.select("node", "sketch"), "node"))
-    members = settle(_sift(members, max_distance))
-    candidates = settle(members.select("node", "sketch").distinct())
+    members = _shared_buckets(items, max_distance)
+    candidates = settle(members.groupBy("node", "sketch").agg(F.sum("size").alias("company")))
     contents = settle(contents_of(candidates.select("node")))
 
-    def look_up(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for end in ("one", "other"):
-            pairs = pairs.join(table.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
-        return pairs
-
     def links_among(pairs: DataFrame) -> DataFrame:
-        return settle(verify(look_up(pairs.select("one", "other"), contents, "content")))
-
-    is_close = _hamming_distance("one_sketch", "other_sketch") <= max_distance
-    stars = members.where("node != pivot").selectExpr("pivot AS one", "node AS other").distinct()
-    groups = connected_groups(links_among(look_up(stars, candidates, "sketch").where(is_close)))
-
-    labels = candidates.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    rest = settle(members.where("size > 2 AND node != pivot").select("bucket", "node").join(labels, "node"))
-    more_links = links_among(_pairs_across_groups(rest).where(is_close).select("one", "other").distinct())
-    if more_links.isEmpty():
+        pairs = pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+        for end in ("one", "other"):
+            pairs = pairs.join(contents.selectExpr(f"node AS {end}", f"content AS {end}_content"), end)
+        return settle(verify(pairs))
+
+    is_close = hamming_distance("one_sketch", "other_sketch") <= max_distance
+    groups = connected_groups(links_among(_pairs_with_pivots(members, candidates).where(is_close)))
+
+    def undecided(rows: DataFrame, may_match: Column) -> DataFrame:
+        labelled = rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        return _pairs_across_groups(settle(labelled)).where(may_match).select("one", "other")
+
+    is_refined = F.col("size") > _SMALL_BUCKET if refinement else F.lit(False)
+    pairs = undecided(members.where((F.col("size") > 2) & ~is_refined), is_close)
+    if not (crowds := members.where(is_refined).select("node")).isEmpty():
+        finer = refinement.buckets_of(contents.join(crowds, "node", "left_semi"))
+        pairs = pairs.unionByName(undecided(finer, refinement.may_match))
+    if (more_links := links_among(pairs)).isEmpty():
         return groups
     return connected_groups(more_links.unionByName(groups.selectExpr("node AS one", "group AS other")))
 
 
-def _sift(members: DataFrame, max_distance: int) -> DataFrame:
-    """Without the members of small buckets whose sketch is close to no other there."""
-    is_small = F.col("size") <= _SIFTED_BUCKET
+def _shared_buckets(items: DataFrame, max_distance: int) -> DataFrame:
+    """`bucket`, its `size`, `node` and `sketch`, without the members that only chance has put with a few others."""
+    members = items.select("node", F.explode("buckets").alias("bucket"))
+    sizes = settle(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = settle(members.join(sizes, "bucket").join(items.select("node", "sketch"), "node"))
+
+    is_small = F.col("size") <= _SMALL_BUCKET
     small = members.where(is_small)
     others = small.selectExpr("bucket AS other_bucket", "node AS other", "sketch AS other_sketch")
-    is_close = _hamming_distance("sketch", "other_sketch") <= max_distance
+    is_close = hamming_distance("sketch", "other_sketch") <= max_distance
     partnered = small.join(others, F.expr("bucket = other_bucket AND node != other") & is_close, "left_semi")
-    return partnered.unionByName(members.where(~is_small))
+    return settle(partnered.unionByName(members.where(~is_small)))
+
+
+def _pairs_with_pivots(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each member with its bucket's pivot, which has the most company overall, as an original has among variants.
+
+    A crowd also gets an arbitrary member as a second pivot, in case the first is a stranger to it after all.
+    """
+    member = F.struct("node", "sketch")
+    central, arbitrary = F.max_by(member, F.struct("company", "node")), F.min(member)
+    chosen = F.when(F.count("*") > _SMALL_BUCKET, F.array(central, arbitrary)).otherwise(F.array(central))
+    ranked = members.select("bucket", "node").join(candidates, "node")
+    pivots = settle(ranked.groupBy("bucket").agg(F.explode(chosen).alias("pivot")))
+    pairs = members.join(pivots, "bucket").where("node != pivot.node")
+    return pairs.selectExpr("pivot.node one", "pivot.sketch one_sketch", "node other", "sketch other_sketch")
 
 
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
@@ -84,11 +114,11 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
         return rows.selectExpr("bucket", f"node AS {end}", f"group AS {end}_group", f"sketch AS {end}_sketch")
 
     outsiders = settle(as_side(mixed.where("group != largest"), "one"))
-    pairs = outsiders.join(as_side(members, "other"), "bucket").where("one_group != other_group")
-    return pairs.withColumns({"one": F.least("one", "other"), "other": F.greatest("one", "other")})
+    return outsiders.join(as_side(members, "other"), "bucket").where("one_group != other_group")
 
 
-def _hamming_distance(one: str, other: str) -> Column:
+def hamming_distance(one: str, other: str) -> Column:
+    """In how many bits two arrays of numbers differ."""
     differences = F.zip_with(one, other, lambda left, right: F.bit_count(left.bitwiseXOR(right)))
     return F.aggregate(differences, F.lit(0), lambda total, bits: total + bits)
 

@@ -3,6 +3,9 @@
 A document is the weighted set of its word shingles, each weighted by how often it occurs. Equal texts are
 merged first. Texts whose signatures agree on a band are candidates, and are linked if the exact weighted
 Jaccard similarity of their shingles is high enough. Only the texts of candidates are compared.
+
+Thousands of variants of one text share bands although most of them are too far apart to be linked. Such a crowd
+is broken up by exact bounds, the prefix and position filters of Xiao, Wang, Lin and Yu (2008).
 """
 
 from dataclasses import dataclass
@@ -10,17 +13,19 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm import arrays
 from milepost.llm.arrays import Batches
 from milepost.llm.darts import band_keys, dart_signatures
-from milepost.llm.linking import link_buckets
+from milepost.llm.linking import Refinement, hamming_distance, link_buckets
 from milepost.llm.tables import doc_key, settle, texts_of
 from milepost.llm.words import Words
 from milepost.session import use_all_cores
 
+_PARITY_BITS = 1024
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -69,7 +74,8 @@ class NearDuplicates:
         def similar(pairs: DataFrame) -> DataFrame:
             return pairs.mapInArrow(self._verify, "one bigint, other bigint")
 
-        groups = link_buckets(distinct, texts_for, similar, self._max_sketch_distance())
+        refinement = Refinement(self._rarest_shingles, self._may_overlap_enough())
+        groups = link_buckets(distinct, texts_for, similar, self._max_sketch_distance(), refinement)
         members = signed.join(groups, "node", "left").selectExpr("doc_id", "doc_key", "coalesce(group, node) AS group")
         first = F.min(F.struct("doc_id", "doc_key"))
         return members, settle(members.groupBy("group").agg(first.alias("first"), F.count("*").alias("class_size")))
@@ -79,6 +85,45 @@ class NearDuplicates:
         bits, differing = self.bands * self.band_size, (1 - self.threshold) / 2
         return round(bits * differing + 5 * sqrt(bits * differing * (1 - differing)))
 
+    def _needed_overlap(self, size: Column, other_size: Column) -> Column:
+        return self.threshold / (1 + self.threshold) * (size + other_size) - 1e-6
+
+    def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
+        """As buckets, those of a text's shingles that could be the rarest that it shares with a similar text.
+
+        All others that the two share must then be among its `commoner` ones, so there must be enough of these.
+        """
+        schema = "node bigint, size bigint, shingles array<bigint>, parities array<bigint>"
+        listed = settle(texts.mapInArrow(self._list_shingles, schema))
+        shingles = listed.select("node", "size", F.explode("shingles").alias("bucket"))
+        holders = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), F.min("size").alias("least_size"))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+        least_partner = F.greatest("least_size", self.threshold * F.col("size"))
+        return (
+            shingles.join(settle(holders.where("holders > 1")), "bucket")
+            .withColumn("commoner", F.row_number().over(commonest_first))
+            .where(F.col("commoner") >= self._needed_overlap(F.col("size"), least_partner))
+            .join(listed.select("node", "parities"), "node")
+            .select("node", "bucket", F.struct("size", "commoner", "parities").alias("sketch"))
+        )
+
+    def _may_overlap_enough(self) -> Column:
+        """Each parity bit in which two texts differ proves one more shingle that they don't share."""
+        sizes = F.col("one_sketch.size"), F.col("other_sketch.size")
+        by_parity = (sum(sizes) - hamming_distance("one_sketch.parities", "other_sketch.parities")) / 2
+        needed = self._needed_overlap(*sizes)
+        return (F.least("one_sketch.commoner", "other_sketch.commoner") >= needed) & (by_parity >= needed)
+
+    def _list_shingles(self, batches: Batches) -> Batches:
+        """Each text's shingles, where a second occurrence is one of its own, and their parities in hash classes."""
+        for batch in arrays.small_batches(batches, "content"):
+            bags = (np.unique(shingles, return_counts=True) for shingles in self._shingles(batch["content"]))
+            lists = [arrays.draw(bag.repeat(counts), arrays.ranges(0, counts)).view(np.int64) for bag, counts in bags]
+            classes = (np.bincount(shingles % _PARITY_BITS, minlength=_PARITY_BITS) for shingles in lists)
+            parities = [np.packbits(counts % 2).view(np.int64) for counts in classes]
+            sizes = [len(shingles) for shingles in lists]
+            yield pa.record_batch({"node": batch["node"], "size": sizes, "shingles": lists, "parities": parities})
+
     def _sign(self, batches: Batches) -> Batches:
         for batch in arrays.small_batches(batches, "text", size=1 << 18):
             bags = [np.unique(shingles, return_counts=True) for shingles in self._shingles(batch["text"])]

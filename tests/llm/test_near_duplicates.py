@@ -51,6 +51,26 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert sorted(NearDuplicates().classify(documents(spark, enumerate(texts))).collect()) == expected
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_a_crowd_of_variants_loses_no_link_although_few_pairs_are_compared(spark, with_original):
+    chance = Random(6)
+    original = prose(chance, 150)
+    texts = [edited(chance, original, 1 + number % 5) for number in range(600)] + [original] * with_original
+    bags = list(map(shingles, texts))
+    similar = (pair for pair in combinations(range(len(texts)), 2) if similarity(bags[pair[0]], bags[pair[1]]) >= 0.8)
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(NearDuplicates):
+        def _verify(self, batches):
+            for batch in batches:
+                compared.add(len(batch))
+                yield from super()._verify([batch])
+
+    linked = Counting().classify(documents(spark, enumerate(texts))).where("doc_id != class_id")
+    assert dict(linked.drop("class_size").collect()) == lowest_reachable(similar)
+    assert compared.value < 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(3, "a b c"), (3, "a b c"), (4, "A b c"), (4, "other"), (None, "no id"), (1, "no id"), (9, None)]
     docs = documents(spark, rows)
