@@ -44,7 +44,7 @@ def backlog_steps(job: StreamJob, folders: Mapping[Feed | TextFeed, str], max_by
     """
     progress = ValueLog(job.checkpoint / "backlog")
     done = progress.read(before=sys.maxsize)
-    entries = [entry for feed, folder in folders.items() for entry in _survey(job, feed, folder, done)]
+    entries = [entry for feed, folder in folders.items() for entry in _list_entries(job, feed, folder, done)]
     for step in cut_backlog(entries, max_bytes):
         yield [feed.watch(job.spark, _pattern(folder, step, feed.name)) for feed, folder in folders.items()]
         done = max(entry.last_delivery for entry in step)
@@ -76,13 +76,13 @@ def _inseparable(entries: list[Entry]) -> Iterator[list[Entry]]:
     for feed in {entry.feed for entry in entries}:
         orders.append([(e.first_position, e.last_position) if e.feed == feed else (inf, -inf) for e in entries])
     start = 0
-    for end, verdicts in enumerate(zip(*map(is_clear, orders)), start=1):
-        if all(verdicts):
+    for end, clear in enumerate(zip(*map(is_clear, orders)), start=1):
+        if all(clear):
             yield entries[start:end]
             start = end
 
 
-def _survey(job: StreamJob, feed: Feed | TextFeed, folder: str, after_delivery: int | None) -> list[Entry]:
+def _list_entries(job: StreamJob, feed: Feed | TextFeed, folder: str, after_delivery: int | None) -> list[Entry]:
     places = feed.places(job.spark, folder)
     if after_delivery is not None:
         places = places.where(F.col("delivery") > after_delivery)
