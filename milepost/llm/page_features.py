@@ -3,7 +3,7 @@
 import re
 from typing import NamedTuple
 
-from milepost.llm.html_blocks import HEADINGS, Block, Element, Page
+from milepost.llm.html_blocks import Block, Element, Page
 
 # Words that sites commonly use in classes, ids and roles, by the part of a page that they name.
 ROLE_WORDS = {
@@ -14,7 +14,7 @@ ROLE_WORDS = {
     "notice": "notice cookie cookies consent gdpr alert modal popup overlay dialog paywall disclaimer",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle promo promotion sponsor sponsored",
     "form": "form newsletter subscribe signup login search share sharing social",
-    "comments": "comment comments reply replies respond responses discussion feedback reactions",
+    "comments": "comment comments reply replies respond responses discussion thread feedback reactions",
     "article": "article content main post entry story text body prose",
 }
 ROLE_TAGS = {
@@ -66,9 +66,10 @@ def block_features(page: Page) -> list[list[str]]:
     titles = [n for n, block in enumerate(blocks) if "in:h1" in contexts[n].features and block.link_share < 1]
     title = next((n for n in titles if contexts[n].role in ("article", "none")), titles[-1] if titles else None)
     has_article = any(context.role == "article" for context in contexts)
-    core = _densest_element(page, contexts)
+    containers = _containers(page)
+    core = _densest_element(page, contexts, containers)
     from_core = _steps_up(page, core)
-    from_title = None if title is None else _steps_up(page, _container(blocks[title].element))
+    from_title = None if title is None else _steps_up(page, containers[blocks[title].element.number])
 
     described = []
     for number, (block, context) in enumerate(zip(blocks, contexts)):
@@ -81,7 +82,7 @@ def block_features(page: Page) -> list[list[str]]:
             f"role:{context.role}",
             f"role:{context.role}/page_has_article:{has_article}",
             f"from_core:{from_core[element.number]}",
-            f"in_core_itself:{_container(element) is core}",
+            f"in_core_itself:{containers[element.number] is core}",
         ]
         if title is not None:
             side = "before" if number < title else "at" if number == title else "after"
@@ -119,7 +120,8 @@ def _enter(outer: Context, tag: str, names: tuple[str, ...]) -> Context:
         return outer
     role = _own_role(tag, names)
     # An article's own header is not furniture, and a teaser or a comment is not the article.
-    if (role == "header" and "in:article" in outer.features) or (tag == "main" and role != "article"):
+    is_articles = {"in:article", "in:main"} & outer.features or "article" in map(_ROLE_OF_WORD.get, names)
+    if tag == "main" or (role == "header" and outer.role == "article" and is_articles):
         role = "article"
     if role == "article" and tag != "main" and outer.role in ("comments", "sidebar", "notice", "advert", "footer"):
         role = outer.role
@@ -142,24 +144,25 @@ def _text_features(block: Block) -> list[str]:
     return features
 
 
-def _container(element: Element) -> Element:
-    """The element that holds this block among its siblings."""
-    for _ in range(4):
-        if element.parent is None:
-            break
-        is_block = element.tag in ("p", "div", "td", "pre", "blockquote", "ul", "ol") or element.tag in HEADINGS
-        element = element.parent
-        if is_block:
-            break
-    return element
+def _containers(page: Page) -> list[Element]:
+    """For each element, the nearest one at or above it that holds more than one block."""
+    held = [0] * len(page.elements)
+    for block in page.blocks:
+        held[block.element.number] += 1
+    for element in page.elements[:0:-1]:
+        held[element.parent.number] += held[element.number]
+    containers = page.elements[:1]
+    for element in page.elements[1:]:
+        containers.append(element if held[element.number] > 1 else containers[element.parent.number])
+    return containers
 
 
-def _densest_element(page: Page, contexts: list[Context]) -> Element:
+def _densest_element(page: Page, contexts: list[Context], containers: list[Element]) -> Element:
     """The element whose own blocks have the most text outside links. Text in named furniture counts for little."""
     amounts = [0.0] * len(page.elements)
     for block, context in zip(page.blocks, contexts):
         worth = 1 if context.role in ("article", "none") else 0.01
-        amounts[_container(block.element).number] += worth * len(block.text) * (1 - block.link_share)
+        amounts[containers[block.element.number].number] += worth * len(block.text) * (1 - block.link_share)
     return page.elements[amounts.index(max(amounts))]
 
 

@@ -9,20 +9,27 @@ from collections.abc import Iterator
 from html import escape
 from random import Random
 
-from milepost.llm.html_blocks import parse_page
+from milepost.llm.html_blocks import HEADINGS, parse_page
 from milepost.llm.page_features import ROLE_TAGS, ROLE_WORDS, block_contexts
 
 _TAG_OF_ROLE = {role: tag for tag, role in reversed(ROLE_TAGS.items())}
 _MAX_PARAGRAPHS = 12
+_MOSTLY_LINKS = 0.7
+_FURNITURE_WORDS = ("©", "cookies", "newsletter", "comments")
 
 
 def labelled_variants(html: str, layouts: int) -> Iterator[tuple[str, str]]:
     """Pairs of HTML and main text: the page itself if it marks its article, and that many new `layouts` of it."""
     page = parse_page(html)
-    article = [block.text for block, context in zip(page.blocks, block_contexts(page)) if context.role == "article"]
+    prose = [
+        (block.text, context.role)
+        for block, context in zip(page.blocks, block_contexts(page))
+        if block.link_share < _MOSTLY_LINKS or any(f"in:{tag}" in context.features for tag in HEADINGS)
+    ]
+    article = [text for text, role in prose if role == "article"]
     if article:
         yield html, "\n\n".join(article)
-    if paragraphs := article or [block.text for block in page.blocks]:
+    if paragraphs := article or [text for text, role in prose if role == "none"]:
         random = Random(html)
         for _ in range(layouts):
             yield _Layout(random, paragraphs).render()
@@ -54,12 +61,16 @@ class _Layout:
         title = self._kept(level, self._phrase(3, 12)) if self._chance(0.9) else ""
         first = self._random.randrange(len(self._paragraphs))
         tag = "p" if self._chance(0.8) else "div"
+        wrapper = self._random.choice(["{}"] * 6 + ["<div>{}</div>", "<section>{}</section>"])
         body = ""
         for text in (self._paragraphs * 2)[first : first + self._random.randint(1, _MAX_PARAGRAPHS)]:
-            body += self._kept(tag, text)
+            body += wrapper.format(self._kept(tag, text))
             if self._chance(0.3):
                 body += self._inset()
         is_tagged = self._chance(self._tagged)
+        if is_tagged and self._chance(0.25):
+            # Where the markup is clear, wording that is typical of furniture doesn't overrule it.
+            body += self._kept(tag, f"{self._phrase(0, 12)} {self._random.choice(_FURNITURE_WORDS)}.".strip())
         if is_tagged and self._chance(0.3):
             title = f"<header>{title}</header>"
         content = title + self._wrapped(body)

@@ -117,7 +117,7 @@ def _tally_forms(batches: Batches) -> Batches:
             encoded = pc.dictionary_encode(forms, null_encoding="encode")
             cells, counts = np.unique(row << 32 | encoded.indices.to_numpy()[word], return_counts=True)
             (example, term), witnesses = np.divmod(cells, 1 << 32), np.minimum(counts, _WITNESSES)
-            toxic, both = (np.bincount(term, witnesses * counted).astype(np.int64) for counted in (is_toxic[example], 1))
+            toxic, both = (np.bincount(term, witnesses * kept).astype(np.int64) for kept in (is_toxic[example], 1))
             yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "clean": both - toxic})
 
 

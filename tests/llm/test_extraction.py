@@ -40,6 +40,8 @@ LAYOUTS = {
     "<div><p>© The Courier</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}</table><form><p>Your address</p><button>Send</button></form>",
     "bare": TITLE + BODY,
+    "wrapped paragraphs": f"{LINKS}<div>{TITLE}{''.join(f'<div><p>{text}</div>' for text in ARTICLE[1:])}</div>{LINKS}",
+    "header of the post": f'<nav>{LINKS}</nav><div class="post"><div class="post-header">{TITLE}</div>{BODY}</div>',
 }
 
 
