@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from milepost.llm.tables import settle, store
 
-# A larger bucket is a crowd. Small and crowded buckets are handled differently only to save work.
-_SMALL_BUCKET = 64
+# Both sizes only save work. A bucket above the first is a crowd. In one up to the second, members that only
+# chance has put there are sifted out before any content is fetched.
+_SMALL_BUCKET, _SIFTED_BUCKET = 16, 64
 
 
 class Refinement(NamedTuple):
     """A way to break up crowds that keeps all similar items together.
 
-    `buckets_of` turns rows of `node` and `content` into rows of `node`, `bucket` and `sketch`. Any two similar
-    items share a bucket in which `may_match` holds for their `one_sketch` and `other_sketch`.
+    `buckets_of` is given a crowd's pivot as `one` and each member as `other`, with their contents, and returns rows
+    of `node`, `bucket` and `sketch`. Two similar members share a bucket in which `may_match` holds for their
+    `one_sketch` and `other_sketch`.
     """
 
     buckets_of: Callable[[DataFrame], DataFrame]
@@ -48,14 +50,18 @@ def link_buckets(
     candidates = settle(members.groupBy("node", "sketch").agg(F.sum("size").alias("company")))
     contents = settle(contents_of(candidates.select("node")))
 
-    def links_among(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    def with_contents(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.distinct()
         for end in ("one", "other"):
             pairs = pairs.join(contents.selectExpr(f"node AS {end}", f"content AS {end}_content"), end)
-        return settle(verify(pairs))
+        return pairs
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return settle(verify(with_contents(pairs.selectExpr("least(one, other) one", "greatest(one, other) other"))))
 
     is_close = hamming_distance("one_sketch", "other_sketch") <= max_distance
-    groups = connected_groups(links_among(_pairs_with_pivots(members, candidates).where(is_close)))
+    stars = _pairs_with_pivots(members, candidates)
+    groups = connected_groups(links_among(stars.where("one != other").where(is_close)))
 
     def undecided(rows: DataFrame, may_match: Column) -> DataFrame:
         labelled = rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -63,8 +69,8 @@ def link_buckets(
 
     is_refined = F.col("size") > _SMALL_BUCKET if refinement else F.lit(False)
     pairs = undecided(members.where((F.col("size") > 2) & ~is_refined), is_close)
-    if not (crowds := members.where(is_refined).select("node")).isEmpty():
-        finer = refinement.buckets_of(contents.join(crowds, "node", "left_semi"))
+    if not members.where(is_refined).isEmpty():
+        finer = refinement.buckets_of(with_contents(stars.where(is_refined).where("turn = 0").select("one", "other")))
         pairs = pairs.unionByName(undecided(finer, refinement.may_match))
     if (more_links := links_among(pairs)).isEmpty():
         return groups
@@ -77,7 +83,7 @@ def _shared_buckets(items: DataFrame, max_distance: int) -> DataFrame:
     sizes = settle(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = settle(members.join(sizes, "bucket").join(items.select("node", "sketch"), "node"))
 
-    is_small = F.col("size") <= _SMALL_BUCKET
+    is_small = F.col("size") <= _SIFTED_BUCKET
     small = members.where(is_small)
     others = small.selectExpr("bucket AS other_bucket", "node AS other", "sketch AS other_sketch")
     is_close = hamming_distance("sketch", "other_sketch") <= max_distance
@@ -94,9 +100,9 @@ def _pairs_with_pivots(members: DataFrame, candidates: DataFrame) -> DataFrame:
     central, arbitrary = F.max_by(member, F.struct("company", "node")), F.min(member)
     chosen = F.when(F.count("*") > _SMALL_BUCKET, F.array(central, arbitrary)).otherwise(F.array(central))
     ranked = members.select("bucket", "node").join(candidates, "node")
-    pivots = settle(ranked.groupBy("bucket").agg(F.explode(chosen).alias("pivot")))
-    pairs = members.join(pivots, "bucket").where("node != pivot.node")
-    return pairs.selectExpr("pivot.node one", "pivot.sketch one_sketch", "node other", "sketch other_sketch")
+    pivots = settle(ranked.groupBy("bucket").agg(F.posexplode(chosen).alias("turn", "pivot")))
+    ends = "pivot.node AS one", "pivot.sketch AS one_sketch", "node AS other", "sketch AS other_sketch"
+    return members.join(pivots, "bucket").selectExpr("size", "turn", *ends)
 
 
 def _pairs_across_groups(members: DataFrame) -> DataFrame:

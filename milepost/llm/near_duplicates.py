@@ -5,11 +5,12 @@ merged first. Texts whose signatures agree on a band are candidates, and are lin
 Jaccard similarity of their shingles is high enough. Only the texts of candidates are compared.
 
 Thousands of variants of one text share bands although most of them are too far apart to be linked. Such a crowd
-is broken up by exact bounds, the prefix and position filters of Xiao, Wang, Lin and Yu (2008).
+is broken up by setting aside what its members have in common with its pivot, in the manner of the prefix and
+position filters of Xiao, Wang, Lin and Yu (2008).
 """
 
 from dataclasses import dataclass
-from math import sqrt
+from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from milepost.llm.words import Words
 from milepost.session import use_all_cores
 
 _PARITY_BITS = 1024
+# The chance that breaking up a crowd parts two similar texts. That of their sharing no band is far higher.
+_PARTING_CHANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ class NearDuplicates:
         def similar(pairs: DataFrame) -> DataFrame:
             return pairs.mapInArrow(self._verify, "one bigint, other bigint")
 
-        refinement = Refinement(self._rarest_shingles, self._may_overlap_enough())
+        refinement = Refinement(self._break_up, self._may_overlap_enough())
         groups = link_buckets(distinct, texts_for, similar, self._max_sketch_distance(), refinement)
         members = signed.join(groups, "node", "left").selectExpr("doc_id", "doc_key", "coalesce(group, node) AS group")
         first = F.min(F.struct("doc_id", "doc_key"))
@@ -88,23 +91,15 @@ class NearDuplicates:
     def _needed_overlap(self, size: Column, other_size: Column) -> Column:
         return self.threshold / (1 + self.threshold) * (size + other_size) - 1e-6
 
-    def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
-        """As buckets, those of a text's shingles that could be the rarest that it shares with a similar text.
-
-        All others that the two share must then be among its `commoner` ones, so there must be enough of these.
-        """
-        schema = "node bigint, size bigint, shingles array<bigint>, parities array<bigint>"
-        listed = settle(texts.mapInArrow(self._list_shingles, schema))
-        shingles = listed.select("node", "size", F.explode("shingles").alias("bucket"))
-        holders = shingles.groupBy("bucket").agg(F.count("*").alias("holders"), F.min("size").alias("least_size"))
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
-        least_partner = F.greatest("least_size", self.threshold * F.col("size"))
+    def _break_up(self, crowds: DataFrame) -> DataFrame:
+        """Finer buckets, without the members that can't overlap enough with even the shortest text there."""
+        schema = "node bigint, bucket bigint, size bigint, at_most bigint, parities array<bigint>"
+        members = settle(crowds.mapInArrow(self._finer_buckets, schema))
+        shared = members.groupBy("bucket").agg(F.min("size").alias("shortest"), F.count("*").alias("members"))
         return (
-            shingles.join(settle(holders.where("holders > 1")), "bucket")
-            .withColumn("commoner", F.row_number().over(commonest_first))
-            .where(F.col("commoner") >= self._needed_overlap(F.col("size"), least_partner))
-            .join(listed.select("node", "parities"), "node")
-            .select("node", "bucket", F.struct("size", "commoner", "parities").alias("sketch"))
+            members.join(settle(shared.where("members > 1")), "bucket")
+            .where(F.col("at_most") >= self._needed_overlap(F.col("size"), F.col("shortest")))
+            .select("node", "bucket", F.struct("size", "at_most", "parities").alias("sketch"))
         )
 
     def _may_overlap_enough(self) -> Column:
@@ -112,17 +107,39 @@ class NearDuplicates:
         sizes = F.col("one_sketch.size"), F.col("other_sketch.size")
         by_parity = (sum(sizes) - hamming_distance("one_sketch.parities", "other_sketch.parities")) / 2
         needed = self._needed_overlap(*sizes)
-        return (F.least("one_sketch.commoner", "other_sketch.commoner") >= needed) & (by_parity >= needed)
-
-    def _list_shingles(self, batches: Batches) -> Batches:
-        """Each text's shingles, where a second occurrence is one of its own, and their parities in hash classes."""
-        for batch in arrays.small_batches(batches, "content"):
-            bags = (np.unique(shingles, return_counts=True) for shingles in self._shingles(batch["content"]))
-            lists = [arrays.draw(bag.repeat(counts), arrays.ranges(0, counts)).view(np.int64) for bag, counts in bags]
-            classes = (np.bincount(shingles % _PARITY_BITS, minlength=_PARITY_BITS) for shingles in lists)
-            parities = [np.packbits(counts % 2).view(np.int64) for counts in classes]
-            sizes = [len(shingles) for shingles in lists]
-            yield pa.record_batch({"node": batch["node"], "size": sizes, "shingles": lists, "parities": parities})
+        return (F.least("one_sketch.at_most", "other_sketch.at_most") >= needed) & (by_parity >= needed)
+
+    def _finer_buckets(self, batches: Batches) -> Batches:
+        """Two similar members either share a shingle that the pivot lacks, or owe all their overlap to the pivot.
+
+        In the first case they meet at the lowest such shingle, and in the second in a bucket of the pivot's. For
+        each, `at_most` bounds the overlap. The more a text must share of its own, the sooner the lowest comes.
+        """
+        for batch in arrays.small_batches(batches, "one_content", "other_content"):
+            pivots, texts = (map(_numbered, self._shingles(batch[f"{end}_content"])) for end in ("one", "other"))
+            buckets, bounds, sizes, parities = [], [], [], []
+            for seed, pivot, text in zip(batch["one"].to_numpy().view(np.uint64), pivots, texts):
+                own = np.setdiff1d(text, pivot)
+                common = len(text) - len(own)
+                must_share = ceil(self.threshold * len(text) - 1e-6) - common
+                tried = len(own)
+                if must_share > 0:
+                    tried = min(tried - must_share + 1, ceil(-log(_PARTING_CHANCE) * tried / must_share))
+                places = tried + (must_share <= 0)
+                buckets.append(arrays.mix(np.append(own, seed)[:places] + seed))
+                bounds.append(len(text) - np.arange(places))
+                sizes.append(len(text))
+                parities.append(np.packbits(np.bincount(text.view(np.int64) % _PARITY_BITS, None, _PARITY_BITS) % 2))
+            row = arrays.owners(np.array([len(each) for each in buckets]))
+            yield pa.record_batch(
+                {
+                    "node": batch["other"].take(row),
+                    "bucket": np.concatenate(buckets).view(np.int64),
+                    "size": np.take(sizes, row),
+                    "at_most": np.concatenate(bounds),
+                    "parities": pa.array([each.view(np.int64) for each in parities]).take(row),
+                }
+            )
 
     def _sign(self, batches: Batches) -> Batches:
         for batch in arrays.small_batches(batches, "text", size=1 << 18):
@@ -156,6 +173,12 @@ class NearDuplicates:
         return [runs[start : start + count] for start, count in zip(starts.tolist(), counts.tolist())]
 
 
+def _numbered(shingles: np.ndarray) -> np.ndarray:
+    """Shingles as a plain set, in which each further occurrence of one is an element of its own."""
+    distinct, counts = np.unique(shingles, return_counts=True)
+    return arrays.draw(distinct.repeat(counts), arrays.ranges(0, counts))
+
+
 def _weighted_jaccard(one: np.ndarray, other: np.ndarray) -> float:
     """The sum of the smaller counts of all values over the sum of the larger."""
     one, other = np.sort(one), np.sort(other)
