@@ -18,7 +18,7 @@ from milepost.sources.feeds import CAR_POSITIONS, CAR_READINGS, DELIVERY
 from milepost.streaming.job import MicroBatch, StreamJob
 from milepost.streaming.joins import connect, continue_bounded_join, continue_join, join_recent
 from milepost.streaming.periods import PERIOD
-from milepost.streaming.replay import EACH_DELIVERY, replay, replay_deliveries
+from milepost.streaming.replay import replay, replay_deliveries
 
 # A reading tells the speed at a fix if it was taken at most this long before.
 REACH = timedelta(seconds=2)
@@ -103,7 +103,7 @@ def start_bounded_speed_join(
     return job.each_batch(both, join_batch)
 
 
-def stream_join_bounded(spark: SparkSession, data_dir: str, batches: int | None = EACH_DELIVERY) -> DataFrame:
+def stream_join_bounded(spark: SparkSession, data_dir: str, batches: int | None = 3) -> DataFrame:
     """The pairs of `stream_join` among the rows that came at most ten minutes behind the slower feed."""
     return replay_deliveries(spark, data_dir, [CAR_POSITIONS, CAR_READINGS], start_bounded_speed_join, batches).result()
 
