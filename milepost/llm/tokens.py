@@ -1,11 +1,12 @@
 """Turning documents into pieces of token ids."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,7 +19,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 2_000
-_SPACING_PROBE = " One  word,\tit's\n\nanother 12 ; \u00e9 \u0301x end.\r\n"
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<signs>[!#$%&*,.:;?]*)$"
+_PROBE = " One  WORD, Ça süß?!\tit's\n\nanother 12 ; \u00e9 \u0301x end.\r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,39 +64,72 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048
 
 
 class _Encoder:
-    """Encodes texts. With a tokenizer that drops white space, each distinct word is encoded only once."""
+    """Encodes texts, with two shortcuts if a probe shows that they suit the tokenizer.
+
+    Each distinct word is encoded only once. A word of Latin-1 letters skips the normaliser and the pre-tokenizer,
+    which take three times as long as the merges themselves.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._known: dict[str, bytes] = {}
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._drops_white_space = by_word == self._ids(_SPACING_PROBE)
+        self._spelling = {ord(letter): _prepared(tokenizer, letter) for letter in _LETTERS}
+        self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].tobytes() == self._encode_whole(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's begin."""
-        if not self._drops_white_space:
-            encoded = [np.array(self._ids(text), TOKEN_ID) for text in texts.to_pylist()]
-            return np.concatenate(encoded), arrays.offsets_of(np.array([len(ids) for ids in encoded]))
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return _as_ids(pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary()))
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.verbatim(texts)
         distinct, places = words.dictionary()
-        data, offsets = arrays.from_binary(self._look_up(distinct.to_numpy(zero_copy_only=False).tolist()).take(places))
-        return data.view(TOKEN_ID), offsets[words.offsets] // TOKEN_ID.itemsize
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _look_up(self, words: list[str]) -> pa.Array:
-        known = self._known
+        letters, signs = pc.extract_regex(distinct, _PLAIN_WORD).flatten()
+        heads = self._look_up(pc.utf8_lower(letters).fill_null(""), self._encode_letters)
+        tails = self._look_up(pc.coalesce(signs, distinct), self._encode_words)
+        ids, offsets = _as_ids(pc.binary_join_element_wise(heads, tails, b"").take(places))
+        return ids, offsets[words.offsets]
+
+    def _look_up(self, strings: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+        known, numbered = self._known, pc.dictionary_encode(strings)
         if len(known) > _MAX_REMEMBERED_WORDS:
             known.clear()
-        new = [word for word in words if word not in known]
+        words = numbered.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(encoded, None))
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.array(encoding.word_ids, np.int64).searchsorted(np.arange(len(some) + 1))
-            encoded = arrays.to_binary(np.array(encoding.ids, TOKEN_ID), offsets)
-            known.update(zip(some, encoded.to_numpy(zero_copy_only=False)))
-        return pa.array([known[word] for word in words], pa.binary())
+            encoded[some] = encode(words[some].tolist()).to_numpy(zero_copy_only=False)
+        known.update(zip(words[new], encoded[new]))
+        return pa.array(encoded, pa.binary()).take(numbered.indices)
+
+    def _encode_letters(self, words: list[str]) -> pa.Array:
+        spelt = "\n".join(words).translate(self._spelling).split("\n")
+        tokens = list(map(self._tokenizer.model.tokenize, spelt))
+        ids = np.array([token.id for some in tokens for token in some], TOKEN_ID)
+        return arrays.to_binary(ids, arrays.offsets_of(np.array(list(map(len, tokens)))))
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.array(encoding.word_ids, np.int64).searchsorted(np.arange(len(words) + 1))
+        return arrays.to_binary(np.array(encoding.ids, TOKEN_ID), offsets)
+
+
+def _prepared(tokenizer: Tokenizer, text: str) -> str:
+    """The text as the tokenizer's model would get it."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
+def _as_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.from_binary(encoded)
+    return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
