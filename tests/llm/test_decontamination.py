@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milepost.llm.alignment import ItemMatcher
-from milepost.llm.decontamination import Decontaminator
+from milepost.llm.decontamination import Decontaminator, portions_of
 from milepost.llm.latent import right_singular_vectors
 from milepost.llm.queries import benchmark_decontamination
-from milepost.llm.tables import BENCHMARK, DOCUMENTS
+from milepost.llm.tables import BENCHMARK, DOCUMENTS, settle
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
 
@@ -77,12 +77,29 @@ def test_answers_fragments_and_odd_rows(spark):
     assert kept.columns == docs.columns and Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
 
-def test_empty_and_oversized_inputs(spark):
+def test_empty_inputs(spark):
     benchmark, docs = spark.createDataFrame([(1, "a b c d e f")], BENCHMARK.schema), documents(spark, [(1, "a")])
     assert Decontaminator().find(docs.limit(0), benchmark).collect() == []
     assert Decontaminator().find(docs, benchmark.limit(0)).collect() == [(1, False, [])]
-    with pytest.raises(ValueError, match="in parts"):
-        Decontaminator(max_benchmark_bytes=10).find(docs, benchmark)
+
+
+def test_portions_hold_every_item_once_and_keep_to_their_size(spark):
+    items = [(number, "x" * 42, "") for number in range(12)] + [(None, "x" * 500, "")]
+    table = spark.createDataFrame(items, f"{BENCHMARK.schema}, answer string")
+    portions = [portion.collect() for portion in portions_of(settle(table), max_bytes=400)]
+    assert Counter(tuple(row) for rows in portions for row in rows) == Counter(items)
+    assert all(len(rows) == 1 or sum(len(row.text) + 8 for row in rows) <= 400 for rows in portions)
+
+
+def test_a_benchmark_too_large_to_send_whole_gives_the_same_matches(spark):
+    chance = Random(4)
+    items = [prose(chance, 40) for _ in range(8)]
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (None, None)], BENCHMARK.schema)
+    rows = [(1, " ".join(items)), (2, items[3]), (2, items[3]), (None, items[5]), (3, None), (4, prose(chance, 90))]
+    expected = {(1, True, *range(8)): 1, (2, True, 3): 2, (None, True, 5): 1, (3, False): 1, (4, False): 1}
+    for finder in Decontaminator(), Decontaminator(max_benchmark_bytes=len(" ".join(items))):
+        found = finder.find(documents(spark, rows), benchmark).select("doc_id", "contaminated", "matches.item_id")
+        assert Counter((*row[:2], *row.item_id) for row in found.collect()) == expected
 
 
 def test_the_report_flags_just_the_sample_documents_that_quote_an_item(spark, medium_tables):
