@@ -1,4 +1,5 @@
 from collections import Counter
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from milepost.llm.decontamination import Decontaminator, portions_of
 from milepost.llm.latent import right_singular_vectors
 from milepost.llm.queries import benchmark_decontamination
 from milepost.llm.tables import BENCHMARK, DOCUMENTS, settle
-from tests.llm.corpora import documents, edited, prose, with_clashing_columns
+from tests.llm.corpora import VOCABULARY, documents, edited, prose, with_clashing_columns
 
 
 def common_subsequence(one: list, other: list) -> int:
@@ -58,11 +59,47 @@ def test_recall_of_paraphrases_against_aligning_everything(spark):
     }
     result = finder.find(documents(spark, enumerate(texts)), spark.createDataFrame(enumerate(items), BENCHMARK.schema))
     found = {(row.doc_id, match.item_id) for row in result.collect() for match in row.matches}
-    assert found <= expected and len(found) >= 0.95 * len(expected)
+    assert found == expected
     assert {(number, number) for number in range(0, 150, 4)} <= found
     assert all(doc_id < len(leaks) for doc_id, _ in found)
 
 
+def test_leaks_that_barely_meet_a_rule_are_all_found(spark):
+    chance = Random(5)
+    items = [prose(chance, chance.randint(40, 96)).split() for _ in range(40)]
+
+    def thinned(item: list[str], kept: list[int]) -> list[str]:
+        return [word if place in kept else "other" for place, word in enumerate(item)]
+
+    # Made up for the test: quotes across the middle of an item, and paraphrases that keep its commonest words.
+    leaks = []
+    for number, item in enumerate(items):
+        size, quoted = len(item), 13 + number % 13
+        commonest = sorted(range(size - 5), key=lambda place: VOCABULARY.index(item[place]))
+        leaks += [
+            item[(size - quoted) // 2 :][:quoted],
+            thinned(item, commonest[: ceil(0.65 * size)]),
+            thinned(item[:-5], commonest[: ceil(0.4 * size) - 5]) + item[-5:],
+            thinned(item, commonest[: ceil(0.4 * size)]) + ["other"] * 300 + item[-5:],
+        ]
+    near_misses = [item[10:22] for item in items]
+    texts = [f"{prose(chance, chance.randrange(70))} {' '.join(words)}" for words in leaks + near_misses]
+    finder = Decontaminator()
+    matchers = [ItemMatcher(item, item[-5:]) for item in items]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, words in enumerate(map(str.split, texts))
+        for item_id, matcher in enumerate(matchers)
+        if finder.is_leak(matcher.align(words, 0.4))
+    }
+    assert {(number, number // 4) for number in range(len(leaks))} <= expected
+    benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), BENCHMARK.schema)
+    result = finder.find(documents(spark, enumerate(texts)), benchmark).collect()
+    found = {(row.doc_id, match.item_id) for row in result for match in row.matches}
+    assert found == expected, f"{len(found)} of {len(expected)}"
+    assert all(abs(match.cosine) < 1.001 for row in result for match in row.matches)
+
+
 def test_answers_fragments_and_odd_rows(spark):
     chance = Random(3)
     question, passage = " ".join(f"ask{n}" for n in range(20)), " ".join(f"read{n}" for n in range(90))
