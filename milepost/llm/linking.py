@@ -12,6 +12,8 @@ from milepost.llm.tables import settle, store
 # chance has put there are sifted out before any content is fetched.
 _SMALL_BUCKET, _SIFTED_BUCKET = 16, 64
 
+SketchLimit = int | Callable[[str, str], Column]
+
 
 class Refinement(NamedTuple):
     """A way to break up crowds that keeps all similar items together.
@@ -29,7 +31,7 @@ def link_buckets(
     items: DataFrame,
     contents_of: Callable[[DataFrame], DataFrame],
     verify: Callable[[DataFrame], DataFrame],
-    max_distance: int,
+    max_distance: SketchLimit,
     refinement: Refinement | None = None,
 ) -> DataFrame:
     """The connected groups under the links between items that share a bucket and are verified as similar.
@@ -37,7 +39,8 @@ def link_buckets(
     `items` has a unique `node`, an array of `buckets` and a `sketch`, which is an array of bit patterns. Items
     whose sketches differ in over `max_distance` bits aren't candidates. `contents_of` adds the `content` to a
     table of nodes. `verify` is given `one`, `other`, `one_content` and `other_content`, and returns `one` and
-    `other` of the similar pairs.
+    `other` of the similar pairs. For sketches of another kind, `max_distance` is a function that is given the names
+    of two columns of them and tells whether they are close enough.
 
     No link is lost that comparing all pairs of each bucket would give, but far fewer are compared. Each member
     is first compared with the most central one of its bucket, which unites a crowd of near copies in linear work.
@@ -59,7 +62,7 @@ def link_buckets(
     def links_among(pairs: DataFrame) -> DataFrame:
         return settle(verify(with_contents(pairs.selectExpr("least(one, other) one", "greatest(one, other) other"))))
 
-    is_close = hamming_distance("one_sketch", "other_sketch") <= max_distance
+    is_close = _are_close("one_sketch", "other_sketch", max_distance)
     stars = _pairs_with_pivots(members, candidates)
     groups = connected_groups(links_among(stars.where("one != other").where(is_close)))
 
@@ -77,7 +80,11 @@ def link_buckets(
     return connected_groups(more_links.unionByName(groups.selectExpr("node AS one", "group AS other")))
 
 
-def _shared_buckets(items: DataFrame, max_distance: int) -> DataFrame:
+def _are_close(one: str, other: str, limit: SketchLimit) -> Column:
+    return limit(one, other) if callable(limit) else hamming_distance(one, other) <= limit
+
+
+def _shared_buckets(items: DataFrame, max_distance: SketchLimit) -> DataFrame:
     """`bucket`, its `size`, `node` and `sketch`, without the members that only chance has put with a few others."""
     members = items.select("node", F.explode("buckets").alias("bucket"))
     sizes = settle(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
@@ -86,7 +93,7 @@ def _shared_buckets(items: DataFrame, max_distance: int) -> DataFrame:
     is_small = F.col("size") <= _SIFTED_BUCKET
     small = members.where(is_small)
     others = small.selectExpr("bucket AS other_bucket", "node AS other", "sketch AS other_sketch")
-    is_close = hamming_distance("sketch", "other_sketch") <= max_distance
+    is_close = _are_close("sketch", "other_sketch", max_distance)
     partnered = small.join(others, F.expr("bucket = other_bucket AND node != other") & is_close, "left_semi")
     return settle(partnered.unionByName(members.where(~is_small)))
 
