@@ -54,8 +54,10 @@ def nearest_recent(
             looking = looking.withColumn(name, F.explode(F.array(own - 1, own, own + 1)))
         placed = points.select("*", "nearest.*").withColumns(cell(point, side))
         is_certain = F.col("km") <= 0.999 * side * KM_PER_DEGREE if level else F.lit(True)
+        # Spark sizes these tables by the compressed files they came from, and overlooks that each seeker is there
+        # eighteen times. Left to choose, it broadcasts one that is far too large for that.
         best = (
-            looking.join(placed, ["_stretch", "_x", "_y"])
+            looking.join(placed.hint("merge"), ["_stretch", "_x", "_y"])
             .withColumn("km", distance_km(point, seeker))
             .where(is_recent & allowed & is_certain)
             .groupBy(seeker_id)
@@ -63,5 +65,5 @@ def nearest_recent(
         )
         found.append(materialize(best.select(seeker_id, "best.*")))
         if level:
-            seekers = materialize(seekers.join(found[-1], seeker_id, "left_anti"))
+            seekers = materialize(seekers.join(found[-1].hint("merge"), seeker_id, "left_anti"))
     return union_all(*found)
