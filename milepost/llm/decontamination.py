@@ -2,7 +2,7 @@
 
 1. Documents are cut into overlapping passages, and items into parts that fit into one passage. The terms are
    the benchmark's words, weighted by their inverse frequency among all passages of the corpus.
-2. A distributed randomised SVD of the TF-IDF rows of the parts and of corpus passages gives a latent space.
+2. A distributed randomised SVD of the TF-IDF rows of the parts and of the whole corpus gives a latent space.
 3. Every passage of every document is projected into it, and compared by cosine with every part, in blocks.
 4. Around each candidate, the document is aligned with the whole item. That check decides.
 5. A short quote or a loose paraphrase can have a low cosine. So each way of leaking also has an exact lookup that
@@ -32,7 +32,7 @@ from milepost.llm.arrays import Batches
 from milepost.llm.latent import multiply, right_singular_vectors
 from milepost.llm.neighbours import SparseRows
 from milepost.llm.probes import Probe, ProbeIndex
-from milepost.llm.tables import doc_key, or_empty, settle, share, store, texts_of, without
+from milepost.llm.tables import doc_key, or_empty, settle, share, store, stored_briefly, texts_of, without
 from milepost.llm.words import Words
 from milepost.session import use_all_cores
 
@@ -68,13 +68,12 @@ class Decontaminator:
     A passage is tried first if its cosine with a part is what `min_overlap` of that part would give amid other words.
     Case and punctuation don't count. Items of under `min_item_words` words, such as nulls, match nothing.
 
-    The space has at most `rank` dimensions, and is fitted on all items and about `fit_passages` corpus passages.
+    The space has at most `rank` dimensions, and is fitted on all items and every passage of the corpus.
     At most `max_benchmark_bytes` of items are sent to the tasks at a time. A larger benchmark is searched for in
     portions, each with a space and a pass over the corpus of its own.
     """
 
     rank: int = 192
-    fit_passages: int = 50_000
     min_overlap: float = 0.45
     min_share: float = 0.65
     min_share_with_answer: float = 0.4
@@ -130,20 +129,17 @@ class Decontaminator:
         idf = np.log((strides + 2) / (frequencies + 1))
         idf[items.spare(frequencies > max(_STOP_SHARE * strides, _STOP_COUNT))] = 0
         parts = _weigh(items.parts, idf).normalised()
+        scale = np.sqrt(_CORPUS_WEIGHT * len(parts.counts) / max(strides, 1))
 
-        fraction = min(1.0, self.fit_passages / max(strides, 1))
-        scale = np.sqrt(_CORPUS_WEIGHT * len(parts.counts) / max(fraction * strides, 1))
-
-        def sample_rows(batches: Batches) -> Batches:
+        def corpus_rows(batches: Batches) -> Batches:
             for batch in arrays.small_batches(batches, "text"):
                 rows = _weigh(_term_sets(Words.folded(batch["text"]), vocabulary.value), idf).normalised()
                 yield _to_batch(rows._replace(weights=rows.weights * scale))
 
-        sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < fraction * (1 << 40))
-        schema = "terms array<bigint>, weights array<double>"
+        schema = "terms array<int>, weights array<float>"
         part_rows = texts.sparkSession.createDataFrame(pa.table(_to_batch(parts)), schema)
-        matrix = settle(sample.mapInArrow(sample_rows, schema).unionByName(part_rows).hint("rebalance"))
-        space = right_singular_vectors(matrix, len(idf), self.rank).astype(np.float32)
+        with stored_briefly(texts.mapInArrow(corpus_rows, schema).unionByName(part_rows)) as matrix:
+            space = right_singular_vectors(matrix, len(idf), self.rank).astype(np.float32)
         lookups = _Lookups(self, items, frequencies)
         return _Index(self, items, lookups, idf, space, multiply(_weigh(items.parts, idf), space))
 
@@ -334,5 +330,5 @@ def _weigh(sets: SparseRows, idf: np.ndarray) -> SparseRows:
 
 
 def _to_batch(rows: SparseRows) -> pa.RecordBatch:
-    columns = {"terms": rows.terms, "weights": rows.weights}
+    columns = {"terms": rows.terms.astype(np.int32), "weights": rows.weights.astype(np.float32)}
     return pa.record_batch({name: arrays.to_lists(values, rows.offsets) for name, values in columns.items()})

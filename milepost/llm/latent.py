@@ -1,6 +1,6 @@
 """A latent semantic space, from a randomised SVD (Halko, Martinsson and Tropp, 2011) of a distributed matrix."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from milepost.llm import arrays
 from milepost.llm.neighbours import SparseRows
+from milepost.llm.tables import settle
 
 _OVERSAMPLING = 16
 # Each task hands on a sum as large as the basis, however few rows it has. So none is given only a few.
 _ROWS_PER_TASK = 10_000
+# The dense rows for so many cells of a sparse matrix stay in the processor's cache.
+_CELLS_PER_BLOCK = 512
 
 
 def right_singular_vectors(matrix: DataFrame, columns: int, rank: int, power_steps: int = 1) -> np.ndarray:
@@ -32,39 +35,58 @@ def right_singular_vectors(matrix: DataFrame, columns: int, rank: int, power_ste
 
 
 def multiply(rows: SparseRows, dense: np.ndarray) -> np.ndarray:
-    """A sparse matrix with short rows times a dense one. Adds up all first terms, then all second ones, and so on."""
-    longest_first = np.argsort(-rows.counts, kind="stable")
-    starts, counts = rows.offsets[longest_first], rows.counts[longest_first]
-    sums = np.zeros((len(counts), dense.shape[1]), dense.dtype)
-    weights = rows.weights.astype(dense.dtype)[:, None]
-    for place, reaching in enumerate((-counts).searchsorted(-np.arange(counts.max(initial=0)))):
-        cells = starts[:reaching] + place
-        addends = dense.take(rows.terms[cells], axis=0)
-        addends *= weights[cells]
-        sums[:reaching] += addends
-    return sums.take(np.argsort(longest_first), axis=0)
+    """A sparse matrix times a dense one. Rows of equal length are multiplied together, a block at a time."""
+    by_length = np.argsort(rows.counts, kind="stable")
+    lengths, weights = rows.counts[by_length], rows.weights.astype(dense.dtype)
+    sums = np.zeros((len(lengths), dense.shape[1]), dense.dtype)
+    starts = arrays.run_starts(lengths)
+    for length, alike in zip(lengths[starts].tolist(), np.split(by_length, starts[1:])):
+        cells = rows.offsets[alike, None] + np.arange(length)
+        terms, factors = rows.terms[cells], weights[cells][:, None]
+        step = 1 + _CELLS_PER_BLOCK // max(length, 1)
+        for first in range(0, len(alike), step):
+            block = slice(first, first + step)
+            sums[alike[block]] = (factors[block] @ dense.take(terms[block], axis=0))[:, 0]
+    return sums
 
 
 def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """`A.T @ A @ basis`. Each task adds up its own rows' part, and Spark adds up the parts term by term."""
-    shared = matrix.sparkSession.sparkContext.broadcast(basis)
+    """`A.T @ A @ basis`. Each task adds up its own rows' part, and Spark adds up the parts term by term.
+
+    A batch is multiplied in single precision. The sums over batches, which grow with the matrix, are in double.
+    """
+    shared = matrix.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis, np.float32))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(shared.value, order="C")
+        total = np.zeros(shared.value.shape)
         for batch in batches:
             terms, counts = arrays.from_lists(batch["terms"])
             rows = SparseRows(arrays.offsets_of(counts), terms.to_numpy(), batch["weights"].flatten().to_numpy())
             projected, by_term = multiply(rows, shared.value), np.argsort(rows.terms)
-            owner, starts = arrays.owners(counts), arrays.run_starts(rows.terms[by_term])
-            for term, cells in zip(rows.terms[by_term[starts]], np.split(by_term, starts[1:])):
-                total[term] += rows.weights[cells] @ projected[owner[cells]]
-        used = np.flatnonzero(total.any(axis=1))
-        values = arrays.to_lists(total[used].ravel(), total.shape[1] * np.arange(len(used) + 1))
-        yield pa.record_batch({"term": used, "values": values})
-
-    parts = matrix.select("terms", "weights").mapInArrow(add_up, "term bigint, values array<double>")
-    sums = parts.select("term", F.posexplode("values")).groupBy("term", "pos").agg(F.sum("col").alias("sum")).toArrow()
+            terms, weights, owners = rows.terms[by_term], rows.weights[by_term], arrays.owners(counts)[by_term]
+            starts = arrays.run_starts(terms)
+            total[terms[starts]] += multiply(SparseRows(np.append(starts, len(terms)), owners, weights), projected)
+        yield _filled_rows(total)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _filled_rows(_sum_by_term(batches, shape))
+
+    schema, shape = "term bigint, values binary", basis.shape
+    parts = matrix.select("terms", "weights").mapInArrow(add_up, schema)
+    sums = settle(parts.repartition("term").mapInArrow(merge, schema)).toArrow()
     shared.destroy()
-    product = np.zeros_like(basis)
-    product[sums["term"].to_numpy(), sums["pos"].to_numpy()] = sums["sum"].to_numpy()
-    return product
+    return _sum_by_term(sums.to_batches(), shape)
+
+
+def _filled_rows(dense: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(dense.any(axis=1))
+    values = arrays.to_binary(dense[used].ravel(), dense.shape[1] * np.arange(len(used) + 1))
+    return pa.record_batch({"term": used, "values": values})
+
+
+def _sum_by_term(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
+    total = np.zeros(shape)
+    for batch in batches:
+        for term, values in zip(batch["term"].to_pylist(), batch["values"].to_pylist()):
+            total[term] += np.frombuffer(values)
+    return total

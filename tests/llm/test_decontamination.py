@@ -43,6 +43,20 @@ def test_the_distributed_svd_finds_the_leading_directions(spark):
     assert np.abs(np.linalg.svd(dense)[2][:4] @ found) == pytest.approx(np.eye(4), abs=1e-3)
 
 
+def test_the_space_is_fitted_on_every_passage(spark, monkeypatch):
+    fitted = []
+
+    def watched(matrix, columns, rank):
+        fitted.append(matrix.count())
+        return right_singular_vectors(matrix, columns, rank)
+
+    monkeypatch.setattr("milepost.llm.decontamination.right_singular_vectors", watched)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id = 7, 'a b c d e f', concat('a w', id)) AS text")
+    found = Decontaminator().find(docs, spark.createDataFrame([(1, "a b c d e f")], BENCHMARK.schema))
+    assert found.where("contaminated").select("doc_id").collect() == [(7,)]
+    assert fitted == [60_000 + 1]
+
+
 def test_recall_of_paraphrases_against_aligning_everything(spark):
     chance = Random(2)
     items = [prose(chance, chance.randint(15, 90)) for _ in range(150)]
