@@ -4,8 +4,9 @@ Under a plain TF-IDF cosine, a document's neighbours are those with its language
 is learnt first: the words and word beginnings that mark the toxic examples. All other words count as one more
 term, which makes the cosine weigh how dense the marks are. Document frequencies come from the whole corpus.
 
-The nearest examples are found exactly, through a block-max index. They vote with the inverse of their
-distance, and a logistic curve, fitted to the examples' votes on each other, turns the vote into a probability.
+The nearest examples are found exactly, through block-max indexes that each hold a portion of them. They vote with the
+inverse of their distance, and a logistic curve, fitted to the examples' votes on each other, turns the vote into a
+probability.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from milepost.llm import arrays
 from milepost.llm.arrays import Batches
 from milepost.llm.neighbours import BlockMaxIndex, SparseRows
-from milepost.llm.tables import doc_key, settle, share, texts_of, without
+from milepost.llm.tables import doc_key, settle, texts_of, without
 from milepost.llm.words import Words
 from milepost.session import use_all_cores
 
@@ -36,11 +37,12 @@ _MIN_G, _MIN_LIFT = 10.8, 6.0
 # Added to each distance, so that an identical example doesn't take all of the vote.
 _DISTANCE_FLOOR = 0.05
 _QUERIES_PER_SEARCH = 2_000
+# A task indexes about so many different vectors of examples at a time, and looks up about so many in that index.
+_VECTORS_PER_INDEX, _QUERIES_PER_INDEX = 20_000, 50_000
+# For the calibration, votes are tallied in so many steps, each with their mean.
+_VOTE_STEPS = 1 << 16
 
-_SCORES = (
-    "doc_id bigint, doc_key bigint, score double, marks array<string>, "
-    "evidence array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
-)
+_NEIGHBOUR = "struct<cosine: double, rank: bigint, doc_id: bigint, size: bigint, toxic: bigint>"
 
 
 def score_toxicity(
@@ -48,9 +50,10 @@ def score_toxicity(
 ) -> DataFrame:
     """For each input row its `doc_id`, `doc_key` and `score`, the probability that it is toxic, and the reasons.
 
-    `examples` comes from `sample_examples`. `marks` lists the learnt terms that the text holds, where a word
-    beginning ends in `*`. `evidence` lists the nearest examples with their cosine. Examples with equal vectors
-    tie, so they vote together, under the lowest of their ids and with the share of them that is toxic.
+    `examples` comes from `labelled_examples` or `sample_examples`, and may be of any size. `marks` lists the learnt
+    terms that the text holds, where a word beginning ends in `*`. `evidence` lists the nearest examples with their
+    cosine. Examples with equal vectors tie, so they vote together, under the lowest of their ids and with the share
+    of them that is toxic.
 
     Only the text is scored, so repeated rows score alike. A text without words, such as a null, has no
     neighbours and gets the lowest score. If the examples aren't of both kinds, all scores are their mean label,
@@ -63,19 +66,29 @@ def score_toxicity(
         frequencies[term] = documents
     idf = 1 + np.log((1 + counted.count()) / (1 + frequencies))
 
-    load_voters = share(docs.sparkSession, _Voters(vocabulary.count_terms(examples).toArrow(), idf, neighbours))
-
-    def score(batches: Batches) -> Batches:
-        voters = load_voters()
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_PER_SEARCH):
-                rows = batch.slice(start, _QUERIES_PER_SEARCH)
-                scores, nearest = voters.score(rows, evidence)
-                marks = vocabulary.spell(rows["terms"])
-                ids = {name: rows[name] for name in ("doc_id", "doc_key")}
-                yield pa.record_batch({**ids, "score": scores, "marks": marks, "evidence": nearest})
-
-    return counted.mapInArrow(score, _SCORES)
+    tallies = F.count("*").alias("size"), F.count_if("toxic").alias("toxic")
+    by_vector = _with_vectors(vocabulary.count_terms(examples), idf).groupBy("vector")
+    entries = settle(by_vector.agg(F.min("doc_id").alias("doc_id"), *tallies))
+    weighed = settle(_with_vectors(counted, idf))
+    vectors = settle(weighed.select("vector").union(entries.select("vector")).distinct())
+    # An example is its own nearest neighbour, and needs one more.
+    found = settle(_nearest_entries(vectors, entries, neighbours + 1))
+
+    def with_nearest(rows: DataFrame) -> DataFrame:
+        joined = rows.join(found.hint("merge"), "vector", "left")
+        return joined.withColumn("nearest", F.coalesce("nearest", F.array().cast(f"array<{_NEIGHBOUR}>")))
+
+    def shown(entry: Column) -> Column:
+        toxic_share = (entry["toxic"] / entry["size"]).alias("toxic_share")
+        return F.struct(entry["doc_id"].alias("doc_id"), entry["cosine"].alias("cosine"), toxic_share)
+
+    return with_nearest(weighed).select(
+        "doc_id",
+        "doc_key",
+        _calibrated(_vote(F.col("nearest"), neighbours), with_nearest(entries), neighbours).alias("score"),
+        vocabulary.spell(F.col("terms")).alias("marks"),
+        F.transform(F.slice("nearest", 1, min(evidence, neighbours)), shown).alias("evidence"),
+    )
 
 
 def drop_toxic(docs: DataFrame, examples: DataFrame, threshold: float) -> DataFrame:
@@ -83,16 +96,27 @@ def drop_toxic(docs: DataFrame, examples: DataFrame, threshold: float) -> DataFr
     return without(docs, score_toxicity(docs, examples, evidence=0).where(F.col("score") >= threshold))
 
 
-def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
-    """The `doc_id`, `text` and `toxic` of at most `max_examples` labelled documents, chosen by a hash of the id.
+def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `doc_id`, `text` and `toxic` of all labelled documents.
 
     `labels` has `doc_id` and `toxic`. Null labels and ids are ignored. Of several labels or texts for one id,
     the greatest counts.
     """
+    return _with_texts(_one_label_each(labels).hint("merge"), docs)
+
+
+def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
+    """At most `max_examples` of the `labelled_examples`, chosen by a hash of the id."""
+    return _with_texts(F.broadcast(_one_label_each(labels).orderBy(F.xxhash64("doc_id")).limit(max_examples)), docs)
+
+
+def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    chosen = by_id.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+
+
+def _with_texts(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    examples = texts_of(docs).join(labels, "doc_id")
     return settle(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 
@@ -171,12 +195,10 @@ class _Vocabulary:
         kept = texts.drop("text").schema.toDDL()
         return texts.mapInArrow(self._count, f"{kept}, terms array<bigint>, counts array<bigint>")
 
-    def spell(self, terms: pa.Array) -> pa.Array:
-        """The marks among each list of terms."""
-        numbers, counts = arrays.from_lists(terms)
-        is_mark = numbers.to_numpy() < len(self.marks)
-        marks = pa.array(self.marks, pa.string()).take(numbers.filter(is_mark))
-        return arrays.to_lists(marks, arrays.offsets_of(is_mark)[arrays.offsets_of(counts)])
+    def spell(self, terms: Column) -> Column:
+        """The marks among a list of terms."""
+        marks = F.split(F.lit(" ".join(self.marks)), " ")
+        return F.transform(F.filter(terms, lambda term: term < len(self.marks)), lambda term: marks[term])
 
     def _count(self, batches: Batches) -> Batches:
         marks = pa.array(self.marks, pa.string())
@@ -194,71 +216,132 @@ class _Vocabulary:
             )
 
 
-class _Voters:
-    """The indexed examples. Each entry of the index stands for all examples with one vector."""
-
-    def __init__(self, examples: pa.Table, idf: np.ndarray, neighbours: int):
-        self._idf, self._neighbours = idf, neighbours
-        examples = examples.sort_by("doc_id")
-        labels = examples["toxic"].to_numpy().astype(float)
-        vectors = self._weigh(examples["terms"].combine_chunks(), examples["counts"].combine_chunks())
-
-        # Sorting by the terms also brings similar vectors into the same blocks of the index.
-        spans = map(slice, vectors.offsets[:-1], vectors.offsets[1:])
-        spelt = [vectors.terms[span].astype(">u4").tobytes() + vectors.weights[span].tobytes() for span in spans]
-        _, first, entry = np.unique(np.array(spelt, object), return_index=True, return_inverse=True)
-        self._index = BlockMaxIndex(vectors.take(first), len(idf))
-        self._ids = examples["doc_id"].to_numpy()[first]
-        # One more element, which is empty, is what a search's -1 points to.
-        self._sizes, self._toxic = (np.bincount(entry, weights, len(first) + 1) for weights in (None, labels))
-
-        self._mean_label = labels.mean() if len(labels) else 0.0
-        self._curve = None
-        if 0 < self._mean_label < 1:
-            parts = np.array_split(np.arange(len(labels)), -(-len(labels) // _QUERIES_PER_SEARCH))
-            votes = [self._vote_without(vectors.take(part), entry[part], labels[part]) for part in parts]
-            self._curve = fit_logistic(np.concatenate(votes), labels)
-
-    def score(self, counted: pa.RecordBatch, evidence: int) -> tuple[np.ndarray, pa.Array]:
-        """The probability for each row, and a list of its nearest entries."""
-        found, cosines = self._index.search(self._weigh(counted["terms"], counted["counts"]), self._neighbours)
-        if self._curve is None:
-            scores = np.full(len(counted), self._mean_label)
-        else:
-            scores = _logistic(np.polyval(self._curve, self._vote(cosines, self._sizes[found], self._toxic[found])))
-        shown = (found >= 0) & (np.arange(self._neighbours) < evidence)
-        entries = found[shown]
-        columns = [self._ids[entries], cosines[shown], self._toxic[entries] / self._sizes[entries]]
-        nearest = pa.StructArray.from_arrays(columns, ["doc_id", "cosine", "toxic_share"])
-        return scores, arrays.to_lists(nearest, arrays.offsets_of(shown.sum(axis=1)))
-
-    def _weigh(self, terms: pa.Array, counts: pa.Array) -> SparseRows:
-        numbers, lengths = arrays.from_lists(terms)
-        weights = (1 + np.log(counts.flatten().to_numpy())) * self._idf[numbers.to_numpy()]
-        return SparseRows(arrays.offsets_of(lengths), numbers.to_numpy(), weights).normalised()
-
-    def _vote_without(self, vectors: SparseRows, entries: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The votes on some examples, each left out of its own neighbours."""
-        found, cosines = self._index.search(vectors, self._neighbours + 1)
-        is_own = found == entries[:, None]
-        return self._vote(cosines, self._sizes[found] - is_own, self._toxic[found] - is_own * labels[:, None])
-
-    def _vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """The toxic share of the weighted votes. Each entry in turn takes as many of the seats as it can fill."""
-        seats = np.clip(self._neighbours - (sizes.cumsum(axis=1) - sizes), 0, sizes)
-        weights = seats / (1 - cosines + _DISTANCE_FLOOR)
-        return (weights * toxic / np.maximum(sizes, 1)).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
-
-
-def fit_logistic(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slope and intercept of Platt's calibration, whose softened targets keep it finite on separable data."""
-    positives = labels.sum()
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+def _with_vectors(counted: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Replace `counts` by the TF-IDF `vector` of length one, as bytes that rows can be grouped and joined on."""
+
+    def weigh(batches: Batches) -> Batches:
+        for batch in batches:
+            terms, lengths = arrays.from_lists(batch["terms"])
+            weights = (1 + np.log(batch["counts"].flatten().to_numpy())) * idf[terms.to_numpy()]
+            vectors = SparseRows(arrays.offsets_of(lengths), terms.to_numpy(), weights).normalised()
+            yield batch.drop_columns("counts").append_column("vector", _packed(vectors))
+
+    return counted.mapInArrow(weigh, f"{counted.drop('counts').schema.toDDL()}, vector binary")
+
+
+def _layout(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where packed vectors have the four bytes of each term, and after these the eight of each weight."""
+    starts, counts = 12 * offsets[:-1], np.diff(offsets)
+    return arrays.ranges(starts, 4 * counts), arrays.ranges(starts + 4 * counts, 8 * counts)
+
+
+def _packed(vectors: SparseRows) -> pa.Array:
+    data = np.empty(12 * len(vectors.terms), np.uint8)
+    terms, weights = _layout(vectors.offsets)
+    data[terms], data[weights] = vectors.terms.astype(">u4").view(np.uint8), vectors.weights.view(np.uint8)
+    return arrays.to_binary(data, 12 * vectors.offsets)
+
+
+def _unpacked(vectors: pa.Array) -> SparseRows:
+    data, offsets = arrays.from_binary(vectors)
+    terms, weights = _layout(offsets // 12)
+    return SparseRows(offsets // 12, data[terms].view(">u4").astype(np.int64), data[weights].view(np.float64))
+
+
+def _nearest_entries(vectors: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """Each `vector` with its `count` `nearest` entries, best first. An entry stands for all examples with one vector.
+
+    Both tables are dealt into portions, and every portion of the vectors meets every portion of the entries.
+    """
+    lookups, indexes = 1 + vectors.count() // _QUERIES_PER_INDEX, 1 + entries.count() // _VECTORS_PER_INDEX
+
+    def one_of(portions: int) -> Column:
+        return F.pmod(F.hash("vector"), F.lit(portions))
+
+    def each_of(portions: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(portions - 1)))
+
+    def search(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(wanted) or not len(held):
+            return pa.table({})
+        # Sorting by the terms brings similar vectors into the same blocks of the index.
+        held = held.sort_by("entry")
+        indexed = _unpacked(held["entry"].combine_chunks())
+        queries = _unpacked(wanted["vector"].combine_chunks())
+        index = BlockMaxIndex(indexed, 1 + max(rows.terms.max(initial=0) for rows in (indexed, queries)))
+        parts = np.array_split(np.arange(len(wanted)), -(-len(wanted) // _QUERIES_PER_SEARCH))
+        found, cosines = map(np.vstack, zip(*(index.search(queries.take(part), count) for part in parts)))
+        is_found = found >= 0
+        fields = {"cosine": cosines[is_found], "rank": count - is_found.nonzero()[1]}
+        fields |= {name: held[name].combine_chunks().take(found[is_found]) for name in ("doc_id", "size", "toxic")}
+        nearest = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        lists = arrays.to_lists(nearest, arrays.offsets_of(is_found.sum(axis=1)))
+        return pa.table({"vector": wanted["vector"], "nearest": lists})
+
+    wanted = vectors.select("vector", one_of(lookups).alias("lookup"), each_of(indexes).alias("index"))
+    held = entries.select("*", each_of(lookups).alias("lookup"), one_of(indexes).alias("index"))
+    held = held.withColumnRenamed("vector", "entry")
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest")), asc=False), 1, count)
+    return (
+        wanted.groupBy("lookup", "index")
+        .cogroup(held.groupBy("lookup", "index"))
+        .applyInArrow(search, f"vector binary, nearest array<{_NEIGHBOUR}>")
+        .groupBy("vector")
+        .agg(best.alias("nearest"))
+    )
+
+
+def _vote(nearest: Column, neighbours: int) -> Column:
+    """The toxic share of the weighted votes. Each entry in turn takes as many of the seats as it can fill."""
+
+    def tally(free: Column, toxic: Column, total: Column) -> Column:
+        return F.struct(free.alias("free"), toxic.alias("toxic"), total.alias("total"))
+
+    def seated(votes: Column, entry: Column) -> Column:
+        seats = F.least(votes["free"], entry["size"])
+        weight = seats / (1 - entry["cosine"] + _DISTANCE_FLOOR)
+        toxic = weight * entry["toxic"] / F.greatest(entry["size"], F.lit(1))
+        return tally(votes["free"] - seats, votes["toxic"] + toxic, votes["total"] + weight)
+
+    start = tally(F.lit(neighbours).cast("bigint"), F.lit(0.0), F.lit(0.0))
+    return F.aggregate(nearest, start, seated, lambda votes: votes["toxic"] / F.greatest(votes["total"], F.lit(1e-12)))
+
+
+def _calibrated(vote: Column, entries: DataFrame, neighbours: int) -> Column:
+    """The probability for a vote, judging by the votes on all examples, each left out of its own neighbours."""
+
+    def without_itself(entry: Column) -> Column:
+        rest = entry.withField("size", entry["size"] - 1).withField("toxic", entry["toxic"] - F.col("label"))
+        return F.when(entry["doc_id"] == F.col("doc_id"), rest).otherwise(entry)
+
+    by_label = F.posexplode(F.array(F.col("size") - F.col("toxic"), "toxic")).alias("label", "examples")
+    tallies = (
+        entries.select("doc_id", "nearest", by_label)
+        .where("examples > 0")
+        .withColumn("vote", _vote(F.transform("nearest", without_itself), neighbours))
+        .groupBy("label", F.floor(F.col("vote") * _VOTE_STEPS))
+        .agg(F.sum("examples").alias("examples"), F.sum(F.col("vote") * F.col("examples")).alias("votes"))
+        .toArrow()
+    )
+    labels, examples, votes = (tallies[name].to_numpy() for name in ("label", "examples", "votes"))
+    if len(set(labels)) < 2:
+        return F.lit(float(labels.max(initial=0)))
+    slope, intercept = fit_logistic(votes / examples, labels, examples).tolist()
+    return (1 + F.tanh((slope * vote + intercept) / 2)) / 2
+
+
+def fit_logistic(values: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    """The slope and intercept of Platt's calibration, whose softened targets keep it finite on separable data.
+
+    `counts` tells how often each value was seen with its label.
+    """
+    positives, negatives = (counts * labels).sum(), (counts * np.logical_not(labels)).sum()
+    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs, curve = np.column_stack([values, np.ones(len(values))]), np.zeros(2)
     for _ in range(50):
         predicted = _logistic(inputs @ curve)
-        curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - predicted))
+        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - predicted)))
         curve += step / max(1, np.abs(step).max())
     return curve
 

@@ -1,5 +1,6 @@
 from collections import Counter
 from random import Random
+from zlib import crc32
 
 import pytest
 
@@ -47,6 +48,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     count_sequences([(row.sequence_id, row.offset, row.length) for row in packed], 2048)
 
 
+def test_toxicity_is_learnt_from_every_label_that_is_not_held_out(spark, tmp_path, monkeypatch):
+    # "blarg" is an insult made up for the test.
+    ids = range(30_000)
+    docs = full_rows([(n, "ka lo" if n % 5 else "ka blarg") for n in ids])
+    tables = write_tables(tmp_path, {DOCUMENTS: docs, LABELS: [(n, int(n % 5 == 0)) for n in ids]})
+    learnt, drop_toxic = [], corpus_pipeline.drop_toxic
+
+    def watched(rows, examples, threshold):
+        learnt.append(examples.count())
+        return drop_toxic(rows, examples, threshold)
+
+    monkeypatch.setattr(corpus_pipeline, "drop_toxic", watched)
+    kept = corpus_pipeline.filter_toxicity(spark, DOCUMENTS.read(spark, tables), tables)
+    assert kept.groupBy("text").count().collect() == [("ka lo", 24_000)]
+    assert learnt == [sum(crc32(str(n).encode()) % 4 != 2 for n in ids)]
+
+
 def test_empty_tables(spark, tmp_path):
     tables = write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})
     assert corpus_pipeline.run(spark, tables).collect() == []

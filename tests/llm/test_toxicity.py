@@ -66,6 +66,20 @@ def test_unseen_and_odd_documents(spark, examples):
     assert kept.columns == docs.columns and Counter(row[:2] for row in kept.collect()) == Counter(clean + clean[:1])
 
 
+def test_examples_in_many_indexes_give_the_cosines_and_verdicts_of_one(spark, examples, monkeypatch):
+    chance = Random(3)
+    docs = documents(spark, ((n, prose(chance, 100) if n % 3 else insulting(chance)) for n in range(60)))
+
+    def judged() -> list:
+        scores = score_toxicity(docs, examples, evidence=7)
+        return sorted(scores.select("doc_id", "evidence.cosine", F.col("score") >= 0.3).collect())
+
+    whole = judged()
+    monkeypatch.setattr("milepost.llm.toxicity._VECTORS_PER_INDEX", 3)
+    monkeypatch.setattr("milepost.llm.toxicity._QUERIES_PER_INDEX", 5)
+    assert judged() == whole
+
+
 def test_no_documents_no_examples_or_examples_of_one_kind(spark, examples):
     docs = documents(spark, [(1, "blarg"), (2, None)])
     assert score_toxicity(docs.limit(0), examples).collect() == []
