@@ -4,6 +4,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from milepost.llm import linking
 from milepost.llm.linking import connected_groups, link_buckets
 
 
@@ -44,3 +45,17 @@ def test_a_crowded_bucket_gives_the_groups_of_all_pairs_without_comparing_them(s
     groups = link_buckets(items, lambda nodes: nodes.join(table, "node"), verify, max_distance=0)
     assert dict(groups.collect()) == {**dict.fromkeys(range(1, 1001), 0), 1002: 1001}
     assert sum(compared) < 6 * len(contents)
+
+
+def test_a_pair_that_shares_many_buckets_meets_once(spark):
+    groups = {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 4}
+    # Node 3 is missing from the two largest buckets, so it must meet the others in a later one.
+    rows = [
+        (bucket, 100 - bucket, node, group, 0)
+        for bucket in range(20)
+        for node, group in groups.items()
+        if node != 3 or bucket > 1
+    ]
+    members = spark.createDataFrame(rows, "bucket bigint, size bigint, node bigint, group bigint, sketch bigint")
+    met = [tuple(sorted(pair)) for pair in linking._first_meetings(members).select("one", "other").collect()]
+    assert sorted(met) == [(one, other) for one, other in combinations(groups, 2) if groups[one] != groups[other]]
