nearest_car: send each trip start only to the cells it can reach

Symptom: nearest_car shuffled 795 MB for 31 MB of input (ten times sf0.1).
Evidence: Every search copied each open trip start into 18 cells (432 MB in all), and shuffled all fixes with time, car and place stored twice (227 MB).
Fix: Cells are now larger than the search circle, and a start goes only to those that its circle touches, 2.4 on average. Fixes travel as plain columns. The search radii are unchanged, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 476 s, shuffle 11.28 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 319 -> 386 MB; at 6 GB of input CPU 3204 -> 1821 s, shuffle 57.27 -> 23.52 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 713 -> 906 MB; with hot keys, at 1 GB of input CPU 659 -> 468 s, shuffle 11.10 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 352 -> 377 MB.

@@ -11,6 +11,10 @@ from milepost.storage import materialize
 
 _GROWTH = 4
 
+# A cell is this many times as long as what a seeker looks at, in time and both ways on the map. A seeker then touches
+# 2.4 cells on average. Larger cells save few more copies of it, and hold more points that it has to pass over.
+_CELL_SCALE = 3
+
 
 def nearest_recent(
     seekers: DataFrame,
@@ -31,39 +35,49 @@ def nearest_recent(
     equally near points, the one whose columns sort first wins. Everything lies in `box`, times are whole
     numbers, and the two tables have different column names.
 
-    A seeker looks only into the map cells around it, and is done if it finds a point nearer than any outside
-    them could be. The others look again in larger cells. So it meets few points, however crowded its moment is.
+    A seeker looks only into the map cells that a small circle around it touches, and is done if the circle holds a
+    candidate. The others look again in larger circles. So it meets few points, however crowded its moment is.
     """
-    points = materialize(points.select(F.struct("*").alias("nearest"), floor_div(point_time, reach).alias("_stretch")))
-    most_at_once = points.groupBy("_stretch").count().agg(F.max("count")).first()[0] or 1
-    # One step finer than the spacing of evenly spread points, since real ones crowd together.
-    finest = math.ceil(math.log(most_at_once, _GROWTH**2)) + 1
+    points = materialize(points)
+    most_at_once = points.groupBy(floor_div(point_time, reach)).count().agg(F.max("count")).first()[0] or 1
     narrowing = math.cos(math.radians(max(abs(box.south), abs(box.north))))
     extent = max(box.north - box.south, (box.east - box.west) * narrowing, 1e-6)
-    own_stretch = floor_div(seeker_time, reach)
-    is_recent = F.col(point_time).between(F.col(seeker_time) - reach, F.col(seeker_time))
+    earliest, stretch = F.col(seeker_time) - reach, _CELL_SCALE * reach
+    km = distance_km(point, seeker)
 
-    def cell(place: Point, side: float) -> dict[str, Column]:
-        return {"_x": F.floor(place.lon * narrowing / side), "_y": F.floor(place.lat / side)}
-
-    found = []
-    for level in range(finest, -1, -1):
-        side = 1.01 * extent / _GROWTH**level
-        looking = seekers.withColumn("_stretch", F.explode(F.array(own_stretch - 1, own_stretch)))
-        for name, own in cell(seeker, side).items():
-            looking = looking.withColumn(name, F.explode(F.array(own - 1, own, own + 1)))
-        placed = points.select("*", "nearest.*").withColumns(cell(point, side))
-        is_certain = F.col("km") <= 0.999 * side * KM_PER_DEGREE if level else F.lit(True)
-        # Spark sizes these tables by the compressed files they came from, and overlooks that each seeker is there
-        # eighteen times. Left to choose, it broadcasts one that is far too large for that.
+    def nearest_within(radius: float, looking: DataFrame) -> DataFrame:
+        """The result for the seekers that have a candidate within `radius` degrees of latitude."""
+        looking = looking.withColumn("_stretch", _each(floor_div(earliest, stretch), floor_div(seeker_time, stretch)))
+        cell = {"_stretch": floor_div(point_time, stretch)}
+        is_close = F.col(point_time).between(earliest, F.col(seeker_time))
+        axes = {"_x": (seeker.lon, point.lon, radius / narrowing), "_y": (seeker.lat, point.lat, radius)}
+        for name, (own, other, margin) in axes.items():
+            low, high, side = own - margin, own + margin, _CELL_SCALE * 2 * margin
+            looking = looking.withColumn(name, _each(F.floor(low / side), F.floor(high / side)))
+            cell[name] = F.floor(other / side)
+            # This spares most points of a cell the costlier distance.
+            is_close &= other.between(low, high)
+        is_certain = km <= 0.999 * radius * KM_PER_DEGREE
+        # Spark sizes these tables by the compressed files they came from, and overlooks that a seeker can be there
+        # several times. Left to choose, it broadcasts one that is far too large for that.
         best = (
-            looking.join(placed.hint("merge"), ["_stretch", "_x", "_y"])
-            .withColumn("km", distance_km(point, seeker))
-            .where(is_recent & allowed & is_certain)
+            looking.join(points.withColumns(cell).hint("merge"), list(cell))
+            .where(is_close & allowed & is_certain)
             .groupBy(seeker_id)
-            .agg(F.min(F.struct("km", "nearest")).alias("best"))
+            .agg(F.min(F.struct(km.alias("km"), F.struct(*points.columns).alias("nearest"))).alias("best"))
         )
-        found.append(materialize(best.select(seeker_id, "best.*")))
-        if level:
-            seekers = materialize(seekers.join(found[-1].hint("merge"), seeker_id, "left_anti"))
-    return union_all(*found)
+        return materialize(best.select(seeker_id, "best.*"))
+
+    found = []
+    # One step finer than the spacing of evenly spread points, since real ones crowd together.
+    finest = math.ceil(math.log(most_at_once, _GROWTH**2)) + 1
+    for level in range(finest, 0, -1):
+        found.append(nearest_within(1.01 * extent / _GROWTH**level, seekers))
+        seekers = materialize(seekers.join(found[-1].hint("merge"), seeker_id, "left_anti"))
+    # The last circle holds the whole box, wherever its centre lies.
+    return union_all(*found, nearest_within(2 * max(extent, box.east - box.west), seekers))
+
+
+def _each(first: Column, last: Column) -> Column:
+    """One row for each whole number from `first` to `last`."""
+    return F.explode(F.sequence(first, last))

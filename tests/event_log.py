@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from files, from an event log that is kept only meanwhile."""
+"""Counting the rows that Spark reads and shuffles, from an event log that is kept only meanwhile."""
 
 import json
 from collections.abc import Callable
@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def rows_read_by(action: Callable[[], object], spark: SparkSession, folder: Path) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(action, spark, folder))
+
+
+def rows_shuffled_by(action: Callable[[], object], spark: SparkSession, folder: Path) -> int:
+    tasks = _task_metrics(action, spark, folder)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def _task_metrics(action: Callable[[], object], spark: SparkSession, folder: Path) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = jvm.org.apache.spark.SparkConf(False)
     for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
@@ -25,4 +34,4 @@ def rows_read_by(action: Callable[[], object], spark: SparkSession, folder: Path
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().split("\n")[:-1])
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
