stream_join_bounded: read and join each batch once

Symptom: stream_join_bounded read 15,497,383 rows for 4,250,400 rows of input (ten times sf0.1), in 100 stages.
Evidence: The watermark and the cache each scanned the batch, and two jobs raced to fill that cache. A second join sampled and shuffled the new readings again, and the account scanned the cache twice.
Fix: Cache the batch first and take the watermark from the cache. Held and new rows meet in one join that keeps the pairs with a new row, so a join function must now pass unknown columns through. The account takes one pass, and lateness is looked up in generated code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 476 -> 498 s, shuffle 2.09 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 47.25 -> 18.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1931 -> 1496 s, shuffle 12.52 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 276.21 -> 106.42 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 582 -> 456 s, shuffle 2.07 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 47.23 -> 18.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# More comparisons than this would bloat the plan and the generated code.
+_MAX_UNROLLED = 32
+
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -45,9 +48,16 @@ def whole_numbers(numbers: Sequence[int | None]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
 
 
-def count_below(ascending: Sequence[int], value: ColumnOrName) -> Column:
-    """How many of some sorted numbers are less than `value`, by binary search. Null for null."""
+def count_below(ascending: Sequence[int], value: ColumnOrName, unrolled: bool = False) -> Column:
+    """How many of some sorted numbers are less than `value`, by binary search. Null for null.
+
+    Spark interprets that search. If `unrolled`, a few numbers are compared one by one in generated code instead,
+    which costs less per row but has to be compiled for each list.
+    """
     numbers, value = whole_numbers(ascending), column(value)
+    if unrolled and len(ascending) <= _MAX_UNROLLED:
+        ones = (F.when(F.get(numbers, index) < value, 1).otherwise(0) for index in range(len(ascending)))
+        return F.when(value.isNotNull(), sum(ones, F.lit(0)))
 
     def advance(below: Column, step: Column) -> Column:
         return F.when(F.get(numbers, below + step - 1) < value, below + step).otherwise(below)

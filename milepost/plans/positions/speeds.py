@@ -67,9 +67,12 @@ def start_speed_join(
     )
 
     def join(some_fixes: DataFrame, some_readings: DataFrame) -> DataFrame:
-        return _pair(some_fixes.drop(PERIOD), some_readings.drop(PERIOD), reach).select(*_PAIR_COLUMNS)
+        return _pair(some_fixes.drop(PERIOD), some_readings.drop(PERIOD), reach)
 
-    return job.each_batch(both, lambda batch: batch.append(continue_join(batch, join, ["car_id"])))
+    def join_batch(batch: MicroBatch) -> None:
+        batch.append(continue_join(batch, join, ["car_id"]).select(*_PAIR_COLUMNS))
+
+    return job.each_batch(both, join_batch)
 
 
 def start_bounded_speed_join(
@@ -93,12 +96,12 @@ def start_bounded_speed_join(
 
     def join(some_fixes: DataFrame, some_readings: DataFrame) -> DataFrame:
         pairs = _pair(some_fixes.drop("time").withColumnRenamed(DELIVERY, "fix_delivery"), some_readings, reach)
-        return pairs.select(*_PAIR_COLUMNS, F.greatest("fix_delivery", DELIVERY).alias("joined_by"))
+        return pairs.withColumn("joined_by", F.greatest("fix_delivery", DELIVERY))
 
     def join_batch(batch: MicroBatch) -> None:
         pairs, account = continue_bounded_join(batch, join, "time", micros(reach), micros(delay))
         batch.meanwhile(partial(batch.append, account, ACCOUNT))
-        batch.append(pairs)
+        batch.append(pairs.select(*_PAIR_COLUMNS, "joined_by"))
 
     return job.each_batch(both, join_batch)
 

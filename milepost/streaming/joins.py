@@ -1,19 +1,21 @@
 """Joining two streams, either of which may run ahead of the other."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import interval_text, micros
-from milepost.functions.columns import ColumnOrName, floor_div, union_all
+from milepost.functions.columns import ColumnOrName, filled, floor_div, union_all
 from milepost.sinks.tables import AppendTable
 from milepost.sources.feeds import DELIVERY
 from milepost.streaming.job import MicroBatch
 from milepost.streaming.periods import PERIOD, only_periods
 from milepost.streaming.watermarks import advance_watermark
 
+# An inner join of left and right rows. Columns that it doesn't know must pass through it.
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -41,7 +43,8 @@ def continue_join(batch: MicroBatch, join: Join, keys: Sequence[str]) -> DataFra
 
     nearby = F.explode(F.sequence(F.col(PERIOD) - 1, F.col(PERIOD) + 1))
     wanted = batch.measured(new.select(*keys, PERIOD).distinct().withColumn(PERIOD, nearby))
-    return _new_pairs(join, batch.cache(only_periods(held.read(before=batch.number), wanted)), new)
+    earlier = batch.cache(only_periods(held.read(before=batch.number), wanted))
+    return _new_pairs(join, union_all(_with_status(earlier, "held"), _with_status(new, "new")))
 
 
 def continue_bounded_join(
@@ -53,29 +56,27 @@ def continue_bounded_join(
     before its time up to it. The watermark follows the slower stream by `delay`. Returns the pairs, and for each
     delivery how many rows it `dropped` and how many are `held` after it.
     """
-    is_left = F.col("side") == "left"
-    watermarks = advance_watermark(batch, batch.rows, time, delay, inputs=[is_left, ~is_left])
-    last_match = F.col(time) + F.when(is_left, 0).otherwise(reach)
-    arriving = batch.rows.withColumn("_status", F.when(watermarks.is_late(time), "late").otherwise("new"))
-    rows = batch.cache(batch.with_carried("held", arriving).withColumn("_freed_by", watermarks.passed_by(last_match)))
-    kept = rows.where("_status != 'late'")
-    batch.carry("held", kept.where(F.isnull("_freed_by")).drop("_freed_by").withColumn("_status", F.lit("held")))
-
-    changes = union_all(
-        rows.selectExpr(DELIVERY, "_status", "int(_status != 'late') AS change"),
-        kept.where(F.isnotnull("_freed_by")).selectExpr(f"_freed_by AS {DELIVERY}", "-1 AS change"),
-    )
+    is_left, is_new = F.col("side") == "left", F.col("_status") == "new"
+    rows = batch.cache(batch.with_carried("held", _with_status(batch.rows, "new")))
+    # This also fills the cache, so the writes that then run side by side don't each go back to the input.
+    watermarks = advance_watermark(batch, rows.where(is_new), time, delay, inputs=[is_left, ~is_left])
+    watermarks = replace(watermarks, unrolled=True)
+    is_late = is_new & watermarks.is_late(time)
+    freed_by = watermarks.passed_by(F.col(time) + F.when(is_left, 0).otherwise(reach))
+    batch.carry("held", _with_status(rows.where(freed_by.isNull() & ~is_late), "held"))
+
+    # A row enters the account when it arrives, and again when it is freed.
+    arrival = F.col(DELIVERY), is_new, F.col("_late"), F.expr("int(NOT _late)")
+    release = F.when(~F.col("_late"), F.col("_freed_by")), F.lit(False), F.lit(False), F.lit(-1)
     account = (
-        changes.groupBy(DELIVERY)
-        .agg(
-            F.expr("count_if(_status = 'late') AS dropped"),
-            F.expr("sum(change) AS held"),
-            F.expr("any(_status != 'held') AS due"),
-        )
+        rows.withColumns({"_late": is_late, "_freed_by": freed_by})
+        .select(F.stack(F.lit(2), *arrival, *release).alias(DELIVERY, "new", "late", "change"))
+        .where(filled(DELIVERY))
+        .groupBy(DELIVERY)
+        .agg(F.expr("count_if(late) AS dropped"), F.expr("sum(change) AS held"), F.expr("any(new) AS due"))
         .withColumn("held", F.sum("held").over(Window.orderBy(DELIVERY)))
     )
-    pairs = _new_pairs(join, rows.where("_status = 'held'"), rows.where("_status = 'new'"))
-    return pairs, account.where("due").drop("due")
+    return _new_pairs(join, rows.where(~is_late)), account.where("due").drop("due")
 
 
 def join_recent(
@@ -109,13 +110,17 @@ def join_recent(
     )
 
 
-def _new_pairs(join: Join, earlier: DataFrame, new: DataFrame) -> DataFrame:
-    return union_all(
-        join(_side(new, "left"), _side(union_all(earlier, new), "right")),
-        join(_side(earlier, "left"), _side(new, "right")),
-    )
+def _new_pairs(join: Join, rows: DataFrame) -> DataFrame:
+    """The pairs that have a new row on either side. Two held rows were paired in an earlier batch."""
+    is_new = F.col("_status") == "new"
+    left, right = (_side(rows.withColumn(f"_new_{side}", is_new), side) for side in ("left", "right"))
+    return join(left, right).where("_new_left OR _new_right").drop("_new_left", "_new_right")
+
+
+def _with_status(rows: DataFrame, status: str) -> DataFrame:
+    return rows.withColumn("_status", F.lit(status))
 
 
 def _side(connected: DataFrame, side: str) -> DataFrame:
     own = connected.where(F.col("side") == side).select("*", f"{side}.*")
-    return own.drop("side", "left", "right", "_status", "_freed_by")
+    return own.drop("side", "left", "right", "_status")

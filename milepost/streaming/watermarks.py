@@ -26,10 +26,14 @@ from milepost.streaming.keyed import continue_running
 
 @dataclass(frozen=True)
 class Watermarks:
-    """The watermark before a micro-batch and after each delivery in it. None while there is none."""
+    """The watermark before a micro-batch and after each delivery in it. None while there is none.
+
+    `unrolled` lookups, as in `count_below`, pay off for a job that judges each row several times.
+    """
 
     initial: int | None
     after: Mapping[int, int | None]
+    unrolled: bool = False
 
     def on_arrival(self) -> Column:
         """The watermark that the deliveries before a row's own have left."""
@@ -46,10 +50,10 @@ class Watermarks:
     def passed_by(self, time: ColumnOrName) -> Column:
         """The first delivery of this batch after which the watermark has passed `time`; null if none."""
         known = {delivery: mark for delivery, mark in self.after.items() if mark is not None}
-        return F.get(whole_numbers(list(known)), count_below(list(known.values()), time)).cast("int")
+        return F.get(whole_numbers(list(known)), count_below(list(known.values()), time, self.unrolled)).cast("int")
 
     def _by_delivery(self, marks: Sequence[int | None]) -> Column:
-        return F.get(whole_numbers(marks), count_below(list(self.after), DELIVERY))
+        return F.get(whole_numbers(marks), count_below(list(self.after), DELIVERY, self.unrolled))
 
 
 def advance_watermark(

@@ -1,5 +1,6 @@
 """What streaming jobs promise beyond their final rows: when they write, and what failures and restarts do."""
 
+from bisect import bisect_left
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import count_below
 from milepost.plans import reports
 from milepost.plans.orders import discounts, hourly, running, wall_clock
 from milepost.plans.positions import tracks
@@ -16,6 +18,7 @@ from milepost.plans.positions.speeds import ACCOUNT, start_bounded_speed_join, s
 from milepost.plans.telemetry import completeness, ingest, speeds, windows
 from milepost.plans.trips import places
 from milepost.plans.words import streams
+from milepost.session import default_settings
 from milepost.sinks.tables import read_output
 from milepost.sources.feeds import (
     CAR_MARKS,
@@ -31,7 +34,7 @@ from milepost.streaming.job import LINES, StreamJob
 from milepost.streaming.replay import replay
 from milepost.streaming.timers import stop_when_drained
 from tests.comparison import assert_same_rows, expected_sql, run_sql
-from tests.event_log import rows_read_by
+from tests.event_log import rows_read_by, rows_shuffled_by
 from tests.odd_tables import EPOCH, write_rows
 
 MINUTE_MS = 60_000
@@ -218,6 +221,46 @@ def test_the_bounded_join_drops_late_rows_and_frees_what_can_match_no_more(spark
     assert read_output(spark, (join.job.checkpoint / "tables" / "held").uri).count() == 2
 
 
+@pytest.mark.parametrize("marks", [[], [3], [-1, 4, 4, 9], list(range(32)), list(range(33))])
+def test_an_unrolled_lookup_counts_the_watermarks_below_a_time(spark, marks):
+    times = spark.range(-3, 36).selectExpr("nullif(id, -3) AS time")
+    counted = dict(times.select("time", count_below(marks, "time", unrolled=True)).collect())
+    assert counted == {None: None} | {time: bisect_left(marks, time) for time in range(-2, 36)}
+
+
+def matching_rows(delivery: int, numbers: range) -> tuple[list[tuple], list[tuple]]:
+    """A fix and a reading for each of some minutes."""
+    fixes = [(minute, delivery, 7, at(minute), None, None) for minute in numbers]
+    return fixes, [(minute, delivery, 7, None, None, minute * MINUTE_MS) for minute in numbers]
+
+
+def test_the_bounded_join_reads_a_batch_once(spark, tmp_path, landing):
+    join, rows = landing(start_bounded_speed_join, CAR_POSITIONS, CAR_READINGS), matching_rows(0, range(1000))
+    assert 2000 <= rows_read_by(lambda: join.land(*rows).awaitTermination(), spark, tmp_path / "log") < 2100
+
+
+@pytest.mark.parametrize("start", [start_speed_join, start_bounded_speed_join])
+def test_a_resumed_join_shuffles_new_readings_once_and_repeats_no_pair(spark, tmp_path, landing, start):
+    join, (fixes, readings) = landing(start, CAR_POSITIONS, CAR_READINGS), matching_rows(0, range(2))
+    join.land(fixes, readings[:1]).awaitTermination()
+    fixes, readings = matching_rows(1, range(1, 3))
+    readings += [(ms, 1, 8, None, None, ms) for ms in range(1000, 2000)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = rows_shuffled_by(lambda: join.land(fixes[1:], readings).awaitTermination(), spark, tmp_path / "log")
+    assert sorted(join.job.result().select("fix_seq", "reading_seq").collect()) == [(0, 0), (1, 1), (2, 2)]
+    assert shuffled < 1200
+
+
+def test_the_bounded_join_ignores_nulls_counts_resends_and_outlasts_an_empty_batch(landing):
+    join, (fixes, readings) = landing(start_bounded_speed_join, CAR_POSITIONS, CAR_READINGS), matching_rows(0, range(1))
+    unusable_fixes = [(1, 0, None, at(900), None, None), (2, 0, 7, None, None, None)]
+    unusable_readings = [(1, 0, None, None, None, 900 * MINUTE_MS), (2, 0, 7, None, None, None)]
+    pairs = [(0, 0, 7, at(0), None, None, None, 0)] * 2
+    assert join.run(fixes * 2 + unusable_fixes, readings + unusable_readings) == pairs
+    assert join.run([], []) == pairs
+    assert join.job.result(ACCOUNT).collect() == [(0, 0, 3)]
+
+
 @pytest.mark.parametrize(
     "start, feeds",
     [
