@@ -37,7 +37,8 @@ def continue_join(batch: MicroBatch, join: Join, keys: Sequence[str]) -> DataFra
     periods around its own. Where lateness has a limit, `continue_bounded_join` also lets go of old rows.
     """
     held, new = AppendTable(batch.state / "held", partition_by=["side"], sort_by=PERIOD), batch.cache(batch.rows)
-    batch.meanwhile(lambda: held.append(new, batch.number))
+    # This write fills the cache. A join that ran beside it would read the input again on other executors.
+    held.append(new, batch.number)
     if batch.number == 0:
         return join(_side(new, "left"), _side(new, "right"))
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import count_below
+from milepost.operators.intervals import join_within
 from milepost.plans import reports
 from milepost.plans.orders import discounts, hourly, running, wall_clock
 from milepost.plans.positions import tracks
@@ -234,6 +235,21 @@ def matching_rows(delivery: int, numbers: range) -> tuple[list[tuple], list[tupl
     return fixes, [(minute, delivery, 7, None, None, minute * MINUTE_MS) for minute in numbers]
 
 
+def test_the_join_starts_only_after_holding_its_batch_has_filled_the_cache(landing, monkeypatch):
+    join, stored = landing(start_speed_join, CAR_POSITIONS, CAR_READINGS), []
+
+    def watched(*sides, **options):
+        stored.append((join.job.checkpoint / "tables" / "held" / "micro_batch=0").exists())
+        return join_within(*sides, **options)
+
+    monkeypatch.setattr("milepost.plans.positions.speeds.join_within", watched)
+    fixes, readings = matching_rows(0, range(2))
+    unusable = [(2, 0, None, at(0), None, None), (3, 0, 7, None, None, None)]
+    assert [row.fix_seq for row in join.run(fixes * 2 + unusable, readings)] == [0, 0, 1, 1]
+    assert stored == [True]
+    assert len(join.run([], [])) == 4
+
+
 def test_the_bounded_join_reads_a_batch_once(spark, tmp_path, landing):
     join, rows = landing(start_bounded_speed_join, CAR_POSITIONS, CAR_READINGS), matching_rows(0, range(1000))
     assert 2000 <= rows_read_by(lambda: join.land(*rows).awaitTermination(), spark, tmp_path / "log") < 2100
